@@ -1,0 +1,50 @@
+"""Size checks that stand in front of every broadcast, and tables small enough to live in a plan."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# For rows of a few fixed-width columns.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow makes them part of the plan, so they need no tasks."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All of ``rows``, or None if they are more than ``max_rows`` or too large to broadcast."""
+    table = rows.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES else None
+
+
+def localize_if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
+    """``rows`` computed once and held in the plan, or None if they exceed the bounds of ``collect_if_small``."""
+    table = collect_if_small(rows, max_rows)
+    return None if table is None else rows.sparkSession.createDataFrame(table, rows.schema)
+
+
+def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast if a count shows that they are few; else they join by shuffle."""
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,0 +1,42 @@
+"""Per-group selections that shrink a hot group in every task before it is shuffled."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """Append tables, matching columns by name. Repeats stay, and a column that a table lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
+    """For each key, the row that is greatest in the ``order`` columns, followed by ``extra`` aggregates."""
+    payload = F.struct(*(name for name in rows.columns if name not in key))
+    latest = rows.groupBy(*key).agg(F.max_by(payload, F.struct(*order)).alias("_latest"), *extra)
+    return latest.select(*key, "_latest.*", *latest.columns[len(key) + 1 :])
+
+
+def top_k_per_group(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank_no"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``rank``.
+
+    For k up to 1,000 Spark applies the limit on both sides of the shuffle, so no task gets a whole group.
+    """
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+
+
+def by_group_and_overall(rows: DataFrame, key: str) -> GroupedData:
+    """Group by a non-null key, plus one group with a null key that holds every row.
+
+    Unlike with ``rollup``, the overall group exists even if there are no rows. To that end it has one extra
+    row of nulls, so aggregate a column rather than ``count("*")``.
+    """
+    no_key = F.lit(None).cast(rows.schema[key].dataType)
+    twice = rows.withColumn(key, F.explode(F.array(key, no_key)))
+    placeholder = rows.sparkSession.range(1, numPartitions=1).select(no_key.alias(key))
+    return union_by_name([twice, placeholder]).groupBy(key)

@@ -1,0 +1,106 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+
+import math
+from collections.abc import Sequence
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jetsieve.operators.bounded import local_table, localize_if_small
+
+TILE_SIDE = 256
+TILE_MATCHES = TILE_SIDE * TILE_SIDE
+MATCHES_PER_TASK = 8_000_000
+MAX_TASKS = 200_000
+# Bounds the broadcast list of split keys. A key beyond it has at most 1/50,000 of the matches, and joins whole.
+MAX_HEAVY_KEYS = 50_000
+MAX_LOOKUP_ROWS = 100_000
+
+
+class HeavyKey(NamedTuple):
+    """A join key with more matches than fit in one tile, and its number of rows on either side."""
+
+    key: Any
+    left_rows: int
+    right_rows: int
+
+    @property
+    def matches(self) -> int:
+        return self.left_rows * self.right_rows
+
+    @property
+    def left_tiles(self) -> int:
+        return math.ceil(self.left_rows * min(self.right_rows, TILE_SIDE) / TILE_MATCHES)
+
+    @property
+    def right_tiles(self) -> int:
+        return math.ceil(self.right_rows / TILE_SIDE)
+
+
+def find_heavy_keys(left: DataFrame, right: DataFrame | None, key: str) -> list[HeavyKey]:
+    """The keys that need splitting, heaviest first. Without ``right``, each key is taken to match one row."""
+    sides = left.select(key, F.lit(True).alias("is_left"))
+    if right is not None:
+        sides = sides.union(right.select(key, F.lit(False)))
+    sizes = sides.groupBy(key).agg(
+        F.count_if("is_left").alias("left_rows"),
+        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
+    )
+    matches = F.col("left_rows").cast("double") * F.col("right_rows")
+    heaviest = sizes.where(matches > TILE_MATCHES).orderBy(matches.desc(), key).limit(MAX_HEAVY_KEYS)
+    return [HeavyKey(*row) for row in heaviest.collect()]
+
+
+def _deal_into_tiles(rows: DataFrame, grid: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Put each row in one band along its own side of its key's grid, and copy it to every tile of that band."""
+    band = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*rows.columns), F.col(own))).otherwise(0)
+    across = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+    return rows.join(grid, key, "left").withColumn(own, band).withColumn(other, F.explode(across))
+
+
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, heavy: Sequence[HeavyKey], how: str
+) -> DataFrame:
+    spark = left.sparkSession
+    on = [key]
+    if heavy:
+        schema = f"{key} {left.schema[key].dataType.simpleString()}, _row bigint, _column bigint"
+        grid = F.broadcast(local_table(spark, [(h.key, h.left_tiles, h.right_tiles) for h in heavy], schema))
+        left = _deal_into_tiles(left, grid, key, "_row", "_column")
+        right = _deal_into_tiles(right, grid, key, "_column", "_row")
+        on += ["_row", "_column"]
+    # Adaptive execution sizes tasks by their input, but this join's output can be far larger than that.
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        min(sum(h.matches for h in heavy) // MATCHES_PER_TASK, MAX_TASKS),
+    )
+    right = right.repartition(tasks, *on).hint("merge")
+    return left.repartition(tasks, *on).join(right, on, how).drop(*on[1:])
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, heavy: Sequence[HeavyKey] | None = None
+) -> DataFrame:
+    """Inner many-to-many join in which each heavy key is cut into a grid of tiles that join separately.
+
+    Both sides are read twice unless ``heavy`` is given. Rows are dealt by their hash, so a retried task
+    deals them the same way.
+    """
+    heavy = find_heavy_keys(left, right, key) if heavy is None else heavy
+    return _join_in_tiles(left, right, key, heavy, "inner")
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Shuffle join to a ``lookup`` with one row per key; only the keys that are hot in ``facts`` are salted."""
+    return _join_in_tiles(facts, lookup, key, find_heavy_keys(facts, None, key), how)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", max_rows: int = MAX_LOOKUP_ROWS
+) -> DataFrame:
+    """Join to a ``lookup`` with one row per key: by broadcast up to ``max_rows`` rows, salted beyond."""
+    small = localize_if_small(lookup, max_rows)
+    if small is None:
+        return salted_join(facts, lookup, key, how)
+    return facts.join(F.broadcast(small), key, how)

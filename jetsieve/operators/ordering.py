@@ -1,0 +1,63 @@
+"""Row numbers and running totals over a global order, without a window that spans the whole table.
+
+The rows are range-partitioned into sorted slices and written once, which fixes the slices for good. What
+precedes a slice is then known from one summary row per slice.
+"""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from jetsieve.operators.bounded import local_table
+from jetsieve.sources.scratch import save_table, scratch_path
+
+# ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
+_ROW_BITS = (1 << 33) - 1
+
+
+def write_sorted(rows: DataFrame, order: Sequence[Column | str], path: str | None = None) -> DataFrame:
+    """Write rows as part files that are in order by name, adding ``slice_no`` and ``slice_row`` (from 0)."""
+    sliced = rows.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("slice_no"),
+        F.monotonically_increasing_id().bitwiseAND(_ROW_BITS).alias("slice_row"),
+    )
+    return save_table(sliced, path or scratch_path(rows.sparkSession, "sorted"))
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, path: str | None = None) -> DataFrame:
+    """Add ``name``, each row's place in ``order`` from 1. The sorted rows are kept at ``path``, if given."""
+    sliced = write_sorted(rows, order, path)
+    sizes = dict(sorted(sliced.groupBy("slice_no").count().collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=1)))
+    one_per_slice = F.broadcast(local_table(rows.sparkSession, starts, "slice_no int, slice_start bigint"))
+    position = F.col("slice_start") + F.col("slice_row")
+    return sliced.join(one_per_slice, "slice_no").select(*rows.columns, position.alias(name))
+
+
+def running_totals(rows: DataFrame, key: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """For each amount, add its sum within the key's group as ``<amount>_total``, and its sum over the
+    group's rows up to and including this one as ``<amount>_so_far``. A group may span any number of tasks.
+    """
+    # Joining on a struct makes null keys match.
+    piece = F.struct(*key, "slice_no").alias("piece")
+    sliced = write_sorted(rows, [*key, order])
+    group = Window.partitionBy(*key)
+    earlier_slices = group.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*key, "slice_no")
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .select(
+            piece,
+            *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
+            *(F.zeroifnull(F.sum(amount).over(earlier_slices)).alias(f"{amount}_carried") for amount in amounts),
+        )
+    )
+    in_slice = Window.partitionBy("piece").orderBy("slice_row").rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.select("*", piece).join(carried, "piece").select(
+        *rows.columns,
+        *((F.col(f"{a}_carried") + F.sum(a).over(in_slice)).alias(f"{a}_so_far") for a in amounts),
+        *(f"{amount}_total" for amount in amounts),
+    )

@@ -1,0 +1,51 @@
+"""Small file operations through Hadoop, so that every path Spark can read works here too."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of everything below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of a folder's entries; none if the folder does not exist."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file holding ``text``; fails rather than replace an existing one."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

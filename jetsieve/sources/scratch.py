@@ -1,0 +1,41 @@
+"""Scratch space that every executor can reach, for results that must outlive any one of them.
+
+Everything an application writes here lies in ``<spark.checkpoint.dir>/jetsieve-<application id>``. Like
+Spark's own checkpoints it is left for the storage's retention rules to expire.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without, and gets a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="jetsieve-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in scratch space that nothing has used yet."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/jetsieve-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new path and return the written table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into scratch space. This cuts their lineage and survives lost executors."""
+    return save_table(rows, scratch_path(rows.sparkSession, label))
