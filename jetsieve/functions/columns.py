@@ -1,5 +1,6 @@
 """General helpers for building expressions."""
 
+import json
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -43,7 +44,7 @@ def computed_once(value: Column) -> Column:
 
 def doubles(values: Iterable[float]) -> Column:
     """A constant array of doubles, built in a single call to the JVM however long it is."""
-    return F.split(F.lit(" ".join(repr(float(value)) for value in values)), " ").cast("array<double>")
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
 def bin_labels(edges: Sequence[float]) -> list[str]:

@@ -1,0 +1,15 @@
+"""Moving between Arrow list columns and NumPy matrices inside tasks, without going through Python lists."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(vectors: pa.Array, size: int) -> np.ndarray:
+    """Equally long lists without nulls as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(-1, size)
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

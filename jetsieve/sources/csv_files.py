@@ -84,6 +84,8 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def read_csv_inferred(
     spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None, null_markers: Sequence[str] = ()
 ) -> DataFrame:
-    """Read CSV with types inferred from all its rows, except for the columns in ``overrides``."""
+    """Read CSV with types inferred from all its rows, except for the columns in ``overrides`` (in any case)."""
     text_rows = read_csv_as_text(spark, path, null_markers)
-    return cast_columns(text_rows, infer_types(text_rows) | dict(overrides or {}))
+    chosen = {name.lower(): data_type for name, data_type in (overrides or {}).items()}
+    types = {name: chosen.get(name.lower(), inferred) for name, inferred in infer_types(text_rows).items()}
+    return cast_columns(text_rows, types)

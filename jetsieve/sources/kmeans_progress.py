@@ -1,0 +1,27 @@
+"""Saved progress of a k-means run, so that a stopped run can go on where it was."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from jetsieve.operators.kmeans import Centres, ClusterStep, KMeansRun
+from jetsieve.sources.filesystem import read_small_file, write_small_file
+from jetsieve.sources.versions import has_version, latest_version, new_version
+
+_FILE = "progress.json"
+
+
+def save_progress(spark: SparkSession, root: str, run: KMeansRun) -> None:
+    """Commit the rounds done so far as a new version below ``root``."""
+    with new_version(spark, root) as folder:
+        write_small_file(spark, f"{folder}/{_FILE}", json.dumps({"start": run.start, "rounds": run.rounds}))
+
+
+def load_progress(spark: SparkSession, root: str, start: Centres) -> list[list[ClusterStep]]:
+    """The complete rounds saved below ``root``, which must be those of a run from ``start``."""
+    if not has_version(spark, root):
+        return []
+    saved = json.loads(read_small_file(spark, f"{latest_version(spark, root)}/{_FILE}"))
+    if saved["start"] != [list(centre) for centre in start]:
+        raise ValueError(f"{root} holds a run from other starting centres: {saved['start']}")
+    return [[ClusterStep(*step) for step in steps] for steps in saved["rounds"]]
