@@ -75,6 +75,11 @@ def is_clean(required: Sequence[str]) -> Column:
     return all_of(complete + [text.isNull() | value.isNotNull() for text, value in _conversions().values()])
 
 
+def rating_if_clean(required: Sequence[str]) -> Column:
+    """A raw record's rating if cleaning accepts the record, and null if it rejects it."""
+    return F.when(is_clean(required), to_whole_number(F.col("rating")))
+
+
 def clean(raw: DataFrame, required: Sequence[str] | None = None, keep_rest: bool = True) -> Parsed:
     """Type the scraped fields, flatten ``attrs`` and cut the verification flag off ``content``.
 

@@ -6,9 +6,11 @@ before the batch or as it is after it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jetsieve.operators.bounded import broadcast_if_small, local_table
 from jetsieve.operators.grouping import latest_per_key, union_by_name
@@ -24,6 +26,14 @@ class _StoredTable:
     root: str
     schema: str
 
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def columns(self) -> list[str]:
+        return self._struct.names
+
     def exists(self) -> bool:
         return has_version(self.spark, self.root)
 
@@ -33,7 +43,7 @@ class _StoredTable:
         return self.spark.read.schema(self.schema).parquet(*versions)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._scan().schema)
+        return rows.to(self._struct)
 
     def _commit(self, rows: DataFrame, label: str) -> None:
         with new_version(self.spark, self.root, label) as folder:
@@ -42,7 +52,10 @@ class _StoredTable:
     def _commit_once(self, rows: DataFrame, batch_id: int | None) -> None:
         """A stream offers its last batch again after a stop; the version's label tells that it is stored."""
         label = "" if batch_id is None else f"batch{batch_id}"
-        if not label or label != label_of(next(committed_versions(self.spark, self.root), "")):
+        if label and label == label_of(next(committed_versions(self.spark, self.root), "")):
+            # The batch must still be computed, or the stream's stateful operators would not record it.
+            rows.write.format("noop").mode("append").save()
+        else:
             self._commit(rows, label)
 
 
@@ -109,7 +122,7 @@ class KeyedTable(_StoredTable):
         """
         layers = self._layers()
         if not layers:
-            return batch.withColumn("stored", F.lit(None).cast(self._scan().schema))
+            return batch.withColumn("stored", F.lit(None).cast(self._struct))
         key = list(self.key)
         wanted = broadcast_if_small(batch.select(*key))
         stored = self._newest_rows([layer.join(wanted, key, "left_semi") for layer in layers])
