@@ -16,7 +16,11 @@ def named(name: str) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
 
 
 def total(terms: Iterable[Column]) -> Column:

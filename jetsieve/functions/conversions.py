@@ -1,18 +1,44 @@
-"""Strict conversions from text. Each gives null where its input does not convert, and never raises."""
+"""Strict conversions from text. None of them raises on bad input."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-_MONTHS = (
-    "January February March April May June July August September October November December"
-).split()
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _YEAR = "(?!0000)[0-9]{4}"
 
 
+class TextFormat(NamedTuple):
+    """The one way in which a value may be written: a regular expression, and for dates their layout.
+
+    Checking and converting are separate, so that a filter followed by a projection does each of them once.
+    """
+
+    pattern: str
+    data_type: str
+    date_layout: str | None = None
+
+    def rejects(self, text: Column) -> Column:
+        """True for text that is not in the format; false for text that is, and for null."""
+        is_sound = text.rlike(rf"\A{self.pattern}\z")
+        if self.data_type == "date":
+            is_sound = F.when(is_sound, self.convert(text).isNotNull()).when(text.isNotNull(), False)
+        return is_sound.eqNullSafe(False)
+
+    def convert(self, text: Column) -> Column:
+        """The value of text that is not rejected."""
+        return F.try_to_date(text, self.date_layout) if self.date_layout else text.try_cast(self.data_type)
+
+
+WHOLE_NUMBER = TextFormat(" *+[0-9]{1,9} *+", "int")
+ISO_DATE = TextFormat(f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}", "date")
+MONTH_AND_YEAR = TextFormat(f"{_MONTH} {_YEAR}", "date", "MMMM yyyy")
+
+
 def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities."""
     return number.isNotNull() & (F.abs(number) < math.inf)
@@ -22,13 +48,8 @@ def nan_to_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
-def to_whole_number(text: Column) -> Column:
-    """One to nine ASCII digits, with optional spaces around them, as an int."""
-    return F.when(text.rlike(r"\A *+[0-9]{1,9} *+\z"), text.try_cast("int"))
-
-
 def to_id(text: Column) -> Column:
-    """An optional sign and ASCII digits, with optional ASCII white space around them, as a bigint."""
+    """An optional sign and ASCII digits, with optional ASCII white space around them, as a bigint; else null."""
     return F.when(text.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z"), text.try_cast("bigint"))
 
 
@@ -38,16 +59,3 @@ def to_id_list(text: Column) -> Column:
     # Among texts of these characters, Spark's cast accepts exactly what ``to_id`` accepts.
     ids = F.when(~text.rlike(r"[^0-9+\-,\s]"), items.try_cast("array<bigint>"))
     return F.get(F.filter(F.array(ids), lambda parsed: F.forall(parsed, F.isnotnull)), 0)
-
-
-def to_iso_date(text: Column) -> Column:
-    """A real date written exactly like ``2024-03-05``."""
-    return F.when(text.rlike(rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"), text.try_cast("date"))
-
-
-def to_month_start(text: Column) -> Column:
-    """The first day of a month written exactly like ``March 2024``."""
-    year = F.substring_index(text, " ", -1).try_cast("int")
-    month = F.find_in_set(F.substring_index(text, " ", 1), F.lit(",".join(_MONTHS)))
-    is_month = text.rlike(rf"\A(?:{'|'.join(_MONTHS)}) {_YEAR}\z")
-    return F.make_date(F.when(is_month, year), month, F.lit(1))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.functions.columns import all_of
-from jetsieve.functions.conversions import to_iso_date, to_month_start, to_whole_number
+from jetsieve.functions.columns import any_of
+from jetsieve.functions.conversions import ISO_DATE, MONTH_AND_YEAR, WHOLE_NUMBER, TextFormat
 from jetsieve.functions.strings import split_prefix
 from jetsieve.sources.parsed import Parsed
 
@@ -39,19 +39,19 @@ DEFAULT_FLAG = "Trip Verified"
 
 def flatten_map(attributes: Column, labels: dict[str, str]) -> dict[str, Column]:
     """One column per label of a map, under a name of our own; null where the map lacks the label."""
-    return {name: F.try_element_at(attributes, F.lit(label)) for name, label in labels.items()}
+    return {name: attributes[label] for name, label in labels.items()}
 
 
-def _conversions() -> dict[str, tuple[Column, Column]]:
-    """For each typed column, its raw text and its converted value."""
+def _typed_fields() -> dict[str, tuple[Column, TextFormat]]:
+    """The raw text and the format of each column that is converted."""
     attrs = F.col("attrs")
     groups = [
-        ({"rating": F.col("rating")}, to_whole_number),
-        ({"published": F.col("published")}, to_iso_date),
-        (flatten_map(attrs, DATE_ATTRIBUTES), to_month_start),
-        (flatten_map(attrs, SUB_RATINGS), to_whole_number),
+        ({"rating": F.col("rating")}, WHOLE_NUMBER),
+        ({"published": F.col("published")}, ISO_DATE),
+        (flatten_map(attrs, DATE_ATTRIBUTES), MONTH_AND_YEAR),
+        (flatten_map(attrs, SUB_RATINGS), WHOLE_NUMBER),
     ]
-    return {name: (text, convert(text)) for texts, convert in groups for name, text in texts.items()}
+    return {name: (text, text_format) for texts, text_format in groups for name, text in texts.items()}
 
 
 def split_flag(content: Column, keep_rest: bool = True) -> tuple[Column, Column]:
@@ -69,15 +69,10 @@ def rated(sub_rating: str) -> Column:
     return F.nullif(F.col(sub_rating), F.lit(NOT_RATED))
 
 
-def is_clean(required: Sequence[str]) -> Column:
-    """Whether a raw record has all ``required`` columns, and no value that fails to convert."""
-    complete = [F.col(name).isNotNull() for name in required]
-    return all_of(complete + [text.isNull() | value.isNotNull() for text, value in _conversions().values()])
-
-
 def rating_if_clean(required: Sequence[str]) -> Column:
-    """A raw record's rating if cleaning accepts the record, and null if it rejects it."""
-    return F.when(is_clean(required), to_whole_number(F.col("rating")))
+    """A raw record's rating if ``clean`` accepts the record, and null if it rejects it."""
+    faults = [*map(F.isnull, required), *(form.rejects(text) for text, form in _typed_fields().values())]
+    return F.when(~any_of(faults), WHOLE_NUMBER.convert(F.col("rating")))
 
 
 def clean(raw: DataFrame, required: Sequence[str] | None = None, keep_rest: bool = True) -> Parsed:
@@ -87,22 +82,23 @@ def clean(raw: DataFrame, required: Sequence[str] | None = None, keep_rest: bool
     one with a value that does not convert as ``unconvertible``; ``bad_fields`` names the columns at fault.
     Attributes are flattened on their own row, so they cannot end up on another review.
     """
-    required = raw.columns if required is None else required
-    conversions = _conversions()
-    passes = is_clean(required)
+    fields = _typed_fields()
+    missing = {name: F.isnull(name) for name in required or raw.columns}
+    broken = {name: form.rejects(text) for name, (text, form) in fields.items()}
+    is_incomplete = any_of(missing.values())
+    is_rejected = is_incomplete | any_of(broken.values())
 
-    typed = {name: value for name, (_, value) in conversions.items()}
-    typed |= {name: F.coalesce(typed[name], F.lit(NOT_RATED)) for name in SUB_RATINGS}
+    typed = {name: form.convert(text) for name, (text, form) in fields.items()}
     typed["content"] = split_flag(F.col("content"), keep_rest)[1]
-    rows = raw.where(passes).withColumns(flatten_map(F.col("attrs"), TEXT_ATTRIBUTES) | typed).drop("attrs")
-
-    missing = _names_where({name: F.col(name).isNull() for name in required})
-    broken = _names_where({name: text.isNotNull() & value.isNull() for name, (text, value) in conversions.items()})
+    rows = raw.where(~is_rejected).withColumns(flatten_map(F.col("attrs"), TEXT_ATTRIBUTES) | typed)
     verdict = {
-        "reason": F.when(missing != "", "incomplete").otherwise("unconvertible"),
-        "bad_fields": F.when(missing != "", missing).otherwise(broken),
+        "reason": F.when(is_incomplete, "incomplete").otherwise("unconvertible"),
+        "bad_fields": F.when(is_incomplete, _names_where(missing)).otherwise(_names_where(broken)),
     }
-    return Parsed(rows, rejected=raw.where(~passes).withColumns(verdict))
+    return Parsed(
+        rows=rows.drop("attrs").fillna(NOT_RATED, list(SUB_RATINGS)),
+        rejected=raw.where(is_rejected).withColumns(verdict),
+    )
 
 
 def clean_extracted(records: DataFrame) -> Parsed:

@@ -6,6 +6,7 @@ walk, because real pages are not well formed.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from html import unescape
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-# Cutting at markup with one pattern is several times faster than ``html.parser``, and parsing is nearly all
+# Cutting at markup with one pattern is about four times faster than ``html.parser``, and parsing is nearly all
 # of the cost of an extraction job. Markup that the end of the page cuts short runs to that end.
 _MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-            | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-            | /?[a-z](?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+(?:>|\Z)
-            | [!?/][^>]*+(?:>|\Z) ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""(<(?: /[^>]*+(?:>|\Z)
+            | !--.*?(?:-->|\Z)
+            | (?i:script(?=[\s/>]).*?(?:</script\s*>|\Z))
+            | (?i:style(?=[\s/>]).*?(?:</style\s*>|\Z))
+            | [A-Za-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+(?:>|\Z)
+            | [!?][^>]*+(?:>|\Z) ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -56,17 +58,21 @@ def parse_page(html: str, known_tags: dict[str, tuple] | None = None) -> Element
     builder = TreeBuilder()
     builder.start("#page", {})
     open_names: list[str] = []
+    n_open: dict[str, int] = defaultdict(int)
     pieces = _MARKUP.split(html)
     for markup, text in zip(["", *pieces[1::2]], pieces[::2]):
         name, attributes, closes = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
         if attributes is not None:
             builder.start(name, attributes)
             open_names.append(name)
-        if closes and name in open_names:
-            while builder.end(open_names.pop()).tag != name:
-                continue
+            n_open[name] += 1
+        while closes and n_open[name]:
+            innermost = open_names.pop()
+            builder.end(innermost)
+            n_open[innermost] -= 1
+            closes = innermost != name
         if text:
-            builder.data(unescape(text))
+            builder.data(unescape(text) if "&" in text else text)
     for name in reversed(open_names):
         builder.end(name)
     return builder.end("#page")

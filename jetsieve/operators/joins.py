@@ -56,7 +56,8 @@ def _deal_into_tiles(rows: DataFrame, grid: DataFrame, key: str, own: str, other
     """Put each row in one band along its own side of its key's grid, and copy it to every tile of that band."""
     band = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*rows.columns), F.col(own))).otherwise(0)
     across = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
-    return rows.join(grid, key, "left").withColumn(own, band).withColumn(other, F.explode(across))
+    placed = rows.join(grid, F.col(key).eqNullSafe(F.col("_heavy_key")), "left").drop("_heavy_key")
+    return placed.withColumn(own, band).withColumn(other, F.explode(across))
 
 
 def _join_in_tiles(
@@ -65,7 +66,7 @@ def _join_in_tiles(
     spark = left.sparkSession
     on = [key]
     if heavy:
-        schema = f"{key} {left.schema[key].dataType.simpleString()}, _row bigint, _column bigint"
+        schema = f"_heavy_key {left.schema[key].dataType.simpleString()}, _row bigint, _column bigint"
         grid = F.broadcast(local_table(spark, [(h.key, h.left_tiles, h.right_tiles) for h in heavy], schema))
         left = _deal_into_tiles(left, grid, key, "_row", "_column")
         right = _deal_into_tiles(right, grid, key, "_column", "_row")

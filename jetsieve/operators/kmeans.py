@@ -60,11 +60,7 @@ class KMeansRun:
         return assign(points, coordinates, self.centres_after(len(self.rounds) - 1), self.metric)
 
 
-def _distances(coordinates: Sequence[str], centres: Sequence[Sequence], metric: Metric) -> Column:
-    return F.array(*(metric([F.col(c) - value for c, value in zip(coordinates, centre)]) for centre in centres))
-
-
-def _nearest(distances: Column) -> Column:
+def _nearest(distances: Column | str) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -72,42 +68,53 @@ def assign(
     points: DataFrame, coordinates: Sequence[str], centres: Centres, metric: Metric = squared_euclidean
 ) -> DataFrame:
     """Add ``cluster_no``: the nearest centre, counted from 0, and the lowest on a tie. Works on streams too."""
-    return points.withColumn("cluster_no", _nearest(_distances(coordinates, centres, metric)))
+    position = [F.col(name) for name in coordinates]
+    distances = F.array(*(metric([own - other for own, other in zip(position, centre)]) for centre in centres))
+    return points.withColumn("cluster_no", _nearest(distances))
 
 
 def _round_query(
     points: DataFrame, coordinates: Sequence[str], runs: Sequence[KMeansRun]
-) -> Callable[[dict[int, Centres]], DataFrame]:
-    """A function from the current centres of some runs to one row per run and non-empty cluster.
+) -> Callable[[], DataFrame]:
+    """A function that gives the runs' next round: one row per run and non-empty cluster.
 
     The centres enter as a generated column and not as constants in the arithmetic. Every round so has the
     same generated code, which is compiled and warmed up only once.
     """
-    size = len(coordinates)
-    flat = F.col("flat_centres")
+    size, flat, run_no = len(coordinates), F.col("flat_centres"), F.col("run_no")
+    places = range(size * max(len(run.start) for run in runs))
+    differences = [(F.col(coordinates[place % size]) - F.get(flat, place)).alias(f"d{place}") for place in places]
+    deltas = [F.col(f"d{place}") for place in places]
+
+    def per_run(value: Callable[[KMeansRun], Column]) -> Column:
+        return F.coalesce(*(F.when(run_no == number, value(run)) for number, run in enumerate(runs)))
 
-    def distances_of(run: KMeansRun) -> Column:
-        centres = [[flat[cluster * size + axis] for axis in range(size)] for cluster in range(len(run.start))]
-        return _distances(coordinates, centres, run.metric)
+    def distances(run: KMeansRun) -> Column:
+        return F.array(*(run.metric(deltas[n * size : (n + 1) * size]) for n in range(len(run.start))))
 
-    distances = F.coalesce(*(F.when(F.col("run") == n, distances_of(run)) for n, run in enumerate(runs)))
-    cluster_no = _nearest(F.col("distances"))
-    assignment = [F.col("*"), distances.alias("distances"), cluster_no.alias("cluster_no")]
+    all_distances, cluster_no = per_run(distances).alias("distances"), _nearest("distances").alias("cluster_no")
     means = [F.avg(name) for name in coordinates]
-    shift = [mean - F.first(flat[F.col("cluster_no") * size + axis]) for axis, mean in enumerate(means)]
+    shift = [mean - F.first(F.get(flat, F.col("cluster_no") * size + axis)) for axis, mean in enumerate(means)]
     summary = [
         F.count("*").alias("n"),
         F.sum(F.array_min("distances")).alias("cost"),
         F.array(*means).alias("centre"),
-        F.array(*(run.metric(shift) for run in runs))[F.col("run")].alias("move"),
+        per_run(lambda run: run.metric(shift)).alias("move"),
     ]
+    everything = F.col("*")
 
-    def query(centres: dict[int, Centres]) -> DataFrame:
-        by_run = F.create_map(*chain(*((F.lit(n), doubles(chain(*values))) for n, values in centres.items())))
-        with_centres = points.select("*", F.explode(by_run).alias("run", "flat_centres"))
-        return with_centres.select(*assignment).groupBy("run", "cluster_no").agg(*summary)
+    def next_round() -> DataFrame:
+        centres = F.array(*(doubles(chain(*run.centres)) for run in runs))
+        return (
+            points.select(everything, F.posexplode(centres).alias("run_no", "flat_centres"))
+            .select(everything, *differences)
+            .select(everything, all_distances)
+            .select(everything, cluster_no)
+            .groupBy("run_no", "cluster_no")
+            .agg(*summary)
+        )
 
-    return query
+    return next_round
 
 
 def _steps(centres: Centres, summaries: dict[int, Row]) -> list[ClusterStep]:
@@ -128,11 +135,12 @@ def fit_kmeans(
 ) -> None:
     """Advance each run until it is finished: assign every point, then move each centre to its members' mean."""
     with cached(points.select(*coordinates)) as positions:
-        query = _round_query(positions, coordinates, runs)
-        while active := {number: run.centres for number, run in enumerate(runs) if not run.is_finished}:
-            summaries = query(active).collect()
-            for number, centres in active.items():
-                own = {row["cluster_no"]: row for row in summaries if row["run"] == number}
-                runs[number].rounds.append(_steps(centres, own))
-                if after_round:
-                    after_round(runs[number])
+        while active := [run for run in runs if not run.is_finished]:
+            next_round = _round_query(positions, coordinates, active)
+            while not any(run.is_finished for run in active):
+                summaries = next_round().collect()
+                for run_no, run in enumerate(active):
+                    own = {row["cluster_no"]: row for row in summaries if row["run_no"] == run_no}
+                    run.rounds.append(_steps(run.centres, own))
+                    if after_round:
+                        after_round(run)

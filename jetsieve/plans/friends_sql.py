@@ -103,8 +103,8 @@ WHERE user_id IS NOT NULL
 
 REFRESHED_SUGGESTIONS = f"""
 WITH {_GRAPH},
-old_edges AS (SELECT * FROM edges WHERE loaded_on < (SELECT max(loaded_on) FROM friend_lines))
+old_edges AS (SELECT * FROM edges WHERE loaded_on < (SELECT max(loaded_on) FROM friend_lines)),
+earlier AS {_first_ten(_unlisted(_pairs("old_edges"), "old_edges"))}
 SELECT fresh.*, earlier.rank_no AS earlier_rank
-FROM {_SUGGESTIONS} fresh
-LEFT JOIN {_first_ten(_unlisted(_pairs("old_edges"), "old_edges"))} earlier USING (user_id, candidate_id)
+FROM {_SUGGESTIONS} fresh LEFT JOIN earlier USING (user_id, candidate_id)
 """

@@ -47,6 +47,7 @@ _CLEAN_VALUES = {
     "content": "coalesce(CASE WHEN contains(prefix, 'Verified') THEN rest END, prefix || rest, content)",
     **{name: f"attrs['{label}']" for name, label in TEXT_ATTRIBUTES.items()},
     **{name: value for name, (_, value) in _CONVERSIONS.items()},
+    **{name: f"coalesce({_CONVERSIONS[name][1]}, -1)" for name in SUB_RATINGS},
 }
 
 CLEANING_STEPS = f"""

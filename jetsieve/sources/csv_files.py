@@ -12,8 +12,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from jetsieve.functions.columns import named
 from jetsieve.functions.conversions import DECIMAL_NUMBER
 
-# Naming the line separator keeps Spark from rewriting the line breaks inside quoted fields.
-EXACT_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Left to its defaults, Spark would treat backslashes and NULs as escapes, and rewrite quoted line breaks.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+EXACT_DIALECT = {"header": True, "lineSep": "\n", **QUOTING}
 
 # Column types that can be inferred, narrowest first.
 _INFERRED_TYPES = ("bigint", "double", "string")
@@ -44,7 +45,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_csv_as_text(spark: SparkSession, path: str, null_markers: Sequence[str] = ()) -> DataFrame:
     """Read files of unknown layout, with LF or CRLF line ends, as text columns named by their header."""
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    rows = spark.read.csv(path, header=True, multiLine=True, **QUOTING)
     if not null_markers:
         return rows
     return rows.select(*(F.when(~named(c).isin(*null_markers), named(c)).alias(c) for c in rows.columns))
