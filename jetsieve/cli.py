@@ -8,8 +8,9 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from jetsieve.core.session import session_builder
 from jetsieve.plans import (
     crawl,
     embeddings,
@@ -62,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     name, result_path = arguments.pop("job"), arguments.pop("save_result")
-    spark = SparkSession.builder.appName(f"jetsieve {name}").getOrCreate()
+    spark = session_builder(f"jetsieve {name}").getOrCreate()
     result = jobs()[name](spark, **arguments)
     if result_path:
         result.write.parquet(result_path)

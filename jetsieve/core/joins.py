@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import local_table, localize_if_small
+from jetsieve.core.bounded import local_table, localize_if_small
 
 TILE_SIDE = 256
 TILE_MATCHES = TILE_SIDE * TILE_SIDE
@@ -60,48 +60,50 @@ def _deal_into_tiles(rows: DataFrame, grid: DataFrame, key: str, own: str, other
     return placed.withColumn(own, band).withColumn(other, F.explode(across))
 
 
-def _join_in_tiles(
-    left: DataFrame, right: DataFrame, key: str, heavy: Sequence[HeavyKey], how: str
-) -> DataFrame:
+def cut_into_tiles(
+    left: DataFrame, right: DataFrame, key: str, heavy: Sequence[HeavyKey]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides partitioned alike, and the columns to join them on. Each heavy key is cut into a grid of tiles.
+
+    Rows are dealt by their hash, so a retried task deals them the same way.
+    """
     spark = left.sparkSession
-    on = [key]
+    tile = [key]
     if heavy:
         schema = f"_heavy_key {left.schema[key].dataType.simpleString()}, _row bigint, _column bigint"
         grid = F.broadcast(local_table(spark, [(h.key, h.left_tiles, h.right_tiles) for h in heavy], schema))
         left = _deal_into_tiles(left, grid, key, "_row", "_column")
         right = _deal_into_tiles(right, grid, key, "_column", "_row")
-        on += ["_row", "_column"]
-    # Adaptive execution sizes tasks by their input, but this join's output can be far larger than that.
+        tile += ["_row", "_column"]
+    # Adaptive execution sizes tasks by their input, but a join's output can be far larger than that.
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         min(sum(h.matches for h in heavy) // MATCHES_PER_TASK, MAX_TASKS),
     )
-    right = right.repartition(tasks, *on).hint("merge")
-    return left.repartition(tasks, *on).join(right, on, how).drop(*on[1:])
-
+    return left.repartition(tasks, *tile).hint("merge"), right.repartition(tasks, *tile), tile
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, heavy: Sequence[HeavyKey] | None = None
-) -> DataFrame:
-    """Inner many-to-many join in which each heavy key is cut into a grid of tiles that join separately.
 
-    Both sides are read twice unless ``heavy`` is given. Rows are dealt by their hash, so a retried task
-    deals them the same way.
-    """
-    heavy = find_heavy_keys(left, right, key) if heavy is None else heavy
-    return _join_in_tiles(left, right, key, heavy, "inner")
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner many-to-many join in which the tiles of a heavy key join separately. Both sides are read twice."""
+    left, right, tile = cut_into_tiles(left, right, key, find_heavy_keys(left, right, key))
+    return left.join(right, tile).drop(*tile[1:])
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Shuffle join to a ``lookup`` with one row per key; only the keys that are hot in ``facts`` are salted."""
-    return _join_in_tiles(facts, lookup, key, find_heavy_keys(facts, None, key), how)
+    facts, lookup, tile = cut_into_tiles(facts, lookup, key, find_heavy_keys(facts, None, key))
+    return facts.join(lookup, tile, how).drop(*tile[1:])
+
+
+class Lookup:
+    """A table with one row per ``key``, measured once for any number of joins: broadcast if small, else salted."""
 
+    def __init__(self, table: DataFrame, key: str, max_rows: int = MAX_LOOKUP_ROWS):
+        small = localize_if_small(table, max_rows)
+        self.key, self.is_small = key, small is not None
+        self.table = table if small is None else small
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", max_rows: int = MAX_LOOKUP_ROWS
-) -> DataFrame:
-    """Join to a ``lookup`` with one row per key: by broadcast up to ``max_rows`` rows, salted beyond."""
-    small = localize_if_small(lookup, max_rows)
-    if small is None:
-        return salted_join(facts, lookup, key, how)
-    return facts.join(F.broadcast(small), key, how)
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), self.key, how)
+        return salted_join(facts, self.table, self.key, how)

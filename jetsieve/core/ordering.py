@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import local_table
-from jetsieve.sources.scratch import save_table, scratch_path
+from jetsieve.core.bounded import local_table
+from jetsieve.core.scratch import save_table, scratch_path
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROW_BITS = (1 << 33) - 1

@@ -46,16 +46,3 @@ def is_finite(number: Column) -> Column:
 
 def nan_to_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
-
-
-def to_id(text: Column) -> Column:
-    """An optional sign and ASCII digits, with optional ASCII white space around them, as a bigint; else null."""
-    return F.when(text.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z"), text.try_cast("bigint"))
-
-
-def to_id_list(text: Column) -> Column:
-    """Comma-separated ids as an array, skipping blank items; null if any other item is not an id."""
-    items = F.regexp_extract_all(text, F.lit(r"[^,\s][^,]*+"), 0)
-    # Among texts of these characters, Spark's cast accepts exactly what ``to_id`` accepts.
-    ids = F.when(~text.rlike(r"[^0-9+\-,\s]"), items.try_cast("array<bigint>"))
-    return F.get(F.filter(F.array(ids), lambda parsed: F.forall(parsed, F.isnotnull)), 0)

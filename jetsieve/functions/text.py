@@ -20,7 +20,8 @@ _BASIC_TOKEN = f"[^{SPACE}{_KEPT_PUNCTUATION}{_DROPPED_PUNCTUATION}]++|[{_KEPT_P
 def strip_tags(text: Column) -> Column:
     """Delete each ``<`` through the next ``>`` on its line."""
     # The second branch steps over a line that has no ">", which keeps the search linear.
-    return F.regexp_replace(text, r"<[^>\n]*+>|(<[^>\n]*+)", "$1")
+    stripped = F.regexp_replace(text, r"<[^>\n]*+>|(<[^>\n]*+)", "$1")
+    return F.when(text.contains("<"), stripped).otherwise(text)
 
 
 def strip_digits(text: Column) -> Column:

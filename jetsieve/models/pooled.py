@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import local_table
+from jetsieve.core.bounded import local_table
+from jetsieve.core.filesystem import read_small_file, write_small_file
 from jetsieve.operators.normalization import Normalizer, TextRecipe
 from jetsieve.operators.word_embeddings import WordVectors
-from jetsieve.sources.filesystem import read_small_file, write_small_file
 
 MAX_ITERATIONS = 100
 

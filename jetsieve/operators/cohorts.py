@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import local_table
+from jetsieve.core.bounded import local_table
 
 
 def cohort_counts(rows: DataFrame, dimensions: Mapping[str, Column], outcome: Column) -> DataFrame:

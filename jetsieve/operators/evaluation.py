@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import local_table
+from jetsieve.core.grouping import union_by_name
+from jetsieve.core.ordering import running_totals
 from jetsieve.functions.conversions import is_finite
 from jetsieve.functions.scores import LOGIT_THRESHOLD, cross_entropy, predicted_class
-from jetsieve.operators.bounded import local_table
-from jetsieve.operators.grouping import union_by_name
-from jetsieve.operators.ordering import running_totals
 
 # The cells of the confusion matrix, as (label, prediction).
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}

@@ -4,12 +4,16 @@
 operators read their edges several times, so pass a written table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.operators.grouping import top_k_per_group
-from jetsieve.operators.joins import lookup_join, salted_join, tiled_join
-from jetsieve.operators.path_ranking import TwoSteps, rank_by_paths
+from jetsieve.core.grouping import top_k_per_group
+from jetsieve.core.joins import Lookup, salted_join, tiled_join
+from jetsieve.core.scratch import materialize
+from jetsieve.operators.path_counting import Paths
+from jetsieve.operators.path_ranking import rank_by_paths
 
 SUGGESTIONS_PER_USER = 10
 
@@ -23,6 +27,12 @@ def edges_from_lists(lists: DataFrame) -> DataFrame:
     return listed.where(F.col("user_id") != F.col("friend_id")).distinct()
 
 
+def lists_around(lists: DataFrame, users: Sequence[int]) -> DataFrame:
+    """The lists that bear on the suggestions of a few ``users``: their own, and those of everyone who lists them."""
+    mentions_one = F.exists(F.array_append("friends", F.col("user_id")), lambda id_: id_.isin(*users))
+    return Lookup(lists.where(mentions_one).select("user_id").distinct(), "user_id").join(lists, "inner")
+
+
 def _listings_by_pair(edges: DataFrame) -> DataFrame:
     """Each edge under its unordered pair ``user_id < other_id``, with the direction as two flags."""
     ascending = F.col("user_id") < F.col("friend_id")
@@ -61,6 +71,10 @@ def _list_members(edges: DataFrame, member: str) -> DataFrame:
     return edges.select(F.col("user_id").alias("via"), F.col("friend_id").alias(member))
 
 
+def _listed_pairs(edges: DataFrame) -> DataFrame:
+    return edges.select("user_id", F.col("friend_id").alias("candidate_id"))
+
+
 def mutual_counts(edges: DataFrame) -> DataFrame:
     """For every pair ``user_id < other_id`` on a common list: ``mutual``, the number of such lists, and
     the flags ``lists_other`` and ``listed_by_other``.
@@ -103,18 +117,18 @@ def suggest_by_mutual_friends(
     ``users`` holds distinct ``user_id`` values and limits the work to the lists that those users are on.
     """
     starts = _list_members(edges, "user_id")
-    excluded = edges if exclude_friends else edges.limit(0)
+    excluded = _listed_pairs(edges if exclude_friends else edges.where(F.lit(False)))
     if users is not None:
-        starts = lookup_join(starts, users, "user_id", "inner")
-        excluded = lookup_join(excluded, users, "user_id", "inner")
-    steps = TwoSteps(starts, _list_members(edges, "candidate_id"))
-    return rank_by_paths(steps, excluded, k).withColumnRenamed("paths", "mutual")
+        chosen = Lookup(users, "user_id")
+        starts, excluded = chosen.join(starts, "inner"), chosen.join(excluded, "inner")
+    paths = Paths(starts, _list_members(edges, "candidate_id"), excluded)
+    return rank_by_paths(paths, k).withColumnRenamed("paths", "mutual")
 
 
 def suggest_by_two_hops(edges: DataFrame, k: int = SUGGESTIONS_PER_USER) -> DataFrame:
     """``(user_id, rank_no, candidate_id, paths)``: the ``k`` people most often listed by a user's friends."""
     starts = edges.select(F.col("friend_id").alias("via"), "user_id")
-    return rank_by_paths(TwoSteps(starts, _list_members(edges, "candidate_id")), edges, k)
+    return rank_by_paths(Paths(starts, _list_members(edges, "candidate_id"), _listed_pairs(edges)), k)
 
 
 def suggest_approximately(
@@ -125,9 +139,10 @@ def suggest_approximately(
     A list vouches only for its ``nominees_per_list`` lowest ids, the ones that win ties in the exact
     ranking, though it does so to all its members. ``mutual_found`` is therefore a lower bound.
     """
-    nominees = top_k_per_group(_list_members(edges, "candidate_id"), ["via"], ["candidate_id"], nominees_per_list)
-    steps = TwoSteps(_list_members(edges, "user_id"), nominees.drop("rank_no"))
-    return rank_by_paths(steps, edges, k).withColumnRenamed("paths", "mutual_found")
+    lowest = top_k_per_group(_list_members(edges, "candidate_id"), ["via"], ["candidate_id"], nominees_per_list)
+    nominees = materialize(lowest.drop("rank_no"), "nominees")
+    paths = Paths(_list_members(edges, "user_id"), nominees, _listed_pairs(edges))
+    return rank_by_paths(paths, k).withColumnRenamed("paths", "mutual_found")
 
 
 def suggestion_lists(suggestions: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import localize_if_small
-from jetsieve.operators.joins import lookup_join
-from jetsieve.operators.ordering import running_totals
+from jetsieve.core.bounded import localize_if_small
+from jetsieve.core.joins import Lookup
+from jetsieve.core.ordering import running_totals
 
 MAX_SMALL_HISTOGRAM = 100_000
 
@@ -47,4 +47,4 @@ def fill_with_group_medians(rows: DataFrame, group: str, columns: Sequence[str])
         *(F.max(F.when(F.col("column") == name, F.col("median"))).alias(f"{name}_median") for name in columns)
     )
     filled = {name: F.coalesce(name, f"{name}_median", F.lit(overall.get(name))) for name in columns}
-    return lookup_join(rows, by_group, group).withColumns(filled).select(*rows.columns)
+    return Lookup(by_group, group).join(rows).withColumns(filled).select(*rows.columns)

@@ -4,6 +4,7 @@ MLlib's k-means takes neither starting centres nor a metric. Here each round is
 cached points, and only k rows per run come back from it. Several runs share their scans.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
@@ -12,12 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from jetsieve.functions.columns import doubles
+from jetsieve.core.bounded import cached
 from jetsieve.functions.vectors import Metric, squared_euclidean
-from jetsieve.operators.bounded import cached
 
 TOLERANCE = 1e-9
 MAX_ROUNDS = 100
+# A task with fewer points would spend more of each round on starting than on assigning them.
+_MIN_POINTS_PER_TASK = 50_000
 
 Centres = Sequence[Sequence[float]]
 
@@ -81,10 +83,10 @@ def _round_query(
     The centres enter as a generated column and not as constants in the arithmetic. Every round so has the
     same generated code, which is compiled and warmed up only once.
     """
-    size, flat, run_no = len(coordinates), F.col("flat_centres"), F.col("run_no")
+    run_no, cluster_no, everything = F.col("run_no"), F.col("cluster_no"), F.col("*")
+    size, position = len(coordinates), [F.col(name) for name in coordinates]
     places = range(size * max(len(run.start) for run in runs))
-    differences = [(F.col(coordinates[place % size]) - F.get(flat, place)).alias(f"d{place}") for place in places]
-    deltas = [F.col(f"d{place}") for place in places]
+    deltas = [position[place % size] - F.get("flat_centres", place) for place in places]
 
     def per_run(value: Callable[[KMeansRun], Column]) -> Column:
         return F.coalesce(*(F.when(run_no == number, value(run)) for number, run in enumerate(runs)))
@@ -92,25 +94,23 @@ def _round_query(
     def distances(run: KMeansRun) -> Column:
         return F.array(*(run.metric(deltas[n * size : (n + 1) * size]) for n in range(len(run.start))))
 
-    all_distances, cluster_no = per_run(distances).alias("distances"), _nearest("distances").alias("cluster_no")
+    all_distances, nearest = per_run(distances), _nearest("distances")
     means = [F.avg(name) for name in coordinates]
-    shift = [mean - F.first(F.get(flat, F.col("cluster_no") * size + axis)) for axis, mean in enumerate(means)]
+    shift = [mean - F.first(F.get("flat_centres", cluster_no * size + axis)) for axis, mean in enumerate(means)]
     summary = [
         F.count("*").alias("n"),
         F.sum(F.array_min("distances")).alias("cost"),
         F.array(*means).alias("centre"),
         per_run(lambda run: run.metric(shift)).alias("move"),
     ]
-    everything = F.col("*")
 
     def next_round() -> DataFrame:
-        centres = F.array(*(doubles(chain(*run.centres)) for run in runs))
+        centres = F.from_json(F.lit(json.dumps([[*chain(*run.centres)] for run in runs])), "array<array<double>>")
         return (
             points.select(everything, F.posexplode(centres).alias("run_no", "flat_centres"))
-            .select(everything, *differences)
-            .select(everything, all_distances)
-            .select(everything, cluster_no)
-            .groupBy("run_no", "cluster_no")
+            .withColumn("distances", all_distances)
+            .withColumn("cluster_no", nearest)
+            .groupBy(run_no, cluster_no)
             .agg(*summary)
         )
 
@@ -134,7 +134,8 @@ def fit_kmeans(
     after_round: Callable[[KMeansRun], None] | None = None,
 ) -> None:
     """Advance each run until it is finished: assign every point, then move each centre to its members' mean."""
-    with cached(points.select(*coordinates)) as positions:
+    with cached(points.select(*coordinates)) as stored:
+        positions = stored.coalesce(1 + stored.count() // _MIN_POINTS_PER_TASK)
         while active := [run for run in runs if not run.is_finished]:
             next_round = _round_query(positions, coordinates, active)
             while not any(run.is_finished for run in active):

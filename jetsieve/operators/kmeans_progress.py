@@ -4,8 +4,8 @@ import json
 
 from pyspark.sql import SparkSession
 
+from jetsieve.core.filesystem import read_small_file, write_small_file
 from jetsieve.operators.kmeans import Centres, ClusterStep, KMeansRun
-from jetsieve.sources.filesystem import read_small_file, write_small_file
 from jetsieve.sources.versions import has_version, latest_version, new_version
 
 _FILE = "progress.json"

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import MAX_BROADCAST_ROWS, local_table
 from jetsieve.functions.text import basic_tokens, find_words, join_words, word_class
-from jetsieve.operators.bounded import MAX_BROADCAST_ROWS, local_table
 from jetsieve.operators.token_lookup import TokenLookup
 
 

@@ -1,6 +1,6 @@
 """Each user's exact top k candidates by the number of two-step paths user → via → candidate.
 
-Ordinary vias are joined and counted. The few *hubs*, vias with millions of paths, are never enumerated:
+Ordinary vias are left to ``path_counting``. The few *hubs*, vias with millions of paths, are never enumerated:
 
 * Every user and candidate gets a bit mask of the hubs that they touch. The number of hub paths between two
   people is the number of bits their masks share, so pairs found through ordinary vias get exact totals.
@@ -11,66 +11,60 @@ Ordinary vias are joined and counted. The few *hubs*, vias with millions of path
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.operators.grouping import top_k_per_group, union_by_name
-from jetsieve.operators.joins import HeavyKey, find_heavy_keys, lookup_join, tiled_join
-from jetsieve.sources.scratch import materialize
+from jetsieve.core.grouping import top_k_per_group, union_by_name
+from jetsieve.core.joins import HeavyKey, Lookup, find_heavy_keys, tiled_join
+from jetsieve.core.scratch import materialize
+from jetsieve.operators.path_counting import Paths, leading_candidates
 
 HUB_PATHS = 16_000_000
 # One bit of a bigint each. Any further heavy vias are counted in tiles.
 MAX_HUBS = 63
 SHORTLIST_LENGTH = 1000
 _MAX_BROADCAST_SHORTLISTS = 1000
-
-
-class TwoSteps(NamedTuple):
-    """Distinct ``(via, user_id)`` and distinct ``(via, candidate_id)`` rows."""
-
-    first: DataFrame
-    second: DataFrame
+_PAIR = ["user_id", "candidate_id"]
 
 
 def rank_by_paths(
-    steps: TwoSteps,
-    excluded: DataFrame,
-    k: int,
-    hub_paths: int = HUB_PATHS,
-    shortlist_length: int = SHORTLIST_LENGTH,
+    paths: Paths, k: int, hub_paths: int = HUB_PATHS, shortlist_length: int = SHORTLIST_LENGTH
 ) -> DataFrame:
     """``(user_id, rank_no, candidate_id, paths)``, by paths descending and then by candidate id.
 
-    Users are not their own candidates, and neither are the ``(user_id, friend_id)`` pairs in ``excluded``.
-    The last two parameters change only how the work is done, never the result.
+    Users are not their own candidates. The last two parameters change how the work is done, never the result.
     """
-    excluded = excluded.select("user_id", F.col("friend_id").alias("candidate_id"))
-    heavy = find_heavy_keys(steps.first, steps.second, "via")
+    heavy = find_heavy_keys(paths.first, paths.second, "via")
     hubs = [via.key for via in heavy[:MAX_HUBS] if via.matches > hub_paths]
     if hubs:
-        users = _hub_masks(steps.first, "user_id", hubs, "user_hubs")
-        candidates = _hub_masks(steps.second, "candidate_id", hubs, "candidate_hubs")
-        evidence = [
-            _ordinary_paths(steps, hubs, heavy[len(hubs) :], users, candidates),
-            _hub_contenders(users, candidates, excluded, len(hubs), k, shortlist_length),
-        ]
-        paths = F.count("via") + F.coalesce(F.max("hub_paths"), F.lit(0))
+        contenders = _contenders_around_hubs(paths, hubs, heavy[len(hubs) :], k, shortlist_length)
     else:
-        evidence = [tiled_join(steps.first, steps.second, "via", heavy)]
-        paths = F.count("via")
+        contenders = leading_candidates(paths, heavy, k, head_start=F.lit(0))
+    best = top_k_per_group(contenders, ["user_id"], [F.desc("paths"), "candidate_id"], k)
+    return best.select("user_id", "rank_no", "candidate_id", "paths")
 
-    # Exclusions ride along in the aggregation; an anti-join would shuffle the paths before they are counted.
-    counted = (
-        union_by_name([*evidence, excluded.withColumn("is_excluded", F.lit(True))])
+
+def _contenders_around_hubs(
+    paths: Paths, hubs: Sequence[int], heavy: Sequence[HeavyKey], k: int, shortlist_length: int
+) -> DataFrame:
+    """``(user_id, candidate_id, paths)``. A count can be too low only for a pair that k others beat anyway."""
+    users = Lookup(_hub_masks(paths.first, "user_id", hubs, "user_hubs"), "user_id")
+    candidates = Lookup(_hub_masks(paths.second, "candidate_id", hubs, "candidate_hubs"), "candidate_id")
+    is_ordinary = ~F.col("via").isin(*hubs)
+    ordinary = Paths(
+        materialize(users.join(paths.first.where(is_ordinary)), "first-steps"),
+        materialize(candidates.join(paths.second.where(is_ordinary)), "second-steps"),
+        materialize(users.join(candidates.join(paths.excluded)), "excluded"),
+    )
+    counted = leading_candidates(ordinary, heavy, k, head_start=F.zeroifnull(F.bit_count(_shared_hubs())))
+    shortlisted = (
+        _hub_contenders(users.table, candidates.table, paths.excluded, len(hubs), k, shortlist_length)
         .where(F.col("user_id") != F.col("candidate_id"))
-        .groupBy("user_id", "candidate_id")
-        .agg(paths.alias("paths"), F.max("is_excluded").alias("is_excluded"))
-        .where(F.col("is_excluded").isNull())
+        .join(paths.excluded, _PAIR, "left_anti")
+        .withColumnRenamed("hub_paths", "paths")
     )
-    best = top_k_per_group(counted, ["user_id"], [F.desc("paths"), "candidate_id"], k)
-    return best.select("user_id", "rank_no", "candidate_id", "paths")
+    return counted.unionByName(shortlisted).groupBy(*_PAIR).agg(F.max("paths").alias("paths"))
 
 
 def _hub_masks(step: DataFrame, person: str, hubs: Sequence[int], name: str) -> DataFrame:
@@ -87,18 +81,6 @@ def _shared_hubs() -> Column:
     return F.col("user_hubs").bitwiseAND(F.col("candidate_hubs"))
 
 
-def _ordinary_paths(
-    steps: TwoSteps, hubs: Sequence[int], heavy: Sequence[HeavyKey], users: DataFrame, candidates: DataFrame
-) -> DataFrame:
-    """One row per path that avoids the hubs, with the number of hub paths between the same two people."""
-    is_ordinary = ~F.col("via").isin(*hubs)
-    first = lookup_join(steps.first.where(is_ordinary), users, "user_id")
-    second = lookup_join(steps.second.where(is_ordinary), candidates, "candidate_id")
-    return tiled_join(first, second, "via", heavy).select(
-        "via", "user_id", "candidate_id", F.bit_count(_shared_hubs()).alias("hub_paths")
-    )
-
-
 def _match_on_hubs(users: DataFrame, candidates: DataFrame, n_hubs: int) -> DataFrame:
     """Rows of the two tables whose masks share a hub, once per pair, with ``hub_paths``."""
 
@@ -129,13 +111,13 @@ def _hub_contenders(
     """``(user_id, candidate_id, hub_paths)``, including every pair that can reach the top k on hub paths alone."""
     shortlists = _shortlists(users, candidates, n_hubs, length)
     shortlisted = shortlists.select(F.explode("shortlist.candidate_id").alias("candidate_id")).distinct()
-    blocked = lookup_join(excluded, shortlisted, "candidate_id", "inner").groupBy("user_id").count()
+    blocked = Lookup(shortlisted, "candidate_id").join(excluded, "inner").groupBy("user_id").count()
     # Besides the excluded entries, a user may meet themself on the shortlist.
     needed = (F.coalesce("count", F.lit(0)) + k + 1).alias("needed")
     demand = materialize(users.join(blocked, "user_id", "left").select("user_id", "user_hubs", needed), "demand")
 
     is_served = F.col("needed") <= length
-    served = lookup_join(demand.where(is_served), shortlists, "user_hubs", "inner", _MAX_BROADCAST_SHORTLISTS)
+    served = Lookup(shortlists, "user_hubs", _MAX_BROADCAST_SHORTLISTS).join(demand.where(is_served), "inner")
     taken = served.select("user_id", F.inline(F.slice("shortlist", 1, F.col("needed").cast("int"))))
     in_full = _match_on_hubs(demand.where(~is_served), candidates, n_hubs)
     return union_by_name([taken, in_full]).select("user_id", "candidate_id", "hub_paths")

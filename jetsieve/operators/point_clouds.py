@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import local_table
 from jetsieve.functions.vectors import principal_axis_2d
-from jetsieve.operators.bounded import local_table
 from jetsieve.operators.kmeans import Centres
 
 # The cluster number under which all points together are reported.

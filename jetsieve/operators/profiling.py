@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.core.grouping import by_group_and_overall
 from jetsieve.functions.columns import named, sum_or_zero
-from jetsieve.operators.grouping import by_group_and_overall
 
 # 2^14 buckets give a standard error below 1%.
 _SKETCH_PRECISION = 14

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.core.grouping import union_by_name
 from jetsieve.functions.columns import all_of, sum_or_zero
 from jetsieve.functions.strings import extract_parenthesized, trim_chars
 from jetsieve.operators.cleaning import SCRAPED_FIELDS
 from jetsieve.operators.extraction import Attribute, Each, Fields, First, Selector, extract_records
-from jetsieve.operators.grouping import union_by_name
 
 PAGES_PER_AIRLINE = 366
 

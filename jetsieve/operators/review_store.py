@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.operators.grouping import latest_per_key
-from jetsieve.sources.scratch import materialize
+from jetsieve.core.grouping import latest_per_key
+from jetsieve.core.scratch import materialize
 from jetsieve.sources.stored_tables import KeyedTable
 
 _LATEST_REVIEWS = (

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.joins import Lookup
+from jetsieve.core.scratch import materialize
 from jetsieve.operators.friends import suggest_by_mutual_friends, suggestion_lists
-from jetsieve.operators.joins import lookup_join
-from jetsieve.sources.scratch import materialize
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable
 
 _EDGES = "user_id bigint, friend_id bigint"
@@ -58,7 +58,7 @@ class SuggestionStore:
 
 def _rank_affected_users(edges: DataFrame, added: DataFrame) -> DataFrame:
     """New lists, possibly empty, for the owners of the grown friend lists and for everyone on those lists."""
-    grown_lists = lookup_join(edges, added.select("user_id").distinct(), "user_id", "inner")
+    grown_lists = Lookup(added.select("user_id").distinct(), "user_id").join(edges, "inner")
     people = grown_lists.select(F.explode(F.array("user_id", "friend_id")).alias("user_id"))
     affected = materialize(people.distinct(), "affected-users")
     ranked = suggestion_lists(suggest_by_mutual_friends(edges, users=affected))

@@ -1,44 +1,54 @@
-"""Euclidean k-means on high-dimensional vectors, where MLlib's implementation fits as it is."""
+"""Euclidean k-means on high-dimensional vectors, where MLlib's implementation fits as it is.
+
+The vectors are an MLlib vector column named ``features``.
+"""
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.functions.vectors import squared_length, subtract
-from jetsieve.operators.joins import lookup_join
+from jetsieve.core.arrays import to_matrix
 from jetsieve.operators.kmeans import MAX_ROUNDS, TOLERANCE
 
 _MIN_PARTITIONS = 8
-_VECTORS_PER_PARTITION = 100_000
+_VECTORS_PER_PARTITION = 50_000
+
 
+def in_repeatable_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Partition and order the rows by their keys alone, since MLlib's starting centres depend on the layout."""
+    partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _VECTORS_PER_PARTITION))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
-def cluster_vectors(vectors: DataFrame, key: str, k: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster_no`` to a written table of ``vector`` arrays, starting from a k-means|| sample.
 
-    That sample depends on how the rows are laid out, so the layout is made a function of the keys alone.
-    """
-    n_vectors = vectors.count()
-    if not n_vectors:
+def cluster_vectors(vectors: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Add ``cluster_no`` to cached vectors, starting from a k-means|| sample."""
+    if vectors.isEmpty():
         return vectors.withColumn("cluster_no", F.lit(0))
-    features = vectors.withColumn("features", array_to_vector(F.col("vector")))
-    partitions = max(_MIN_PARTITIONS, math.ceil(n_vectors / _VECTORS_PER_PARTITION))
-    # MLlib's tolerance is on the move itself, ours on its square.
-    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ROUNDS, tol=math.sqrt(TOLERANCE), predictionCol="cluster_no")
-    model = kmeans.fit(features.repartition(partitions, key).sortWithinPartitions(key))
-    return model.transform(features).drop("features")
+    # MLlib's tolerance is on the move itself, ours on its square. Its block solver fails on fewer than k
+    # distinct vectors.
+    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ROUNDS, tol=math.sqrt(TOLERANCE), solver="row")
+    return kmeans.setPredictionCol("cluster_no").fit(vectors).transform(vectors)
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """``(cluster_no, n, centre)``, the centre being the mean of the cluster's members."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
     return clustered.groupBy("cluster_no").agg(F.count("*").alias("n"), mean.alias("centre"))
 
 
 def distances_to_centres(clustered: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each vector's ``squared_distance`` from its cluster's centre."""
-    distance = squared_length(subtract(F.col("vector"), F.col("centre")))
-    return lookup_join(clustered, centres, "cluster_no").select(*clustered.columns, distance.alias("squared_distance"))
+    """Add each vector's ``squared_distance`` from its own one of the k centres."""
+    by_cluster = {row["cluster_no"]: np.array(row["centre"]) for row in centres.collect()}
+
+    @F.arrow_udf("double")
+    def squared_distance(vectors: pa.Array, clusters: pa.Array) -> pa.Array:
+        own_centres = np.stack([by_cluster[cluster_no] for cluster_no in clusters.to_numpy()])
+        return pa.array(np.square(to_matrix(vectors, own_centres.shape[1]) - own_centres).sum(axis=1))
+
+    return clustered.withColumn("squared_distance", squared_distance(vector_to_array(F.col("features")), "cluster_no"))

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from jetsieve.operators.bounded import MAX_BROADCAST_ROWS, collect_if_small
-from jetsieve.operators.joins import salted_join
-from jetsieve.sources.scratch import materialize
+from jetsieve.core.bounded import MAX_BROADCAST_ROWS, collect_if_small
+from jetsieve.core.joins import salted_join
+from jetsieve.core.scratch import materialize
 
 NO_MATCH = -1
 

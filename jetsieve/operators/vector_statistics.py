@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from jetsieve.core.arrays import to_lists, to_matrix
+from jetsieve.core.bounded import collect_if_small
+from jetsieve.core.joins import tiled_join
+from jetsieve.core.scratch import materialize
 from jetsieve.functions.columns import doubles
 from jetsieve.functions.vectors import ROUNDING_NOISE, is_complete_vector, squared_length, subtract
-from jetsieve.operators.arrays import to_lists, to_matrix
-from jetsieve.operators.bounded import collect_if_small
-from jetsieve.operators.joins import tiled_join
-from jetsieve.sources.scratch import materialize
 
 # A group's summaries are merged in this many lanes first, so that no task receives all of them.
 _MERGE_LANES = 64

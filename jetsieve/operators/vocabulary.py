@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import MAX_BROADCAST_ROWS, local_table
-from jetsieve.operators.ordering import number_rows
+from jetsieve.core.bounded import MAX_BROADCAST_ROWS, local_table
+from jetsieve.core.ordering import number_rows
 from jetsieve.operators.token_lookup import TokenLookup
 
 UNKNOWN_TOKEN = "<unk>"

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.operators.arrays import to_lists, to_matrix
-from jetsieve.operators.bounded import MAX_BROADCAST_BYTES
+from jetsieve.core.arrays import to_lists, to_matrix
+from jetsieve.core.bounded import MAX_BROADCAST_BYTES
 from jetsieve.operators.token_lookup import NO_MATCH, Matches, TokenLookup
 from jetsieve.sources.word_vectors import VECTOR_SIZE
 

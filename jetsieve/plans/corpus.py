@@ -5,12 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jetsieve.core.scratch import materialize
 from jetsieve.models.networks import Network
 from jetsieve.models.recurrent import SequenceInputs
 from jetsieve.operators.normalization import BODY, Normalizer, TextRecipe
 from jetsieve.operators.vocabulary import encode, make_vocabulary
 from jetsieve.operators.word_embeddings import embed_vocabulary
-from jetsieve.sources.scratch import materialize
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.word_vectors import parse_word_vectors
 

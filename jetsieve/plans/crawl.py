@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.scratch import materialize, save_table
 from jetsieve.functions.strings import trim_chars
 from jetsieve.operators.cleaning import SCRAPED_FIELDS, clean_extracted
 from jetsieve.operators.extraction import First, Selector, Text, extract_records
-from jetsieve.operators.review_pages import (
-    PAGES_PER_AIRLINE,
-    SHOWING_KEY,
-    crawl_yield,
-    extract_reviews,
-    list_pages,
-)
+from jetsieve.operators.review_pages import PAGES_PER_AIRLINE, SHOWING_KEY, crawl_yield, extract_reviews, list_pages
 from jetsieve.sources.csv_files import read_csv, write_csv
-from jetsieve.sources.scratch import materialize, save_table
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.versions import new_version
 

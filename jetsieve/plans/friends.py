@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import local_table
+from jetsieve.core.ordering import number_rows
+from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.operators import friends
-from jetsieve.operators.bounded import local_table
-from jetsieve.operators.ordering import number_rows
 from jetsieve.operators.suggestion_store import SuggestionStore
 from jetsieve.sources.friend_lists import format_id_list, parse_friend_lists, users_without_list
-from jetsieve.sources.scratch import materialize, save_table, scratch_path
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.text_lines import export_lines, read_lines, write_lines
 from jetsieve.sources.versions import new_version, publish
@@ -20,20 +20,23 @@ TARGET_USERS = (924, 8941, 8942, 9019, 9020, 9021, 9022, 9990, 9992, 9993)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "friend_lines")
+    return read_table(spark, data_dir, "friend_lines", spread=True)
 
 
 def _edges_of(lines: DataFrame) -> DataFrame:
     return friends.edges_from_lists(parse_friend_lists(lines).rows)
 
 
+def _written_edges(lists: DataFrame) -> DataFrame:
+    return materialize(friends.edges_from_lists(lists), "edges")
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_edges_of(_lines(spark, data_dir)), "edges")
+    return _written_edges(parse_friend_lists(_lines(spark, data_dir)).rows)
 
 
-def _edges_from_files(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
-    lists = parse_friend_lists(read_lines(spark, input_path)).quarantine(folder)
-    return materialize(friends.edges_from_lists(lists), "edges")
+def _read_lists(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
+    return parse_friend_lists(read_lines(spark, input_path)).quarantine(folder)
 
 
 def _write_suggestion_lines(lists: DataFrame, candidates: str, folder: str) -> str:
@@ -74,7 +77,7 @@ def recommend_from_files(
 ) -> DataFrame:
     """Suggest ``k`` new friends per user from friend list files; writes a table, text lines and a quarantine."""
     with new_version(spark, output_dir) as folder:
-        edges = _edges_from_files(spark, input_path, folder)
+        edges = _written_edges(_read_lists(spark, input_path, folder))
         suggestions = save_table(friends.suggest_by_mutual_friends(edges, k), f"{folder}/suggestions")
         _write_suggestion_lines(friends.suggestion_lists(suggestions), "ranked.candidate_id", folder)
     return suggestions
@@ -91,7 +94,8 @@ def recommend_for_targets_from_files(
     """Write the suggestion lines of the ``targets`` from friend list files, and return them as written."""
     users = local_table(spark, [(user,) for user in set(targets)], "user_id bigint")
     with new_version(spark, output_dir) as folder:
-        suggestions = friends.suggest_by_mutual_friends(_edges_from_files(spark, input_path, folder), users=users)
+        edges = _written_edges(friends.lists_around(_read_lists(spark, input_path, folder), targets))
+        suggestions = friends.suggest_by_mutual_friends(edges, users=users)
         path = _write_suggestion_lines(friends.suggestion_lists(suggestions), "ranked.candidate_id", folder)
     user_id = F.substring_index("line", "\t", 1).cast("bigint")
     return read_lines(spark, path).select(user_id.alias("user_id"), "line")
@@ -107,7 +111,7 @@ def recommend_for_target_users(
 def recommend_two_hop_from_files(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
     """Suggest friends of friends from friend list files; writes the suggestions and a quarantine."""
     with new_version(spark, output_dir) as folder:
-        edges = _edges_from_files(spark, input_path, folder)
+        edges = _written_edges(_read_lists(spark, input_path, folder))
         return save_table(friends.suggest_by_two_hops(edges), f"{folder}/suggestions")
 
 

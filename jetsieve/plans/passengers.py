@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.scratch import save_table, scratch_path
 from jetsieve.functions.conversions import nan_to_null
 from jetsieve.operators import passengers
 from jetsieve.operators.imputation import approximate_median
 from jetsieve.operators.profiling import profile_columns
 from jetsieve.sources.csv_files import cast_columns, read_csv_as_text, read_csv_inferred, write_csv
-from jetsieve.sources.scratch import save_table, scratch_path
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.versions import new_version
 

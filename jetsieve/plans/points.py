@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import local_table
+from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.vectors import Metric, axis_difference, largest_difference, quadratic_form, summed_difference
-from jetsieve.operators.bounded import local_table
 from jetsieve.operators.kmeans import MAX_ROUNDS, Centres, KMeansRun, fit_kmeans
+from jetsieve.operators.kmeans_progress import load_progress, save_progress
 from jetsieve.operators.point_clouds import bounding_box, describe_clusters, project_on_axes
-from jetsieve.sources.kmeans_progress import load_progress, save_progress
 from jetsieve.sources.points import PLANE, parse_points
-from jetsieve.sources.scratch import materialize, save_table, scratch_path
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.text_lines import export_lines, read_lines
 from jetsieve.sources.versions import new_version

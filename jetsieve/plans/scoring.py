@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.grouping import union_by_name
 from jetsieve.functions.scores import probability, recommendation_label
 from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network, Weights
+from jetsieve.models.weights import load_weights
 from jetsieve.operators.cleaning import clean_extracted
 from jetsieve.operators.evaluation import classification_report
-from jetsieve.operators.grouping import union_by_name
 from jetsieve.operators.review_pages import SHOWING_KEY, extract_reviews
 from jetsieve.plans.corpus import REVIEW_KEY, load_reviews, load_sequence_inputs
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.versions import read_published
-from jetsieve.sources.weights import load_weights
 
 
 def _weights(spark: SparkSession, data_dir: str, network: Network, weights_dir: str | None = None) -> Weights:

@@ -7,13 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jetsieve.core.scratch import scratch_path
 from jetsieve.models.networks import ONE_FIELD
+from jetsieve.models.weights import load_weights
 from jetsieve.operators.kmeans import Centres
 from jetsieve.plans.corpus import load_sequence_inputs
 from jetsieve.plans.points import DIAGONAL_START
-from jetsieve.sources.scratch import scratch_path
 from jetsieve.sources.tables import read_table
-from jetsieve.sources.weights import load_weights
 from jetsieve.streaming.monitors import ClusterMoments, RollingMetrics
 from jetsieve.streaming.reviews import SCRAPE_KEY, AirlineStandings, CurrentReviews, DailyRatings, ReviewScores
 from jetsieve.streaming.running import stream_table

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jetsieve.core.grouping import by_group_and_overall
+from jetsieve.core.scratch import scratch_path
 from jetsieve.functions import text
 from jetsieve.functions.scores import recommendation_label
 from jetsieve.operators.cleaning import clean
-from jetsieve.operators.grouping import by_group_and_overall
 from jetsieve.operators.normalization import (
     BODY,
     BODY_AND_HEADER,
@@ -16,17 +17,9 @@ from jetsieve.operators.normalization import (
     words_outside_dictionary,
 )
 from jetsieve.operators.splits import DEFAULT_SEEDS, SplitSeeds, split_name
-from jetsieve.operators.vocabulary import (
-    UNKNOWN_ID,
-    decode,
-    encode,
-    frequent_tokens,
-    make_vocabulary,
-    pad_in_batches,
-)
+from jetsieve.operators.vocabulary import UNKNOWN_ID, decode, encode, frequent_tokens, make_vocabulary, pad_in_batches
 from jetsieve.plans.corpus import REVIEW_KEY, Corpus, load_normalized, load_normalizer, load_reviews
 from jetsieve.sources.csv_files import read_csv, write_csv
-from jetsieve.sources.scratch import scratch_path
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.versions import has_version, latest_version, new_version, publish, read_published
 

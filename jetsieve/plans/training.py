@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import cached, local_table
+from jetsieve.core.grouping import latest_per_key
+from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.scores import predicted_class, recommendation_label
 from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
 from jetsieve.models.pooled import MAX_ITERATIONS, PooledClassifier, add_logit, fit_regression, pooled_features
 from jetsieve.models.recurrent_training import TrainingSettings, train_network
-from jetsieve.operators.bounded import cached, local_table
+from jetsieve.models.weights import load_weights, weights_table
 from jetsieve.operators.cleaning import clean
 from jetsieve.operators.evaluation import classification_report, confusion_cells, stage_history
-from jetsieve.operators.grouping import latest_per_key
 from jetsieve.operators.normalization import BODY, BODY_AND_HEADER, BODY_WITHOUT_DIGITS, TextRecipe
 from jetsieve.operators.splits import DEFAULT_SEEDS, TWO_FIELD_SEEDS, SplitSeeds, split_name
 from jetsieve.operators.word_embeddings import tokens_without_vector
@@ -29,10 +31,8 @@ from jetsieve.plans.corpus import (
     load_sequence_inputs,
 )
 from jetsieve.sources.csv_files import write_csv
-from jetsieve.sources.scratch import materialize, save_table, scratch_path
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.versions import latest_version, new_version, publish
-from jetsieve.sources.weights import load_weights, weights_table
 
 # Iteration budgets of the stages of the training history; the last one is the finished model.
 HISTORY_STAGES = (0, 1, 2, 4, 8, MAX_ITERATIONS)

@@ -1,10 +1,13 @@
 """Jobs that apply pretrained word vectors to the review corpus."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import cached
+from jetsieve.core.scratch import save_table
 from jetsieve.operators.normalization import BODY
-from jetsieve.operators.themes import cluster_centres, cluster_vectors, distances_to_centres
+from jetsieve.operators.themes import cluster_centres, cluster_vectors, distances_to_centres, in_repeatable_layout
 from jetsieve.operators.vocabulary import make_vocabulary
 from jetsieve.operators.word_embeddings import WordVectors, tokens_without_vector
 from jetsieve.plans.corpus import (
@@ -15,8 +18,7 @@ from jetsieve.plans.corpus import (
     load_reviews,
     load_vector_lines,
 )
-from jetsieve.sources.scratch import materialize
-from jetsieve.sources.versions import publish
+from jetsieve.sources.versions import new_version, publish
 from jetsieve.sources.word_vectors import parse_word_vectors
 
 
@@ -50,8 +52,11 @@ def embed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_review_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
-    """Group the reviews that have tokens into ``k`` themes by their mean word vectors, and save the centres."""
-    vectors = embed_reviews(spark, data_dir).where(F.col("n_tokens") > 0).select("review_id", "vector")
-    clustered = cluster_vectors(materialize(vectors, "review-vectors"), "review_id", k)
-    centres = publish(cluster_centres(clustered), output_dir, "centres")
-    return distances_to_centres(clustered, centres).drop("vector")
+    """Group the reviews that have tokens into ``k`` themes by their mean word vectors; writes themes and centres."""
+    features = array_to_vector(F.col("vector")).alias("features")
+    vectors = embed_reviews(spark, data_dir).select("review_id", "n_tokens", features)
+    with new_version(spark, output_dir) as folder, cached(in_repeatable_layout(vectors, "review_id")) as reviews:
+        clustered = cluster_vectors(reviews.where(F.col("n_tokens") > 0), k)
+        centres = save_table(cluster_centres(clustered), f"{folder}/centres")
+        themes = distances_to_centres(clustered, centres).select("review_id", "cluster_no", "squared_distance")
+        return save_table(themes, f"{folder}/themes")

@@ -3,29 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.functions.columns import computed_once
-from jetsieve.functions.conversions import to_id, to_id_list
 from jetsieve.sources.parsed import Parsed
 
+_PADDING = r"[ \n\x0B\f\r]*+"
+_ID = "[+-]?+[0-9]++"
+# Every id of up to 18 digits fits in a bigint.
+_SHORT_ID = "[+-]?+[0-9]{1,18}+"
+
+
+def _is_list_of(line: Column, id_pattern: str) -> Column:
+    item = f"{_PADDING}(?:{id_pattern}{_PADDING})?+"
+    return line.rlike(rf"\A{_PADDING}{id_pattern}{_PADDING}\t{item}(?:,{item})*+(?:\t|\z)")
+
 
 def parse_friend_lists(lines: DataFrame) -> Parsed:
     """Replace ``line`` by ``user_id`` and ``friends``, the ids as listed.
 
-    Lines without a tab are skipped and fields after the second are ignored. One bad id rejects its line.
+    Lines without a tab and blank items are skipped, and fields after the second are ignored. One item that is not
+    a 64-bit integer rejects its line.
     """
-    fields = F.split("line", "\t", 3)
-    entry = F.struct(to_id(fields[0]).alias("user_id"), to_id_list(F.get(fields, 1)).alias("friends"))
-    parsed = lines.where(F.col("line").contains("\t")).withColumn("entry", computed_once(entry))
-    is_valid = F.col("entry.user_id").isNotNull() & F.col("entry.friends").isNotNull()
+    line = F.col("line")
+    ids = F.regexp_extract_all(F.substring_index(line, "\t", 2), F.lit(_ID), 0).try_cast("array<bigint>")
+    is_valid = _is_list_of(line, _SHORT_ID) | (_is_list_of(line, _ID) & F.forall(ids, F.isnotnull))
+    fields = {"user_id": F.get("ids", 0), "friends": F.slice("ids", 2, F.size("ids"))}
     return Parsed(
-        rows=parsed.where(is_valid).select("*", "entry.*").drop("line", "entry"),
-        rejected=parsed.where(~is_valid).drop("entry"),
+        rows=lines.where(is_valid).withColumn("ids", ids).withColumns(fields).drop("line", "ids"),
+        rejected=lines.where(line.contains("\t") & ~is_valid),
     )
 
 
 def users_without_list(lines: DataFrame) -> DataFrame:
     """``user_id`` of the lines that hold nothing but an id."""
-    return lines.where(~F.col("line").contains("\t")).select(to_id(F.col("line")).alias("user_id")).dropna()
+    lone_ids = lines.where(F.col("line").rlike(rf"\A{_PADDING}{_ID}{_PADDING}\z"))
+    return lone_ids.select(F.col("line").try_cast("bigint").alias("user_id")).dropna()
 
 
 def format_id_list(user_id: Column, ids: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jetsieve.operators.bounded import broadcast_if_small, local_table
-from jetsieve.operators.grouping import latest_per_key, union_by_name
+from jetsieve.core.bounded import broadcast_if_small, local_table
+from jetsieve.core.grouping import latest_per_key, union_by_name
 from jetsieve.sources.versions import committed_versions, has_version, label_of, new_version
 
 _SNAPSHOT = "snapshot"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jetsieve.sources.filesystem import size_in_bytes
+from jetsieve.core.filesystem import size_in_bytes
 
 SCHEMAS = {
     "airlines": "airline string, url string",

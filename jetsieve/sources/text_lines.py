@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.sources.scratch import scratch_path
+from jetsieve.core.scratch import scratch_path
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -12,8 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jetsieve.sources.filesystem import exists, list_names, write_small_file
-from jetsieve.sources.scratch import save_table, scratch_path
+from jetsieve.core.filesystem import exists, list_names, write_small_file
+from jetsieve.core.scratch import save_table, scratch_path
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-.+)?")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jetsieve.core.bounded import cached
+from jetsieve.core.grouping import latest_per_key
 from jetsieve.functions.scores import recommendation_label
-from jetsieve.operators.bounded import cached
 from jetsieve.operators.cleaning import clean, clean_extracted, rating_if_clean
-from jetsieve.operators.grouping import latest_per_key
 from jetsieve.operators.review_pages import SHOWING_KEY, extract_reviews
 from jetsieve.operators.review_store import is_newer_than_stored
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable, ReplacedTable

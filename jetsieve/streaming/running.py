@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jetsieve.sources.filesystem import is_folder
+from jetsieve.core.filesystem import is_folder
 from jetsieve.sources.tables import SCHEMAS, read_table, table_path
 from jetsieve.sources.versions import has_version, latest_version, publish
 

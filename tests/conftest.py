@@ -3,8 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from jetsieve.core.session import session_builder
 from tests.odd_rows import TABLES
 from tests.support import write_tables
 
@@ -27,11 +27,15 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("jetsieve tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs gain nothing from the optimising compiler or from large memory pages.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "1m")
         # Far from UTC, to show that no result depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

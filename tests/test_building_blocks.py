@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import broadcast_if_small, collect_if_small, local_table
+from jetsieve.core.bounded import broadcast_if_small, collect_if_small, local_table
+from jetsieve.core.joins import Lookup, tiled_join
+from jetsieve.core.ordering import number_rows, running_totals
 from jetsieve.operators.imputation import exact_medians
-from jetsieve.operators.joins import lookup_join, tiled_join
-from jetsieve.operators.ordering import number_rows, running_totals
 from tests.support import assert_rows, physical_plan
 
 
@@ -35,8 +35,8 @@ def test_tiled_join_is_exact_and_spreads_a_hot_key(spark):
 def test_lookup_beyond_the_broadcast_bound_is_exact_and_balanced(spark, hot_key):
     facts = spark.range(3_000_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id % 2000) AS key")
     lookup = spark.range(1000).selectExpr("id AS key", "id * 2 AS value")
-    joined = lookup_join(facts, lookup, "key", max_rows=999)
-    assert checksum(joined) == checksum(lookup_join(facts, lookup, "key")) == checksum(facts.join(lookup, "key", "left"))
+    joined = Lookup(lookup, "key", max_rows=999).join(facts)
+    assert checksum(joined) == checksum(Lookup(lookup, "key").join(facts)) == checksum(facts.join(lookup, "key", "left"))
     assert largest_task_share(joined) < 0.25
 
 

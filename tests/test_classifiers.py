@@ -6,8 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from jetsieve.core.bounded import local_table
 from jetsieve.models.pooled import PooledClassifier
-from jetsieve.operators.bounded import local_table
 from jetsieve.plans import reviews_sql, training
 from jetsieve.plans.corpus import load_normalizer, load_reviews
 from jetsieve.sources.versions import latest_version, read_published

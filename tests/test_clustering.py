@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import local_table
 from jetsieve.operators import vector_statistics
-from jetsieve.operators.bounded import local_table
 from jetsieve.operators.kmeans import KMeansRun, fit_kmeans
 from jetsieve.operators.point_clouds import describe_clusters
 from jetsieve.plans import embeddings, embeddings_sql, points, points_sql

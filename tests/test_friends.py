@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from jetsieve.operators.bounded import local_table
+from jetsieve.core.bounded import local_table
 from jetsieve.operators.friends import estimate_reach, suggest_approximately, suggest_by_mutual_friends
-from jetsieve.operators.path_ranking import TwoSteps, rank_by_paths
+from jetsieve.operators.path_counting import Paths
+from jetsieve.operators.path_ranking import rank_by_paths
 from jetsieve.operators.suggestion_store import SuggestionStore
 from jetsieve.plans import friends, friends_sql
 from jetsieve.sources.versions import committed_versions, latest_version, read_published
@@ -51,20 +52,24 @@ def test_invalid_lines_are_quarantined_with_their_numbers(spark, built_dir, outp
     assert quarantined == [*range(21, 37, 2), 106]
 
 
-@pytest.mark.parametrize(("seed", "hub_paths", "shortlist_length"), [(1, 150, 1000), (2, 150, 6), (3, 0, 5)])
+@pytest.mark.parametrize(
+    ("seed", "hub_paths", "shortlist_length"), [(1, 150, 1000), (2, 150, 6), (3, 0, 5), (4, 10**9, 1000)]
+)
 def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, shortlist_length):
-    """Tiny tiles and hubs send a small graph down every path: more hubs than bits, short and exhausted shortlists."""
-    monkeypatch.setattr("jetsieve.operators.joins.TILE_SIDE", 3)
-    monkeypatch.setattr("jetsieve.operators.joins.TILE_MATCHES", 9)
+    """Tiny bounds send a small graph down every path: split pools, more hubs than bits, exhausted shortlists."""
+    monkeypatch.setattr("jetsieve.operators.path_counting.POOL_SIZE", 100)
+    monkeypatch.setattr("jetsieve.core.joins.TILE_SIDE", 3)
+    monkeypatch.setattr("jetsieve.core.joins.TILE_MATCHES", 9)
     rng, people = random.Random(seed), range(-10, 140)
     sizes = [120, 90, 60, 30, *(rng.randint(3, 6) for _ in range(80))]
     first, second = ([(via, p) for via, size in enumerate(sizes) for p in rng.sample(people, size)] for _ in range(2))
     excluded = {(user, friend) for user in people for friend in rng.sample(people, rng.choice([0, 3, 30, 140]))}
-    steps = TwoSteps(
+    paths = Paths(
         local_table(spark, first, "via bigint, user_id bigint"),
         local_table(spark, second, "via bigint, candidate_id bigint"),
+        local_table(spark, sorted(excluded), "user_id bigint, candidate_id bigint"),
     )
-    ranked = rank_by_paths(steps, local_table(spark, sorted(excluded), EDGES), 3, hub_paths, shortlist_length)
+    ranked = rank_by_paths(paths, 3, hub_paths, shortlist_length)
     assert_rows(ranked, brute_force.top_candidates(first, second, excluded, 3))
 
 

@@ -7,17 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from jetsieve.core.bounded import local_table
 from jetsieve.models import recurrent_training
 from jetsieve.models.lstm import pack
 from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
 from jetsieve.models.recurrent import SequenceInputs
-from jetsieve.operators.bounded import local_table
+from jetsieve.models.weights import load_weights
 from jetsieve.operators.normalization import BODY_AND_HEADER, Normalizer
 from jetsieve.operators.word_embeddings import WordVectors
 from jetsieve.plans import scoring, training
 from jetsieve.sources.tables import SCHEMAS, read_table
 from jetsieve.sources.versions import read_published
-from jetsieve.sources.weights import load_weights
 from jetsieve.sources.word_vectors import parse_word_vectors
 from tests import brute_force
 from tests.odd_rows import MODEL_WEIGHTS

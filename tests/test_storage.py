@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from jetsieve.operators.bounded import local_table
+from jetsieve.core.bounded import local_table
+from jetsieve.core.scratch import materialize, shared_folder
 from jetsieve.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from jetsieve.sources.scratch import materialize, shared_folder
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable
 from jetsieve.sources.versions import committed_versions, label_of, publish, read_published
 from tests.support import assert_rows, stopping_at_commit
