@@ -1,8 +1,8 @@
 """Spark jobs for airline reviews, friend graphs, point clouds and passenger cohorts.
 
-``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into DataFrames,
-``sources`` reads and writes files, ``streaming`` keeps tables current, and ``plans`` puts them together
-into jobs that take locations.
+Each layer builds only on those before it: ``functions`` holds column expressions, ``core`` general building
+blocks, ``sources`` the file formats and stored tables, ``operators`` and ``models`` turn DataFrames into
+DataFrames, ``streaming`` keeps tables current, and ``plans`` puts them together into jobs that take locations.
 """
 
 import sys

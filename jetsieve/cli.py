@@ -15,6 +15,7 @@ from jetsieve.plans import (
     crawl,
     embeddings,
     friends,
+    imports,
     passengers,
     points,
     reviews,
@@ -26,7 +27,21 @@ from jetsieve.plans import (
     word_vectors,
 )
 
-_JOB_MODULES = (crawl, reviews, text, word_vectors, training, scoring, score_log, friends, points, embeddings, passengers, streams)
+_JOB_MODULES = (
+    imports,
+    crawl,
+    reviews,
+    text,
+    word_vectors,
+    training,
+    scoring,
+    score_log,
+    friends,
+    points,
+    embeddings,
+    passengers,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--save-result", metavar="PATH", help="write the result as Parquet instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             is_text = parameter.annotation in (str, str | None)

@@ -15,6 +15,8 @@ from jetsieve.operators.normalization import Normalizer, TextRecipe
 from jetsieve.operators.word_embeddings import WordVectors
 
 MAX_ITERATIONS = 100
+# A task with fewer rows would spend more of each iteration on starting than on its gradient.
+_MIN_ROWS_PER_TASK = 4_000
 
 
 def pooled_features(texts: DataFrame, key: Sequence[str], recipe: TextRecipe, embeddings: DataFrame) -> DataFrame:
@@ -35,12 +37,14 @@ def fit_regression(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     class keeps the intercept finite where the examples hold only one class, or none.
     """
     n_features = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-    halves = local_table(examples.sparkSession, [(0, 0.5), (1, 0.5)], "label int, weight double").coalesce(1)
+    halves = local_table(examples.sparkSession, [(0, 0.5), (1, 0.5)], "label int, weight double")
     prior = halves.withColumn("features", array_to_vector(F.array_repeat(F.lit(0.0), n_features)))
+    weighted = examples.select("label", F.lit(1.0).alias("weight"), "features").union(prior)
+    n_rows = examples.count()
     regression = LogisticRegression(
-        family="binomial", weightCol="weight", maxIter=max_iterations, regParam=n_features / (examples.count() + 1)
+        family="binomial", weightCol="weight", maxIter=max_iterations, regParam=n_features / (n_rows + 1)
     )
-    return regression.fit(examples.select("label", F.lit(1.0).alias("weight"), "features").union(prior))
+    return regression.fit(weighted.coalesce(1 + n_rows // _MIN_ROWS_PER_TASK))
 
 
 def add_logit(features: DataFrame, regression: LogisticRegressionModel, name: str = "logit") -> DataFrame:

@@ -16,11 +16,9 @@ CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
 def usable_scores(log: DataFrame, *columns: str) -> DataFrame:
-    """Each ``score_id`` of a batch or stream once, if its label is 0 or 1 and its logit is finite."""
+    """The logged scores whose label is 0 or 1 and whose logit is finite. Rows with one ``score_id`` are copies."""
     usable = log.where(F.col("label").isin(0, 1) & is_finite(F.col("logit")))
-    scores = usable.select("score_id", *columns, F.col("label").cast("int").alias("label"), "logit")
-    # Rows with one id are copies. A stream's state needs only the id; a batch is fastest on whole rows.
-    return scores.dropDuplicates(["score_id"]) if log.isStreaming else scores.distinct()
+    return usable.select("score_id", *columns, F.col("label").cast("int").alias("label"), "logit")
 
 
 def cell_count(cell: str, threshold: Column | float = LOGIT_THRESHOLD) -> Column:

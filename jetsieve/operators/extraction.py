@@ -179,7 +179,9 @@ def extract_records(pages: DataFrame, record: Selector, fields: Mapping[str, Val
     @F.arrow_udf(records.data_type)
     def read_pages(batch: pa.Array) -> pa.Array:
         known_tags: dict[str, tuple] = {}
-        return pa.array([records.read(parse_page(html.as_py(), known_tags)) for html in batch], arrow_type)
+        distinct = batch.dictionary_encode()
+        found = [records.read(parse_page(html.as_py(), known_tags)) for html in distinct.dictionary]
+        return pa.array(found, arrow_type).take(distinct.indices)
 
     page_columns = [name for name in pages.columns if name != "html"]
     return (

@@ -23,6 +23,10 @@ class TextRecipe:
     def token_columns(self) -> list[str]:
         return [f"{field}_tokens" for field in self.fields]
 
+    @property
+    def id_columns(self) -> list[str]:
+        return ["token_ids"] if len(self.fields) == 1 else [f"{field}_ids" for field in self.fields]
+
 
 BODY = TextRecipe()
 BODY_WITHOUT_DIGITS = TextRecipe(without_digits=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.core.grouping import union_by_name
+from jetsieve.core.grouping import latest_per_key, union_by_name
 from jetsieve.functions.columns import all_of, sum_or_zero
 from jetsieve.functions.strings import extract_parenthesized, trim_chars
 from jetsieve.operators.cleaning import SCRAPED_FIELDS
@@ -15,6 +15,7 @@ PAGES_PER_AIRLINE = 366
 
 # A review is identified on its page by this key.
 SHOWING_KEY = ("page_id", "record_pos")
+SHOWING_ORDER = ("fetched_at", *SHOWING_KEY)
 
 # The markup of a review. Its number follows this text in the article's class.
 REVIEW_CLASS = "comp comp_media-review-rated list-item media position-content review-"
@@ -78,6 +79,11 @@ def extract_reviews(pages: DataFrame, fields: Sequence[str] = tuple(_LAYOUT)) ->
     )
 
 
+def latest_showings(showings: DataFrame) -> DataFrame:
+    """Each review that has a number once, as shown on the most recently fetched page."""
+    return latest_per_key(showings.dropna(subset=["review_id"]), ["review_id"], SHOWING_ORDER)
+
+
 def list_pages(airlines: DataFrame, pages: DataFrame, n_pages: int = PAGES_PER_AIRLINE) -> DataFrame:
     """The first ``n_pages`` addresses of each airline, with how often and when each was last stored."""
     page_no = F.col("page_no")

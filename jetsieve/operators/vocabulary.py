@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import MAX_BROADCAST_ROWS, local_table
+from jetsieve.core.joins import Lookup
 from jetsieve.core.ordering import number_rows
 from jetsieve.operators.token_lookup import TokenLookup
 
 UNKNOWN_TOKEN = "<unk>"
-UNKNOWN_ID = 0
+UNKNOWN_ID = PADDING_ID = 0
+_VOCABULARY = "token string, token_id bigint, freq bigint"
 
 
 def make_vocabulary(texts: DataFrame, token_columns: Sequence[Column | str]) -> DataFrame:
@@ -24,7 +26,7 @@ def make_vocabulary(texts: DataFrame, token_columns: Sequence[Column | str]) ->
         .groupBy("token")
         .agg(F.count("*").alias("freq"))
     )
-    unknown = local_table(texts.sparkSession, [(UNKNOWN_TOKEN, UNKNOWN_ID, 0)], "token string, token_id bigint, freq bigint")
+    unknown = local_table(texts.sparkSession, [(UNKNOWN_TOKEN, UNKNOWN_ID, 0)], _VOCABULARY)
     return unknown.unionByName(number_rows(counts, [F.desc("freq"), "token"], "token_id"))
 
 
@@ -42,21 +44,26 @@ def encode(
     return texts
 
 
-def decode(texts: DataFrame, key: Sequence[str], vocabulary: DataFrame, ids: str, name: str) -> DataFrame:
-    """Add ``name``: the tokens that a column of ids stands for."""
+def decode(texts: DataFrame, key: Sequence[str], vocabulary: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """For each id column in ``columns``, add the named column of the tokens it stands for, joined by spaces."""
     lookup = TokenLookup(vocabulary.select("token_id", "token"))
-    return lookup.translate(texts, key, F.col(ids), name, default=UNKNOWN_TOKEN)
+    for ids, text in columns.items():
+        tokens = lookup.translate(texts, key, F.col(ids), text, default=UNKNOWN_TOKEN)
+        texts = tokens.withColumn(text, F.array_join(text, " "))
+    return texts
 
 
 def pad_in_batches(texts: DataFrame, order: str, id_columns: Sequence[str], batch_size: int) -> DataFrame:
     """Add ``batch_no``, from 0, for consecutive batches, and pad each id column with zeros to its batch's longest."""
-    batched = number_rows(texts, [order], "_place").withColumn("batch_no", F.expr(f"(_place - 1) div {batch_size:d}"))
+    batch_no = F.expr(f"(_place - 1) div {batch_size:d}")
+    batched = number_rows(texts, [order], "_place").withColumn("batch_no", batch_no).drop("_place")
+    widths = batched.groupBy("batch_no").agg(*(F.max(F.size(ids)).alias(f"{ids}_width") for ids in id_columns))
 
     def padded(ids: str) -> Column:
-        gap = F.max(F.size(ids)).over(Window.partitionBy("batch_no")) - F.size(ids)
-        return F.concat(ids, F.array_repeat(F.lit(0).cast("bigint"), gap))
+        return F.concat(ids, F.array_repeat(F.lit(PADDING_ID).cast("bigint"), F.col(f"{ids}_width") - F.size(ids)))
 
-    return batched.drop("_place").withColumns({ids: padded(ids) for ids in id_columns})
+    with_widths = Lookup(widths, "batch_no").join(batched)
+    return with_widths.withColumns({ids: padded(ids) for ids in id_columns}).select(*batched.columns)
 
 
 def frequent_tokens(texts: DataFrame, tokens: Column, share: float = 0.001, error: float = 0.0002) -> DataFrame:

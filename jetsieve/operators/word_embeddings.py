@@ -50,9 +50,8 @@ def embed_vocabulary(vocabulary: DataFrame, vectors: DataFrame, size: int = VECT
     """Add ``has_vector`` and ``vector`` to a vocabulary; a token without a pretrained vector gets zeros."""
     zeros = F.array_repeat(F.lit(0.0).cast("float"), size)
     matched = vocabulary.join(vectors.select(F.col("word").alias("token"), "vector"), "token", "left")
-    return matched.select(
-        *vocabulary.columns, F.col("vector").isNotNull().alias("has_vector"), F.coalesce("vector", zeros).alias("vector")
-    )
+    has_vector = F.col("vector").isNotNull().alias("has_vector")
+    return matched.select(*vocabulary.columns, has_vector, F.coalesce("vector", zeros).alias("vector"))
 
 
 def tokens_without_vector(embedded: DataFrame) -> DataFrame:

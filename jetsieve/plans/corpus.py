@@ -1,6 +1,5 @@
 """Steps that the jobs on review texts have in common."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,15 @@ from jetsieve.sources.word_vectors import parse_word_vectors
 
 REVIEW_KEY = ("review_id",)
 
+# What a tokenised review keeps besides its token ids.
+TOKENIZED_COLUMNS = {
+    "review_id": "bigint",
+    "header": "string",
+    "content": "string",
+    "rating": "int",
+    "recommended": "string",
+}
+
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "review_texts", spread=True)
@@ -51,19 +59,16 @@ class Corpus(NamedTuple):
     vocabulary: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, recipe: TextRecipe = BODY) -> "Corpus":
-        normalized = load_normalized(spark, data_dir, recipe)
-        columns = [*REVIEW_KEY, "header", "content", "rating", "recommended", *recipe.token_columns]
-        texts = materialize(normalized.select(*columns), "corpus")
+    def build(cls, reviews: DataFrame, normalizer: Normalizer, recipe: TextRecipe) -> "Corpus":
+        normalized = normalizer.normalize(reviews, REVIEW_KEY, recipe)
+        texts = materialize(normalized.select(*TOKENIZED_COLUMNS, *recipe.token_columns), "corpus")
         return cls(recipe, texts, make_vocabulary(texts, recipe.token_columns))
 
-    @property
-    def id_columns(self) -> Mapping[str, str]:
-        """The name of each token column's ids: ``token_ids`` for a single field, else ``<field>_ids``."""
-        fields = self.recipe.fields
-        names = ["token_ids"] if len(fields) == 1 else [f"{field}_ids" for field in fields]
-        return dict(zip(self.recipe.token_columns, names))
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, recipe: TextRecipe = BODY) -> "Corpus":
+        return cls.build(load_reviews(spark, data_dir), load_normalizer(spark, data_dir), recipe)
 
     def encoded(self) -> DataFrame:
         """The reviews with token ids in place of tokens."""
-        return encode(self.texts, REVIEW_KEY, self.vocabulary, self.id_columns).drop(*self.id_columns)
+        columns = dict(zip(self.recipe.token_columns, self.recipe.id_columns))
+        return encode(self.texts, REVIEW_KEY, self.vocabulary, columns).drop(*columns)

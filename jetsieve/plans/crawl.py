@@ -66,4 +66,4 @@ def review_etl_pages_to_csv(spark: SparkSession, data_dir: str, output_dir: str
         reviews = clean_extracted(extracted).quarantine(folder)
         export = reviews.select(*SHOWING_KEY, "rating", "header", "content", "airline", "recommended")
         write_csv(export, f"{folder}/reviews")
-    return read_csv(spark, f"{folder}/reviews", export.schema)
+    return read_csv(spark, f"{folder}/reviews", dict(export.dtypes))

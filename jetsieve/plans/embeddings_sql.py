@@ -15,7 +15,9 @@ FROM (SELECT *, x - avg(x) OVER (PARTITION BY i) AS gap FROM components) GROUP B
 CENTROID_DISTANCES = f"""
 WITH {_COMPONENTS},
 centroids AS (SELECT label AS centroid_label, i, avg(x) AS mean FROM components WHERE label IS NOT NULL GROUP BY ALL),
-distances AS (SELECT vec_id, centroid_label, sum(abs(x - mean)) AS distance FROM components JOIN centroids USING (i) GROUP BY ALL)
+distances AS (
+    SELECT vec_id, centroid_label, sum(abs(x - mean)) AS distance FROM components JOIN centroids USING (i) GROUP BY ALL
+)
 SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY distance, centroid_label) = 1 AS is_nearest FROM distances
 """
 

@@ -12,7 +12,7 @@ _RUN = ["run_name"]
 
 
 def _scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return evaluation.usable_scores(read_table(spark, data_dir, "score_log"), *_RUN, *columns)
+    return evaluation.usable_scores(read_table(spark, data_dir, "score_log"), *_RUN, *columns).distinct()
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,15 @@ SELECT cells.*, count(score_id) AS n FROM cells LEFT JOIN scores USING (run_name
 
 BINARY_METRICS = f"""
 WITH {USABLE_SCORES},
-judged AS (SELECT *, logit > threshold::DOUBLE AS says_yes FROM (SELECT *, unnest(['0', '0.5']) AS threshold FROM scores))
+predicted AS (
+    SELECT *, logit > threshold::DOUBLE AS says_yes FROM (SELECT *, unnest(['0', '0.5']) AS threshold FROM scores)
+)
 SELECT run_name, threshold, count(*) AS n,
     count(*) FILTER (label = 1 AND says_yes) AS tp, count(*) FILTER (label = 0 AND says_yes) AS fp,
     count(*) FILTER (label = 1 AND NOT says_yes) AS fn, count(*) FILTER (label = 0 AND NOT says_yes) AS tn,
     (tp + tn) / n AS accuracy, tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,
     CASE WHEN tp > 0 THEN 2 * "precision" * recall / ("precision" + recall) END AS f1
-FROM judged GROUP BY run_name, threshold
+FROM predicted GROUP BY run_name, threshold
 """
 
 LOSS_CURVES = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jetsieve.core.grouping import union_by_name
 from jetsieve.functions.scores import probability, recommendation_label
-from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network, Weights
+from jetsieve.models.networks import ONE_FIELD, ONE_FIELD_WITHOUT_DIGITS, TWO_FIELD, Network, Weights
 from jetsieve.models.weights import load_weights
 from jetsieve.operators.cleaning import clean_extracted
 from jetsieve.operators.evaluation import classification_report
@@ -23,13 +23,19 @@ def _weights(spark: SparkSession, data_dir: str, network: Network, weights_dir:
 
 def _score_reviews(spark: SparkSession, data_dir: str, network: Network, weights_dir: str | None) -> DataFrame:
     weights = _weights(spark, data_dir, network, weights_dir)
-    scores = load_sequence_inputs(spark, data_dir, network).score(load_reviews(spark, data_dir), REVIEW_KEY, network, weights)
+    inputs = load_sequence_inputs(spark, data_dir, network)
+    scores = inputs.score(load_reviews(spark, data_dir), REVIEW_KEY, network, weights)
     return scores.select("review_id", "logit", "prediction")
 
 
-def score_reviews_recurrent(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
-    """Score every review body with the two-layer network: the supplied one, or one trained into ``weights_dir``."""
-    return _score_reviews(spark, data_dir, ONE_FIELD, weights_dir)
+def score_reviews_recurrent(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, without_digits: bool = False
+) -> DataFrame:
+    """Score every review body with the two-layer network: the supplied one, or one trained into ``weights_dir``.
+
+    Pass ``without_digits`` for weights that were trained on bodies without digits.
+    """
+    return _score_reviews(spark, data_dir, ONE_FIELD_WITHOUT_DIGITS if without_digits else ONE_FIELD, weights_dir)
 
 
 def score_two_field_recurrent(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:

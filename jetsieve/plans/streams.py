@@ -26,8 +26,7 @@ def _root(spark: SparkSession, output_dir: str | None) -> str:
 def stream_pages_to_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of clean reviews current as fetched pages arrive; an older page never replaces a newer one."""
     reviews = CurrentReviews(spark, _root(spark, output_dir))
-    one_per_core = spark.sparkContext.defaultParallelism
-    reviews.follow(stream_table(spark, data_dir, "review_pages", reviews.root, one_per_core)).awaitTermination()
+    reviews.follow(stream_table(spark, data_dir, "review_pages", reviews.root)).awaitTermination()
     return reviews.read()
 
 
@@ -48,7 +47,8 @@ def stream_airline_daily_ratings(spark: SparkSession, data_dir: str, output_dir:
 def stream_score_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each clean scrape exactly once with the supplied recurrent network, as it arrives."""
     weights = load_weights(read_table(spark, data_dir, "model_weights"), ONE_FIELD)
-    score = partial(load_sequence_inputs(spark, data_dir, ONE_FIELD).score, key=SCRAPE_KEY, network=ONE_FIELD, weights=weights)
+    inputs = load_sequence_inputs(spark, data_dir, ONE_FIELD)
+    score = partial(inputs.score, key=SCRAPE_KEY, network=ONE_FIELD, weights=weights)
     scores = ReviewScores(spark, _root(spark, output_dir))
     scores.follow(stream_table(spark, data_dir, "raw_reviews", scores.root), score).awaitTermination()
     return scores.read()

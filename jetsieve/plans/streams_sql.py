@@ -28,10 +28,12 @@ CLUSTER_MOMENTS = f"""
 WITH centres(cluster_no, cx, cy) AS (VALUES (0, 10, 10), (1, -10, -10), (2, 2, 2), (3, 3, 3), (4, -3, -3)),
 assigned AS (
     SELECT x, y,
-        (SELECT cluster_no FROM centres ORDER BY (x - cx) * (x - cx) + (y - cy) * (y - cy), cluster_no LIMIT 1) AS cluster_no
+        (SELECT cluster_no FROM centres
+            ORDER BY (x - cx) * (x - cx) + (y - cy) * (y - cy), cluster_no LIMIT 1) AS cluster_no
     FROM ({POINTS})
 )
 SELECT cluster_no, count(x) AS n, coalesce(avg(x), cx) AS mean_x, coalesce(avg(y), cy) AS mean_y,
-    (mean_x - cx) ** 2 + (mean_y - cy) ** 2 AS drift, var_samp(x) AS var_x, var_samp(y) AS var_y, covar_samp(x, y) AS cov_xy
+    (mean_x - cx) ** 2 + (mean_y - cy) ** 2 AS drift,
+    var_samp(x) AS var_x, var_samp(y) AS var_y, covar_samp(x, y) AS cov_xy
 FROM centres LEFT JOIN assigned USING (cluster_no) GROUP BY cluster_no, cx, cy
 """

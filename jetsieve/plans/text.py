@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from jetsieve.core.grouping import by_group_and_overall
 from jetsieve.core.scratch import scratch_path
@@ -18,12 +17,11 @@ from jetsieve.operators.normalization import (
 )
 from jetsieve.operators.splits import DEFAULT_SEEDS, SplitSeeds, split_name
 from jetsieve.operators.vocabulary import UNKNOWN_ID, decode, encode, frequent_tokens, make_vocabulary, pad_in_batches
-from jetsieve.plans.corpus import REVIEW_KEY, Corpus, load_normalized, load_normalizer, load_reviews
+from jetsieve.plans.corpus import REVIEW_KEY, TOKENIZED_COLUMNS, Corpus, load_normalized, load_normalizer, load_reviews
 from jetsieve.sources.csv_files import read_csv, write_csv
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.versions import has_version, latest_version, new_version, publish, read_published
 
-_TOKENIZED = "review_id bigint, header string, content string, rating int, recommended string, token_ids array<bigint>"
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -83,19 +81,31 @@ def tokenize_reviews_two_fields(spark: SparkSession, data_dir: str, output_dir:
     return _write_tokenized(Corpus.load(spark, data_dir, BODY_AND_HEADER), output_dir)
 
 
+def _reload(spark: SparkSession, data_dir: str, output_dir: str | None, recipe: TextRecipe) -> DataFrame:
+    """The stored reviews with a ``label``, and each text field as decoded from its ids."""
+    root = output_dir or scratch_path(spark, "tokenized")
+    if not has_version(spark, root):
+        _write_tokenized(Corpus.load(spark, data_dir, recipe), root)
+    types = TOKENIZED_COLUMNS | dict.fromkeys(recipe.id_columns, "array<bigint>")
+    stored = read_csv(spark, f"{latest_version(spark, root)}/reviews", types)
+    vocabulary = make_vocabulary(stored, [text.basic_tokens(F.col(field)) for field in recipe.fields])
+    decoded = decode(stored, REVIEW_KEY, vocabulary, dict(zip(recipe.id_columns, recipe.fields)))
+    return decoded.withColumn("label", recommendation_label())
+
+
 def reload_tokenized_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restart from the tokenised CSV alone: parse its id lists, rebuild the vocabulary and decode the ids.
 
     The CSV is that of ``tokenize_reviews`` in ``output_dir``, and is written first unless a complete one exists.
     """
-    root = output_dir or scratch_path(spark, "tokenized")
-    if not has_version(spark, root):
-        tokenize_reviews(spark, data_dir, root)
-    stored = read_csv(spark, f"{latest_version(spark, root)}/reviews", StructType.fromDDL(_TOKENIZED))
-    vocabulary = make_vocabulary(stored, [text.basic_tokens(F.col("content"))])
-    return decode(stored, REVIEW_KEY, vocabulary, "token_ids", "tokens").select(
-        "review_id", "token_ids", F.array_join("tokens", " ").alias("decoded"), recommendation_label().alias("label")
-    )
+    reloaded = _reload(spark, data_dir, output_dir, BODY)
+    return reloaded.select("review_id", "token_ids", F.col("content").alias("decoded"), "label")
+
+
+def reload_tokenized_two_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restart from the CSV of ``tokenize_reviews_two_fields``, rebuilding the vocabulary from both fields."""
+    reloaded = _reload(spark, data_dir, output_dir, BODY_AND_HEADER)
+    return reloaded.select("review_id", "content_ids", "header_ids", "content", "header", "label")
 
 
 def encode_new_reviews(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:

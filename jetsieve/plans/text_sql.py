@@ -22,7 +22,9 @@ def _words(text: str, without_digits: bool = False) -> str:
 _LEMMAS = """
 lemmas AS (
     SELECT word, coalesce([e.lemma FOR e IN lemmas IF e.pos = class AND e.lemma IS NOT NULL][1], word) AS lemma
-    FROM (SELECT *, CASE tag[1] WHEN 'J' THEN 'a' WHEN 'V' THEN 'v' WHEN 'R' THEN 'r' ELSE 'n' END AS class FROM lexicon)
+    FROM (
+        SELECT *, CASE tag[1] WHEN 'J' THEN 'a' WHEN 'V' THEN 'v' WHEN 'R' THEN 'r' ELSE 'n' END AS class FROM lexicon
+    )
     WHERE in_dictionary AND NOT is_stopword
 )"""
 
@@ -111,10 +113,18 @@ SELECT review_id, h.text AS header, b.text AS content, rating, recommended, b.id
 FROM review_texts JOIN {_encoded("bodies")} b ON b.id = review_id JOIN {_encoded("headers")} h ON h.id = review_id
 """
 
+RELOADED_TWO_FIELDS = f"""
+SELECT review_id, content_ids, header_ids, array_to_string({_tokens("content")}, ' ') AS content,
+    array_to_string({_tokens("header")}, ' ') AS header, {_LABEL}
+FROM ({TOKENIZED_TWO_FIELDS})
+"""
+
 PADDED_BATCHES = f"""
 SELECT review_id, batch_no,
-    list_resize(content_ids, max(len(content_ids)) OVER batch, 0) AS content_ids, len(content_ids)::INT AS content_length,
-    list_resize(header_ids, max(len(header_ids)) OVER batch, 0) AS header_ids, len(header_ids)::INT AS header_length,
+    list_resize(content_ids, max(len(content_ids)) OVER batch, 0) AS content_ids,
+    len(content_ids)::INT AS content_length,
+    list_resize(header_ids, max(len(header_ids)) OVER batch, 0) AS header_ids,
+    len(header_ids)::INT AS header_length,
     {_LABEL}
 FROM (SELECT *, (row_number() OVER (ORDER BY review_id) - 1) // 512 AS batch_no FROM ({TOKENIZED_TWO_FIELDS}))
 WINDOW batch AS (PARTITION BY batch_no)

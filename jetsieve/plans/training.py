@@ -1,7 +1,9 @@
 """Jobs that learn from review texts whether the writer recommends the airline.
 
 Each writes its ``model`` or ``weights``, the ``scores`` of all reviews, and per split the ``metrics`` (loss,
-accuracy, precision, recall, F1) and ``confusion_matrix``. Only the training split is learnt from.
+accuracy, precision, recall, F1) and ``confusion_matrix``, as well as the ``history`` of its loss. The regressions
+also write the tokenised ``reviews`` and the ``missing_words`` that have no vector. Only the training split is
+learnt from.
 """
 
 from collections.abc import Sequence
@@ -13,13 +15,14 @@ from jetsieve.core.bounded import cached, local_table
 from jetsieve.core.grouping import latest_per_key
 from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.scores import predicted_class, recommendation_label
-from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
+from jetsieve.models.networks import ONE_FIELD, ONE_FIELD_WITHOUT_DIGITS, TWO_FIELD, Network
 from jetsieve.models.pooled import MAX_ITERATIONS, PooledClassifier, add_logit, fit_regression, pooled_features
 from jetsieve.models.recurrent_training import TrainingSettings, train_network
 from jetsieve.models.weights import load_weights, weights_table
-from jetsieve.operators.cleaning import clean
+from jetsieve.operators.cleaning import clean, clean_extracted
 from jetsieve.operators.evaluation import classification_report, confusion_cells, stage_history
-from jetsieve.operators.normalization import BODY, BODY_AND_HEADER, BODY_WITHOUT_DIGITS, TextRecipe
+from jetsieve.operators.normalization import BODY, BODY_AND_HEADER, BODY_WITHOUT_DIGITS
+from jetsieve.operators.review_pages import extract_reviews, latest_showings
 from jetsieve.operators.splits import DEFAULT_SEEDS, TWO_FIELD_SEEDS, SplitSeeds, split_name
 from jetsieve.operators.word_embeddings import tokens_without_vector
 from jetsieve.plans.corpus import (
@@ -62,31 +65,42 @@ def _write_evaluation(scored: DataFrame, folder: str) -> DataFrame:
 
 
 def _train_pooled(
-    spark: SparkSession, data_dir: str, output_dir: str | None, recipe: TextRecipe, seeds: SplitSeeds
+    spark: SparkSession, data_dir: str, output_dir: str | None, corpus: Corpus, seeds: SplitSeeds = DEFAULT_SEEDS
 ) -> DataFrame:
-    corpus = Corpus.load(spark, data_dir, recipe)
     embeddings = materialize(load_embeddings(spark, data_dir, corpus.vocabulary), "embeddings")
     with new_version(spark, output_dir) as folder, cached(_pooled_examples(corpus, embeddings, seeds)) as examples:
         write_csv(corpus.encoded(), f"{folder}/reviews")
         tokens_without_vector(embeddings).write.parquet(f"{folder}/missing_words")
         regression = fit_regression(_in_split(examples, "train"))
-        PooledClassifier(recipe, embeddings, regression).save(f"{folder}/model")
+        descent = list(enumerate(regression.summary.objectiveHistory))
+        local_table(spark, descent, "iteration int, penalized_train_loss double").write.parquet(f"{folder}/history")
+        PooledClassifier(corpus.recipe, embeddings, regression).save(f"{folder}/model")
         return _write_evaluation(add_logit(examples, regression), folder)
 
 
 def train_review_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and save a classifier of review bodies; also writes their tokens and the words without a vector."""
-    return _train_pooled(spark, data_dir, output_dir, BODY, DEFAULT_SEEDS)
+    """Train, evaluate and save a classifier of review bodies."""
+    return _train_pooled(spark, data_dir, output_dir, Corpus.load(spark, data_dir, BODY))
 
 
 def train_review_classifier_no_digits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save the classifier on bodies whose digits are deleted before tokenising."""
-    return _train_pooled(spark, data_dir, output_dir, BODY_WITHOUT_DIGITS, DEFAULT_SEEDS)
+    return _train_pooled(spark, data_dir, output_dir, Corpus.load(spark, data_dir, BODY_WITHOUT_DIGITS))
 
 
 def train_two_field_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save a classifier of body and header, encoded separately over one vocabulary."""
-    return _train_pooled(spark, data_dir, output_dir, BODY_AND_HEADER, TWO_FIELD_SEEDS)
+    return _train_pooled(spark, data_dir, output_dir, Corpus.load(spark, data_dir, BODY_AND_HEADER), TWO_FIELD_SEEDS)
+
+
+def train_classifier_from_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from the stored pages to a saved classifier of review bodies in one job.
+
+    A review counts once, as last shown, so that no copy of a test review is trained on.
+    """
+    pages = read_table(spark, data_dir, "review_pages", spread=True).select("page_id", "fetched_at", "html")
+    reviews = latest_showings(clean_extracted(extract_reviews(pages)).rows)
+    return _train_pooled(spark, data_dir, output_dir, Corpus.build(reviews, load_normalizer(spark, data_dir), BODY))
 
 
 def training_history(spark: SparkSession, data_dir: str, stages: Sequence[int] = HISTORY_STAGES) -> DataFrame:
@@ -104,12 +118,12 @@ def training_history(spark: SparkSession, data_dir: str, stages: Sequence[int] =
             scored = add_logit(scored, model, name)
         history = materialize(stage_history(scored, logits), "history")
     passes = F.lit([min(budget, max(model.summary.totalIterations, 1)) for model, budget in zip(models, stages)])
-    return history.select(
-        "stage_no", F.element_at(passes, F.col("stage_no")).alias("passes"), "train_loss", "valid_loss", "valid_accuracy"
-    )
+    return history.select("stage_no", passes[F.col("stage_no") - 1].alias("passes"), *history.columns[1:])
 
 
-def score_scraped_reviews(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_scraped_reviews(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score each review's latest clean scrape with the classifier that a training job saved in ``model_dir``."""
     classifier = PooledClassifier.load(spark, f"{latest_version(spark, model_dir)}/model")
     scrapes = clean(read_table(spark, data_dir, "raw_reviews")).rows.select(
@@ -146,7 +160,8 @@ def _train_recurrent(
     with new_version(spark, output_dir) as folder:
         history.write.parquet(f"{folder}/history")
         saved = save_table(weights_table(spark, network, epochs[-1].weights), f"{folder}/weights")
-        return _write_evaluation(examples.withColumn("logit", inputs.logit(network, load_weights(saved, network))), folder)
+        logit = inputs.logit(network, load_weights(saved, network))
+        return _write_evaluation(examples.withColumn("logit", logit), folder)
 
 
 def train_recurrent_classifier(
@@ -154,16 +169,24 @@ def train_recurrent_classifier(
 ) -> DataFrame:
     """Train the two-layer LSTM on review bodies, and return every review's score under the saved weights.
 
-    Give ``output_dir`` to ``score_reviews_recurrent`` as ``weights_dir`` to use them. Also writes a ``history``.
+    Give ``output_dir`` to ``score_reviews_recurrent`` as ``weights_dir`` to use them.
     """
     return _train_recurrent(spark, data_dir, output_dir, ONE_FIELD, DEFAULT_SEEDS, TrainingSettings(epochs))
 
 
+def train_recurrent_no_digits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20
+) -> DataFrame:
+    """Train the two-layer LSTM for longer, on bodies whose digits are deleted before tokenising."""
+    settings = TrainingSettings(epochs)
+    return _train_recurrent(spark, data_dir, output_dir, ONE_FIELD_WITHOUT_DIGITS, DEFAULT_SEEDS, settings)
+
+
 def train_two_field_recurrent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 15
 ) -> DataFrame:
     """Train the LSTMs over body and header, and return every review's score under the saved weights.
 
-    Give ``output_dir`` to ``score_two_field_recurrent`` as ``weights_dir`` to use them. Also writes a ``history``.
+    Give ``output_dir`` to ``score_two_field_recurrent`` as ``weights_dir`` to use them.
     """
     return _train_recurrent(spark, data_dir, output_dir, TWO_FIELD, TWO_FIELD_SEEDS, TrainingSettings(epochs))

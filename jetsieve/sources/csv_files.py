@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField
 
 from jetsieve.functions.columns import named
 from jetsieve.functions.conversions import DECIMAL_NUMBER
@@ -33,14 +33,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote. Empty fields become null; a malformed record is an error."""
-    lists = {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}
-    stored = StructType([StructField(f.name, StringType() if f.name in lists else f.dataType) for f in schema])
-    rows = spark.read.csv(path, stored, multiLine=True, mode="FAILFAST", **EXACT_DIALECT)
-    return rows.withColumns(
-        {name: F.from_json(named(name), data_type, {"mode": "FAILFAST"}) for name, data_type in lists.items()}
-    )
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read back what ``write_csv`` wrote. Empty fields become null; another header or a bad record is an error."""
+    lists = [name for name, data_type in types.items() if data_type.startswith("array")]
+    stored = ", ".join(f"`{name}` {'string' if name in lists else data_type}" for name, data_type in types.items())
+    rows = spark.read.csv(path, stored, multiLine=True, mode="FAILFAST", enforceSchema=False, **EXACT_DIALECT)
+    return rows.withColumns({name: F.from_json(named(name), types[name], {"mode": "FAILFAST"}) for name in lists})
 
 
 def read_csv_as_text(spark: SparkSession, path: str, null_markers: Sequence[str] = ()) -> DataFrame:

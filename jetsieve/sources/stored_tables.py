@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jetsieve.core.bounded import broadcast_if_small, local_table
-from jetsieve.core.grouping import latest_per_key, union_by_name
-from jetsieve.sources.versions import committed_versions, has_version, label_of, new_version
+from jetsieve.core.grouping import latest_per_key
+from jetsieve.sources.versions import committed_versions, has_version, label_of, new_version, version_number
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -84,35 +84,35 @@ class ReplacedTable(_StoredTable):
 class KeyedTable(_StoredTable):
     """A table with one row per non-null ``key``: a full snapshot, overlaid by the rows changed since.
 
-    An upsert writes only its own rows. After ``max_change_sets`` of them the next one writes a new snapshot.
+    An upsert writes only its own rows. More than ``max_change_sets`` of them are folded into a new snapshot.
     """
 
     key: Sequence[str]
     max_change_sets: int = 16
 
-    def _layers(self) -> list[DataFrame]:
+    def _live_versions(self) -> list[str]:
         """The newest snapshot and then the later change sets, oldest first."""
-        layers = []
+        versions = []
         for version in committed_versions(self.spark, self.root):
-            layers.insert(0, self._scan(version))
+            versions.insert(0, version)
             if label_of(version) == _SNAPSHOT:
                 break
-        return layers
+        return versions
 
-    def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        stacked = union_by_name(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-        return latest_per_key(stacked, self.key, ["_layer"]).drop("_layer")
+    def _scan_numbered(self, *versions: str) -> DataFrame:
+        return self._scan(*versions).withColumn("_version", version_number(F.col("_metadata.file_path")))
 
-    def _overlay(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
-        if not changes:
-            return snapshot
-        unchanged = snapshot.join(union_by_name(changes), list(self.key), "left_anti")
-        return unchanged.unionByName(self._newest_rows(changes)).select(*snapshot.columns)
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        return latest_per_key(numbered, self.key, ["_version"]).select(*self.columns)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return changes.unionByName(rows.join(changes, list(self.key), "left_anti"))
 
     def read(self) -> DataFrame:
-        return self._overlay(*(self._layers() or [self._scan()]))
+        versions = self._live_versions()
+        if len(versions) <= 1:
+            return self._scan(*versions)
+        return self._overlay(self._scan(versions[0]), self._newest(self._scan_numbered(*versions[1:])))
 
     def with_stored(self, batch: DataFrame) -> DataFrame:
         """Add ``stored``: the table's row with the same key as a struct, null for a new key.
@@ -120,18 +120,15 @@ class KeyedTable(_StoredTable):
         The stored rows are not shuffled as long as the batch's keys can be broadcast. ``batch`` is read
         several times, so it should be cached or written.
         """
-        layers = self._layers()
-        if not layers:
+        versions, key = self._live_versions(), list(self.key)
+        if not versions:
             return batch.withColumn("stored", F.lit(None).cast(self._struct))
-        key = list(self.key)
-        wanted = broadcast_if_small(batch.select(*key))
-        stored = self._newest_rows([layer.join(wanted, key, "left_semi") for layer in layers])
-        return batch.join(stored.select(*key, F.struct(*layers[0].columns).alias("stored")), key, "left")
+        touched = self._scan_numbered(*versions).join(broadcast_if_small(batch.select(*key)), key, "left_semi")
+        return batch.join(self._newest(touched).select(*key, F.struct(*self.columns).alias("stored")), key, "left")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which have distinct keys, replacing stored rows with the same key."""
-        layers = self._layers()
-        if 1 <= len(layers) <= self.max_change_sets:
-            self._commit(rows, _CHANGES)
-        else:
-            self._commit(self._overlay(*layers, self._conform(rows)), _SNAPSHOT)
+        n_versions = len(self._live_versions())
+        self._commit(rows, _CHANGES if n_versions else _SNAPSHOT)
+        if n_versions > self.max_change_sets:
+            self._commit(self.read(), _SNAPSHOT)

@@ -1,6 +1,7 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jetsieve.core.filesystem import size_in_bytes
 
@@ -54,3 +55,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     if spread and len(table.inputFiles()) < cores and size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
         return table.repartition(cores)
     return table
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str, append: bool = False) -> DataFrame:
+    """Create an input table, or add to it, and return all of it."""
+    declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
+    declared.write.parquet(table_path(data_dir, name), mode="append" if append else "errorifexists")
+    return read_table(rows.sparkSession, data_dir, name)

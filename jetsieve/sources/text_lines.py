@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.core.scratch import scratch_path
+from jetsieve.core.joins import Lookup
+from jetsieve.core.ordering import running_totals
+from jetsieve.core.scratch import materialize, scratch_path
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -13,6 +15,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, line)``, counting from 1 through the files below ``path`` in the order of their names.
+
+    Tasks number the lines of their own file splits, and only the splits' sizes are sorted.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    placed = spark.read.text(path, lineSep="\n").select(split, F.monotonically_increasing_id().alias("place"), "value")
+    lines = materialize(placed, "lines")
+    splits = lines.groupBy("split").agg(F.max("place").alias("last_place"), F.count("*").alias("n"))
+    shift = (F.col("n_so_far") - F.col("last_place")).alias("shift")
+    shifts = Lookup(running_totals(splits, [], "split", ["n"]).select("split", shift), "split")
+    return shifts.join(lines).select((F.col("place") + F.col("shift")).alias("line_no"), F.col("value").alias("line"))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column. A line feed inside a value becomes a space, so a row stays one line."""
     lines.select(F.replace("line", F.lit("\n"), F.lit(" "))).write.text(path, lineSep="\n")

@@ -10,7 +10,8 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jetsieve.core.filesystem import exists, list_names, write_small_file
 from jetsieve.core.scratch import save_table, scratch_path
@@ -45,6 +46,12 @@ def label_of(version: str) -> str:
     return version.rpartition("/")[2].partition("-")[2]
 
 
+def version_number(file_path: Column) -> Column:
+    """The number of the version whose folder directly holds a file."""
+    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    return F.regexp_extract(folder, _VERSION_NAME.pattern, 1).cast("bigint")
+
+
 @contextmanager
 def new_version(spark: SparkSession, root: str | None, label: str = "") -> Iterator[str]:
     """Yield a new folder below ``root`` (scratch space if None) and commit it if the block succeeds."""

@@ -11,7 +11,7 @@ from jetsieve.operators.point_clouds import cluster_moments, with_empty_clusters
 from jetsieve.sources.points import PLANE, parse_points
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable, ReplacedTable
 from jetsieve.sources.tables import SCHEMAS
-from jetsieve.streaming.running import start
+from jetsieve.streaming.running import drop_copies, start
 
 
 class RollingMetrics:
@@ -26,6 +26,7 @@ class RollingMetrics:
     def follow(self, score_log: DataFrame, every: str | None = None) -> StreamingQuery:
         windows = (
             usable_scores(score_log, "run_name", "scored_at")
+            .transform(drop_copies, ["score_id"])
             .groupBy("run_name", F.window("scored_at", f"{self.days} days", "1 day"))
             .agg(F.count("*").alias("n"), accuracy().alias("accuracy"), mean_loss().alias("log_loss"))
             .withColumn("window_start", F.col("window.start").cast("date"))

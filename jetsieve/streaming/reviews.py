@@ -6,7 +6,7 @@ and ``read`` gives the table as of the last committed batch, also while the quer
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,10 +14,10 @@ from jetsieve.core.bounded import cached
 from jetsieve.core.grouping import latest_per_key
 from jetsieve.functions.scores import recommendation_label
 from jetsieve.operators.cleaning import clean, clean_extracted, rating_if_clean
-from jetsieve.operators.review_pages import SHOWING_KEY, extract_reviews
+from jetsieve.operators.review_pages import SHOWING_KEY, SHOWING_ORDER, extract_reviews, latest_showings
 from jetsieve.operators.review_store import is_newer_than_stored
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable, ReplacedTable
-from jetsieve.streaming.running import start
+from jetsieve.streaming.running import drop_copies, start
 
 SCRAPE_KEY = ["review_id", "scraped_at"]
 
@@ -25,7 +25,6 @@ SCRAPE_KEY = ["review_id", "scraped_at"]
 class CurrentReviews:
     """Each review's clean showing on the most recently fetched page, and a quarantine of unconvertible ones."""
 
-    _ORDER = ("fetched_at", *SHOWING_KEY)
     _REVIEWS = (
         "review_id bigint, page_id bigint, record_pos int, fetched_at timestamp_ntz, airline string, "
         "rating int, header string, content string, published date, recommended string"
@@ -47,8 +46,8 @@ class CurrentReviews:
         with cached(extract_reviews(pages.drop("url"))) as extracted:
             showings, rejected = clean_extracted(extracted.where(F.col("review_id").isNotNull()))
             self.quarantine.upsert(rejected)
-            with cached(latest_per_key(showings.select(*self.reviews.columns), ["review_id"], self._ORDER)) as newest:
-                self.reviews.upsert(self.reviews.with_stored(newest).where(is_newer_than_stored(self._ORDER)))
+            with cached(latest_showings(showings.select(*self.reviews.columns))) as newest:
+                self.reviews.upsert(self.reviews.with_stored(newest).where(is_newer_than_stored(SHOWING_ORDER)))
 
     def read(self) -> DataFrame:
         return self.reviews.read().drop("record_pos")
@@ -76,20 +75,22 @@ class AirlineStandings:
     def _merge(self, scrapes: DataFrame, batch_id: int) -> None:
         """The totals go first: until the versions are stored too, a repeated batch finds the same changes."""
 
-        def contribution(prefix: str, sign: int):
+        def contribution(prefix: str, sign: int) -> Column:
             return F.struct(
                 F.col(f"{prefix}airline").alias("airline"),
                 F.lit(sign).alias("reviews"),
                 *((sign * F.col(prefix + name)).alias(name) for name in ("rating", "recommends")),
             )
 
-        with cached(latest_per_key(scrapes, ["review_id"], ["scraped_at"])) as newest:
-            with cached(self.versions.with_stored(newest).where(is_newer_than_stored(["scraped_at"]))) as changed:
-                changes = changed.select(F.inline(F.array(contribution("", 1), contribution("stored.", -1))))
-                totals = self.totals.read().unionByName(changes.dropna(subset=["airline"])).groupBy("airline")
-                sums = totals.agg(*(F.sum(name).alias(name) for name in self.totals.columns[1:]))
-                self.totals.replace(sums.where(F.col("reviews") > 0), batch_id)
-                self.versions.upsert(changed)
+        with (
+            cached(latest_per_key(scrapes, ["review_id"], ["scraped_at"])) as newest,
+            cached(self.versions.with_stored(newest).where(is_newer_than_stored(["scraped_at"]))) as changed,
+        ):
+            changes = changed.select(F.inline(F.array(contribution("", 1), contribution("stored.", -1))))
+            totals = self.totals.read().unionByName(changes.dropna(subset=["airline"])).groupBy("airline")
+            sums = totals.agg(*(F.sum(name).alias(name) for name in self.totals.columns[1:]))
+            self.totals.replace(sums.where(F.col("reviews") > 0), batch_id)
+            self.versions.upsert(changed)
 
     def read(self) -> DataFrame:
         return self.totals.read().select(
@@ -112,7 +113,7 @@ class DailyRatings:
     def follow(self, raw_reviews: DataFrame, every: str | None = None) -> StreamingQuery:
         days = (
             raw_reviews.select(*SCRAPE_KEY, "airline", rating_if_clean(raw_reviews.columns).alias("rating"))
-            .dropDuplicates(SCRAPE_KEY)
+            .transform(drop_copies, SCRAPE_KEY)
             .groupBy("airline", F.col("scraped_at").cast("date").alias("scraped_on"))
             .agg(
                 F.count("*").alias("n_scraped"),
@@ -139,7 +140,7 @@ class ReviewScores:
         self, raw_reviews: DataFrame, score: Callable[[DataFrame], DataFrame], every: str | None = None
     ) -> StreamingQuery:
         """``score`` adds ``logit`` and ``prediction`` to a batch of reviews. Copies are dropped before it runs."""
-        unseen = clean(raw_reviews).rows.select(*SCRAPE_KEY, "airline", "content").dropDuplicates(SCRAPE_KEY)
+        unseen = drop_copies(clean(raw_reviews).rows.select(*SCRAPE_KEY, "airline", "content"), SCRAPE_KEY)
 
         def append_scores(reviews: DataFrame, batch_id: int) -> None:
             self.scores.append(score(reviews), batch_id)

@@ -1,8 +1,10 @@
 """Reading a table as a stream, and running a stream so that it resumes where it stopped."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,11 +15,14 @@ from jetsieve.sources.versions import has_version, latest_version, publish
 BACKLOG_BATCHES = 3
 _MAX_FILES_PER_CORE = 8
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
     """An input table as a stream with its declared schema, whose backlog comes in several batches.
 
     A table that is a folder is watched in place, so files added later arrive as new batches. A table that is
@@ -25,9 +30,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, root: str, files
     """
     path = table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
+    files_per_batch = cores = spark.sparkContext.defaultParallelism
     if is_folder(spark, path):
         backlog_share = max(math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES), 1)
-        files_per_batch = min(backlog_share, _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+        files_per_batch = min(backlog_share, _MAX_FILES_PER_CORE * cores)
     else:
         deliveries = f"{root}/deliveries"
         if not has_version(spark, deliveries):
@@ -36,6 +42,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, root: str, files
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``key`` once, however late its copies arrive.
+
+    Spark's streaming deduplication has no map-side step and would send all copies of a row to one task. So the
+    copies within each Arrow batch are dropped first, where they are read.
+    """
+    key = list(key)
+
+    def first_of_each_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates(key)
+
+
 def start(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -52,10 +75,12 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     conf = stream.sparkSession.conf
-    if conf.get(_STATE_STORE_SETTING, None):
-        return writer.start(checkpointLocation=checkpoint)
-    conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    defaults = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
+    # A query copies the session's settings as it starts, so the session gets its own back straight away.
     try:
+        for name, value in defaults.items():
+            conf.set(name, value)
         return writer.start(checkpointLocation=checkpoint)
     finally:
-        conf.unset(_STATE_STORE_SETTING)
+        for name in defaults:
+            conf.unset(name)

@@ -104,7 +104,9 @@ def _review_fields(article):
         "rating": first_text(span for box in article.all("div", _has_class("rating-10")) for span in box.all("span")),
         "header": header and header.strip('"'),
         "author": first_text(span for box in in_body("span", _is_property("author")) for span in box.all("span")),
-        "published": next((time.attrs.get("datetime") for time in in_body("time", _is_property("datePublished"))), None),
+        "published": next(
+            (time.attrs.get("datetime") for time in in_body("time", _is_property("datePublished"))), None
+        ),
         "place": _place(first_text(in_body("h3"))),
         "content": content and content.strip(),
         "attrs": _attributes(next(in_body("table", _has_class("review-ratings")), None)),
@@ -137,7 +139,14 @@ def _exact_date(text, layout):
 def cleaned(review):
     """A complete review with typed values, or None if one does not convert."""
     attrs = review["attrs"]
-    labels = ["Seat Comfort", "Cabin Staff Service", "Food & Beverages", "Ground Service", "Value For Money", "Inflight Entertainment"]
+    labels = [
+        "Seat Comfort",
+        "Cabin Staff Service",
+        "Food & Beverages",
+        "Ground Service",
+        "Value For Money",
+        "Inflight Entertainment",
+    ]
     numbers = [review["rating"], *(attrs[label] for label in labels if attrs.get(label) is not None)]
     if not all(re.fullmatch(" *[0-9]{1,9} *", number) for number in numbers):
         return None
@@ -149,7 +158,9 @@ def cleaned(review):
         return None
     prefix, pipe, rest = review["content"].partition("|")
     content = rest if pipe and "Verified" in prefix else prefix + rest
-    return review | {"rating": int(numbers[0]), "published": published, "content": content, "recommended": attrs.get("Recommended")}
+    return review | {
+        "rating": int(numbers[0]), "published": published, "content": content, "recommended": attrs.get("Recommended")
+    }
 
 
 def clean_showings(data_dir):
@@ -161,7 +172,9 @@ def exported_records(data_dir):
     good, bad = [], []
     for file in read_rows(data_dir, "review_files"):
         for record in list(filter(None, csv.reader(io.StringIO(file["body"], newline=""))))[1:]:
-            values = [None if v in ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null") else v for v in record]
+            values = [
+                None if v in ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null") else v for v in record
+            ]
             if len(values) == 6 and all(v is None or re.fullmatch("[0-9]{1,9}", v) for v in values[:2]):
                 good.append((file["file_id"], *(v and int(v) for v in values[:2]), *values[2:]))
             else:
@@ -177,7 +190,9 @@ class RecurrentScorer:
         for entry in read_rows(data_dir, "lexicon"):
             if entry["in_dictionary"] and not entry["is_stopword"]:
                 pos = {"J": "a", "V": "v", "R": "r"}.get((entry["tag"] or "")[:1], "n")
-                fitting = (e["lemma"] for e in entry["lemmas"] or () if e and e["pos"] == pos and e["lemma"] is not None)
+                fitting = (
+                    e["lemma"] for e in entry["lemmas"] or () if e and e["pos"] == pos and e["lemma"] is not None
+                )
                 self.lemmas[entry["word"]] = next(fitting, entry["word"])
         for row in sorted(read_rows(data_dir, "vector_lines"), key=lambda row: row["line_no"]):
             word, *pieces = row["line"].split() or [""]
@@ -231,8 +246,12 @@ def kmeans(points, centres, distance=lambda dx, dy: dx * dx + dy * dy):
         members = defaultdict(list)
         for point, (cost, cluster) in zip(points, nearest):
             members[cluster].append((cost, *point))
-        moved = [tuple(np.mean(members[n], axis=0)[1:].tolist()) if members[n] else old for n, old in enumerate(centres)]
-        rounds.append([(len(members[n]), float(sum(m[0] for m in members[n])), *map(float, new)) for n, new in enumerate(moved)])
+        moved = [
+            tuple(np.mean(members[n], axis=0)[1:].tolist()) if members[n] else old for n, old in enumerate(centres)
+        ]
+        rounds.append(
+            [(len(members[n]), float(sum(m[0] for m in members[n])), *map(float, new)) for n, new in enumerate(moved)]
+        )
         if len(rounds) == 100 or max(distance(x - a, y - b) for (x, y), (a, b) in zip(moved, centres)) <= 1e-9:
             return rounds, [cluster for _, cluster in nearest]
         centres = moved

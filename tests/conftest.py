@@ -6,7 +6,7 @@ import pytest
 
 from jetsieve.core.session import session_builder
 from tests.odd_rows import TABLES
-from tests.support import write_tables
+from tests.support import session_setting, write_tables
 
 BUILT, EMPTY = "built", "empty"
 
@@ -78,7 +78,5 @@ def output_dir(tmp_path):
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles in separate partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

@@ -86,6 +86,16 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_setting(spark, name: str, value: str):
+    """Override a setting that is at its default for the length of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jetsieve.core.bounded import broadcast_if_small, collect_if_small, local_table
+from jetsieve.core.bounded import broadcast_if_small, collect_if_small, is_small, local_table
 from jetsieve.core.joins import Lookup, tiled_join
 from jetsieve.core.ordering import number_rows, running_totals
 from jetsieve.operators.imputation import exact_medians
@@ -36,7 +36,9 @@ def test_lookup_beyond_the_broadcast_bound_is_exact_and_balanced(spark, hot_key)
     facts = spark.range(3_000_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id % 2000) AS key")
     lookup = spark.range(1000).selectExpr("id AS key", "id * 2 AS value")
     joined = Lookup(lookup, "key", max_rows=999).join(facts)
-    assert checksum(joined) == checksum(Lookup(lookup, "key").join(facts)) == checksum(facts.join(lookup, "key", "left"))
+    assert checksum(joined) == checksum(Lookup(lookup, "key").join(facts)) == checksum(
+        facts.join(lookup, "key", "left")
+    )
     assert largest_task_share(joined) < 0.25
 
 
@@ -46,6 +48,16 @@ def test_size_checks(spark):
     assert broadcast_if_small(rows, 4) is rows and broadcast_if_small(rows, 5) is not rows
 
 
+@pytest.mark.parametrize(
+    "wide", [
+        "repeat('x', 1000)", "array_repeat(1.0D, 125)", "array(struct(repeat('x', 1000)))", "map(1, repeat('x', 1000))"
+    ]
+)
+def test_a_few_wide_rows_are_too_large(spark, monkeypatch, wide):
+    monkeypatch.setattr("jetsieve.core.bounded.MAX_BROADCAST_BYTES", 2500)
+    assert [is_small(spark.range(n).selectExpr(f"if(id > 0, {wide}, NULL) AS wide")) for n in (3, 4)] == [True, False]
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(5000).selectExpr("id", "if(id % 3 = 0, NULL, id % 7) AS key", "id % 11 AS amount")

@@ -11,7 +11,7 @@ from jetsieve.models.pooled import PooledClassifier
 from jetsieve.plans import reviews_sql, training
 from jetsieve.plans.corpus import load_normalizer, load_reviews
 from jetsieve.sources.versions import latest_version, read_published
-from tests.brute_force import area_under_roc
+from tests.brute_force import area_under_roc, clean_showings
 from tests.odd_rows import LEXICON, VECTOR_LINES
 from tests.support import as_tuples, assert_rows, read_rows, run_sql, write_tables
 
@@ -61,8 +61,12 @@ def test_only_training_labels_matter_and_one_class_gives_finite_logits(spark, tm
     first = training.train_review_classifier(spark, corpus_labelled(tmp_path / "a", lambda n: "yes")).collect()
     assert all(math.isfinite(row.logit) and row.prediction == 1 for row in first)
     train = {row.review_id for row in first if row.split_name == "train"}
-    second = training.train_review_classifier(spark, corpus_labelled(tmp_path / "b", lambda n: "yes" if n in train else "no"))
-    assert dict(second.select("review_id", "logit").collect()) == pytest.approx({row.review_id: row.logit for row in first})
+    second = training.train_review_classifier(
+        spark, corpus_labelled(tmp_path / "b", lambda n: "yes" if n in train else "no")
+    )
+    assert dict(second.select("review_id", "logit").collect()) == pytest.approx(
+        {row.review_id: row.logit for row in first}
+    )
 
 
 def test_history(spark, sample_dir):
@@ -85,3 +89,10 @@ def test_saved_model_scores_another_crawl(spark, sample_dir):
     assert_rows([row[:2] for row in scores], as_tuples(run_sql(sample_dir, sql)))
     assert area_under_roc([(row.label, row.logit) for row in scores]) >= 0.85
     assert all(row.prediction == (row.logit > 0.5) for row in scores)
+
+
+def test_training_straight_from_pages(spark, sample_dir):
+    scores = training.train_classifier_from_pages(spark, sample_dir).collect()
+    shown = {showing["review_id"] for showing in clean_showings(sample_dir)} - {None}
+    assert sorted(row.review_id for row in scores) == sorted(shown)
+    assert area_under_roc([(row.label, row.logit) for row in scores if row.split_name == "test"]) >= 0.8

@@ -7,7 +7,9 @@ from tests.support import assert_rows
 
 
 def test_a_job_runs_with_text_and_json_options(spark, built_dir, output_dir):
-    cli.main(["recommend_for_target_users", "--data-dir", built_dir, "--targets", "[5, 5, 6]", "--save-result", output_dir])
+    cli.main(
+        ["recommend_for_target_users", "--data-dir", built_dir, "--targets", "[5, 5, 6]", "--save-result", output_dir]
+    )
     assert_rows(spark.read.parquet(output_dir), [(5, "5\t2,3")])
 
 

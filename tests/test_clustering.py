@@ -55,6 +55,12 @@ def test_labels_are_those_before_the_last_move(spark):
     assert_rows(run.label(cloud, cloud.columns).select("x", "cluster_no"), [(0.0, 0), (3.0, 1), (100.0, 1)])
 
 
+def test_losing_the_cached_points_changes_nothing(spark, built_dir):
+    run, cloud = KMeansRun(DIAGONAL), points.read_points(spark, built_dir)
+    fit_kmeans(cloud, ["x", "y"], [run], after_round=lambda _: spark.catalog.clearCache())
+    assert_rows(run.centres, [step[2:] for step in Clustering(built_dir).rounds[-1]])
+
+
 def test_clusters_and_axes(spark, data_dir):
     expected = Clustering(data_dir)
     assert_rows(points.cluster_points_with_axes(spark, data_dir), map(expected.describe, range(-1, 5)))
@@ -70,7 +76,10 @@ def test_members_and_malformed_lines_are_written(spark, built_dir, output_dir):
     members = points.kmeans_members(spark, built_dir, output_dir)
     assert_rows(read_published(spark, output_dir, "members").select(*members.columns), members)
     points.read_points(spark, built_dir, output_dir)
-    assert_rows(read_published(spark, output_dir, "quarantine"), [row.values() for row in read_rows(built_dir, "point_lines")[-12:]])
+    assert_rows(
+        read_published(spark, output_dir, "quarantine"),
+        [row.values() for row in read_rows(built_dir, "point_lines")[-12:]],
+    )
 
 
 def test_projections(spark, data_dir):
@@ -81,7 +90,9 @@ def test_projections(spark, data_dir):
         centre, axis = described[cluster][2:4], described[cluster][-2:]
         return None if axis[0] is None else float(np.subtract(point, centre) @ axis)
 
-    rows = [(n, label, score(point, -1), score(point, label)) for (n, *point), label in zip(expected.lines, expected.labels)]
+    rows = [
+        (n, label, score(point, -1), score(point, label)) for (n, *point), label in zip(expected.lines, expected.labels)
+    ]
     assert_rows(points.project_points_on_axes(spark, data_dir), rows)
 
 
@@ -133,7 +144,9 @@ def test_axes_of_special_shapes(spark):
         ([(1, 1)], (None, None)),
     ]
     rows = [(cluster, *point) for cluster, (members, _) in enumerate(shapes) for point in members]
-    described = describe_clusters(local_table(spark, rows, "cluster_no int, x double, y double"), [(0, 0)] * len(shapes))
+    described = describe_clusters(
+        local_table(spark, rows, "cluster_no int, x double, y double"), [(0, 0)] * len(shapes)
+    )
     axes = described.where("cluster_no >= 0").select("cluster_no", "axis_x", "axis_y")
     assert_rows(axes, [(cluster, *axis) for cluster, (_, axis) in enumerate(shapes)])
 

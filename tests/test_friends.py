@@ -28,7 +28,9 @@ def friend_sets(data_dir):
 
 
 def written_lines(spark, output_dir):
-    return sorted(row.value for row in spark.read.text(f"{latest_version(spark, output_dir)}/suggestion_lines").collect())
+    return sorted(
+        row.value for row in spark.read.text(f"{latest_version(spark, output_dir)}/suggestion_lines").collect()
+    )
 
 
 def test_small_file_by_hand(spark, tmp_path, output_dir):
@@ -76,7 +78,9 @@ def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, sho
 def test_two_giant_lists_are_not_paired_up(spark):
     """Pairing up these lists would take twelve billion rows."""
     members = spark.range(100_000).toDF("friend_id")
-    edges = members.withColumn("user_id", F.lit(-1)).union(members.where("friend_id % 2 = 0").withColumn("user_id", F.lit(-2)))
+    edges = members.withColumn("user_id", F.lit(-1)).union(
+        members.where("friend_id % 2 = 0").withColumn("user_id", F.lit(-2))
+    )
     suggestions = suggest_by_mutual_friends(edges.select(F.col("user_id").cast("bigint"), "friend_id"), k=2).toArrow()
     assert suggestions.num_rows == 200_000
     expected = [(0, 1, 2, 2), (0, 2, 4, 2), (1, 1, 0, 1), (1, 2, 2, 1), (998, 1, 0, 2), (998, 2, 2, 2)]
@@ -103,7 +107,9 @@ def test_a_merge_writes_only_changed_users_and_only_once(spark, output_dir):
 
 
 def test_approximate_suggestions_come_close(spark, data_dir):
-    true_counts = {(u, c): mutual for u, c, mutual, _ in as_tuples(run_sql(data_dir, friends_sql.SORTED_CANDIDATE_PAIRS))}
+    true_counts = {
+        (u, c): mutual for u, c, mutual, _ in as_tuples(run_sql(data_dir, friends_sql.SORTED_CANDIDATE_PAIRS))
+    }
     exact = as_tuples(run_sql(data_dir, friends_sql.FRIEND_SUGGESTIONS))
     found = as_tuples(friends.approx_recommend_friends(spark, data_dir).toArrow())
     assert all(1 <= mutual <= true_counts[user, candidate] for user, _, candidate, mutual in found)
@@ -127,6 +133,8 @@ def test_reach_estimates(spark, data_dir):
 
 
 def test_reach_through_a_giant_list(spark):
-    edges = spark.range(1, 200_000).selectExpr("0L AS user_id", "id AS friend_id").union(local_table(spark, [(5, 0)], EDGES))
+    edges = spark.range(1, 200_000).selectExpr("0L AS user_id", "id AS friend_id").union(
+        local_table(spark, [(5, 0)], EDGES)
+    )
     about_everyone = pytest.approx(200_000, rel=0.1)
     assert sorted(map(tuple, estimate_reach(edges).collect())) == [(0, 199_999, about_everyone), (5, 1, about_everyone)]

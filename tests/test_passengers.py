@@ -59,5 +59,7 @@ def test_approximate_median_fill(spark, data_dir):
     rows = passengers.approx_median_age_fill(spark, data_dir).collect()
     fill = next((row.age for row in rows if row.age_was_missing), None)
     filled = {passenger: fill if is_missing(age) else age for passenger, age in ages.items()}
-    assert_rows(rows, [(passenger, is_missing(ages[passenger]), age, int(age < 16)) for passenger, age in filled.items()])
+    assert_rows(
+        rows, [(passenger, is_missing(ages[passenger]), age, int(age < 16)) for passenger, age in filled.items()]
+    )
     assert max(sum(age < fill for age in known), sum(age > fill for age in known)) <= 0.501 * len(known) + 1

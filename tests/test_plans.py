@@ -37,7 +37,9 @@ def test_text_is_processed_where_it_is_scanned(spark, many_files_dir, job):
     assert "BatchEvalPython" not in physical_plan(result) and "airline" not in physical_plan(result)
 
 
-@pytest.mark.parametrize("job", [crawl.extract_review_fields, crawl.extract_review_attributes, scoring.score_pages_by_airline])
+@pytest.mark.parametrize(
+    "job", [crawl.extract_review_fields, crawl.extract_review_attributes, scoring.score_pages_by_airline]
+)
 def test_pages_are_parsed_once_and_not_shuffled(spark, many_files_dir, job):
     _, below_the_parser = physical_plan(job(spark, many_files_dir)).split("ArrowEvalPython [read_pages")
     assert "Exchange" not in below_the_parser

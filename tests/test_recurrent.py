@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,9 @@ def test_scores_of_stored_pages(spark, data_dir):
     by_airline = defaultdict(list)
     for review in brute_force.clean_showings(data_dir):
         logit, stated = brute_force.recurrent_scorer(data_dir).one_field(review), review["recommended"] == "yes"
-        by_airline[review["airline"]].append((1, stated, logit > 0.5, stated == (logit > 0.5), 1 / (1 + math.exp(-logit))))
+        by_airline[review["airline"]].append(
+            (1, stated, logit > 0.5, stated == (logit > 0.5), 1 / (1 + math.exp(-logit)))
+        )
     sums = {airline: list(map(sum, zip(*reviews))) for airline, reviews in by_airline.items()}
     assert_rows(scoring.score_pages_by_airline(spark, data_dir), [(a, *s[:4], s[4] / s[0]) for a, s in sums.items()])
 
@@ -126,6 +129,7 @@ def test_averaging_in_a_tree_weighs_shards_by_their_rows(spark, monkeypatch):
     ("train", "score", "epochs"),
     [
         (training.train_recurrent_classifier, scoring.score_reviews_recurrent, 6),
+        (training.train_recurrent_no_digits, partial(scoring.score_reviews_recurrent, without_digits=True), 20),
         (training.train_two_field_recurrent, scoring.score_two_field_recurrent, 15),
     ],
 )

@@ -48,12 +48,14 @@ def test_keyed_table_across_snapshots(spark, output_dir):
     assert table.read().isEmpty()
     for changes in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None}, {4: "d"}, {1: "e"}]:
         batch = local_table(spark, list(changes.items()), schema)
-        assert_rows(table.with_stored(batch).select("key", "stored.value"), [(key, expected.get(key)) for key in changes])
+        assert_rows(
+            table.with_stored(batch).select("key", "stored.value"), [(key, expected.get(key)) for key in changes]
+        )
         table.upsert(batch)
         expected |= changes
         assert_rows(table.read(), expected.items())
     labels = [label_of(version) for version in committed_versions(spark, output_dir)]
-    assert labels[::-1] == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    assert labels[::-1] == ["snapshot", "changes", "changes", "changes", "snapshot", "changes"]
 
 
 def test_a_batch_offered_again_is_appended_once(spark, output_dir):
@@ -74,7 +76,7 @@ def test_csv_round_trip_of_awkward_text(spark, output_dir):
     rows = [(text(), n, list(range(n % 3)), text()) for n in range(3000)] + [("x" * 2_000_000, -1, None, None)]
     table = local_table(spark, rows, "first string, id int, ids array<bigint>, last string")
     write_csv(table, output_dir)
-    assert_rows(read_csv(spark, output_dir, table.schema), rows)
+    assert_rows(read_csv(spark, output_dir, dict(table.dtypes)), rows)
 
 
 def test_inferred_types(spark, tmp_path):

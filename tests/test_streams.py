@@ -3,17 +3,21 @@
 import pytest
 
 from jetsieve.plans import reviews_sql, streams, streams_sql
+from jetsieve.sources.stored_tables import AppendedTable
 from jetsieve.sources.tables import table_path
 from jetsieve.sources.versions import committed_versions
 from jetsieve.streaming.monitors import ClusterMoments
 from jetsieve.streaming.reviews import CurrentReviews
+from jetsieve.streaming.running import drop_copies, start
 from tests import brute_force
 from tests.odd_rows import TABLES
 from tests.support import as_tuples, assert_rows, run_sql, stopping_at_commit, write_rows, write_tables
 
 
 def current_reviews(data_dir):
-    showings = sorted(brute_force.clean_showings(data_dir), key=lambda s: (s["fetched_at"], s["page_id"], s["record_pos"]))
+    showings = sorted(
+        brute_force.clean_showings(data_dir), key=lambda s: (s["fetched_at"], s["page_id"], s["record_pos"])
+    )
     newest = {showing["review_id"]: showing for showing in showings if showing["review_id"] is not None}
     names = ["review_id", "page_id", "fetched_at", "airline", "rating", "header", "content", "published", "recommended"]
     return [[showing[name] for name in names] for showing in newest.values()]
@@ -48,7 +52,9 @@ RESTARTS = [
 
 
 @pytest.mark.parametrize(("job", "table", "stored", "expected"), RESTARTS, ids=[case[0].__name__ for case in RESTARTS])
-def test_stops_late_rows_and_repeats_change_nothing(spark, built_dir, tmp_path, output_dir, job, table, stored, expected):
+def test_stops_late_rows_and_repeats_change_nothing(
+    spark, built_dir, tmp_path, output_dir, job, table, stored, expected
+):
     """The stream is stopped once just before a batch is stored, and once just after, before its checkpoint knows."""
     data_dir = write_tables(tmp_path, **{name: TABLES[name] for name in ("lexicon", "vector_lines", "model_weights")})
     rows = TABLES[table]
@@ -72,3 +78,14 @@ def test_unconvertible_showings_are_quarantined(spark, built_dir, output_dir):
     streams.stream_pages_to_reviews(spark, built_dir, output_dir)
     quarantine = CurrentReviews(spark, output_dir).quarantine.read()
     assert_rows(quarantine.select("page_id", "record_pos", "bad_fields"), [(3, 1, "rating"), (3, 2, "published")])
+
+
+def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id % 100) AS key", "key * 2 AS value")
+    rows.write.parquet(str(tmp_path / "rows"))
+    stream = drop_copies(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows")), ["key"])
+    table = AppendedTable(spark, str(tmp_path / "table"), "key bigint, value bigint")
+    query = start(stream, table.append, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert_rows(table.read(), [(key, key * 2) for key in range(100)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 1000
