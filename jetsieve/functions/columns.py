@@ -46,6 +46,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def unfused(value: Column) -> Column:
+    """``value`` unchanged, but the filter or projection that holds it is compiled one expression at a time.
+
+    Whole-stage code generation turns a very wide operator into one huge method, which the JVM optimises late and
+    poorly. It leaves alone any operator that holds a lambda.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A constant array of doubles, built in a single call to the JVM however long it is."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.functions.columns import any_of
+from jetsieve.functions.columns import any_of, unfused
 from jetsieve.functions.conversions import ISO_DATE, MONTH_AND_YEAR, WHOLE_NUMBER, TextFormat
 from jetsieve.functions.strings import split_prefix
 from jetsieve.sources.parsed import Parsed
@@ -72,7 +72,7 @@ def rated(sub_rating: str) -> Column:
 def rating_if_clean(required: Sequence[str]) -> Column:
     """A raw record's rating if ``clean`` accepts the record, and null if it rejects it."""
     faults = [*map(F.isnull, required), *(form.rejects(text) for text, form in _typed_fields().values())]
-    return F.when(~any_of(faults), WHOLE_NUMBER.convert(F.col("rating")))
+    return F.when(~any_of(faults), unfused(WHOLE_NUMBER.convert(F.col("rating"))))
 
 
 def clean(raw: DataFrame, required: Sequence[str] | None = None, keep_rest: bool = True) -> Parsed:
@@ -86,10 +86,10 @@ def clean(raw: DataFrame, required: Sequence[str] | None = None, keep_rest: bool
     missing = {name: F.isnull(name) for name in required or raw.columns}
     broken = {name: form.rejects(text) for name, (text, form) in fields.items()}
     is_incomplete = any_of(missing.values())
-    is_rejected = is_incomplete | any_of(broken.values())
+    is_rejected = unfused(is_incomplete) | any_of(broken.values())
 
     typed = {name: form.convert(text) for name, (text, form) in fields.items()}
-    typed["content"] = split_flag(F.col("content"), keep_rest)[1]
+    typed |= {"rating": unfused(typed["rating"]), "content": split_flag(F.col("content"), keep_rest)[1]}
     rows = raw.where(~is_rejected).withColumns(flatten_map(F.col("attrs"), TEXT_ATTRIBUTES) | typed)
     verdict = {
         "reason": F.when(is_incomplete, "incomplete").otherwise("unconvertible"),

@@ -1,6 +1,7 @@
 """Jobs that run a stream until it has caught up with its input table, and return the table it maintains.
 
-Run again with the same ``output_dir``, a job resumes from its checkpoint and reads only what is new.
+Run again with the same ``output_dir``, a job resumes from its checkpoint and reads only what is new. Given an
+interval such as ``1 minute`` as ``every``, it goes on looking for new files until it is stopped.
 """
 
 from functools import partial
@@ -16,56 +17,69 @@ from jetsieve.plans.points import DIAGONAL_START
 from jetsieve.sources.tables import read_table
 from jetsieve.streaming.monitors import ClusterMoments, RollingMetrics
 from jetsieve.streaming.reviews import SCRAPE_KEY, AirlineStandings, CurrentReviews, DailyRatings, ReviewScores
-from jetsieve.streaming.running import stream_table
+from jetsieve.streaming.running import await_all, stream_table
 
 
 def _root(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "stream")
 
 
-def stream_pages_to_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pages_to_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a table of clean reviews current as fetched pages arrive; an older page never replaces a newer one."""
     reviews = CurrentReviews(spark, _root(spark, output_dir))
-    reviews.follow(stream_table(spark, data_dir, "review_pages", reviews.root)).awaitTermination()
+    await_all(reviews.follow(stream_table(spark, data_dir, "review_pages", reviews.root), every))
     return reviews.read()
 
 
-def stream_airline_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_airline_standings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each airline's review count, mean rating and recommendation rate current as reviews are edited."""
     standings = AirlineStandings(spark, _root(spark, output_dir))
-    standings.follow(stream_table(spark, data_dir, "raw_reviews", standings.root)).awaitTermination()
+    await_all(standings.follow(stream_table(spark, data_dir, "raw_reviews", standings.root), every))
     return standings.read()
 
 
-def stream_airline_daily_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_airline_daily_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monitor the scrapes per airline and day: volume, rejected rows and mean rating, late rows included."""
     days = DailyRatings(spark, _root(spark, output_dir))
-    days.follow(stream_table(spark, data_dir, "raw_reviews", days.root)).awaitTermination()
+    await_all(days.follow(stream_table(spark, data_dir, "raw_reviews", days.root), every))
     return days.read()
 
 
-def stream_score_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Score each clean scrape exactly once with the supplied recurrent network, as it arrives."""
     weights = load_weights(read_table(spark, data_dir, "model_weights"), ONE_FIELD)
     inputs = load_sequence_inputs(spark, data_dir, ONE_FIELD)
     score = partial(inputs.score, key=SCRAPE_KEY, network=ONE_FIELD, weights=weights)
     scores = ReviewScores(spark, _root(spark, output_dir))
-    scores.follow(stream_table(spark, data_dir, "raw_reviews", scores.root), score).awaitTermination()
+    await_all(scores.follow(stream_table(spark, data_dir, "raw_reviews", scores.root), score, every))
     return scores.read()
 
 
-def stream_rolling_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rolling_model_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each training run's accuracy and loss over sliding seven-day windows as its scores arrive."""
     metrics = RollingMetrics(spark, _root(spark, output_dir))
-    metrics.follow(stream_table(spark, data_dir, "score_log", metrics.root)).awaitTermination()
+    await_all(metrics.follow(stream_table(spark, data_dir, "score_log", metrics.root), every))
     return metrics.read()
 
 
 def stream_cluster_moments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, centres: Centres = DIAGONAL_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    centres: Centres = DIAGONAL_START,
 ) -> DataFrame:
     """Assign arriving points to fixed centres, and keep each cluster's mean, covariance and drift current."""
     clusters = ClusterMoments(spark, _root(spark, output_dir), centres)
-    for query in clusters.follow(stream_table(spark, data_dir, "point_lines", clusters.root)):
-        query.awaitTermination()
+    await_all(*clusters.follow(stream_table(spark, data_dir, "point_lines", clusters.root), every))
     return clusters.read()

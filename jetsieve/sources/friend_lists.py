@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.functions.columns import computed_once
 from jetsieve.sources.parsed import Parsed
 
 _PADDING = r"[ \n\x0B\f\r]*+"
@@ -26,8 +27,9 @@ def parse_friend_lists(lines: DataFrame) -> Parsed:
     ids = F.regexp_extract_all(F.substring_index(line, "\t", 2), F.lit(_ID), 0).try_cast("array<bigint>")
     is_valid = _is_list_of(line, _SHORT_ID) | (_is_list_of(line, _ID) & F.forall(ids, F.isnotnull))
     fields = {"user_id": F.get("ids", 0), "friends": F.slice("ids", 2, F.size("ids"))}
+    valid = lines.withColumn("ids", computed_once(F.when(is_valid, ids))).dropna(subset=["ids"])
     return Parsed(
-        rows=lines.where(is_valid).withColumn("ids", ids).withColumns(fields).drop("line", "ids"),
+        rows=valid.withColumns(fields).drop("line", "ids"),
         rejected=lines.where(line.contains("\t") & ~is_valid),
     )
 

@@ -84,3 +84,14 @@ def start(
     finally:
         for name in defaults:
             conf.unset(name)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the queries end. If one fails or the wait is interrupted, none is left running."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -118,6 +118,12 @@ def test_mini_batches_hold_every_row_once():
     assert sorted(pa.concat_batches(cut)["id"].to_pylist()) == list(range(22))
 
 
+@pytest.mark.parametrize("n_batches", [1_000, 100_000, 10**8])
+@pytest.mark.parametrize("cores", [1, 8_000])
+def test_shards_make_enough_steps_on_any_cluster(n_batches, cores):
+    assert 15 <= n_batches / recurrent_training.count_shards(n_batches, cores) <= 256
+
+
 def test_averaging_in_a_tree_weighs_shards_by_their_rows(spark, monkeypatch):
     monkeypatch.setattr(recurrent_training, "_STATES_PER_AVERAGE", 3)
     shards = [(shard, shard + 1, [shard, 1.0]) for shard in range(20)]
