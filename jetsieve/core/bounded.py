@@ -66,10 +66,15 @@ def collect_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.
         return rows.toArrow() if is_small(rows, max_rows) else None
 
 
+def localize(rows: DataFrame) -> DataFrame:
+    """Rows that are known to be few, computed once and held in the plan."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def localize_if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
     """``rows`` computed once and held in the plan, or None unless they are small."""
-    table = collect_if_small(rows, max_rows)
-    return None if table is None else rows.sparkSession.createDataFrame(table, rows.schema)
+    with cached(rows):
+        return localize(rows) if is_small(rows, max_rows) else None
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -24,6 +24,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files below a folder, without fetching their names; 1 for a file."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getFileCount()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     filesystem, location = _resolve(spark, folder)

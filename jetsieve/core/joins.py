@@ -1,109 +1,118 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Such a key is cut into a grid of tiles that join separately. A left row falls into one row of the grid and is
+copied along it, and a right row likewise for a column, so any two rows meet in exactly one tile. Rows are dealt
+by their hash, which makes a retried task deal them the same way.
+"""
 
-import math
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.core.bounded import local_table, localize_if_small
+from jetsieve.core.bounded import cached, localize, localize_if_small
+from jetsieve.core.scratch import materialize
+from jetsieve.functions.columns import sum_or_zero
 
 TILE_SIDE = 256
-TILE_MATCHES = TILE_SIDE * TILE_SIDE
 MATCHES_PER_TASK = 8_000_000
 MAX_TASKS = 200_000
-# Bounds the broadcast list of split keys. A key beyond it has at most 1/50,000 of the matches, and joins whole.
-MAX_HEAVY_KEYS = 50_000
+MAX_HOT_KEYS = 50_000
 MAX_LOOKUP_ROWS = 100_000
 
+_GRID = ["_row", "_column"]
+
+
+def _deal(rows: DataFrame, key: str, own: str, other: str, tasks: int = 0) -> DataFrame:
+    """Replace the size of each row's grid, null for a key that stays whole, by the tiles that the row goes to."""
+    content = F.xxhash64(*(name for name in rows.columns if name not in _GRID))
+    band = F.when(F.col(own) > 1, F.pmod(content, own)).otherwise(0)
+    across = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+    tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn(own, band).withColumn(other, across).repartition(tasks, key, *_GRID).hint("merge")
 
-class HeavyKey(NamedTuple):
-    """A join key with more matches than fit in one tile, and its number of rows on either side."""
 
-    key: Any
-    left_rows: int
-    right_rows: int
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Shuffle join to a ``lookup`` with one row per key. Only the hot keys of ``facts``, null included, are cut.
+
+    A hot key has more than a set share of the rows, which bounds how many there can be.
+    """
+    large = facts.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > TILE_SIDE**2)
+    with cached(large):
+        hot = large.where(F.col("count") > large.agg(sum_or_zero("count")).first()[0] / MAX_HOT_KEYS)
+        salts = F.least(F.ceil(F.col("count") / TILE_SIDE**2), F.lit(MAX_TASKS))
+        grids = localize(hot.select("_hot_key", salts.alias("_row"), F.lit(1).cast("bigint").alias("_column")))
 
-    @property
-    def matches(self) -> int:
-        return self.left_rows * self.right_rows
+    def with_grid(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(grids), F.equal_null(key, "_hot_key"), "left").drop("_hot_key")
 
-    @property
-    def left_tiles(self) -> int:
-        return math.ceil(self.left_rows * min(self.right_rows, TILE_SIDE) / TILE_MATCHES)
+    left, right = _deal(with_grid(facts), key, "_row", "_column"), _deal(with_grid(lookup), key, "_column", "_row")
+    return left.join(right, [key, *_GRID], how).drop(*_GRID)
 
-    @property
-    def right_tiles(self) -> int:
-        return math.ceil(self.right_rows / TILE_SIDE)
 
+class Lookup:
+    """A table with one row per ``key``, computed once for any number of joins: broadcast if small, else salted."""
 
-def find_heavy_keys(left: DataFrame, right: DataFrame | None, key: str) -> list[HeavyKey]:
-    """The keys that need splitting, heaviest first. Without ``right``, each key is taken to match one row."""
-    sides = left.select(key, F.lit(True).alias("is_left"))
-    if right is not None:
-        sides = sides.union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy(key).agg(
-        F.count_if("is_left").alias("left_rows"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
-    )
-    matches = F.col("left_rows").cast("double") * F.col("right_rows")
-    heaviest = sizes.where(matches > TILE_MATCHES).orderBy(matches.desc(), key).limit(MAX_HEAVY_KEYS)
-    return [HeavyKey(*row) for row in heaviest.collect()]
+    def __init__(self, table: DataFrame, key: str, max_rows: int | None = None):
+        with cached(table):
+            small = localize_if_small(table, MAX_LOOKUP_ROWS if max_rows is None else max_rows)
+            self.table = materialize(table, "lookup") if small is None else small
+        self.key, self.is_small = key, small is not None
 
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), self.key, how)
+        return salted_join(facts, self.table, self.key, how)
 
-def _deal_into_tiles(rows: DataFrame, grid: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Put each row in one band along its own side of its key's grid, and copy it to every tile of that band."""
-    band = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*rows.columns), F.col(own))).otherwise(0)
-    across = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
-    placed = rows.join(grid, F.col(key).eqNullSafe(F.col("_heavy_key")), "left").drop("_heavy_key")
-    return placed.withColumn(own, band).withColumn(other, F.explode(across))
 
+def _matches() -> Column:
+    return F.col("left_rows").cast("double") * F.col("right_rows")
 
-def cut_into_tiles(
-    left: DataFrame, right: DataFrame, key: str, heavy: Sequence[HeavyKey]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides partitioned alike, and the columns to join them on. Each heavy key is cut into a grid of tiles.
 
-    Rows are dealt by their hash, so a retried task deals them the same way.
+class Tiling(NamedTuple):
+    """How to cut a many-to-many join so that a tile has about ``TILE_SIDE`` right rows at most.
+
+    ``heavy`` holds ``left_rows`` and ``right_rows`` of the keys that need more than one tile.
     """
-    spark = left.sparkSession
-    tile = [key]
-    if heavy:
-        schema = f"_heavy_key {left.schema[key].dataType.simpleString()}, _row bigint, _column bigint"
-        grid = F.broadcast(local_table(spark, [(h.key, h.left_tiles, h.right_tiles) for h in heavy], schema))
-        left = _deal_into_tiles(left, grid, key, "_row", "_column")
-        right = _deal_into_tiles(right, grid, key, "_column", "_row")
-        tile += ["_row", "_column"]
-    # Adaptive execution sizes tasks by their input, but a join's output can be far larger than that.
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        min(sum(h.matches for h in heavy) // MATCHES_PER_TASK, MAX_TASKS),
-    )
-    return left.repartition(tasks, *tile).hint("merge"), right.repartition(tasks, *tile), tile
 
+    heavy: Lookup
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner many-to-many join in which the tiles of a heavy key join separately. Both sides are read twice."""
-    left, right, tile = cut_into_tiles(left, right, key, find_heavy_keys(left, right, key))
-    return left.join(right, tile).drop(*tile[1:])
+    @classmethod
+    def measure(cls, left: DataFrame, right: DataFrame, key: str) -> "Tiling":
+        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+        sizes = sides.groupBy(key).agg(
+            F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
+        )
+        return cls(Lookup(sizes.where((_matches() > TILE_SIDE**2) | (F.col("right_rows") > TILE_SIDE)), key))
 
+    def heaviest_keys(self, n: int, min_matches: int) -> list:
+        """Up to ``n`` heavy keys with more than ``min_matches`` matches, heaviest first."""
+        heaviest = self.heavy.table.where(_matches() > min_matches).orderBy(_matches().desc(), self.heavy.key)
+        return [row[self.heavy.key] for row in heaviest.take(n)]
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Shuffle join to a ``lookup`` with one row per key; only the keys that are hot in ``facts`` are salted."""
-    facts, lookup, tile = cut_into_tiles(facts, lookup, key, find_heavy_keys(facts, None, key))
-    return facts.join(lookup, tile, how).drop(*tile[1:])
+    def without(self, keys: Sequence) -> "Tiling":
+        """The tiling of the same sides once the rows with these keys are gone."""
+        return Tiling(Lookup(self.heavy.table.where(~F.col(self.heavy.key).isin(*keys)), self.heavy.key))
 
+    def cut(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The measured sides dealt into tiles and partitioned alike, and the columns to join them on."""
+        key, has_matches = self.heavy.key, ~_matches().eqNullSafe(0)
+        grid = {
+            "_row": F.ceil(F.col("left_rows") * F.least("right_rows", F.lit(TILE_SIDE)) / TILE_SIDE**2),
+            "_column": F.ceil(F.col("right_rows") / TILE_SIDE),
+        }
+        # Adaptive execution sizes tasks by their input, but this join's output can be far larger than that.
+        tasks = int(min(self.heavy.table.agg(sum_or_zero(_matches())).first()[0] // MATCHES_PER_TASK, MAX_TASKS))
 
-class Lookup:
-    """A table with one row per ``key``, measured once for any number of joins: broadcast if small, else salted."""
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            with_grid = self.heavy.join(rows).where(has_matches).withColumns(grid).drop("left_rows", "right_rows")
+            return _deal(with_grid, key, own, other, tasks)
 
-    def __init__(self, table: DataFrame, key: str, max_rows: int = MAX_LOOKUP_ROWS):
-        small = localize_if_small(table, max_rows)
-        self.key, self.is_small = key, small is not None
-        self.table = table if small is None else small
+        return dealt(left, "_row", "_column"), dealt(right, "_column", "_row"), [key, *_GRID]
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        if self.is_small:
-            return facts.join(F.broadcast(self.table), self.key, how)
-        return salted_join(facts, self.table, self.key, how)
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner many-to-many join. Both sides are read twice."""
+    left, right, tile = Tiling.measure(left, right, key).cut(left, right)
+    return left.join(right, tile).drop(*_GRID)

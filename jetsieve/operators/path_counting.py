@@ -7,15 +7,13 @@ No array grows with the data. A heavy via is cut into tiles first, and a user wi
 pools, each holding all paths to its own share of the candidates.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.core.bounded import local_table
 from jetsieve.core.grouping import union_by_name
-from jetsieve.core.joins import TILE_SIDE, HeavyKey, Lookup, cut_into_tiles
+from jetsieve.core.joins import TILE_SIDE, Lookup, Tiling
 from jetsieve.functions.columns import computed_once
 
 POOL_SIZE = 500_000
@@ -29,28 +27,27 @@ class Paths(NamedTuple):
     excluded: DataFrame
 
 
-def leading_candidates(paths: Paths, heavy: Sequence[HeavyKey], k: int, head_start: Column) -> DataFrame:
+def leading_candidates(paths: Paths, vias: Tiling, k: int, head_start: Column) -> DataFrame:
     """``(user_id, candidate_id, paths)`` with exact counts, including each user's first ``k`` by paths and id.
 
-    ``heavy`` are the heavy vias. ``head_start`` is added to a pair's count. It may use further columns of the three
-    tables, but must be the same on all rows of one pair.
+    ``vias`` is the tiling of the two steps. ``head_start`` is added to a pair's count. It may use further columns
+    of the three tables, but must be the same on all rows of one pair.
     """
-    crowded = Lookup(_crowded_users(paths, heavy), "user_id")
-    first, second, tile = cut_into_tiles(crowded.join(paths.first), paths.second, "via", heavy)
-    traits = [name for name in paths.second.columns if name not in ("via", "candidate_id")]
+    crowded = Lookup(_crowded_users(paths, vias), "user_id")
+    first, second, tile = vias.cut(crowded.join(paths.first), paths.second)
+    traits = [name for name in second.columns if name not in (*tile, "candidate_id")]
     lists = second.groupBy(*tile, *traits).agg(F.collect_list("candidate_id").alias("ids"))
     reached = first.join(lists, tile).withColumn("is_excluded", F.lit(False))
-    excluded = crowded.join(paths.excluded).withColumns({"ids": F.array("candidate_id"), "is_excluded": F.lit(True)})
-    pools = _fill_pools(union_by_name([reached, excluded]).withColumn("head_start", head_start))
+    barred = crowded.join(paths.excluded).withColumns({"ids": F.array("candidate_id"), "is_excluded": F.lit(True)})
+    pools = _fill_pools(union_by_name([reached, barred]).withColumn("head_start", head_start))
     return _longest_runs(_without_beaten_singles(pools, k), k)
 
 
-def _crowded_users(paths: Paths, heavy: Sequence[HeavyKey]) -> DataFrame:
+def _crowded_users(paths: Paths, vias: Tiling) -> DataFrame:
     """``(user_id, n_pools)`` for the users who need several pools. A via that is not heavy counts as a full tile."""
-    lengths = local_table(paths.first.sparkSession, [(h.key, h.right_rows) for h in heavy], "via bigint, n_ids bigint")
-    reached = paths.first.join(F.broadcast(lengths), "via", "left").fillna(TILE_SIDE, "n_ids")
+    reached = vias.heavy.join(paths.first).select("user_id", F.coalesce("right_rows", F.lit(TILE_SIDE)).alias("n_ids"))
     return (
-        union_by_name([reached, paths.excluded.withColumn("n_ids", F.lit(1))])
+        reached.union(paths.excluded.select("user_id", F.lit(1)))
         .groupBy("user_id")
         .agg(F.ceil(F.sum("n_ids") / POOL_SIZE).alias("n_pools"))
         .where(F.col("n_pools") > 1)

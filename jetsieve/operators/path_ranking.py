@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jetsieve.core.grouping import top_k_per_group, union_by_name
-from jetsieve.core.joins import HeavyKey, Lookup, find_heavy_keys, tiled_join
+from jetsieve.core.joins import Lookup, Tiling, tiled_join
 from jetsieve.core.scratch import materialize
 from jetsieve.operators.path_counting import Paths, leading_candidates
 
@@ -35,18 +35,17 @@ def rank_by_paths(
 
     Users are not their own candidates. The last two parameters change how the work is done, never the result.
     """
-    heavy = find_heavy_keys(paths.first, paths.second, "via")
-    hubs = [via.key for via in heavy[:MAX_HUBS] if via.matches > hub_paths]
-    if hubs:
-        contenders = _contenders_around_hubs(paths, hubs, heavy[len(hubs) :], k, shortlist_length)
+    vias = Tiling.measure(paths.first, paths.second, "via")
+    if hubs := vias.heaviest_keys(MAX_HUBS, hub_paths):
+        contenders = _contenders_around_hubs(paths, hubs, vias.without(hubs), k, shortlist_length)
     else:
-        contenders = leading_candidates(paths, heavy, k, head_start=F.lit(0))
+        contenders = leading_candidates(paths, vias, k, head_start=F.lit(0))
     best = top_k_per_group(contenders, ["user_id"], [F.desc("paths"), "candidate_id"], k)
     return best.select("user_id", "rank_no", "candidate_id", "paths")
 
 
 def _contenders_around_hubs(
-    paths: Paths, hubs: Sequence[int], heavy: Sequence[HeavyKey], k: int, shortlist_length: int
+    paths: Paths, hubs: Sequence[int], other_vias: Tiling, k: int, shortlist_length: int
 ) -> DataFrame:
     """``(user_id, candidate_id, paths)``. A count can be too low only for a pair that k others beat anyway."""
     users = Lookup(_hub_masks(paths.first, "user_id", hubs, "user_hubs"), "user_id")
@@ -57,7 +56,7 @@ def _contenders_around_hubs(
         materialize(candidates.join(paths.second.where(is_ordinary)), "second-steps"),
         materialize(users.join(candidates.join(paths.excluded)), "excluded"),
     )
-    counted = leading_candidates(ordinary, heavy, k, head_start=F.zeroifnull(F.bit_count(_shared_hubs())))
+    counted = leading_candidates(ordinary, other_vias, k, head_start=F.zeroifnull(F.bit_count(_shared_hubs())))
     shortlisted = (
         _hub_contenders(users.table, candidates.table, paths.excluded, len(hubs), k, shortlist_length)
         .where(F.col("user_id") != F.col("candidate_id"))
@@ -69,8 +68,7 @@ def _contenders_around_hubs(
 
 def _hub_masks(step: DataFrame, person: str, hubs: Sequence[int], name: str) -> DataFrame:
     bits = F.map_from_arrays(F.lit(list(hubs)).cast("array<bigint>"), _hub_bits(len(hubs)))
-    masks = step.where(F.col("via").isin(*hubs)).groupBy(person).agg(F.bit_or(bits[F.col("via")]).alias(name))
-    return materialize(masks, name)
+    return step.where(F.col("via").isin(*hubs)).groupBy(person).agg(F.bit_or(bits[F.col("via")]).alias(name))
 
 
 def _hub_bits(n_hubs: int) -> Column:
@@ -102,22 +100,22 @@ def _shortlists(users: DataFrame, candidates: DataFrame, n_hubs: int, length: in
     matches = _match_on_hubs(users.select("user_hubs").distinct(), leaders, n_hubs)
     ranked = top_k_per_group(matches, ["user_hubs"], [F.desc("hub_paths"), "candidate_id"], length)
     entries = F.sort_array(F.collect_list(F.struct("rank_no", "candidate_id", "hub_paths")))
-    return materialize(ranked.groupBy("user_hubs").agg(entries.alias("shortlist")), "shortlists")
+    return ranked.groupBy("user_hubs").agg(entries.alias("shortlist"))
 
 
 def _hub_contenders(
     users: DataFrame, candidates: DataFrame, excluded: DataFrame, n_hubs: int, k: int, length: int
 ) -> DataFrame:
     """``(user_id, candidate_id, hub_paths)``, including every pair that can reach the top k on hub paths alone."""
-    shortlists = _shortlists(users, candidates, n_hubs, length)
-    shortlisted = shortlists.select(F.explode("shortlist.candidate_id").alias("candidate_id")).distinct()
+    shortlists = Lookup(_shortlists(users, candidates, n_hubs, length), "user_hubs", _MAX_BROADCAST_SHORTLISTS)
+    shortlisted = shortlists.table.select(F.explode("shortlist.candidate_id").alias("candidate_id")).distinct()
     blocked = Lookup(shortlisted, "candidate_id").join(excluded, "inner").groupBy("user_id").count()
     # Besides the excluded entries, a user may meet themself on the shortlist.
     needed = (F.coalesce("count", F.lit(0)) + k + 1).alias("needed")
     demand = materialize(users.join(blocked, "user_id", "left").select("user_id", "user_hubs", needed), "demand")
 
     is_served = F.col("needed") <= length
-    served = Lookup(shortlists, "user_hubs", _MAX_BROADCAST_SHORTLISTS).join(demand.where(is_served), "inner")
+    served = shortlists.join(demand.where(is_served), "inner")
     taken = served.select("user_id", F.inline(F.slice("shortlist", 1, F.col("needed").cast("int"))))
     in_full = _match_on_hubs(demand.where(~is_served), candidates, n_hubs)
     return union_by_name([taken, in_full]).select("user_id", "candidate_id", "hub_paths")

@@ -36,7 +36,7 @@ class SuggestionStore:
             ranked = _rank_affected_users(known.unionByName(added), added)
         else:
             ranked = suggestion_lists(suggest_by_mutual_friends(added))
-        changed = self.suggestions.with_stored(materialize(ranked, "ranked")).where(
+        changed = self.suggestions.with_stored(materialize(ranked, "ranked"), ["ranked"]).where(
             F.col("ranked") != F.coalesce("stored.ranked", F.array())
         )
         self.suggestions.upsert(

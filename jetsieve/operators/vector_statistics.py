@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from jetsieve.core.arrays import to_lists, to_matrix
 from jetsieve.core.bounded import collect_if_small
+from jetsieve.core.filesystem import count_files
 from jetsieve.core.joins import tiled_join
-from jetsieve.core.scratch import materialize
+from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.columns import doubles
 from jetsieve.functions.vectors import ROUNDING_NOISE, is_complete_vector, squared_length, subtract
 
@@ -93,8 +94,9 @@ def group_moments(vectors: DataFrame, key: str, size: int) -> DataFrame:
     summarize = partial(_merge_by_key, read_moments=partial(_moments_of_vectors, size=size))
     combine = partial(_merge_by_key, read_moments=partial(_stored_moments, size=size))
     # Writing the per-task summaries fixes them: a retried task need not batch its input the same way.
-    summaries = materialize(vectors.select(F.col(key).alias("key"), "vector").mapInArrow(summarize, schema), "moments")
-    if len(summaries.inputFiles()) > _MERGE_LANES:
+    path = scratch_path(vectors.sparkSession, "moments")
+    summaries = save_table(vectors.select(F.col(key).alias("key"), "vector").mapInArrow(summarize, schema), path)
+    if count_files(vectors.sparkSession, path) > _MERGE_LANES:
         lane = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(_MERGE_LANES))
         summaries = summaries.withColumn("lane", lane).repartition("key", "lane").mapInArrow(combine, schema)
     return summaries.repartition("key").sortWithinPartitions("key").mapInArrow(combine, schema)
@@ -203,7 +205,7 @@ def l1_to_centroids(
 
 
 def _l1_in_tiles(vectors: DataFrame, row_key: str, centroids: DataFrame) -> DataFrame:
-    """Vectors are comparable with the centroids of their own length, so that length is the join key."""
+    """The result pairs every vector with every centroid of its length. Tiles spread those pairs evenly."""
     pairs = tiled_join(
         vectors.withColumn("length", F.size("vector")),
         materialize(centroids, "centroids").withColumn("length", F.size("mean")),

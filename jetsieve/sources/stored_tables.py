@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jetsieve.core.bounded import broadcast_if_small, local_table
+from jetsieve.core.filesystem import size_in_bytes
 from jetsieve.core.grouping import latest_per_key
 from jetsieve.sources.versions import committed_versions, has_version, label_of, new_version, version_number
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_FOLDED = "folded"
 
 
 @dataclass(frozen=True)
@@ -84,51 +86,61 @@ class ReplacedTable(_StoredTable):
 class KeyedTable(_StoredTable):
     """A table with one row per non-null ``key``: a full snapshot, overlaid by the rows changed since.
 
-    An upsert writes only its own rows. More than ``max_change_sets`` of them are folded into a new snapshot.
+    An upsert writes only its own rows. More than ``max_change_sets`` of them are folded into one, and the snapshot
+    is rewritten only once they have grown to ``max_changed_share`` of its size.
     """
 
     key: Sequence[str]
     max_change_sets: int = 16
+    max_changed_share: float = 0.25
 
     def _live_versions(self) -> list[str]:
-        """The newest snapshot and then the later change sets, oldest first."""
-        versions = []
+        """The newest snapshot and then the change sets that still count, oldest first."""
+        versions, is_folded = [], False
         for version in committed_versions(self.spark, self.root):
-            versions.insert(0, version)
             if label_of(version) == _SNAPSHOT:
-                break
+                return [version, *versions]
+            if not is_folded:
+                versions.insert(0, version)
+                is_folded = label_of(version) == _FOLDED
         return versions
 
     def _scan_numbered(self, *versions: str) -> DataFrame:
         return self._scan(*versions).withColumn("_version", version_number(F.col("_metadata.file_path")))
 
     def _newest(self, numbered: DataFrame) -> DataFrame:
-        return latest_per_key(numbered, self.key, ["_version"]).select(*self.columns)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(rows.join(changes, list(self.key), "left_anti"))
+        return latest_per_key(numbered, self.key, ["_version"]).drop("_version")
 
     def read(self) -> DataFrame:
         versions = self._live_versions()
         if len(versions) <= 1:
             return self._scan(*versions)
-        return self._overlay(self._scan(versions[0]), self._newest(self._scan_numbered(*versions[1:])))
+        changed = self._newest(self._scan_numbered(*versions[1:]))
+        unchanged = self._scan(versions[0]).join(self._scan(*versions[1:]), list(self.key), "left_anti")
+        return changed.unionByName(unchanged).select(*self.columns)
 
-    def with_stored(self, batch: DataFrame) -> DataFrame:
-        """Add ``stored``: the table's row with the same key as a struct, null for a new key.
+    def with_stored(self, batch: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Add ``stored``: some or all columns of the table's row with the same key as a struct, null for a new key.
 
         The stored rows are not shuffled as long as the batch's keys can be broadcast. ``batch`` is read
         several times, so it should be cached or written.
         """
         versions, key = self._live_versions(), list(self.key)
+        columns = columns or [name for name in self.columns if name not in key]
         if not versions:
-            return batch.withColumn("stored", F.lit(None).cast(self._struct))
-        touched = self._scan_numbered(*versions).join(broadcast_if_small(batch.select(*key)), key, "left_semi")
-        return batch.join(self._newest(touched).select(*key, F.struct(*self.columns).alias("stored")), key, "left")
+            return batch.withColumn("stored", F.lit(None).cast(StructType([self._struct[name] for name in columns])))
+        numbered = self._scan_numbered(*versions).select(*key, *columns, "_version")
+        stored = self._newest(numbered.join(broadcast_if_small(batch.select(*key)), key, "left_semi"))
+        return batch.join(stored.select(*key, F.struct(*columns).alias("stored")), key, "left")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which have distinct keys, replacing stored rows with the same key."""
-        n_versions = len(self._live_versions())
-        self._commit(rows, _CHANGES if n_versions else _SNAPSHOT)
-        if n_versions > self.max_change_sets:
+        self._commit(rows, _CHANGES if self.exists() else _SNAPSHOT)
+        snapshot, *changes = self._live_versions()
+        if len(changes) <= self.max_change_sets:
+            return
+        changed_bytes = sum(size_in_bytes(self.spark, version) for version in changes)
+        if changed_bytes < self.max_changed_share * size_in_bytes(self.spark, snapshot):
+            self._commit(self._newest(self._scan_numbered(*changes)), _FOLDED)
+        else:
             self._commit(self.read(), _SNAPSHOT)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jetsieve.core.filesystem import size_in_bytes
+from jetsieve.core.filesystem import count_files, size_in_bytes
 
 SCHEMAS = {
     "airlines": "airline string, url string",
@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(table.inputFiles()) < cores and size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
+    if spread and count_files(spark, path) < cores and size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
         return table.repartition(cores)
     return table
 

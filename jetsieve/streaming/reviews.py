@@ -47,7 +47,8 @@ class CurrentReviews:
             showings, rejected = clean_extracted(extracted.where(F.col("review_id").isNotNull()))
             self.quarantine.upsert(rejected)
             with cached(latest_showings(showings.select(*self.reviews.columns))) as newest:
-                self.reviews.upsert(self.reviews.with_stored(newest).where(is_newer_than_stored(SHOWING_ORDER)))
+                compared = self.reviews.with_stored(newest, SHOWING_ORDER)
+                self.reviews.upsert(compared.where(is_newer_than_stored(SHOWING_ORDER)))
 
     def read(self) -> DataFrame:
         return self.reviews.read().drop("record_pos")

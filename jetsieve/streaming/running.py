@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jetsieve.core.filesystem import is_folder
+from jetsieve.core.filesystem import count_files, is_folder
 from jetsieve.sources.tables import SCHEMAS, read_table, table_path
 from jetsieve.sources.versions import has_version, latest_version, publish
 
@@ -29,15 +29,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, root: str) -> Da
     a single file is first cut into deliveries below ``root``, once, which a restarted stream finds again.
     """
     path = table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
     files_per_batch = cores = spark.sparkContext.defaultParallelism
     if is_folder(spark, path):
-        backlog_share = max(math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES), 1)
+        backlog_share = max(math.ceil(count_files(spark, path) / BACKLOG_BATCHES), 1)
         files_per_batch = min(backlog_share, _MAX_FILES_PER_CORE * cores)
     else:
         deliveries = f"{root}/deliveries"
         if not has_version(spark, deliveries):
-            publish(table.repartition(BACKLOG_BATCHES * files_per_batch), deliveries, name)
+            publish(read_table(spark, data_dir, name).repartition(BACKLOG_BATCHES * files_per_batch), deliveries, name)
         path = f"{latest_version(spark, deliveries)}/{name}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

@@ -61,7 +61,6 @@ def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, sho
     """Tiny bounds send a small graph down every path: split pools, more hubs than bits, exhausted shortlists."""
     monkeypatch.setattr("jetsieve.operators.path_counting.POOL_SIZE", 100)
     monkeypatch.setattr("jetsieve.core.joins.TILE_SIDE", 3)
-    monkeypatch.setattr("jetsieve.core.joins.TILE_MATCHES", 9)
     rng, people = random.Random(seed), range(-10, 140)
     sizes = [120, 90, 60, 30, *(rng.randint(3, 6) for _ in range(80))]
     first, second = ([(via, p) for via, size in enumerate(sizes) for p in rng.sample(people, size)] for _ in range(2))
@@ -75,6 +74,14 @@ def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, sho
     assert_rows(ranked, brute_force.top_candidates(first, second, excluded, 3))
 
 
+def test_more_heavy_lists_than_can_be_broadcast(spark, built_dir, monkeypatch):
+    monkeypatch.setattr("jetsieve.core.joins.TILE_SIDE", 2)
+    monkeypatch.setattr("jetsieve.core.joins.MAX_LOOKUP_ROWS", 1)
+    monkeypatch.setattr("jetsieve.operators.path_counting.POOL_SIZE", 5)
+    assert_matches_sql(friends.recommend_friends(spark, built_dir), built_dir, friends_sql.FRIEND_SUGGESTIONS)
+    assert_matches_sql(friends.mutual_friend_counts(spark, built_dir), built_dir, friends_sql.MUTUAL_FRIEND_COUNTS)
+
+
 def test_two_giant_lists_are_not_paired_up(spark):
     """Pairing up these lists would take twelve billion rows."""
     members = spark.range(100_000).toDF("friend_id")

@@ -4,6 +4,7 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import local_table
 from jetsieve.core.scratch import materialize, shared_folder
@@ -58,6 +59,16 @@ def test_keyed_table_across_snapshots(spark, output_dir):
     assert labels[::-1] == ["snapshot", "changes", "changes", "changes", "snapshot", "changes"]
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "id bigint, value int", ["id"], max_change_sets=2)
+    for value, n_rows in enumerate([100_000, 6, 5, 4, 3, 2, 1]):
+        table.upsert(spark.range(n_rows, numPartitions=1).withColumn("value", F.lit(value)))
+    labels = [label_of(version) for version in committed_versions(spark, output_dir)]
+    assert (labels.count("snapshot"), labels.count("folded")) == (1, 2)
+    assert table.read().count() == 100_000
+    assert_rows(table.read().where("value > 0"), [(key, 6 - key) for key in range(6)])
+
+
 def test_a_batch_offered_again_is_appended_once(spark, output_dir):
     table = AppendedTable(spark, output_dir, "id bigint")
     for batch_id in (0, 0, 1, 1):
