@@ -6,6 +6,7 @@ Each parameter of a job is an option. Master, memory and other Spark settings co
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -79,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     name, result_path = arguments.pop("job"), arguments.pop("save_result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("jetsieve").setLevel(logging.INFO)
     spark = session_builder(f"jetsieve {name}").getOrCreate()
     result = jobs()[name](spark, **arguments)
     if result_path:

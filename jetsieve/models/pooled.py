@@ -1,8 +1,7 @@
 """A review classifier on MLlib: logistic regression on the mean word vector of each text field."""
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import local_table
-from jetsieve.core.filesystem import read_small_file, write_small_file
+from jetsieve.models.recipes import load_recipe, save_recipe
 from jetsieve.operators.normalization import Normalizer, TextRecipe
 from jetsieve.operators.word_embeddings import WordVectors
 
@@ -68,14 +67,14 @@ class PooledClassifier:
         return add_logit(features, self.regression).select(*kept, "logit")
 
     def save(self, path: str) -> None:
-        write_small_file(self.embeddings.sparkSession, f"{path}/recipe.json", json.dumps(asdict(self.recipe)))
+        save_recipe(self.embeddings.sparkSession, path, self.recipe)
         self.embeddings.write.parquet(f"{path}/embeddings")
         self.regression.save(f"{path}/regression")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledClassifier":
         return cls(
-            TextRecipe(**json.loads(read_small_file(spark, f"{path}/recipe.json"))),
+            load_recipe(spark, path),
             spark.read.parquet(f"{path}/embeddings"),
             LogisticRegressionModel.load(f"{path}/regression"),
         )

@@ -4,6 +4,8 @@ MLlib's k-means takes neither starting centres nor a metric. Here each round is
 cached points, and only k rows per run come back from it. Several runs share their scans.
 """
 
+import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
@@ -16,6 +18,8 @@ from jetsieve.core.bounded import cached
 from jetsieve.functions.columns import doubles
 from jetsieve.functions.vectors import Metric, squared_euclidean
 
+_log = logging.getLogger(__name__)
+
 TOLERANCE = 1e-9
 MAX_ROUNDS = 100
 # A task with fewer points would spend more time on starting than on assigning them.
@@ -50,12 +54,14 @@ class KMeansRun:
     def centres(self) -> Centres:
         return self.centres_after(len(self.rounds))
 
+    @property
+    def last_move(self) -> float:
+        """How far the last round moved any centre at most, by the run's metric."""
+        return max(step.move for step in self.rounds[-1]) if self.rounds else math.inf
+
     @property
     def is_finished(self) -> bool:
-        """The last round moved no centre by more than the tolerance, or it was the last one allowed."""
-        if not self.rounds:
-            return False
-        return len(self.rounds) >= self.max_rounds or all(s.move <= self.tolerance for s in self.rounds[-1])
+        return self.last_move <= self.tolerance or len(self.rounds) >= self.max_rounds
 
     def label(self, points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
         """Add ``cluster_no`` as in the last assignment, which was made before the last move."""
@@ -136,6 +142,9 @@ def fit_kmeans(
     after_round: Callable[[KMeansRun], None] | None = None,
 ) -> None:
     """Advance each run until it is finished: assign every point, then move each centre to its members' mean."""
+    for run in runs:
+        if {len(centre) for centre in run.start} != {len(coordinates)} or run.max_rounds < 1:
+            raise ValueError(f"a run needs at least one round, and centres of {len(coordinates)} coordinates")
     with cached(points.select(*coordinates)) as stored:
         positions = stored.coalesce(1 + stored.count() // _MIN_POINTS_PER_TASK)
         while active := [run for run in runs if not run.is_finished]:
@@ -145,5 +154,6 @@ def fit_kmeans(
                 for run_no, run in enumerate(active):
                     own = {row["cluster_no"]: row for row in summaries if row["run_no"] == run_no}
                     run.rounds.append(_steps(run.centres, own))
+                    _log.info("round %d: largest move %g", len(run.rounds), run.last_move)
                     if after_round:
                         after_round(run)

@@ -86,6 +86,8 @@ def latest_showings(showings: DataFrame) -> DataFrame:
 
 def list_pages(airlines: DataFrame, pages: DataFrame, n_pages: int = PAGES_PER_AIRLINE) -> DataFrame:
     """The first ``n_pages`` addresses of each airline, with how often and when each was last stored."""
+    if n_pages < 1:
+        raise ValueError("n_pages must be at least 1")
     page_no = F.col("page_no")
     paged_url = F.concat("url", F.lit("/page/"), page_no.cast("string"), F.lit("/"))
     wanted = airlines.select(

@@ -4,7 +4,7 @@ The input has a column ``vector`` of ``size`` finite doubles. Covariance is a ma
 their Arrow batches with NumPy, and only one summary per task and group is shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -61,7 +61,9 @@ def _stored_moments(batch: pa.RecordBatch, size: int) -> Iterable[_Moments]:
     return map(_Moments, batch["key"].to_pylist(), batch["n"].to_pylist(), *matrices)
 
 
-def _merge_by_key(batches: Iterable[pa.RecordBatch], read_moments) -> Iterator[pa.RecordBatch]:
+def _merge_by_key(
+    batches: Iterable[pa.RecordBatch], read_moments: Callable[[pa.RecordBatch], Iterable[_Moments]]
+) -> Iterator[pa.RecordBatch]:
     """Merge the moments of equal keys in bounded memory. Input sorted by key gives one row per key."""
     merged: dict[Any, _Moments] = {}
 

@@ -55,6 +55,8 @@ def decode(texts: DataFrame, key: Sequence[str], vocabulary: DataFrame, columns:
 
 def pad_in_batches(texts: DataFrame, order: str, id_columns: Sequence[str], batch_size: int) -> DataFrame:
     """Add ``batch_no``, from 0, for consecutive batches, and pad each id column with zeros to its batch's longest."""
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
     batch_no = F.expr(f"(_place - 1) div {batch_size:d}")
     batched = number_rows(texts, [order], "_place").withColumn("batch_no", batch_no).drop("_place")
     widths = batched.groupBy("batch_no").agg(*(F.max(F.size(ids)).alias(f"{ids}_width") for ids in id_columns))

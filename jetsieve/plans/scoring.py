@@ -1,55 +1,58 @@
 """Jobs that score reviews with the recurrent networks."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetsieve.core.grouping import union_by_name
 from jetsieve.functions.scores import probability, recommendation_label
-from jetsieve.models.networks import ONE_FIELD, ONE_FIELD_WITHOUT_DIGITS, TWO_FIELD, Network, Weights
+from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
+from jetsieve.models.recipes import load_recipe
 from jetsieve.models.weights import load_weights
 from jetsieve.operators.cleaning import clean_extracted
 from jetsieve.operators.evaluation import classification_report
 from jetsieve.operators.review_pages import SHOWING_KEY, extract_reviews
 from jetsieve.plans.corpus import REVIEW_KEY, load_reviews, load_sequence_inputs
 from jetsieve.sources.tables import read_table
-from jetsieve.sources.versions import read_published
+from jetsieve.sources.versions import latest_version
 
 
-def _weights(spark: SparkSession, data_dir: str, network: Network, weights_dir: str | None = None) -> Weights:
+def _score(
+    reviews: DataFrame, key: Sequence[str], data_dir: str, network: Network, weights_dir: str | None
+) -> DataFrame:
+    """Score with the weights of ``model_weights``, or with those and the recipe that training saved."""
+    spark = reviews.sparkSession
     if weights_dir:
-        return load_weights(read_published(spark, weights_dir, "weights"), network)
-    return load_weights(read_table(spark, data_dir, "model_weights"), network)
+        folder = latest_version(spark, weights_dir)
+        network, tensors = replace(network, recipe=load_recipe(spark, folder)), spark.read.parquet(f"{folder}/weights")
+    else:
+        tensors = read_table(spark, data_dir, "model_weights")
+    weights = load_weights(tensors, network)
+    return load_sequence_inputs(spark, data_dir, network).score(reviews, key, network, weights)
 
 
-def _score_reviews(spark: SparkSession, data_dir: str, network: Network, weights_dir: str | None) -> DataFrame:
-    weights = _weights(spark, data_dir, network, weights_dir)
-    inputs = load_sequence_inputs(spark, data_dir, network)
-    scores = inputs.score(load_reviews(spark, data_dir), REVIEW_KEY, network, weights)
+def score_reviews_recurrent(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
+    """Score every review body with the two-layer network: the supplied one, or one trained into ``weights_dir``."""
+    scores = _score(load_reviews(spark, data_dir), REVIEW_KEY, data_dir, ONE_FIELD, weights_dir)
     return scores.select("review_id", "logit", "prediction")
 
 
-def score_reviews_recurrent(
-    spark: SparkSession, data_dir: str, weights_dir: str | None = None, without_digits: bool = False
-) -> DataFrame:
-    """Score every review body with the two-layer network: the supplied one, or one trained into ``weights_dir``.
-
-    Pass ``without_digits`` for weights that were trained on bodies without digits.
-    """
-    return _score_reviews(spark, data_dir, ONE_FIELD_WITHOUT_DIGITS if without_digits else ONE_FIELD, weights_dir)
-
-
 def score_two_field_recurrent(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Score body and header with the two-branch network: the supplied one, or one trained into ``weights_dir``."""
-    return _score_reviews(spark, data_dir, TWO_FIELD, weights_dir)
+    scores = _score(load_reviews(spark, data_dir), REVIEW_KEY, data_dir, TWO_FIELD, weights_dir)
+    return scores.select("review_id", "logit", "prediction")
 
 
 def evaluate_recurrent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate both supplied networks on all labelled reviews, side by side."""
     inputs = load_sequence_inputs(spark, data_dir, ONE_FIELD, TWO_FIELD)
     reviews = load_reviews(spark, data_dir).withColumn("label", recommendation_label())
+    tensors = read_table(spark, data_dir, "model_weights")
 
     def report(network: Network) -> DataFrame:
-        scores = inputs.score(reviews, REVIEW_KEY, network, _weights(spark, data_dir, network))
+        scores = inputs.score(reviews, REVIEW_KEY, network, load_weights(tensors, network))
         return classification_report(scores, []).select(F.lit(network.name).alias("model"), "*")
 
     return union_by_name(map(report, [ONE_FIELD, TWO_FIELD]))
@@ -61,8 +64,7 @@ def score_pages_by_airline(spark: SparkSession, data_dir: str, weights_dir: str
     reviews = clean_extracted(extract_reviews(pages)).rows.select(
         *SHOWING_KEY, "airline", "content", recommendation_label().alias("label")
     )
-    weights = _weights(spark, data_dir, ONE_FIELD, weights_dir)
-    scores = load_sequence_inputs(spark, data_dir, ONE_FIELD).score(reviews, SHOWING_KEY, ONE_FIELD, weights)
+    scores = _score(reviews, SHOWING_KEY, data_dir, ONE_FIELD, weights_dir)
     return scores.groupBy("airline").agg(
         F.count("*").alias("reviews"),
         F.sum("label").alias("stated_yes"),

@@ -7,6 +7,7 @@ learnt from.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from jetsieve.core.bounded import cached, local_table
 from jetsieve.core.grouping import latest_per_key
 from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.scores import predicted_class, recommendation_label
-from jetsieve.models.networks import ONE_FIELD, ONE_FIELD_WITHOUT_DIGITS, TWO_FIELD, Network
+from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
 from jetsieve.models.pooled import MAX_ITERATIONS, PooledClassifier, add_logit, fit_regression, pooled_features
+from jetsieve.models.recipes import save_recipe
 from jetsieve.models.recurrent_training import TrainingSettings, train_network
 from jetsieve.models.weights import load_weights, weights_table
 from jetsieve.operators.cleaning import clean, clean_extracted
@@ -159,6 +161,7 @@ def _train_recurrent(
     history = losses.join(validation.drop("train_loss"), "stage_no").withColumnRenamed("stage_no", "epoch_no")
     with new_version(spark, output_dir) as folder:
         history.write.parquet(f"{folder}/history")
+        save_recipe(spark, folder, network.recipe)
         saved = save_table(weights_table(spark, network, epochs[-1].weights), f"{folder}/weights")
         logit = inputs.logit(network, load_weights(saved, network))
         return _write_evaluation(examples.withColumn("logit", logit), folder)
@@ -178,8 +181,8 @@ def train_recurrent_no_digits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20
 ) -> DataFrame:
     """Train the two-layer LSTM for longer, on bodies whose digits are deleted before tokenising."""
-    settings = TrainingSettings(epochs)
-    return _train_recurrent(spark, data_dir, output_dir, ONE_FIELD_WITHOUT_DIGITS, DEFAULT_SEEDS, settings)
+    network = replace(ONE_FIELD, recipe=BODY_WITHOUT_DIGITS)
+    return _train_recurrent(spark, data_dir, output_dir, network, DEFAULT_SEEDS, TrainingSettings(epochs))
 
 
 def train_two_field_recurrent(

@@ -6,6 +6,7 @@ half way is never seen, a rerun supersedes it without repeating rows, tables tha
 together, and nothing is ever deleted. One location has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from jetsieve.core.filesystem import exists, list_names, write_small_file
 from jetsieve.core.scratch import save_table, scratch_path
 
+_log = logging.getLogger(__name__)
+
 COMMIT_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-.+)?")
 
@@ -60,6 +63,7 @@ def new_version(spark: SparkSession, root: str | None, label: str = "") -> Itera
     folder = f"{root}/v{number:06d}" + (f"-{label}" if label else "")
     yield folder
     write_small_file(spark, f"{folder}/{COMMIT_MARKER}", "")
+    _log.info("committed %s", folder)
 
 
 def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:

@@ -18,3 +18,18 @@ def test_help_describes_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.jobs())
+
+
+@pytest.mark.parametrize(
+    ("job", "option", "value"),
+    [
+        ("page_manifest", "--n-pages", "0"),
+        ("pad_batches", "--batch-size", "-1"),
+        ("kmeans_members", "--start", "[[0, 0], [1, 1, 1]]"),
+        ("kmeans_members", "--start", "[]"),
+        ("kmeans_resumable_trace", "--max-rounds", "0"),
+    ],
+)
+def test_senseless_options_are_refused(spark, built_dir, job, option, value):
+    with pytest.raises(ValueError, match="at least"):
+        cli.main([job, "--data-dir", built_dir, option, value])

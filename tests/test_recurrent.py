@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +134,7 @@ def test_averaging_in_a_tree_weighs_shards_by_their_rows(spark, monkeypatch):
     ("train", "score", "epochs"),
     [
         (training.train_recurrent_classifier, scoring.score_reviews_recurrent, 6),
-        (training.train_recurrent_no_digits, partial(scoring.score_reviews_recurrent, without_digits=True), 20),
+        (training.train_recurrent_no_digits, scoring.score_reviews_recurrent, 20),
         (training.train_two_field_recurrent, scoring.score_two_field_recurrent, 15),
     ],
 )
