@@ -2,7 +2,7 @@
 
 Such a key is cut into a grid of tiles that join separately. A left row falls into one row of the grid and is
 copied along it, and a right row likewise for a column, so any two rows meet in exactly one tile. Rows are dealt
-by their hash, which makes a retried task deal them the same way.
+by their hash, which makes a retried task deal them the same way; they must differ in some column to be spread.
 """
 
 from collections.abc import Sequence
@@ -27,7 +27,8 @@ _GRID = ["_row", "_column"]
 def _deal(rows: DataFrame, key: str, own: str, other: str, tasks: int = 0) -> DataFrame:
     """Replace the size of each row's grid, null for a key that stays whole, by the tiles that the row goes to."""
     content = F.xxhash64(*(name for name in rows.columns if name not in _GRID))
-    band = F.when(F.col(own) > 1, F.pmod(content, own)).otherwise(0)
+    # Hashing even where there is one band keeps the column from becoming a constant, which would cost a reshuffle.
+    band = F.pmod(content, F.coalesce(own, F.lit(1)))
     across = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
     tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return rows.withColumn(own, band).withColumn(other, across).repartition(tasks, key, *_GRID).hint("merge")

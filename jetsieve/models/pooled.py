@@ -14,6 +14,8 @@ from jetsieve.operators.normalization import Normalizer, TextRecipe
 from jetsieve.operators.word_embeddings import WordVectors
 
 MAX_ITERATIONS = 100
+# Further iterations, each a pass over all rows, would change the loss only in its sixth digit.
+TOLERANCE = 1e-4
 # A task with fewer rows would spend more of each iteration on starting than on its gradient.
 _MIN_ROWS_PER_TASK = 4_000
 
@@ -41,7 +43,7 @@ def fit_regression(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     weighted = examples.select("label", F.lit(1.0).alias("weight"), "features").union(prior)
     n_rows = examples.count()
     regression = LogisticRegression(
-        family="binomial", weightCol="weight", maxIter=max_iterations, regParam=n_features / (n_rows + 1)
+        family="binomial", weightCol="weight", maxIter=max_iterations, tol=TOLERANCE, regParam=n_features / (n_rows + 1)
     )
     return regression.fit(weighted.coalesce(1 + n_rows // _MIN_ROWS_PER_TASK))
 

@@ -1,10 +1,10 @@
-"""Counting two-step paths user → via → candidate without making a row per path.
+"""Counting two-step paths user → via → candidate without shuffling a row per path.
 
 A via's candidates travel as one array to each user who reaches that via. The arrays of a user are merged into a
 sorted *pool*, in which a candidate's paths are a run of equal ids, and only the k longest runs leave the pool.
 
-No array grows with the data. A heavy via is cut into tiles first, and a user with very many paths gets several
-pools, each holding all paths to its own share of the candidates.
+No array grows with the data. A heavy via is cut into tiles first. A *crowded* user, whose paths would not fit in
+a pool, has them counted where they are found, by a plain aggregation that spreads over all tasks.
 """
 
 from typing import NamedTuple
@@ -37,40 +37,50 @@ def leading_candidates(paths: Paths, vias: Tiling, k: int, head_start: Column) -
     first, second, tile = vias.cut(crowded.join(paths.first), paths.second)
     traits = [name for name in second.columns if name not in (*tile, "candidate_id")]
     lists = second.groupBy(*tile, *traits).agg(F.collect_list("candidate_id").alias("ids"))
-    reached = first.join(lists, tile).withColumn("is_excluded", F.lit(False))
     barred = crowded.join(paths.excluded).withColumns({"ids": F.array("candidate_id"), "is_excluded": F.lit(True)})
-    pools = _fill_pools(union_by_name([reached, barred]).withColumn("head_start", head_start))
-    return _longest_runs(_without_beaten_singles(pools, k), k)
+
+    def evidence(users: Column, candidates: DataFrame) -> DataFrame:
+        reached = first.where(users).join(candidates, tile).withColumn("is_excluded", F.lit(False))
+        return union_by_name([reached, barred.where(users)]).withColumn("head_start", head_start)
+
+    is_crowded = F.col("n_ids").isNotNull()
+    pools = _without_beaten_singles(_fill_pools(evidence(~is_crowded, lists)), k)
+    return _longest_runs(pools, k).unionByName(_count_rows(evidence(is_crowded, second)))
 
 
 def _crowded_users(paths: Paths, vias: Tiling) -> DataFrame:
-    """``(user_id, n_pools)`` for the users who need several pools. A via that is not heavy counts as a full tile."""
+    """``(user_id, n_ids)`` where a pool might exceed ``POOL_SIZE``. A via that is not heavy counts as a full tile."""
     reached = vias.heavy.join(paths.first).select("user_id", F.coalesce("right_rows", F.lit(TILE_SIDE)).alias("n_ids"))
     return (
         reached.union(paths.excluded.select("user_id", F.lit(1)))
         .groupBy("user_id")
-        .agg(F.ceil(F.sum("n_ids") / POOL_SIZE).alias("n_pools"))
-        .where(F.col("n_pools") > 1)
+        .agg(F.sum("n_ids").alias("n_ids"))
+        .where(F.col("n_ids") > POOL_SIZE)
     )
 
 
-def _fill_pools(arrays: DataFrame) -> DataFrame:
-    """One row per pool: its sorted ids as ``pool``, and as ``excluded`` the ids that it must not suggest."""
+def _count_rows(rows: DataFrame) -> DataFrame:
+    """Exclusions ride along in the aggregation; an anti-join would shuffle the paths before they are counted."""
+    # A plain inequality would push a null check below the shuffle of the candidates, which the pools share.
+    return (
+        rows.where(~F.equal_null("user_id", "candidate_id"))
+        .groupBy("user_id", "candidate_id")
+        .agg((F.max("head_start") + F.count("*")).alias("paths"), F.bool_or("is_excluded").alias("is_excluded"))
+        .where(~F.col("is_excluded"))
+        .drop("is_excluded")
+    )
+
 
-    def share(pool_no: Column, ids: Column) -> Column:
-        return F.struct(pool_no.alias("pool_no"), ids.alias("ids"))
+def _fill_pools(arrays: DataFrame) -> DataFrame:
+    """Per user and head start: the sorted ids as ``pool``, and as ``excluded`` the ids not to suggest."""
 
     def merged(condition: Column) -> Column:
         return F.flatten(F.collect_list(F.when(condition, F.col("ids"))))
 
-    dealt = F.transform("ids", lambda id_: share(F.pmod(F.xxhash64(id_), F.col("n_pools")), F.array(id_)))
-    shares = F.when(F.col("n_pools").isNotNull(), dealt).otherwise(F.array(share(F.lit(0), F.col("ids"))))
-    key = ["user_id", "head_start", "pool_no"]
+    # The shuffle comes first, because merging arrays ahead of it would not make them smaller.
     return (
-        arrays.select("user_id", "head_start", "is_excluded", F.inline(shares))
-        # Merging arrays ahead of the shuffle would not make them smaller.
-        .repartition(*key)
-        .groupBy(*key)
+        arrays.repartition("user_id")
+        .groupBy("user_id", "head_start")
         .agg(
             F.sort_array(merged(~F.col("is_excluded"))).alias("pool"),
             F.array_append(merged(F.col("is_excluded")), F.col("user_id")).alias("excluded"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from jetsieve.core.bounded import MAX_BROADCAST_ROWS, collect_if_small
+from jetsieve.core.bounded import MAX_BROADCAST_ROWS, cached, collect_if_small
 from jetsieve.core.joins import salted_join
 from jetsieve.core.scratch import materialize
 
@@ -65,12 +65,11 @@ class TokenLookup:
     def __init__(self, table: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS):
         table = table.toDF("_token", "_value")
         self._value_type = table.schema["_value"].dataType
-        self._large_table: DataFrame | None = None
         self.read: Callable[[pa.Array], Matches] = _unpack_joined
-        small = collect_if_small(table, max_broadcast)
-        if small is None:
-            self._large_table = materialize(table, "lookup")
-        else:
+        with cached(table):
+            small = collect_if_small(table, max_broadcast)
+            self._large_table = materialize(table, "lookup") if small is None else None
+        if small is not None:
             columns = [column.combine_chunks() for column in small.columns]
             self.read = partial(_match_in_broadcast, table.sparkSession.sparkContext.broadcast(columns))
 

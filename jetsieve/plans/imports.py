@@ -44,7 +44,10 @@ def import_review_texts(spark: SparkSession, input_path: str, data_dir: str) ->
     Reviews are numbered in the order of their values, so the same reviews always get the same ids and splits.
     """
     reviews = cast_columns(read_csv_as_text(spark, input_path, NULL_MARKERS), REVIEW_COLUMNS)
-    return write_table(number_rows(reviews, ["content", *REVIEW_COLUMNS], "review_id"), data_dir, "review_texts")
+    # Telling copies apart lets the sort spread them over tasks.
+    told_apart = reviews.withColumn("copy", F.monotonically_increasing_id())
+    numbered = number_rows(told_apart, ["content", *REVIEW_COLUMNS, "copy"], "review_id")
+    return write_table(numbered, data_dir, "review_texts")
 
 
 def import_lexicon(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import local_table
+from jetsieve.operators import path_counting
 from jetsieve.operators.friends import estimate_reach, suggest_approximately, suggest_by_mutual_friends
 from jetsieve.operators.path_counting import Paths
 from jetsieve.operators.path_ranking import rank_by_paths
@@ -58,7 +59,7 @@ def test_invalid_lines_are_quarantined_with_their_numbers(spark, built_dir, outp
     ("seed", "hub_paths", "shortlist_length"), [(1, 150, 1000), (2, 150, 6), (3, 0, 5), (4, 10**9, 1000)]
 )
 def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, shortlist_length):
-    """Tiny bounds send a small graph down every path: split pools, more hubs than bits, exhausted shortlists."""
+    """Tiny bounds send a small graph down every path: crowded users, more hubs than bits, exhausted shortlists."""
     monkeypatch.setattr("jetsieve.operators.path_counting.POOL_SIZE", 100)
     monkeypatch.setattr("jetsieve.core.joins.TILE_SIDE", 3)
     rng, people = random.Random(seed), range(-10, 140)
@@ -94,6 +95,19 @@ def test_two_giant_lists_are_not_paired_up(spark):
     assert_rows([row for row in as_tuples(suggestions) if row[0] in (0, 1, 998)], expected)
 
 
+def test_a_pair_on_a_million_lists_is_not_pooled(spark, monkeypatch):
+    pools, fill_pools = [], path_counting._fill_pools
+
+    def fill_and_keep(arrays):
+        pools.append(fill_pools(arrays))
+        return pools[-1]
+
+    monkeypatch.setattr(path_counting, "_fill_pools", fill_and_keep)
+    edges = spark.range(1_000_000).selectExpr("id AS user_id", "explode(array(-1L, -2L)) AS friend_id")
+    assert_rows(suggest_by_mutual_friends(edges), [(-1, 1, -2, 1_000_000), (-2, 1, -1, 1_000_000)])
+    assert pools[0].where("user_id < 0").isEmpty()
+
+
 @pytest.mark.parametrize("table", ["suggestions", "edges"])
 def test_a_stopped_refresh_is_completed_by_a_rerun(spark, built_dir, output_dir, table):
     with stopping_at_commit(2, below=f"{output_dir}/{table}"):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from jetsieve.core.joins import salted_join, tiled_join
 from jetsieve.operators.cleaning import clean
 from jetsieve.plans import crawl, friends, reviews, score_log, scoring, text
 from jetsieve.sources.tables import read_table, table_path
@@ -45,7 +46,21 @@ def test_pages_are_parsed_once_and_not_shuffled(spark, many_files_dir, job):
     assert "Exchange" not in below_the_parser
 
 
-def test_suggestions_are_cut_to_ten_before_their_shuffle(spark, built_dir):
+@pytest.mark.parametrize("join", [salted_join, tiled_join])
+@pytest.mark.parametrize("key", ["id", "id % 2"], ids=["even", "hot"])
+def test_balanced_joins_shuffle_each_side_once(spark, join, key):
+    left, right = spark.range(200_000).selectExpr("id", f"{key} AS key"), spark.range(10).toDF("key")
+    assert shuffles(join(left, right, "key")) == 2
+
+
+def test_pooled_suggestions_are_ranked_without_another_shuffle(spark, built_dir):
+    ranked = friends.closest_contacts(spark, built_dir)
+    above_the_pools, _ = physical_plan(ranked).split("ObjectHashAggregate", 1)
+    assert "WindowGroupLimit" in above_the_pools and "Exchange" not in above_the_pools and shuffles(ranked) == 3
+
+
+def test_suggestions_of_crowded_users_are_cut_to_ten_before_their_shuffle(spark, built_dir, monkeypatch):
+    monkeypatch.setattr("jetsieve.operators.path_counting.POOL_SIZE", 300)
     plan = physical_plan(friends.closest_contacts(spark, built_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan) and "Cartesian" not in plan and "NestedLoop" not in plan
 
