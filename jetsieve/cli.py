@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
     arguments = vars(_parser().parse_args(argv))
     name, result_path = arguments.pop("job"), arguments.pop("save_result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -1,6 +1,6 @@
 """From raw scraped records, all text plus a map ``attrs``, to the typed review table. Nothing here shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ SUB_RATINGS = {
     "value_for_money": "Value For Money",
     "entertainment": "Inflight Entertainment",
 }
+# The clean table leaves out the rating of the connection.
+ATTRIBUTES = TEXT_ATTRIBUTES | DATE_ATTRIBUTES | SUB_RATINGS | {"wifi_connectivity": "Wifi & Connectivity"}
 NOT_RATED = -1
 
 # A body usually starts with a flag such as "Trip Verified" or "Not Verified", and a pipe.
@@ -37,7 +39,7 @@ FLAG_WORD = "Verified"
 DEFAULT_FLAG = "Trip Verified"
 
 
-def flatten_map(attributes: Column, labels: dict[str, str]) -> dict[str, Column]:
+def flatten_map(attributes: Column, labels: Mapping[str, str]) -> dict[str, Column]:
     """One column per label of a map, under a name of our own; null where the map lacks the label."""
     return {name: attributes[label] for name, label in labels.items()}
 

@@ -22,15 +22,18 @@ def usable_scores(log: DataFrame, *columns: str) -> DataFrame:
 
 
 def cell_count(cell: str, threshold: Column | float = LOGIT_THRESHOLD) -> Column:
+    """The aggregate that counts the scores in one of the ``CELLS``."""
     label, prediction = CELLS[cell]
     return F.count_if((F.col("label") == label) & (predicted_class(F.col("logit"), threshold) == prediction))
 
 
 def mean_loss() -> Column:
+    """The aggregate for the mean cross-entropy, every score weighing the same."""
     return F.avg(cross_entropy(F.col("logit"), F.col("label")))
 
 
 def accuracy() -> Column:
+    """The aggregate for the fraction of scores whose prediction equals their label."""
     return F.avg((predicted_class(F.col("logit")) == F.col("label")).cast("int"))
 
 

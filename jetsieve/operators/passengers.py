@@ -22,6 +22,7 @@ REPORT_LAYOUT = {
 
 
 def known_age() -> Column:
+    """The age, with null for NaN as well; NaN would count as the greatest age in a median."""
     return nan_to_null(F.col("age"))
 
 

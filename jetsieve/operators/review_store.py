@@ -22,6 +22,7 @@ def is_newer_than_stored(order: Sequence[str]) -> Column:
 
 
 def latest_reviews_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The table below ``root`` that ``merge_scrapes`` maintains; it need not exist yet."""
     return KeyedTable(spark, root, _LATEST_REVIEWS, ["review_id"])
 
 

@@ -25,17 +25,20 @@ class SuggestionStore:
     def merge(self, delivered_edges: DataFrame, delivery: str) -> None:
         """Add a delivery, ranking again only the users it can affect and writing only the lists that change.
 
+        The stored graph is scanned but not shuffled, as long as the users around the delivery can be broadcast.
         The edges are committed last. Until then they count as new, so a rerun after a stop repeats the
         comparison and finishes the merge; afterwards the same delivery changes nothing.
         """
-        known = self.edges.read()
-        added = materialize(delivered_edges.join(known, ["user_id", "friend_id"], "left_anti"), "added-edges")
+        known, added = self.edges.read(), materialize(delivered_edges, "delivered-edges")
+        is_first = not self.edges.exists()
+        if not is_first:
+            added = materialize(added.join(_lists_of(added, known), added.columns, "left_anti"), "added-edges")
         if added.isEmpty():
             return
-        if self.edges.exists():
-            ranked = _rank_affected_users(known.unionByName(added), added)
-        else:
+        if is_first:
             ranked = suggestion_lists(suggest_by_mutual_friends(added))
+        else:
+            ranked = _rank_affected_users(known.unionByName(added), added)
         changed = self.suggestions.with_stored(materialize(ranked, "ranked"), ["ranked"]).where(
             F.col("ranked") != F.coalesce("stored.ranked", F.array())
         )
@@ -56,10 +59,17 @@ class SuggestionStore:
         )
 
 
+def _lists_of(users: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that start at a ``user_id`` of ``users``."""
+    return Lookup(users.select("user_id").distinct(), "user_id").join(edges, "inner")
+
+
 def _rank_affected_users(edges: DataFrame, added: DataFrame) -> DataFrame:
     """New lists, possibly empty, for the owners of the grown friend lists and for everyone on those lists."""
-    grown_lists = Lookup(added.select("user_id").distinct(), "user_id").join(edges, "inner")
-    people = grown_lists.select(F.explode(F.array("user_id", "friend_id")).alias("user_id"))
-    affected = materialize(people.distinct(), "affected-users")
-    ranked = suggestion_lists(suggest_by_mutual_friends(edges, users=affected))
-    return affected.join(ranked, "user_id", "left").withColumn("ranked", F.coalesce("ranked", F.array()))
+    people = _lists_of(added, edges).select(F.explode(F.array("user_id", "friend_id")).alias("friend_id"))
+    affected = Lookup(people.distinct(), "friend_id")
+    users = affected.table.toDF("user_id")
+    listing_them = affected.join(edges, "inner").select("user_id")
+    nearby = materialize(_lists_of(users.union(listing_them), edges), "nearby-edges")
+    ranked = suggestion_lists(suggest_by_mutual_friends(nearby, users=users))
+    return users.join(ranked, "user_id", "left").withColumn("ranked", F.coalesce("ranked", F.array()))

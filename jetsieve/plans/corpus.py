@@ -38,11 +38,13 @@ def load_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sequence_inputs(spark: SparkSession, data_dir: str, *networks: Network) -> SequenceInputs:
+    """The lexicon and those word vectors that the networks can need."""
     lexicon = read_table(spark, data_dir, "lexicon")
     return SequenceInputs.from_tables(lexicon, load_vector_lines(spark, data_dir), *networks)
 
 
 def load_normalized(spark: SparkSession, data_dir: str, recipe: TextRecipe = BODY) -> DataFrame:
+    """The normalised reviews for a single pass; ``Corpus`` writes them down for several."""
     return load_normalizer(spark, data_dir).normalize(load_reviews(spark, data_dir), REVIEW_KEY, recipe)
 
 

@@ -140,6 +140,14 @@ def closest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends.suggest_by_mutual_friends(_edges(spark, data_dir), exclude_friends=False)
 
 
+def refresh_from_files(spark: SparkSession, input_path: str, output_dir: str, delivery: str) -> DataFrame:
+    """Merge one delivery of friend list files, under a name of its own, into the suggestions in ``output_dir``."""
+    store = SuggestionStore(spark, output_dir)
+    with new_version(spark, f"{output_dir}/deliveries") as folder:
+        store.merge(friends.edges_from_lists(_read_lists(spark, input_path, folder)), delivery)
+    return store.read(delivery)
+
+
 def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest delivery of friend lists into the stored suggestions and show how ranks moved.
 

@@ -1,6 +1,6 @@
 """What the review jobs return, in DuckDB SQL over the input tables. The tests compare the jobs with it."""
 
-from jetsieve.operators.cleaning import SUB_RATINGS, TEXT_ATTRIBUTES
+from jetsieve.operators.cleaning import ATTRIBUTES, SUB_RATINGS, TEXT_ATTRIBUTES
 
 _NULLABLE = ("attrs", "author", "content", "header", "place", "published", "rating")
 _MONTH = "(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{4}"
@@ -110,6 +110,14 @@ FROM entries JOIN (SELECT airline, count(*) AS scrapes FROM raw_reviews GROUP BY
 GROUP BY airline, attr_key
 """
 
+_ATTRIBUTE_COLUMNS = ", ".join(f"attrs['{label}'] AS {name}" for name, label in ATTRIBUTES.items())
+
+FLATTENED_ATTRIBUTES = f"""
+SELECT review_id, scraped_at, {_ATTRIBUTE_COLUMNS},
+    coalesce(list_sort([k FOR k IN map_keys(attrs) IF k NOT IN {tuple(ATTRIBUTES.values())}]), []) AS other_keys
+FROM raw_reviews
+"""
+
 VERIFICATION_PREFIXES = f"""
 WITH {CLEANING_STEPS}
 SELECT prefix, coalesce(prefix, 'Trip Verified') AS flag, count(*) AS n FROM checked WHERE missing = '' GROUP BY ALL

@@ -127,6 +127,18 @@ def test_a_merge_writes_only_changed_users_and_only_once(spark, output_dir):
     assert_rows(store.read("second"), [(3, 1, 2, 1, 1), (8, 1, 9, 1, 1), (9, 1, 8, 1, 1)])
 
 
+def test_deliveries_as_files_add_up_to_the_whole_graph(spark, tmp_path, output_dir):
+    rng, edges, before = random.Random(5), set(), {}
+    for name, n_lists in [("large", 150), ("small", 3), ("tiny", 1)]:
+        lists = {user: rng.sample(range(300), 4) for user in rng.sample(range(300), n_lists)}
+        (tmp_path / name).write_text("".join(f"{user}\t{','.join(map(str, own))}\n" for user, own in lists.items()))
+        edges |= {(user, friend) for user, own in lists.items() for friend in own if friend != user}
+        expected = brute_force.top_candidates(edges, edges, edges, 10)
+        refreshed = friends.refresh_from_files(spark, str(tmp_path / name), output_dir, name)
+        assert_rows(refreshed, [(*row, before.get((row[0], row[2]))) for row in expected])
+        before = {(user, candidate): rank for user, rank, candidate, _ in expected}
+
+
 def test_approximate_suggestions_come_close(spark, data_dir):
     true_counts = {
         (u, c): mutual for u, c, mutual, _ in as_tuples(run_sql(data_dir, friends_sql.SORTED_CANDIDATE_PAIRS))

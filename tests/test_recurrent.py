@@ -154,3 +154,9 @@ def test_training_on_odd_rows_is_finite_and_repeatable(spark, built_dir):
     first, second = (training.train_recurrent_classifier(spark, built_dir, epochs=2).collect() for _ in range(2))
     assert len(first) == len(read_rows(built_dir, "review_texts")) and all(math.isfinite(row.logit) for row in first)
     assert_rows(first, second)
+
+
+def test_training_without_rows_warns_and_records_no_loss(spark, empty_dir, output_dir, caplog):
+    assert training.train_recurrent_classifier(spark, empty_dir, output_dir, epochs=1).isEmpty()
+    assert_rows(read_published(spark, output_dir, "history"), [(1, None, None, None)])
+    assert "no rows to train on" in caplog.text
