@@ -2,8 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    # Recording the call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise a small cached table keeps as many partitions as the largest shuffle needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder that leaves the master, memory and ``spark.checkpoint.dir`` to the cluster's own configuration."""
-    # Recording the call site of every column expression makes plans several times slower to build.
-    return SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return SparkSession.builder.appName(name).config(map=SETTINGS)

@@ -53,7 +53,7 @@ class ClusterMoments:
         points, malformed = parse_points(point_lines)
         moments = cluster_moments(assign(points, PLANE, self.centres))
         return [
-            start(moments, self.moments.replace, f"{self.root}/checkpoint", every, "complete"),
+            start(moments, self.moments.replace, f"{self.root}/checkpoint", every, "complete", len(self.centres)),
             start(malformed, self.quarantine.append, f"{self.root}/quarantine_checkpoint", every),
         ]
 

@@ -1,11 +1,13 @@
 """Reading a table as a stream, and running a stream so that it resumes where it stopped."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import StreamingQuery
 
 from jetsieve.core.filesystem import count_files, is_folder
@@ -15,6 +17,7 @@ from jetsieve.sources.versions import has_version, latest_version, publish
 BACKLOG_BATCHES = 3
 _MAX_FILES_PER_CORE = 8
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -58,31 +61,45 @@ def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates(key)
 
 
+@contextmanager
+def _overridden(conf: RuntimeConfig, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session can have its own back straight away."""
+    before = {name: conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
 def start(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
+    n_keys: int | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch to ``write_batch``, which must tolerate getting its last batch again.
 
     With an interval such as ``"1 minute"`` in ``every`` it runs until stopped; without, until it has caught up.
     No row is too late for these queries, so their state never expires. It is therefore kept in RocksDB and
-    not on the heap, unless the session has chosen a state store.
+    not on the heap, unless the session has chosen a state store. A state known to have only ``n_keys`` keys gets
+    no more partitions than that.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     conf = stream.sparkSession.conf
-    defaults = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
-    # A query copies the session's settings as it starts, so the session gets its own back straight away.
-    try:
-        for name, value in defaults.items():
-            conf.set(name, value)
+    settings = {name: conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+    if n_keys:
+        settings[_PARTITIONS] = str(min(n_keys, int(conf.get(_PARTITIONS))))
+    with _overridden(conf, settings):
         return writer.start(checkpointLocation=checkpoint)
-    finally:
-        for name in defaults:
-            conf.unset(name)
 
 
 def await_all(*queries: StreamingQuery) -> None:

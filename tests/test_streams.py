@@ -1,5 +1,7 @@
 """Streams: their final state, also with late and repeated input and after stops at awkward moments."""
 
+from pathlib import Path
+
 import pytest
 
 from jetsieve.plans import reviews_sql, streams, streams_sql
@@ -89,3 +91,16 @@ def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, tmp_path):
     query.awaitTermination()
     assert_rows(table.read(), [(key, key * 2) for key in range(100)])
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 1000
+
+
+def test_a_small_state_has_few_partitions_and_the_session_keeps_its_settings(spark, built_dir, output_dir):
+    before = spark.conf.getAll
+    streams.stream_cluster_moments(spark, built_dir, output_dir, centres=[(0, 0), (5, 5)])
+    assert len(list(Path(output_dir, "checkpoint/state/0").glob("[0-9]*"))) == 2
+    assert spark.conf.getAll == before
+
+
+def test_a_continuous_job_stops_all_its_queries_when_one_fails(spark, built_dir, output_dir):
+    with stopping_at_commit(2, below=f"{output_dir}/quarantine/"):
+        streams.stream_cluster_moments(spark, built_dir, output_dir, every="1 second")
+    assert not spark.streams.active
