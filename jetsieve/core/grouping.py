@@ -6,12 +6,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import is_small
+from jetsieve.core.scratch import materialize
+from jetsieve.functions.columns import named, unused_name
+
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables, matching columns by name. Repeats stay, and a column that a table lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is known to occur once, and the rest, so that only the rest need be shuffled to find copies.
+
+    Finding out reads and shuffles the key alone; null is a key like any other. If too many keys repeat to
+    broadcast them, all rows are the rest.
+    """
+    other = unused_name(rows.columns, "repeated_key")
+    counts = rows.groupBy(named(key).alias(other)).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(other), "repeated-keys")
+    if repeated.isEmpty():
+        return rows, rows.limit(0)
+    if not is_small(repeated):
+        return rows.limit(0), rows
+    repeats = named(key).eqNullSafe(F.col(other))
+    return rows.join(F.broadcast(repeated), repeats, "left_anti"), rows.join(F.broadcast(repeated), repeats, "left_semi")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns, followed by ``extra`` aggregates."""
     payload = F.struct(*(name for name in rows.columns if name not in key))

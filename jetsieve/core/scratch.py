@@ -6,10 +6,13 @@ Spark's own checkpoints it is left for the storage's retention rules to expire.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,3 +42,14 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into scratch space. This cuts their lineage and survives lost executors."""
     return save_table(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
