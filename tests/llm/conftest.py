@@ -1,0 +1,21 @@
+"""Folders of small corpus tables."""
+
+import pytest
+
+from tests.llm.corpora import ODD_DOCUMENTS, ODD_EMBEDDINGS, ODD_TURNS, clustered_embeddings, write_corpus
+
+
+@pytest.fixture(scope="session")
+def odd_corpus(spark, tmp_path_factory):
+    return write_corpus(
+        tmp_path_factory.mktemp("odd-corpus"),
+        documents=ODD_DOCUMENTS,
+        labels=[(1, 0, 0), (8, 0, 0), (9, 1, 0), (10, 1, None), (10, 1, None), (11, 1, 0), (12, None, 0), (None, 1, 0)],
+        conversations=ODD_TURNS,
+        embeddings=[*clustered_embeddings(400), *ODD_EMBEDDINGS],
+    )
+
+
+@pytest.fixture(scope="session")
+def empty_corpus(spark, tmp_path_factory):
+    return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
