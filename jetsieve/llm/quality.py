@@ -6,7 +6,6 @@ per hash bucket, and scoring is a sparse dot product in the task that scans the
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -154,7 +153,9 @@ def train_quality_model(
     examples = once.unionByName(repeated.groupBy(*sample.columns).agg(F.max("text").alias("text")))
     n_shards = -(-n_examples // examples_per_shard)
     shards = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int")).repartitionById(n_shards, "shard")
-    fits = shards.groupBy("shard").applyInArrow(partial(_fit_shard, hasher, optimizer), "bucket bigint, weight double")
+    fits = shards.groupBy("shard").applyInArrow(
+        lambda shard: _fit_shard(hasher, optimizer, shard), "bucket bigint, weight double"
+    )
     mean = fits.groupBy("bucket").agg((F.sum("weight") / n_examples).alias("weight")).toArrow()
     weights[mean["bucket"].to_numpy()] = mean["weight"].to_numpy()
     return QualityModel(hasher, weights)
