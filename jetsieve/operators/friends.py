@@ -9,9 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.core.grouping import top_k_per_group
 from jetsieve.core.joins import Lookup, salted_join, tiled_join
-from jetsieve.core.scratch import materialize
 from jetsieve.operators.path_counting import Paths
 from jetsieve.operators.path_ranking import rank_by_paths
 
@@ -131,18 +129,13 @@ def suggest_by_two_hops(edges: DataFrame, k: int = SUGGESTIONS_PER_USER) -> Data
     return rank_by_paths(Paths(starts, _list_members(edges, "candidate_id"), _listed_pairs(edges)), k)
 
 
-def suggest_approximately(
-    edges: DataFrame, k: int = SUGGESTIONS_PER_USER, nominees_per_list: int = 64
-) -> DataFrame:
-    """Like ``suggest_by_mutual_friends``, with work linear in the edges however the lists overlap.
+def suggest_approximately(edges: DataFrame, k: int = SUGGESTIONS_PER_USER, long_list: int = 1000) -> DataFrame:
+    """Like ``suggest_by_mutual_friends``, but lists count as hubs from ``long_list`` members on.
 
-    A list vouches only for its ``nominees_per_list`` lowest ids, the ones that win ties in the exact
-    ranking, though it does so to all its members. ``mutual_found`` is therefore a lower bound.
+    The members of a hub are not paired up. All of them stay eligible, so ``mutual_found`` is the true count.
     """
-    lowest = top_k_per_group(_list_members(edges, "candidate_id"), ["via"], ["candidate_id"], nominees_per_list)
-    nominees = materialize(lowest.drop("rank_no"), "nominees")
-    paths = Paths(_list_members(edges, "user_id"), nominees, _listed_pairs(edges))
-    return rank_by_paths(paths, k).withColumnRenamed("paths", "mutual_found")
+    paths = Paths(_list_members(edges, "user_id"), _list_members(edges, "candidate_id"), _listed_pairs(edges))
+    return rank_by_paths(paths, k, hub_paths=long_list**2).withColumnRenamed("paths", "mutual_found")
 
 
 def suggestion_lists(suggestions: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def approx_recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest friends nearly as well as the exact job, at a cost linear in the number of listings."""
+    """Suggest friends as the exact job does, but without pairing up the longest lists from 1,000 members on."""
     return friends.suggest_approximately(_edges(spark, data_dir))
 
 

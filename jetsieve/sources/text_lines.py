@@ -7,6 +7,8 @@ from jetsieve.core.joins import Lookup
 from jetsieve.core.ordering import running_totals
 from jetsieve.core.scratch import materialize, scratch_path
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file, line)`` for every line below ``path``. Only a line feed ends a line."""
@@ -30,8 +32,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column. A line feed inside a value becomes a space, so a row stays one line."""
-    lines.select(F.replace("line", F.lit("\n"), F.lit(" "))).write.text(path, lineSep="\n")
+    """Write the ``line`` column. A line feed inside a value becomes a space, so a row stays one line.
+
+    Readers strip a byte-order mark from the start of a file, so a line that begins with one follows a blank line.
+    """
+    line = F.replace("line", F.lit("\n"), F.lit(" "))
+    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    lines.select(guarded).write.text(path, lineSep="\n")
 
 
 def export_lines(lines: DataFrame) -> str:

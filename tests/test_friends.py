@@ -150,10 +150,27 @@ def test_approximate_suggestions_come_close(spark, data_dir):
     assert len({row[0] for row in found}) >= 0.95 * len({row[0] for row in exact})
 
 
-def test_a_long_list_vouches_for_its_nominees_to_all_members(spark):
-    edges = local_table(spark, [(0, friend) for friend in range(1, 6)], EDGES)
-    pairs = suggest_approximately(edges, nominees_per_list=2).select("user_id", "candidate_id")
-    assert_rows(pairs, [(user, nominee) for user in range(1, 6) for nominee in (1, 2) if user != nominee])
+@pytest.mark.parametrize("long_list", [50, 1000])
+def test_a_close_group_of_high_ids_on_long_lists_is_suggested(spark, long_list):
+    rng = random.Random(0)
+    edges = [(-via, friend) for via in range(1, 7) for friend in [*rng.sample(range(400), 80), *range(900, 920)]]
+    suggestions = suggest_approximately(local_table(spark, edges, EDGES), long_list=long_list)
+    assert_rows(suggestions, brute_force.top_candidates(edges, edges, set(edges), 10))
+
+
+def test_a_line_with_a_byte_order_mark_is_invalid_in_tables_and_exported_files_alike(spark, tmp_path):
+    lines = [(1, "\ufeff1\t2,3", date(2024, 1, 1)), (2, "4\t5,6", date(2024, 1, 1))]
+    folder = write_tables(tmp_path, friend_lines=lines)
+    assert_rows(friends.read_friend_lists(spark, folder), [(2, 4, [5, 6])])
+    assert_rows(friends.recommend_friends(spark, folder), [(5, 1, 6, 1), (6, 1, 5, 1)])
+
+
+def test_two_hops_follow_one_way_lists(spark, tmp_path):
+    lines = [(n, line, date(2024, 1, 1)) for n, line in enumerate(["1\t2,3", "2\t1,3,4,5", "3\t5"])]
+    folder = write_tables(tmp_path, friend_lines=lines)
+    assert_rows(friends.recommend_two_hop(spark, folder), [(1, 1, 5, 2), (1, 2, 4, 1)])
+    one_way = [(1, 3, False), (2, 3, False), (2, 4, False), (2, 5, False), (3, 5, False)]
+    assert_rows(friends.friend_edges(spark, folder), [(1, 2, True), (2, 1, True), *one_way])
 
 
 def test_reach_estimates(spark, data_dir):
