@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from jetsieve.core.bounded import local_table
 from jetsieve.models.recipes import load_recipe, save_recipe
 from jetsieve.operators.normalization import Normalizer, TextRecipe
+from jetsieve.operators.token_lookup import TokenLookup
+from jetsieve.operators.vocabulary import UNKNOWN_TOKEN
 from jetsieve.operators.word_embeddings import WordVectors
 
 MAX_ITERATIONS = 100
@@ -64,7 +66,11 @@ class PooledClassifier:
 
     def score(self, reviews: DataFrame, key: Sequence[str], normalizer: Normalizer) -> DataFrame:
         """Replace the text fields by ``logit``. Tokens outside the vocabulary count as the unknown token."""
-        features = pooled_features(normalizer.normalize(reviews, key, self.recipe), key, self.recipe, self.embeddings)
+        texts = normalizer.normalize(reviews, key, self.recipe)
+        known = TokenLookup(self.embeddings.select("token", F.col("token").alias("itself")))
+        for tokens in self.recipe.token_columns:
+            texts = known.translate(texts, key, F.col(tokens), tokens, default=UNKNOWN_TOKEN)
+        features = pooled_features(texts, key, self.recipe, self.embeddings)
         kept = [name for name in reviews.columns if name not in self.recipe.fields]
         return add_logit(features, self.regression).select(*kept, "logit")
 

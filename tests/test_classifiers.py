@@ -1,6 +1,7 @@
 """The pooled classifiers: held-out accuracy, what they save, and what they may not learn from."""
 
 import math
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -69,6 +70,17 @@ def test_only_training_labels_matter_and_one_class_gives_finite_logits(spark, tm
     )
 
 
+def test_tokens_outside_the_vocabulary_take_the_vector_of_the_unknown_token(spark, sample_dir, output_dir):
+    training.train_review_classifier(spark, sample_dir, output_dir)
+    vocabulary = [("<unk>", True, [1.0] * 300), ("good", True, [1.0] * 300), ("seat", False, [0.0] * 300)]
+    embeddings = local_table(spark, vocabulary, "token string, has_vector boolean, vector array<float>")
+    model = replace(saved_model(spark, output_dir), embeddings=embeddings)
+    probes = local_table(spark, list(enumerate(["good", "bad", "seat", ""])), "id int, content string")
+    scored = model.score(probes, ["id"], load_normalizer(spark, sample_dir))
+    known, unknown, without_vector, empty = (row.logit for row in sorted(scored.collect()))
+    assert known == unknown != without_vector == empty
+
+
 def test_history(spark, sample_dir):
     stages = sorted(training.training_history(spark, sample_dir).collect())
     assert [stage.stage_no for stage in stages] == [1, 2, 3, 4, 5, 6]
