@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import MAX_BROADCAST_ROWS, local_table
@@ -69,10 +69,10 @@ def pad_in_batches(texts: DataFrame, order: str, id_columns: Sequence[str], batc
 
 
 def frequent_tokens(texts: DataFrame, tokens: Column, share: float = 0.001, error: float = 0.0002) -> DataFrame:
-    """``(token, freq)`` for all tokens with at least ``share`` of the occurrences, and none below share - error.
+    """``(token, freq)`` for exactly the tokens with at least ``share`` of the occurrences.
 
-    Each Arrow batch reports only the tokens above ``error`` of its own occurrences, so a ``freq`` is too low
-    by at most ``error`` of all occurrences, and the long tail of the vocabulary is never shuffled.
+    In a first pass each Arrow batch reports only the tokens above ``error`` of its own occurrences, which nominates
+    at most 1 / (share - error) tokens. A second pass counts those, so the long tail is never shuffled.
     """
 
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +93,13 @@ def frequent_tokens(texts: DataFrame, tokens: Column, share: float = 0.001, erro
         .orderBy(F.desc("freq"), "token")
         .limit(math.ceil(1 / least_share) + 1)
     )
+    lower_bounds = dict(leaders.collect())
+    n_occurrences = lower_bounds.pop(None, 0)
+    nominees = [token for token, freq in lower_bounds.items() if freq >= least_share * n_occurrences]
     return (
-        leaders.withColumn("all", F.max("freq").over(Window.partitionBy()))
-        .where(F.col("token").isNotNull() & (F.col("freq") >= least_share * F.col("all")))
-        .drop("all")
+        texts.select(F.explode(tokens).alias("token"))
+        .where(F.col("token").isin(nominees))
+        .groupBy("token")
+        .agg(F.count("*").alias("freq"))
+        .where(F.try_divide("freq", F.lit(n_occurrences)) >= share)
     )
