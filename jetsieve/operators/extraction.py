@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from html import unescape
+from html.parser import HTMLParser
 from typing import Any, Protocol
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -19,63 +19,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-# Cutting at markup with one pattern is about four times faster than ``html.parser``, and parsing is nearly all
-# of the cost of an extraction job. Markup that the end of the page cuts short runs to that end.
-_MARKUP = re.compile(
-    r"""(<(?: /[^>]*+(?:>|\Z)
-            | !--.*?(?:-->|\Z)
-            | (?i:script(?=[\s/>]).*?(?:</script\s*>|\Z))
-            | (?i:style(?=[\s/>]).*?(?:</style\s*>|\Z))
-            | [A-Za-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+(?:>|\Z)
-            | [!?][^>]*+(?:>|\Z) ))""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
-)
-_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Decoding fails on a character reference of thousands of digits. Eight are already beyond Unicode.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_EMPTY_COMMENT = re.compile(r"<!---?>")
 
 # Elements that HTML defines as having no content.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def _read_tag(markup: str) -> tuple[str, dict[str, str] | None, bool]:
-    """The tag's name, its attributes if it opens an element, and whether it closes one."""
-    tag = _TAG.fullmatch(markup)
-    name = tag[2].lower() if tag else ""
-    if name in ("", "script", "style"):
-        return name, None, False
-    if tag[1]:
-        return name, None, True
-    attributes = {key.lower(): unescape("".join(value)) for key, *value in reversed(_ATTRIBUTE.findall(tag[3]))}
-    return name, attributes, name in _VOID_ELEMENTS or _ATTRIBUTE.sub("", tag[3]).endswith("/")
-
-
-def parse_page(html: str, known_tags: dict[str, tuple] | None = None) -> Element:
-    """A page's element tree. Unclosed elements end with their parent, and stray end tags are ignored.
-
-    ``known_tags`` remembers the tags read so far, since the pages of a site repeat the same few.
-    """
-    known_tags = {} if known_tags is None else known_tags
-    builder = TreeBuilder()
-    builder.start("#page", {})
-    open_names: list[str] = []
-    n_open: dict[str, int] = defaultdict(int)
-    pieces = _MARKUP.split(html)
-    for markup, text in zip(["", *pieces[1::2]], pieces[::2]):
-        name, attributes, closes = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
-        if attributes is not None:
-            builder.start(name, attributes)
-            open_names.append(name)
-            n_open[name] += 1
-        while closes and n_open[name]:
-            innermost = open_names.pop()
-            builder.end(innermost)
-            n_open[innermost] -= 1
-            closes = innermost != name
-        if text:
-            builder.data(unescape(text) if "&" in text else text)
-    for name in reversed(open_names):
-        builder.end(name)
-    return builder.end("#page")
+class _PageParser(HTMLParser):
+    """Hands the standard parser's events to a tree builder, which needs every element closed."""
+
+    def __init__(self):
+        super().__init__()
+        self._builder = TreeBuilder()
+        self._open_names: list[str] = []
+        self._n_open: dict[str, int] = defaultdict(int)
+        self.handle_starttag("#page", [])
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._builder.start(tag, {name: value or "" for name, value in reversed(attrs)})
+        self._open_names.append(tag)
+        self._n_open[tag] += 1
+        if tag in _VOID_ELEMENTS:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        innermost = None
+        while self._n_open[tag] and innermost != tag:
+            innermost = self._open_names.pop()
+            self._builder.end(innermost)
+            self._n_open[innermost] -= 1
+
+    def handle_data(self, data: str) -> None:
+        if self._open_names[-1] not in ("script", "style"):
+            self._builder.data(data)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """HTML ends ``<!-->`` at once; the inherited method would look for a later end."""
+        empty = _EMPTY_COMMENT.match(self.rawdata, i)
+        return empty.end() if empty else super().parse_comment(i, report)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML reads ``<![`` as a comment up to the next ``>``; the inherited method raises on unknown sections."""
+        return self.parse_bogus_comment(i, report)
+
+    def finish(self) -> Element:
+        # What is still unread and begins like markup was cut off by the end of the page.
+        if self.rawdata == "<" or not self.rawdata.startswith("<"):
+            self.close()
+        self.handle_endtag("#page")
+        return self._builder.close()
+
+
+def parse_page(html: str) -> Element:
+    """A page's element tree. Unclosed elements end with their parent, and stray end tags are ignored."""
+    parser = _PageParser()
+    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
+    return parser.finish()
 
 
 @dataclass(frozen=True)
@@ -178,9 +179,8 @@ def extract_records(pages: DataFrame, record: Selector, fields: Mapping[str, Val
 
     @F.arrow_udf(records.data_type)
     def read_pages(batch: pa.Array) -> pa.Array:
-        known_tags: dict[str, tuple] = {}
         distinct = batch.dictionary_encode()
-        found = [records.read(parse_page(html.as_py(), known_tags)) for html in distinct.dictionary]
+        found = [records.read(parse_page(html.as_py())) for html in distinct.dictionary]
         return pa.array(found, arrow_type).take(distinct.indices)
 
     page_columns = [name for name in pages.columns if name != "html"]

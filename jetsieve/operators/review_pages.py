@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.core.grouping import latest_per_key, union_by_name
+from jetsieve.core.grouping import latest_per_key, split_repeated, union_by_name
 from jetsieve.functions.columns import all_of, sum_or_zero
 from jetsieve.functions.strings import extract_parenthesized, trim_chars
 from jetsieve.operators.cleaning import SCRAPED_FIELDS
@@ -63,7 +63,7 @@ def attribute_map(rows: Column) -> Column:
 def extract_reviews(pages: DataFrame, fields: Sequence[str] = tuple(_LAYOUT)) -> DataFrame:
     """One raw record per review and distinct ``page_id``, with the page's other columns and the ``fields``.
 
-    Copies of a page are dropped after extraction, so the HTML itself is never shuffled.
+    Only the records of pages that have copies are shuffled to drop them, and the HTML itself never is.
     """
     tidied = {
         "review_id": F.regexp_extract("review_id", f"{REVIEW_CLASS}([0-9]*)", 1).try_cast("bigint"),
@@ -72,11 +72,12 @@ def extract_reviews(pages: DataFrame, fields: Sequence[str] = tuple(_LAYOUT)) ->
         "content": trim_chars(F.col("content")),
         "attrs": attribute_map(F.col("attrs")),
     }
-    return (
-        extract_records(pages, _REVIEW, {name: _LAYOUT[name] for name in fields})
-        .withColumns({name: tidied[name] for name in fields if name in tidied})
-        .dropDuplicates(list(SHOWING_KEY))
-    )
+    layout = {name: _LAYOUT[name] for name in fields}
+    once, repeated = split_repeated(pages, "page_id")
+    records = extract_records(once, _REVIEW, layout)
+    if not repeated.isEmpty():
+        records = records.unionByName(extract_records(repeated, _REVIEW, layout).dropDuplicates(list(SHOWING_KEY)))
+    return records.withColumns({name: tidied[name] for name in fields if name in tidied})
 
 
 def latest_showings(showings: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class CurrentReviews:
         return start(pages, self._merge, f"{self.root}/checkpoint", every)
 
     def _merge(self, pages: DataFrame, _batch_id: int) -> None:
-        with cached(extract_reviews(pages.drop("url"))) as extracted:
+        with cached(pages.drop("url")) as batch, cached(extract_reviews(batch)) as extracted:
             showings, rejected = clean_extracted(extracted.where(F.col("review_id").isNotNull()))
             self.quarantine.upsert(rejected)
             with cached(latest_showings(showings.select(*self.reviews.columns))) as newest:

@@ -42,8 +42,16 @@ def test_text_is_processed_where_it_is_scanned(spark, many_files_dir, job):
     "job", [crawl.extract_review_fields, crawl.extract_review_attributes, scoring.score_pages_by_airline]
 )
 def test_pages_are_parsed_once_and_not_shuffled(spark, many_files_dir, job):
-    _, below_the_parser = physical_plan(job(spark, many_files_dir)).split("ArrowEvalPython [read_pages")
-    assert "Exchange" not in below_the_parser
+    """Pages with and without copies take one branch each, and only the repeated ids are sent anywhere before parsing."""
+
+    def parsers(node) -> list[str]:
+        children = node.children()
+        below = [plan for number in range(children.size()) for plan in parsers(children.apply(number))]
+        return [node.toString(), *below] if node.toString().startswith("ArrowEvalPython [read_pages") else below
+
+    single, copied = parsers(job(spark, many_files_dir)._jdf.queryExecution().executedPlan().executedPlan())
+    assert "LeftAnti" in single and "LeftSemi" in copied
+    assert "Exchange" not in (single + copied).replace("BroadcastExchange", "")
 
 
 @pytest.mark.parametrize("join", [salted_join, tiled_join])
