@@ -6,13 +6,15 @@ also write the tokenised ``reviews`` and the ``missing_words`` that have no vect
 learnt from.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import cached, local_table
+from jetsieve.core.filesystem import write_small_file
 from jetsieve.core.grouping import latest_per_key
 from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.scores import predicted_class, recommendation_label
@@ -162,6 +164,7 @@ def _train_recurrent(
     with new_version(spark, output_dir) as folder:
         history.write.parquet(f"{folder}/history")
         save_recipe(spark, folder, network.recipe)
+        write_small_file(spark, f"{folder}/training_settings.json", json.dumps(asdict(settings)))
         saved = save_table(weights_table(spark, network, epochs[-1].weights), f"{folder}/weights")
         logit = inputs.logit(network, load_weights(saved, network))
         return _write_evaluation(examples.withColumn("logit", logit), folder)

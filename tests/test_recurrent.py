@@ -4,7 +4,6 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from jetsieve.core.bounded import local_table
@@ -110,17 +109,23 @@ def test_gradient_equals_finite_differences(header_lengths):
             assert slopes[index] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7), (name, index)
 
 
-def test_mini_batches_hold_every_row_once():
-    batches = [pa.record_batch({"id": range(start, stop)}) for start, stop in [(0, 3), (3, 14), (14, 15), (15, 22)]]
-    cut = list(recurrent_training._mini_batches(batches, 5, np.random.default_rng(0)))
-    assert [batch.num_rows for batch in cut] == [5, 5, 5, 5, 2]
-    assert sorted(pa.concat_batches(cut)["id"].to_pylist()) == list(range(22))
+def test_shards_get_whole_batches_and_every_row_once(spark):
+    settings = recurrent_training.TrainingSettings(1, batch_size=5, n_shards=2, steps_per_average=2)
+    cycles = recurrent_training._deal_batches(spark.range(33), ["id"], 33, settings)
+    dealt = [spark.read.parquet(folder).collect() for folder, _ in cycles]
+    assert [size for _, size in cycles] == [20, 13]
+    assert [Counter(row.shard for row in rows) for rows in dealt] == [{0: 10, 1: 10}, {0: 10, 1: 3}]
+    assert sorted(row.id for rows in dealt for row in rows) == list(range(33))
 
 
-@pytest.mark.parametrize("n_batches", [1_000, 100_000, 10**8])
-@pytest.mark.parametrize("cores", [1, 8_000])
-def test_shards_make_enough_steps_on_any_cluster(n_batches, cores):
-    assert 15 <= n_batches / recurrent_training.count_shards(n_batches, cores) <= 256
+def test_training_does_not_depend_on_the_number_of_cores(spark, built_dir, monkeypatch):
+    small = recurrent_training.TrainingSettings(1, batch_size=3, n_shards=3, steps_per_average=2)
+    monkeypatch.setattr(training, "TrainingSettings", lambda epochs: small)
+    scores = []
+    for cores in (1, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(training.train_recurrent_classifier(spark, built_dir).collect())
+    assert_rows(*scores)
 
 
 def test_averaging_in_a_tree_weighs_shards_by_their_rows(spark, monkeypatch):
