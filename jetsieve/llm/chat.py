@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import broadcast_if_small
 from jetsieve.core.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -69,11 +70,30 @@ def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
 
 
 def _rendered_turn(template: ChatTemplate) -> Column:
-    """A turn's ``position``, its ``text`` in the template, and where the part to learn begins in it, if any."""
+    """A turn's sort key, its ``text`` in the template, and where the part to learn begins in it, if any."""
     head = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     text = F.concat(head, "text", F.lit(template.end_of_turn + template.after_turn))
     trained_from = F.when(F.col("role") == template.trained_role, F.length(head))
-    return F.struct("position", text.alias("text"), trained_from.alias("trained_from"))
+    return F.struct("turn", "role", "digest", text.alias("text"), trained_from.alias("trained_from"))
+
+
+def _gather_parts(turns: DataFrame, prefixes: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """The rendered ``turns`` of each part of the maximal conversations.
+
+    A conversation that fits one row is gathered in a single shuffle of its text. The turns of a longer one must first
+    learn their positions, so that no task gets more than a part.
+    """
+    maximal = _maximal_conversations(prefixes)
+    gathered = F.sort_array(F.collect_set(_rendered_turn(template))).alias("turns")
+    long = materialize(prefixes.where(F.col("position") == turns_per_row + 1).select("conv_id"), "long-conversations")
+    long = broadcast_if_small(long)
+    whole = turns.join(long, "conv_id", "left_anti").groupBy("conv_id").agg(gathered).join(maximal, "conv_id")
+    whole = whole.withColumn("part_no", F.lit(0).cast("bigint"))
+    if long.isEmpty():
+        return whole
+    placed = prefixes.join(long, "conv_id").join(maximal, "conv_id").join(turns.join(long, "conv_id"), _TURN_KEY)
+    part_no = F.floor((F.col("position") - 1) / turns_per_row).alias("part_no")
+    return whole.unionByName(placed.groupBy("conv_id", part_no, "n_copies").agg(gathered))
 
 
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
@@ -111,12 +131,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     )
     turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
     prefixes = materialize(_prefix_hashes(turns), "prefix-hashes")
-    kept = prefixes.join(_maximal_conversations(prefixes), "conv_id").join(turns, _TURN_KEY)
-    part_no = F.floor((F.col("position") - 1) / turns_per_row).alias("part_no")
-    parts = kept.groupBy("conv_id", part_no, "n_copies").agg(
-        F.sort_array(F.collect_set(_rendered_turn(template))).alias("turns")
-    )
-    return parts.select(
+    return _gather_parts(turns, prefixes, template, turns_per_row).select(
         "conv_id",
         "part_no",
         "n_copies",
