@@ -1,25 +1,18 @@
-"""A review classifier on MLlib: logistic regression on the mean word vector of each text field."""
+"""A review classifier: logistic regression on the mean word vector of each text field."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.core.bounded import local_table
+from jetsieve.models.logistic import Regression, Snapshot, fit_regression
 from jetsieve.models.recipes import load_recipe, save_recipe
 from jetsieve.operators.normalization import Normalizer, TextRecipe
 from jetsieve.operators.token_lookup import TokenLookup
 from jetsieve.operators.vocabulary import UNKNOWN_TOKEN
 from jetsieve.operators.word_embeddings import WordVectors
-
-MAX_ITERATIONS = 100
-# Further iterations, each a pass over all rows, would change the loss only in its sixth digit.
-TOLERANCE = 1e-4
-# A task with fewer rows would spend more of each iteration on starting than on its gradient.
-_MIN_ROWS_PER_TASK = 4_000
+from jetsieve.sources.word_vectors import VECTOR_SIZE
 
 
 def pooled_features(texts: DataFrame, key: Sequence[str], recipe: TextRecipe, embeddings: DataFrame) -> DataFrame:
@@ -28,32 +21,17 @@ def pooled_features(texts: DataFrame, key: Sequence[str], recipe: TextRecipe, em
     means = [f"{field}_mean" for field in recipe.fields]
     for tokens, mean in zip(recipe.token_columns, means):
         texts = vectors.mean_pool(texts, key, tokens, mean)
-    features = array_to_vector(F.concat(*(f"{mean}.vector" for mean in means)))
-    size = {"ml_attr": {"num_attrs": vectors.size * len(means)}}
-    return texts.select("*", features.alias("features", metadata=size)).drop(*means)
+    return texts.withColumn("features", F.concat(*(f"{mean}.vector" for mean in means))).drop(*means)
 
 
-def fit_regression(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LogisticRegressionModel:
-    """Minimise the cross-entropy of ``label`` on ``features``, under two priors that fade as the data grows.
+def fit_pooled(examples: DataFrame, recipe: TextRecipe) -> list[Snapshot]:
+    """Learn ``label`` from the ``features`` of the train split, measuring the valid split after every update.
 
-    A ridge penalty of features / rows expects logits of about unit variance. Half an empty review of each
-    class keeps the intercept finite where the examples hold only one class, or none.
+    The ridge penalty expects logits of about unit variance, and fades as the data grows.
     """
-    n_features = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-    halves = local_table(examples.sparkSession, [(0, 0.5), (1, 0.5)], "label int, weight double")
-    prior = halves.withColumn("features", array_to_vector(F.array_repeat(F.lit(0.0), n_features)))
-    weighted = examples.select("label", F.lit(1.0).alias("weight"), "features").union(prior)
-    n_rows = examples.count()
-    regression = LogisticRegression(
-        family="binomial", weightCol="weight", maxIter=max_iterations, tol=TOLERANCE, regParam=n_features / (n_rows + 1)
-    )
-    return regression.fit(weighted.coalesce(1 + n_rows // _MIN_ROWS_PER_TASK))
-
-
-def add_logit(features: DataFrame, regression: LogisticRegressionModel, name: str = "logit") -> DataFrame:
-    """Add the regression's log-odds of class 1."""
-    margins_only = {regression.rawPredictionCol: name, regression.probabilityCol: "", regression.predictionCol: ""}
-    return regression.transform(features, margins_only).withColumn(name, vector_to_array(F.col(name))[1])
+    n_features, split = VECTOR_SIZE * len(recipe.fields), F.col("split_name")
+    used = examples.where(split.isin("train", "valid")).withColumn("is_train", split == "train")
+    return fit_regression(used, n_features, ridge=n_features, standardize=True)
 
 
 @dataclass(frozen=True)
@@ -62,7 +40,7 @@ class PooledClassifier:
 
     recipe: TextRecipe
     embeddings: DataFrame
-    regression: LogisticRegressionModel
+    regression: Regression
 
     def score(self, reviews: DataFrame, key: Sequence[str], normalizer: Normalizer) -> DataFrame:
         """Replace the text fields by ``logit``. Tokens outside the vocabulary count as the unknown token."""
@@ -72,17 +50,17 @@ class PooledClassifier:
             texts = known.translate(texts, key, F.col(tokens), tokens, default=UNKNOWN_TOKEN)
         features = pooled_features(texts, key, self.recipe, self.embeddings)
         kept = [name for name in reviews.columns if name not in self.recipe.fields]
-        return add_logit(features, self.regression).select(*kept, "logit")
+        return features.select(*kept, self.regression.logit().alias("logit"))
 
     def save(self, path: str) -> None:
         save_recipe(self.embeddings.sparkSession, path, self.recipe)
         self.embeddings.write.parquet(f"{path}/embeddings")
-        self.regression.save(f"{path}/regression")
+        self.regression.save(self.embeddings.sparkSession, f"{path}/regression.json")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledClassifier":
         return cls(
             load_recipe(spark, path),
             spark.read.parquet(f"{path}/embeddings"),
-            LogisticRegressionModel.load(f"{path}/regression"),
+            Regression.load(spark, f"{path}/regression.json"),
         )

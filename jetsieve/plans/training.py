@@ -9,17 +9,19 @@ learnt from.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import cached, local_table
 from jetsieve.core.filesystem import write_small_file
-from jetsieve.core.grouping import latest_per_key
+from jetsieve.core.grouping import latest_per_key, union_by_name
 from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.scores import predicted_class, recommendation_label
+from jetsieve.models.logistic import Snapshot
 from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
-from jetsieve.models.pooled import MAX_ITERATIONS, PooledClassifier, add_logit, fit_regression, pooled_features
+from jetsieve.models.pooled import PooledClassifier, fit_pooled, pooled_features
 from jetsieve.models.recipes import save_recipe
 from jetsieve.models.recurrent_training import TrainingSettings, train_network
 from jetsieve.models.weights import load_weights, weights_table
@@ -39,11 +41,9 @@ from jetsieve.plans.corpus import (
 )
 from jetsieve.sources.csv_files import write_csv
 from jetsieve.sources.tables import read_table
-from jetsieve.sources.versions import latest_version, new_version, publish
-
-# Iteration budgets of the stages of the training history; the last one is the finished model.
-HISTORY_STAGES = (0, 1, 2, 4, 8, MAX_ITERATIONS)
+from jetsieve.sources.versions import latest_version, new_version, publish, read_published
 
+_MEASURES = "train_loss double, valid_loss double, valid_accuracy double"
 _EXAMPLE = (*REVIEW_KEY, "split_name", "label")
 
 
@@ -68,6 +68,16 @@ def _write_evaluation(scored: DataFrame, folder: str) -> DataFrame:
     return scores
 
 
+def _curve(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """One row per update: the training loss before it and the validation figures after it."""
+    updates = [
+        (step_no, before.train_loss, after.valid_loss, after.valid_accuracy)
+        for step_no, (before, after) in enumerate(pairwise(snapshots), 1)
+        if before.train_loss is not None
+    ]
+    return local_table(spark, updates, f"step_no int, {_MEASURES}")
+
+
 def _train_pooled(
     spark: SparkSession, data_dir: str, output_dir: str | None, corpus: Corpus, seeds: SplitSeeds = DEFAULT_SEEDS
 ) -> DataFrame:
@@ -75,11 +85,11 @@ def _train_pooled(
     with new_version(spark, output_dir) as folder, cached(_pooled_examples(corpus, embeddings, seeds)) as examples:
         write_csv(corpus.encoded(), f"{folder}/reviews")
         tokens_without_vector(embeddings).write.parquet(f"{folder}/missing_words")
-        regression = fit_regression(_in_split(examples, "train"))
-        descent = list(enumerate(regression.summary.objectiveHistory))
-        local_table(spark, descent, "iteration int, penalized_train_loss double").write.parquet(f"{folder}/history")
+        snapshots = fit_pooled(examples, corpus.recipe)
+        regression = snapshots[-1].model
+        _curve(spark, snapshots).write.parquet(f"{folder}/history")
         PooledClassifier(corpus.recipe, embeddings, regression).save(f"{folder}/model")
-        return _write_evaluation(add_logit(examples, regression), folder)
+        return _write_evaluation(examples.withColumn("logit", regression.logit()), folder)
 
 
 def train_review_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,22 +117,33 @@ def train_classifier_from_pages(spark: SparkSession, data_dir: str, output_dir:
     return _train_pooled(spark, data_dir, output_dir, Corpus.build(reviews, load_normalizer(spark, data_dir), BODY))
 
 
-def training_history(spark: SparkSession, data_dir: str, stages: Sequence[int] = HISTORY_STAGES) -> DataFrame:
+def training_history(spark: SparkSession, data_dir: str, n_stages: int = 6) -> DataFrame:
     """Record training loss, validation loss and validation accuracy at several stages of the body classifier.
 
-    MLlib shows only a finished model, so each stage is the same descent stopped after fewer iterations.
-    ``passes`` counts those iterations, each of which reads all training rows. One scan measures all stages.
+    The stages are spread evenly over one fit, from its start to the finished model; a short fit shows a model more
+    than once. ``passes`` counts the scans of the training rows up to the one that measured the stage.
     """
+    if n_stages < 2:
+        raise ValueError("n_stages must be at least 2")
     corpus = Corpus.load(spark, data_dir, BODY)
     embeddings = load_embeddings(spark, data_dir, corpus.vocabulary)
     with cached(_in_split(_pooled_examples(corpus, embeddings, DEFAULT_SEEDS), "train", "valid")) as examples:
-        models = [fit_regression(_in_split(examples, "train"), iterations) for iterations in stages]
-        scored, logits = examples, [f"logit_{number}" for number in range(len(models))]
-        for model, name in zip(models, logits):
-            scored = add_logit(scored, model, name)
-        history = materialize(stage_history(scored, logits), "history")
-    passes = F.lit([min(budget, max(model.summary.totalIterations, 1)) for model, budget in zip(models, stages)])
-    return history.select("stage_no", passes[F.col("stage_no") - 1].alias("passes"), *history.columns[1:])
+        snapshots = fit_pooled(examples, corpus.recipe)
+    stages = [snapshots[stage * (len(snapshots) - 1) // (n_stages - 1)] for stage in range(n_stages)]
+    rows = [(number, s.passes, s.train_loss, s.valid_loss, s.valid_accuracy) for number, s in enumerate(stages, 1)]
+    return local_table(spark, rows, f"stage_no int, passes int, {_MEASURES}")
+
+
+def saved_fit_validation_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save the one-field and two-field classifiers, and read back the curve saved with each.
+
+    A row is one update of a model's weights, with the training loss before it and the validation figures after it.
+    """
+    root, curves = output_dir or scratch_path(spark, "classifiers"), []
+    for model, train in {"one_field": train_review_classifier, "two_field": train_two_field_classifier}.items():
+        train(spark, data_dir, f"{root}/{model}")
+        curves.append(read_published(spark, f"{root}/{model}", "history").select(F.lit(model).alias("model"), "*"))
+    return union_by_name(curves)
 
 
 def score_scraped_reviews(

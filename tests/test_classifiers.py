@@ -91,8 +91,18 @@ def test_history(spark, sample_dir):
 
 
 def test_history_of_empty_splits_is_null(spark, empty_dir):
-    history = training.training_history(spark, empty_dir, stages=(0, 5))
-    assert_rows(history.drop("passes"), [(1, None, None, None), (2, None, None, None)])
+    history = training.training_history(spark, empty_dir, n_stages=2)
+    assert_rows(history, [(1, 1, None, None, None), (2, 2, None, None, None)])
+
+
+def test_the_saved_curve_ends_at_the_saved_model(spark, sample_dir, output_dir):
+    curves = sorted(training.saved_fit_validation_curves(spark, sample_dir, output_dir).collect())
+    for model in ("one_field", "two_field"):
+        steps = [row for row in curves if row.model == model]
+        valid = read_published(spark, f"{output_dir}/{model}", "metrics").where("split_name = 'valid'").first()
+        assert [step.step_no for step in steps] == list(range(1, len(steps) + 1))
+        assert steps[0].train_loss == pytest.approx(math.log(2)) and steps[-1].valid_accuracy >= 0.6
+        assert (steps[-1].valid_loss, steps[-1].valid_accuracy) == pytest.approx((valid.log_loss, valid.accuracy))
 
 
 def test_saved_model_scores_another_crawl(spark, sample_dir):
