@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.core.scratch import save_table, scratch_path
+from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.conversions import nan_to_null
+from jetsieve.functions.scores import probability
+from jetsieve.models.survival import coefficient_table, fit_survival, survival_examples
 from jetsieve.operators import passengers
 from jetsieve.operators.imputation import approximate_median
 from jetsieve.operators.profiling import profile_columns
@@ -48,9 +50,24 @@ def survival_rate_by_class_and_sex(spark: SparkSession, data_dir: str) -> DataFr
     return passengers.survival_rates(_passengers(spark, data_dir))
 
 
+def fit_survival_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a logistic regression of survival, write its coefficients and give each passenger's chance of survival.
+
+    The chance is null for a passenger with an unknown class, sex or port or no finite age, and for everyone unless
+    the passengers in the fit hold both outcomes.
+    """
+    examples = materialize(survival_examples(passengers.prepare(_passengers(spark, data_dir))), "examples")
+    model = fit_survival(examples)
+    with new_version(spark, output_dir) as folder:
+        coefficient_table(spark, model).write.parquet(f"{folder}/coefficients")
+    chance = probability(model.logit()) if model else F.lit(None).cast("double")
+    return examples.select("passenger_id", "in_fit", chance.alias("probability"))
+
+
 def survival_report_from_files(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
     """From passenger CSV files, write the cohort counts and the survival rates; returns the counts."""
-    prepared = passengers.prepare(cast_columns(read_csv_as_text(spark, input_path), _REPORT_INPUT))
+    parsed = materialize(cast_columns(read_csv_as_text(spark, input_path), _REPORT_INPUT), "passengers")
+    prepared = passengers.prepare(parsed)
     with new_version(spark, output_dir) as folder:
         passengers.survival_rates(prepared).write.parquet(f"{folder}/survival_rates")
         return save_table(passengers.survival_counts(prepared), f"{folder}/cohort_counts")

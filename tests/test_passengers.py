@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from jetsieve.plans import passengers, passengers_sql
@@ -63,3 +64,28 @@ def test_approximate_median_fill(spark, data_dir):
         rows, [(passenger, is_missing(ages[passenger]), age, int(age < 16)) for passenger, age in filled.items()]
     )
     assert max(sum(age < fill for age in known), sum(age > fill for age in known)) <= 0.501 * len(known) + 1
+
+
+def test_the_survival_model_is_the_minimum_of_its_penalised_loss(spark, sample_dir, output_dir):
+    scored = {row.passenger_id: row for row in passengers.fit_survival_model(spark, sample_dir, output_dir).collect()}
+    saved = dict(read_published(spark, output_dir, "coefficients").collect())
+    terms = ["intercept", "age", "child", "female", "class_2", "class_3", "embarked_c", "embarked_q"]
+    coefficients = np.array([saved[term] for term in terms])
+    gradient = np.array([0, *coefficients[1:]])
+    for p in passengers.prepare_passengers(spark, sample_dir).collect():
+        row, port = scored.pop(p.passenger_id), p.embarked_filled
+        if not (p.pclass in (1, 2, 3) and p.sex in ("male", "female") and port in ("S", "C", "Q")):
+            assert (row.in_fit, row.probability) == (False, None)
+            continue
+        inputs = np.array([1, p.age, p.child, p.sex == "female", p.pclass == 2, p.pclass == 3, port == "C", port == "Q"])
+        assert row.probability == pytest.approx(1 / (1 + math.exp(-inputs @ coefficients)))
+        assert row.in_fit == (p.survived in (0, 1))
+        if row.in_fit:
+            gradient += (row.probability - p.survived) * inputs
+    assert not scored and np.abs(gradient).max() < 1e-5
+
+
+def test_one_outcome_gives_no_survival_model(spark, tmp_path):
+    rows = [(1, 1, 1, "A", "male", 30.0), (2, 2, None, "B", "female", 9.0), (3, 3, 0, "C", "male", math.inf)]
+    scored = passengers.fit_survival_model(spark, write_tables(tmp_path, passengers=rows))
+    assert_rows(scored, [(1, True, None), (2, False, None), (3, False, None)])
