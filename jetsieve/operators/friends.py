@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.core.grouping import union_by_name
 from jetsieve.core.joins import Lookup, salted_join, tiled_join
+from jetsieve.functions.columns import sum_or_zero
 from jetsieve.operators.path_counting import Paths
 from jetsieve.operators.path_ranking import rank_by_paths
 
@@ -145,6 +147,31 @@ def suggestion_lists(suggestions: DataFrame) -> DataFrame:
     return suggestions.groupBy("user_id").agg(ranked.alias("ranked"))
 
 
+def measure_suggestions(suggestions: DataFrame, new_edges: DataFrame, k: int = SUGGESTIONS_PER_USER) -> DataFrame:
+    """For each ``top_k`` from 1 to ``k``, how many of the suggestions up to that rank are among ``new_edges``."""
+    listed = _listed_pairs(new_edges).withColumn("is_hit", F.lit(True))
+    per_user = (
+        suggestions.join(listed, ["user_id", "candidate_id"], "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n"), F.collect_list(F.when(F.col("is_hit"), F.col("rank_no"))).alias("hit_ranks"))
+    )
+    # This aggregate has a row even without edges, so every cut-off appears in the result.
+    listings = new_edges.agg(F.count("*").alias("new_listings"), F.lit(0).alias("n"))
+    hits = F.array_size(F.filter("hit_ranks", lambda rank: rank <= F.col("top_k")))
+    return (
+        union_by_name([per_user, listings])
+        .withColumn("top_k", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        .groupBy("top_k")
+        .agg(
+            F.sum(F.least("n", "top_k")).alias("suggestions"),
+            sum_or_zero(hits).alias("hits"),
+            F.count_if(hits > 0).alias("users_hit"),
+            F.sum("new_listings").alias("new_listings"),
+        )
+        .withColumns({"precision": F.try_divide("hits", "suggestions"), "recall": F.try_divide("hits", "new_listings")})
+    )
+
+
 def friend_counts(edges: DataFrame, more_users: DataFrame) -> DataFrame:
     """``(user_id, n_friends)`` for everyone on an edge or in ``more_users``."""
     mentions = edges.select(F.posexplode(F.array("user_id", "friend_id")).alias("end", "user_id"))

@@ -161,6 +161,18 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     return store.read(str(newest))
 
 
+def backtest_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the suggestions from the first delivery foretell the friends listed in later ones.
+
+    A hit is a suggestion whose user goes on to list the candidate. Precision and recall are given for each cut-off.
+    """
+    lines = _lines(spark, data_dir)
+    is_first = F.col("loaded_on") == F.lit(lines.agg(F.min("loaded_on")).first()[0])
+    known = materialize(_edges_of(lines.where(is_first)), "edges")
+    new = materialize(_edges_of(lines.where(~is_first)).join(known, known.columns, "left_anti"), "new-edges")
+    return friends.measure_suggestions(friends.suggest_by_mutual_friends(known), new)
+
+
 def approx_recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest friends as the exact job does, but without pairing up the longest lists from 1,000 members on."""
     return friends.suggest_approximately(_edges(spark, data_dir))

@@ -108,3 +108,19 @@ earlier AS {_first_ten(_unlisted(_pairs("old_edges"), "old_edges"))}
 SELECT fresh.*, earlier.rank_no AS earlier_rank
 FROM {_SUGGESTIONS} fresh LEFT JOIN earlier USING (user_id, candidate_id)
 """
+
+SUGGESTION_BACKTEST = f"""
+WITH {_GRAPH},
+known AS (SELECT * FROM edges WHERE loaded_on = (SELECT min(loaded_on) FROM friend_lines)),
+added AS (SELECT user_id, friend_id AS candidate_id, true AS hit FROM edges ANTI JOIN known USING (user_id, friend_id)),
+judged AS (
+    SELECT * FROM {_first_ten(_unlisted(_pairs("known"), "known"))} LEFT JOIN added USING (user_id, candidate_id)
+),
+counts AS (
+    SELECT k::INT AS top_k, count(rank_no) AS suggestions, count(hit) AS hits,
+        count(DISTINCT user_id) FILTER (hit) AS users_hit, (SELECT count(*) FROM added) AS new_listings
+    FROM range(1, 11) cutoffs(k) LEFT JOIN judged ON rank_no <= k
+    GROUP BY k
+)
+SELECT *, hits / nullif(suggestions, 0) AS "precision", hits / nullif(new_listings, 0) AS recall FROM counts
+"""

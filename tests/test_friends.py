@@ -173,6 +173,15 @@ def test_two_hops_follow_one_way_lists(spark, tmp_path):
     assert_rows(friends.friend_edges(spark, folder), [(1, 2, True), (2, 1, True), *one_way])
 
 
+def test_backtest_by_hand(spark, tmp_path, empty_dir):
+    first, later = ["1\t2,3,4"], ["2\t3,4,4", "3\t4", "1\t2", "9\t1"]
+    lines = [(n, line, date(2024, 1, 1 if line in first else 2)) for n, line in enumerate(later + first)]
+    measured = friends.backtest_friend_suggestions(spark, write_tables(tmp_path, friend_lines=lines))
+    assert_rows(measured, [(1, 3, 1, 1, 4, 1 / 3, 0.25), *((k, 6, 3, 2, 4, 0.5, 0.75) for k in range(2, 11))])
+    nothing = [(k, 0, 0, 0, 0, None, None) for k in range(1, 11)]
+    assert_rows(friends.backtest_friend_suggestions(spark, empty_dir), nothing)
+
+
 def test_reach_estimates(spark, data_dir):
     sets = friend_sets(data_dir)
     rows = friends.approx_candidate_reach(spark, data_dir).collect()
