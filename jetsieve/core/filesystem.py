@@ -8,6 +8,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, by which tasks can reach it with ``pyarrow.fs``."""
+    filesystem, location = _resolve(spark, path)
+    scheme, _, rest = filesystem.makeQualified(location).toUri().toASCIIString().partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)

@@ -85,6 +85,13 @@ def latest_showings(showings: DataFrame) -> DataFrame:
     return latest_per_key(showings.dropna(subset=["review_id"]), ["review_id"], SHOWING_ORDER)
 
 
+def locate_pages(pages: DataFrame) -> DataFrame:
+    """Add ``page_no`` and ``airline_url``, the address of the airline's first page, as each ``url`` shows them."""
+    address, paging = F.substring_index("url", "?", 1), r"/page/([0-9]{1,9})/\z"
+    page_no = F.coalesce(F.regexp_extract(address, paging, 1).try_cast("int"), F.lit(1))
+    return pages.withColumns({"page_no": page_no, "airline_url": F.regexp_replace(address, paging, "")})
+
+
 def list_pages(airlines: DataFrame, pages: DataFrame, n_pages: int = PAGES_PER_AIRLINE) -> DataFrame:
     """The first ``n_pages`` addresses of each airline, with how often and when each was last stored."""
     if n_pages < 1:

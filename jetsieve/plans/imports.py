@@ -1,6 +1,7 @@
 """Jobs that turn raw files into the input tables of a data folder, for all other jobs to run on.
 
-Friend lists arrive in deliveries that add up. Every other job refuses to replace a table that exists.
+Friend lists arrive in deliveries that add up. Tokenised reviews are no input table, so they go to a versioned
+output folder. Every other job refuses to replace a table that exists.
 """
 
 from datetime import date
@@ -10,11 +11,18 @@ from pyspark.sql import functions as F
 
 from jetsieve.core.filesystem import exists
 from jetsieve.core.ordering import number_rows
+from jetsieve.core.scratch import save_table
+from jetsieve.functions.text import basic_tokens
+from jetsieve.operators.review_pages import locate_pages
+from jetsieve.operators.vocabulary import make_vocabulary
 from jetsieve.sources.csv_files import cast_columns, read_csv_as_text
 from jetsieve.sources.lexicon_files import read_lexicon
 from jetsieve.sources.review_exports import NULL_MARKERS, REVIEW_COLUMNS
+from jetsieve.sources.saved_pages import read_saved_pages
 from jetsieve.sources.tables import read_table, table_path, write_table
 from jetsieve.sources.text_lines import read_numbered_lines
+from jetsieve.sources.tokenized_files import LAYOUTS, detect_layout, read_tokenized
+from jetsieve.sources.versions import new_version
 
 
 def import_friend_lists(spark: SparkSession, input_path: str, data_dir: str, loaded_on: str) -> DataFrame:
@@ -55,3 +63,27 @@ def import_lexicon(
 ) -> DataFrame:
     """Make ``lexicon`` from two word lists and, optionally, a CSV file of each word's tag and lemma."""
     return write_table(read_lexicon(spark, dictionary_path, stopwords_path, grammar_path), data_dir, "lexicon")
+
+
+def import_pages_from_files(spark: SparkSession, input_path: str, data_dir: str) -> DataFrame:
+    """Make ``review_pages`` and ``airlines`` from a folder of saved HTML files and its list ``fetches.jsonl``.
+
+    Returns the pages with their ``page_no`` and ``airline_url``. An airline is listed with the least of its addresses.
+    """
+    pages = locate_pages(write_table(read_saved_pages(spark, input_path), data_dir, "review_pages"))
+    write_table(pages.groupBy("airline").agg(F.min("airline_url").alias("url")), data_dir, "airlines")
+    return pages
+
+
+def import_tokenized_from_files(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load tokenised review CSV files of either layout, and write the typed ``reviews`` and their ``vocabulary``.
+
+    The vocabulary is rebuilt from the stored texts, which are not normalised again, so no lexicon is needed.
+    """
+    layout = detect_layout(spark, input_path)
+    with new_version(spark, output_dir) as folder:
+        reviews = save_table(read_tokenized(spark, input_path, layout), f"{folder}/reviews")
+        tokens = [basic_tokens(F.col(field)) for field in LAYOUTS[layout]]
+        vocabulary = save_table(make_vocabulary(reviews, tokens), f"{folder}/vocabulary")
+    size = F.lit(vocabulary.count()).cast("bigint")
+    return reviews.select(F.lit(layout).alias("layout"), "*", size.alias("vocabulary_size"))

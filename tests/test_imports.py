@@ -1,5 +1,6 @@
 """Turning raw files into input tables. All files here are made up for the tests."""
 
+import json
 from datetime import date
 
 import pytest
@@ -8,9 +9,9 @@ from pyspark.errors import AnalysisException
 from jetsieve.operators.normalization import lemma_table
 from jetsieve.plans import crawl, friends, imports, points, points_sql, word_vectors, word_vectors_sql
 from jetsieve.sources.text_lines import read_numbered_lines
-from jetsieve.sources.versions import latest_version
+from jetsieve.sources.versions import latest_version, read_published
 from tests.odd_rows import POINT_LINES, VECTOR_LINES
-from tests.support import as_tuples, assert_rows, run_sql, session_setting
+from tests.support import as_tuples, assert_rows, read_rows, run_sql, session_setting
 
 
 def text_file(path, lines) -> str:
@@ -69,3 +70,46 @@ def test_lexicon_from_word_lists(spark, tmp_path, output_dir, has_grammar, lemma
     grammar = text_file(tmp_path / "grammar.csv", ["word,tag,lemma", "better,JJR,good", "seats,NNS,seat", "seat,NN,"])
     lexicon = imports.import_lexicon(spark, dictionary, stopwords, output_dir, grammar if has_grammar else None)
     assert_rows(lemma_table(lexicon), [("better", lemma), ("seat", "seat")])
+
+
+def fetch_list(folder, fetches) -> str:
+    shared = {"airline": "alpha", "fetched_at": "2024-01-02 03:04:05.000006"}
+    entries = [{"page_id": page_id, "url": url, "file_name": name} | shared for page_id, url, name in fetches]
+    text_file(folder / "fetches.jsonl", map(json.dumps, entries))
+    return str(folder)
+
+
+def test_saved_pages_keep_their_text_and_tell_empty_from_missing(spark, tmp_path, output_dir):
+    folder, html = tmp_path / "saved pages", "\ufeff<p>é\r\n</p>\r"
+    (folder / "sub").mkdir(parents=True)
+    (folder / "sub" / "_one.html").write_bytes(html.encode())
+    (folder / "empty.html").touch()
+    fetches = [(1, "b/page/07/?x=/page/3/", "sub/_one.html"), (2, "a/PAGE/2/", "empty.html"), (3, "c?", "gone.html")]
+    pages = imports.import_pages_from_files(spark, fetch_list(folder, fetches * 2), output_dir)
+    expected = [(1, html, 7, "b"), (2, "", 1, "a/PAGE/2/"), (3, None, 1, "c")]
+    assert_rows(pages.select("page_id", "html", "page_no", "airline_url"), expected)
+    assert read_rows(output_dir, "airlines") == [{"airline": "alpha", "url": "a/PAGE/2/"}]
+
+
+def test_a_fetch_list_cannot_reach_outside_its_folder(spark, tmp_path, output_dir):
+    with pytest.raises(Exception, match="outside its folder"):
+        imports.import_pages_from_files(spark, fetch_list(tmp_path, [(1, "a", "../other")]), output_dir)
+
+
+@pytest.mark.parametrize("line_end", ["", "\r"])
+def test_tokenised_files_keep_their_text(spark, tmp_path, output_dir, line_end):
+    header = ",header,content,rating,recommended,token_review,token_header"
+    records = [header, '7,NA," b\\\r\nb ""a"" b ",3,yes,[1],"[3, 1]"', "8,,,,,[],[]"]
+    path = text_file(tmp_path / "tokens.csv", [record + line_end for record in records])
+    expected = [
+        ("two_field", 7, "NA", ' b\\\r\nb "a" b ', 3, "yes", [1], [3, 1], 5),
+        ("two_field", 8, None, None, None, None, [], [], 5),
+    ]
+    assert_rows(imports.import_tokenized_from_files(spark, path, output_dir), expected)
+    vocabulary = [("<unk>", 0, 0), ("b", 1, 2), ("a", 2, 1), ("b\\", 3, 1), ("na", 4, 1)]
+    assert_rows(read_published(spark, output_dir, "vocabulary"), vocabulary)
+
+
+def test_a_file_of_neither_tokenised_layout_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="does not hold tokenised reviews"):
+        imports.import_tokenized_from_files(spark, text_file(tmp_path / "other.csv", ["a,b", "1,2"]))
