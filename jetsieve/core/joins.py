@@ -5,7 +5,6 @@ copied along it, and a right row likewise for a column, so any two rows meet in
 by their hash, which makes a retried task deal them the same way; they must differ in some column to be spread.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -87,14 +86,13 @@ class Tiling(NamedTuple):
         )
         return cls(Lookup(sizes.where((_matches() > TILE_SIDE**2) | (F.col("right_rows") > TILE_SIDE)), key))
 
-    def heaviest_keys(self, n: int, min_matches: int) -> list:
-        """Up to ``n`` heavy keys with more than ``min_matches`` matches, heaviest first."""
-        heaviest = self.heavy.table.where(_matches() > min_matches).orderBy(_matches().desc(), self.heavy.key)
-        return [row[self.heavy.key] for row in heaviest.take(n)]
+    def keys_above(self, matches: int) -> DataFrame:
+        """The heavy keys with more than ``matches`` matches."""
+        return self.heavy.table.where(_matches() > matches).select(self.heavy.key)
 
-    def without(self, keys: Sequence) -> "Tiling":
-        """The tiling of the same sides once the rows with these keys are gone."""
-        return Tiling(Lookup(self.heavy.table.where(~F.col(self.heavy.key).isin(*keys)), self.heavy.key))
+    def up_to(self, matches: int) -> "Tiling":
+        """The tiling of the same sides once the rows of the ``keys_above`` are gone."""
+        return Tiling(Lookup(self.heavy.table.where(_matches() <= matches), self.heavy.key))
 
     def cut(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """The measured sides dealt into tiles and partitioned alike, and the columns to join them on."""

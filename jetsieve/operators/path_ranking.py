@@ -1,17 +1,15 @@
 """Each user's exact top k candidates by the number of two-step paths user → via → candidate.
 
-Ordinary vias are left to ``path_counting``. The few *hubs*, vias with millions of paths, are never enumerated:
+Ordinary vias are left to ``path_counting``. The *hubs*, vias with millions of paths, are never enumerated:
 
-* Every user and candidate gets a bit mask of the hubs that they touch. The number of hub paths between two
-  people is the number of bits their masks share, so pairs found through ordinary vias get exact totals.
+* Every user and candidate gets a *signature*, the sorted ids of the hubs that they touch. The number of hub paths
+  between two people is the number of hubs they share, so pairs found through ordinary vias get exact totals.
 * A candidate found through hubs alone matters only if few others beat it on hub paths and id. That order
-  is the same for all users with one mask, so it is worked out once per mask, as a *shortlist*. A user takes
+  is the same for all users with one signature, so it is worked out once for them, as a *shortlist*. A user takes
   enough of it to be left with k candidates after exclusions; each of those outranks everyone further down.
 * The rare user who excludes nearly a whole shortlist is matched with all members of their hubs instead.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from jetsieve.core.scratch import materialize
 from jetsieve.operators.path_counting import Paths, leading_candidates
 
 HUB_PATHS = 16_000_000
-# One bit of a bigint each. Any further heavy vias are counted in tiles.
-MAX_HUBS = 63
 SHORTLIST_LENGTH = 1000
 _MAX_BROADCAST_SHORTLISTS = 1000
 _PAIR = ["user_id", "candidate_id"]
@@ -36,29 +32,27 @@ def rank_by_paths(
     Users are not their own candidates. The last two parameters change how the work is done, never the result.
     """
     vias = Tiling.measure(paths.first, paths.second, "via")
-    if hubs := vias.heaviest_keys(MAX_HUBS, hub_paths):
-        contenders = _contenders_around_hubs(paths, hubs, vias.without(hubs), k, shortlist_length)
-    else:
+    if vias.keys_above(hub_paths).isEmpty():
         contenders = leading_candidates(paths, vias, k, head_start=F.lit(0))
+    else:
+        hubs = Lookup(vias.keys_above(hub_paths), "via")
+        contenders = _contenders_around_hubs(paths, hubs, vias.up_to(hub_paths), k, shortlist_length)
     best = top_k_per_group(contenders, ["user_id"], [F.desc("paths"), "candidate_id"], k)
     return best.select("user_id", "rank_no", "candidate_id", "paths")
 
 
-def _contenders_around_hubs(
-    paths: Paths, hubs: Sequence[int], other_vias: Tiling, k: int, shortlist_length: int
-) -> DataFrame:
+def _contenders_around_hubs(paths: Paths, hubs: Lookup, other_vias: Tiling, k: int, shortlist_length: int) -> DataFrame:
     """``(user_id, candidate_id, paths)``. A count can be too low only for a pair that k others beat anyway."""
-    users = Lookup(_hub_masks(paths.first, "user_id", hubs, "user_hubs"), "user_id")
-    candidates = Lookup(_hub_masks(paths.second, "candidate_id", hubs, "candidate_hubs"), "candidate_id")
-    is_ordinary = ~F.col("via").isin(*hubs)
+    users = Lookup(_signatures(paths.first, "user_id", hubs, "user_hubs"), "user_id")
+    candidates = Lookup(_signatures(paths.second, "candidate_id", hubs, "candidate_hubs"), "candidate_id")
     ordinary = Paths(
-        materialize(users.join(paths.first.where(is_ordinary)), "first-steps"),
-        materialize(candidates.join(paths.second.where(is_ordinary)), "second-steps"),
+        materialize(users.join(hubs.join(paths.first, "left_anti")), "first-steps"),
+        materialize(candidates.join(hubs.join(paths.second, "left_anti")), "second-steps"),
         materialize(users.join(candidates.join(paths.excluded)), "excluded"),
     )
-    counted = leading_candidates(ordinary, other_vias, k, head_start=F.zeroifnull(F.bit_count(_shared_hubs())))
+    counted = leading_candidates(ordinary, other_vias, k, head_start=F.zeroifnull(_n_shared_hubs()))
     shortlisted = (
-        _hub_contenders(users.table, candidates.table, paths.excluded, len(hubs), k, shortlist_length)
+        _hub_contenders(users.table, candidates.table, paths.excluded, k, shortlist_length)
         .where(F.col("user_id") != F.col("candidate_id"))
         .join(paths.excluded, _PAIR, "left_anti")
         .withColumnRenamed("hub_paths", "paths")
@@ -66,48 +60,41 @@ def _contenders_around_hubs(
     return counted.unionByName(shortlisted).groupBy(*_PAIR).agg(F.max("paths").alias("paths"))
 
 
-def _hub_masks(step: DataFrame, person: str, hubs: Sequence[int], name: str) -> DataFrame:
-    bits = F.map_from_arrays(F.lit(list(hubs)).cast("array<bigint>"), _hub_bits(len(hubs)))
-    return step.where(F.col("via").isin(*hubs)).groupBy(person).agg(F.bit_or(bits[F.col("via")]).alias(name))
+def _signatures(step: DataFrame, person: str, hubs: Lookup, name: str) -> DataFrame:
+    return hubs.join(step, "inner").groupBy(person).agg(F.sort_array(F.collect_list("via")).alias(name))
 
 
-def _hub_bits(n_hubs: int) -> Column:
-    return F.lit([1 << place for place in range(n_hubs)]).cast("array<bigint>")
+def _n_shared_hubs() -> Column:
+    return F.array_size(F.array_intersect("user_hubs", "candidate_hubs"))
 
 
-def _shared_hubs() -> Column:
-    return F.col("user_hubs").bitwiseAND(F.col("candidate_hubs"))
+def _match_on_hubs(users: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows of the two tables whose signatures share a hub, with ``hub_paths``. A pair counts at its lowest hub only."""
 
+    def by_hub(people: DataFrame, signature: str) -> DataFrame:
+        on_hubs = people.select("*", F.posexplode(signature).alias("place", "hub"))
+        return on_hubs.withColumn(f"lower_{signature}", F.slice(signature, 1, F.col("place"))).drop("place")
 
-def _match_on_hubs(users: DataFrame, candidates: DataFrame, n_hubs: int) -> DataFrame:
-    """Rows of the two tables whose masks share a hub, once per pair, with ``hub_paths``."""
-
-    def by_hub(masks: DataFrame, mask: str) -> DataFrame:
-        return masks.withColumn("bit", F.explode(_hub_bits(n_hubs))).where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
-
-    is_lowest_shared_hub = _shared_hubs().bitwiseAND(F.col("bit") - 1) == 0
     return (
-        tiled_join(by_hub(users, "user_hubs"), by_hub(candidates, "candidate_hubs"), "bit")
-        .where(is_lowest_shared_hub)
-        .select(*users.columns, "candidate_id", F.bit_count(_shared_hubs()).alias("hub_paths"))
+        tiled_join(by_hub(users, "user_hubs"), by_hub(candidates, "candidate_hubs"), "hub")
+        .where(~F.arrays_overlap("lower_user_hubs", "lower_candidate_hubs"))
+        .select(*users.columns, "candidate_id", _n_shared_hubs().alias("hub_paths"))
     )
 
 
-def _shortlists(users: DataFrame, candidates: DataFrame, n_hubs: int, length: int) -> DataFrame:
-    """For each user mask, the array of its first ``length`` candidates by hub paths and id."""
-    # Candidates with equal masks tie on hub paths for everybody, so only their lowest ids can make a list.
+def _shortlists(users: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+    """For each user signature, the array of its first ``length`` candidates by hub paths and id."""
+    # Candidates with equal signatures tie on hub paths for everybody, so only their lowest ids can make a list.
     leaders = top_k_per_group(candidates, ["candidate_hubs"], ["candidate_id"], length).drop("rank_no")
-    matches = _match_on_hubs(users.select("user_hubs").distinct(), leaders, n_hubs)
+    matches = _match_on_hubs(users.select("user_hubs").distinct(), leaders)
     ranked = top_k_per_group(matches, ["user_hubs"], [F.desc("hub_paths"), "candidate_id"], length)
     entries = F.sort_array(F.collect_list(F.struct("rank_no", "candidate_id", "hub_paths")))
     return ranked.groupBy("user_hubs").agg(entries.alias("shortlist"))
 
 
-def _hub_contenders(
-    users: DataFrame, candidates: DataFrame, excluded: DataFrame, n_hubs: int, k: int, length: int
-) -> DataFrame:
+def _hub_contenders(users: DataFrame, candidates: DataFrame, excluded: DataFrame, k: int, length: int) -> DataFrame:
     """``(user_id, candidate_id, hub_paths)``, including every pair that can reach the top k on hub paths alone."""
-    shortlists = Lookup(_shortlists(users, candidates, n_hubs, length), "user_hubs", _MAX_BROADCAST_SHORTLISTS)
+    shortlists = Lookup(_shortlists(users, candidates, length), "user_hubs", _MAX_BROADCAST_SHORTLISTS)
     shortlisted = shortlists.table.select(F.explode("shortlist.candidate_id").alias("candidate_id")).distinct()
     blocked = Lookup(shortlisted, "candidate_id").join(excluded, "inner").groupBy("user_id").count()
     # Besides the excluded entries, a user may meet themself on the shortlist.
@@ -117,5 +104,5 @@ def _hub_contenders(
     is_served = F.col("needed") <= length
     served = shortlists.join(demand.where(is_served), "inner")
     taken = served.select("user_id", F.inline(F.slice("shortlist", 1, F.col("needed").cast("int"))))
-    in_full = _match_on_hubs(demand.where(~is_served), candidates, n_hubs)
+    in_full = _match_on_hubs(demand.where(~is_served), candidates)
     return union_by_name([taken, in_full]).select("user_id", "candidate_id", "hub_paths")

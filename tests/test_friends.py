@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import local_table
-from jetsieve.operators import path_counting
+from jetsieve.operators import path_counting, path_ranking
 from jetsieve.operators.friends import estimate_reach, suggest_approximately, suggest_by_mutual_friends
 from jetsieve.operators.path_counting import Paths
 from jetsieve.operators.path_ranking import rank_by_paths
@@ -59,7 +59,7 @@ def test_invalid_lines_are_quarantined_with_their_numbers(spark, built_dir, outp
     ("seed", "hub_paths", "shortlist_length"), [(1, 150, 1000), (2, 150, 6), (3, 0, 5), (4, 10**9, 1000)]
 )
 def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, shortlist_length):
-    """Tiny bounds send a small graph down every path: crowded users, more hubs than bits, exhausted shortlists."""
+    """Tiny bounds send a small graph down every path: crowded users, dozens of hubs, exhausted shortlists."""
     monkeypatch.setattr("jetsieve.operators.path_counting.POOL_SIZE", 100)
     monkeypatch.setattr("jetsieve.core.joins.TILE_SIDE", 3)
     rng, people = random.Random(seed), range(-10, 140)
@@ -95,6 +95,23 @@ def test_two_giant_lists_are_not_paired_up(spark):
     assert_rows([row for row in as_tuples(suggestions) if row[0] in (0, 1, 998)], expected)
 
 
+def test_a_hundred_overlapping_hubs_are_not_paired_up(spark, monkeypatch):
+    """Each list shares half of its 400 members with the next one. Pairing them up would take 16 million rows."""
+    matches, match_on_hubs = [], path_ranking._match_on_hubs
+
+    def match_and_keep(users, candidates):
+        matches.append(match_on_hubs(users, candidates))
+        return matches[-1]
+
+    monkeypatch.setattr(path_ranking, "_match_on_hubs", match_and_keep)
+    members = spark.range(40_000).selectExpr("id div 400 AS via", "id div 400 * 200 + id % 400 AS user_id")
+    nobody = local_table(spark, [], "user_id bigint, candidate_id bigint")
+    ranked = rank_by_paths(Paths(members, members.toDF("via", "candidate_id"), nobody), 1, 100_000, 5)
+    expected = [(n, 1, n // 200 * 200 + (n % 200 == 0), 1 + (200 <= n < 20_000)) for n in range(20_000)]
+    assert_rows(ranked, [*expected, *((n, 1, 19_800, 1) for n in range(20_000, 20_200))])
+    assert sum(pairs.count() for pairs in matches) < 2_000
+
+
 def test_a_pair_on_a_million_lists_is_not_pooled(spark, monkeypatch):
     pools, fill_pools = [], path_counting._fill_pools
 
