@@ -94,6 +94,10 @@ class KeyedTable(_StoredTable):
     max_change_sets: int = 16
     max_changed_share: float = 0.25
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Files are sorted by key, so that Parquet's statistics can rule out the parts that a batch does not touch."""
+        return super()._conform(rows).sortWithinPartitions(*self.key)
+
     def _live_versions(self) -> list[str]:
         """The newest snapshot and then the change sets that still count, oldest first."""
         versions, is_folded = [], False
@@ -122,14 +126,15 @@ class KeyedTable(_StoredTable):
     def with_stored(self, batch: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``stored``: some or all columns of the table's row with the same key as a struct, null for a new key.
 
-        The stored rows are not shuffled as long as the batch's keys can be broadcast. ``batch`` is read
-        several times, so it should be cached or written.
+        Only the range of keys that the batch spans is read, and the stored rows are not shuffled as long as the
+        batch's keys can be broadcast. ``batch`` is read several times, so it should be cached or written.
         """
         versions, key = self._live_versions(), list(self.key)
         columns = columns or [name for name in self.columns if name not in key]
         if not versions:
             return batch.withColumn("stored", F.lit(None).cast(StructType([self._struct[name] for name in columns])))
-        numbered = self._scan_numbered(*versions).select(*key, *columns, "_version")
+        in_range = F.col(key[0]).between(*batch.agg(F.min(key[0]), F.max(key[0])).first())
+        numbered = self._scan_numbered(*versions).where(in_range).select(*key, *columns, "_version")
         stored = self._newest(numbered.join(broadcast_if_small(batch.select(*key)), key, "left_semi"))
         return batch.join(stored.select(*key, F.struct(*columns).alias("stored")), key, "left")
 
@@ -143,4 +148,4 @@ class KeyedTable(_StoredTable):
         if changed_bytes < self.max_changed_share * size_in_bytes(self.spark, snapshot):
             self._commit(self._newest(self._scan_numbered(*changes)), _FOLDED)
         else:
-            self._commit(self.read(), _SNAPSHOT)
+            self._commit(self.read().repartitionByRange(*self.key), _SNAPSHOT)

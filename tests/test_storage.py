@@ -11,7 +11,7 @@ from jetsieve.core.scratch import materialize, shared_folder
 from jetsieve.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable
 from jetsieve.sources.versions import committed_versions, label_of, publish, read_published
-from tests.support import assert_rows, stopping_at_commit
+from tests.support import assert_rows, physical_plan, session_setting, stopping_at_commit
 
 
 def session_on(master, settings):
@@ -69,6 +69,16 @@ def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, outp
     assert_rows(table.read().where("value > 0"), [(key, 6 - key) for key in range(6)])
 
 
+def test_a_batch_reads_only_its_range_of_keys(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "id bigint, value bigint", ["id"])
+    table.upsert(spark.range(100).withColumn("value", -F.col("id")))
+    compared = table.with_stored(spark.range(99, 101)).select("id", "stored.value")
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        assert "GreaterThanOrEqual(id,99), LessThanOrEqual(id,100)" in physical_plan(compared)
+    assert_rows(compared, [(99, -99), (100, None)])
+    assert table.with_stored(spark.range(0)).isEmpty()
+
+
 def test_a_batch_offered_again_is_appended_once(spark, output_dir):
     table = AppendedTable(spark, output_dir, "id bigint")
     for batch_id in (0, 0, 1, 1):
