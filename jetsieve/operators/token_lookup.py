@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +44,12 @@ def _offsets(lists: pa.Array) -> np.ndarray:
 
 
 def _match_in_broadcast(table: Broadcast, tokens: pa.Array) -> Matches:
-    known, values = table.value
-    rows = pc.index_in(tokens.flatten(), value_set=known).fill_null(NO_MATCH)
-    return Matches(values, rows.to_numpy(), _offsets(tokens))
+    """A worker builds the index once, as it loads the broadcast. A batch then costs a probe per distinct token."""
+    index, values = table.value
+    encoded = tokens.flatten().dictionary_encode(null_encoding="encode")
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    rows = np.array([index.get(token, NO_MATCH) for token in distinct], np.int32)
+    return Matches(values, rows[encoded.indices.to_numpy()], _offsets(tokens))
 
 
 def _unpack_joined(joined: pa.Array) -> Matches:
@@ -70,8 +72,9 @@ class TokenLookup:
             small = collect_if_small(table, max_broadcast)
             self._large_table = materialize(table, "lookup") if small is None else None
         if small is not None:
-            columns = [column.combine_chunks() for column in small.columns]
-            self.read = partial(_match_in_broadcast, table.sparkSession.sparkContext.broadcast(columns))
+            index = {token: row for row, token in enumerate(small["_token"].to_pylist())}
+            shared = table.sparkSession.sparkContext.broadcast((index, small["_value"].combine_chunks()))
+            self.read = partial(_match_in_broadcast, shared)
 
     def attach(self, texts: DataFrame, key: Sequence[str], tokens: Column, name: str) -> DataFrame:
         """Add the column ``name`` for ``read``, from a non-null token array. ``key`` identifies a text."""
