@@ -116,13 +116,14 @@ def terminal_counts(pretokens: pa.Array, matcher: PieceMatcher) -> tuple[np.ndar
 
 
 def _count(texts: pa.Array, matcher: PieceMatcher) -> pa.StructArray:
-    parts = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+    # Empty texts are zeroed afterwards, because masking a slice of strings with if_else corrupts it in PyArrow 23.
+    parts, has_text = pc.split_pattern(texts, " "), pc.binary_length(texts).to_numpy() > 0
     encoded, sizes = parts.flatten().dictionary_encode(), list_sizes(parts)
     order = pc.sort_indices(encoded.dictionary).to_numpy()
     counts = np.empty(len(order), np.int32)
     counts[order], _ = terminal_counts(pc.utf8_replace_slice(encoded.dictionary.take(order), 0, 0, WORD_START), matcher)
     n_tokens = np.diff(offsets_of(counts[encoded.indices.to_numpy()])[offsets_of(sizes)])
-    return pa.StructArray.from_arrays([sizes, n_tokens], ["n_pretokens", "n_tokens"])
+    return pa.StructArray.from_arrays([sizes * has_text, n_tokens * has_text], ["n_pretokens", "n_tokens"])
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:

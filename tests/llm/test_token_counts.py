@@ -38,3 +38,11 @@ def test_odd_documents(spark, odd_corpus):
 def test_clashing_columns(spark):
     docs = with_clashing_columns(table(spark, "documents", [document(1, "a ba")]))
     assert_rows(count_tokens(docs, UnigramModel(SCORES)).select("n_tokens", "_fields"), [(3, "extra")])
+
+
+def test_a_batch_counts_the_same_in_several_slices(spark, monkeypatch):
+    monkeypatch.setattr("jetsieve.llm.token_counts._SLICE_BYTES", 32)
+    texts, counts = ["a ba", "", "éa ab", None], [(2, 3), (0, 0), (2, 4), (0, 0)]
+    docs = table(spark, "documents", [document(n, texts[n % 4]) for n in range(60)]).coalesce(1)
+    counted = count_tokens(docs, UnigramModel(SCORES)).select("doc_id", "n_pretokens", "n_tokens")
+    assert_rows(counted, [(n, *counts[n % 4]) for n in range(60)])
