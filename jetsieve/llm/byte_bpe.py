@@ -1,6 +1,7 @@
 """Encoding many texts with a byte-level BPE tokenizer, which sees each distinct word only once."""
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -30,10 +31,34 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _byte_of_character() -> dict[str, int]:
+    """How a byte-level vocabulary spells bytes: visible ones as themselves, the others in turn from U+0100 on."""
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    others = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(others)}
+
+
+def encode_by_words(
+    texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end and the offsets between the texts, from one encoding of each distinct word."""
+    data, text_offsets = text_bytes(texts)
+    is_cut = word_starts(data)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = cut_bytes(data, cuts).dictionary_encode()
+    id_bytes, word_offsets = text_bytes(encode_words(words.dictionary).take(words.indices))
+    return id_bytes.view(TOKEN_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_TYPE.itemsize
+
+
 class ByteBpe:
-    """A ``tokenizers`` file with the split pattern of GPT-2. It is read where it is opened and travels with the tasks."""
+    """A ``tokenizers`` file with the split pattern of GPT-2. It is read where it is opened and travels with the tasks.
 
-    def __init__(self, path: str):
+    With ``plain_specials``, the string of a special token inside a text is encoded like any other text.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False):
+        self._plain_specials = plain_specials
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
@@ -51,8 +76,16 @@ class ByteBpe:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        settings, byte_of = json.loads(self._definition), _byte_of_character()
+        entries = {number: token for token, number in settings["model"]["vocab"].items()}
+        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        return [added.get(n) or bytes(map(byte_of.get, entries.get(n, ""))) for n in range(len(self._token_sizes))]
+
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes. Words are joined where that changes nothing, and told apart by their sizes."""
         data, offsets = text_bytes(words)
@@ -65,10 +98,4 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts. No special tokens are added."""
-        data, text_offsets = text_bytes(texts)
-        is_cut = _word_starts(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        id_bytes, word_offsets = text_bytes(self._encode_distinct(words.dictionary).take(words.indices))
-        return id_bytes.view(TOKEN_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_TYPE.itemsize
+        return encode_by_words(texts, _word_starts, self._encode_distinct)

@@ -10,8 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.llm import chat, embedding_dedup, language, mixing, packing, quality, simhash, substrings, token_counts, top_k
+from jetsieve.llm import (
+    alignment,
+    chat,
+    embedding_dedup,
+    language,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    substrings,
+    token_counts,
+    top_k,
+)
 from jetsieve.llm.byte_bpe import ByteBpe
+from jetsieve.llm.piece_bpe import PieceBpe
 from jetsieve.sources.tables import table_path
 
 MIN_QUALITY_SCORE = 0.3
@@ -108,3 +121,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link vectors of one label at a cosine of 0.93 or more, and keep the smallest id of each linked group."""
     return embedding_dedup.group_similar_embeddings(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level tokens with its SentencePiece tokens, and report how usual its links are."""
+    a = ByteBpe(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), plain_specials=True)
+    b = PieceBpe(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
+    aligned = alignment.align_tokenizers(read_corpus_table(spark, data_dir, "documents"), a, b).documents
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    n_links = F.col("n_groups").alias("n_links")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", digest)

@@ -4,9 +4,11 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 
 def words_of(text: str | None) -> list[str]:
@@ -145,3 +147,80 @@ def cosine_components(embeddings, min_cosine: float) -> list[tuple]:
     degree = Counter(end for link in links for end in link)
     lowest = lowest_reachable({row[0] for row in embeddings} - {None}, links)
     return [(vec_id, degree[vec_id], root, vec_id == root) for vec_id, root in lowest.items()]
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """``(conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved bytes, digest of the ids that end)``."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    leaves, saved, rows = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        ids, own_bytes = members[node], len(node[-1][1].encode()) if node else 0
+        leaves[node] = sum(leaves[child] for child in children[node]) or 1
+        saved[node] = sum(saved[child] for child in children[node]) + (len(ids) - 1) * own_bytes
+        ends = hashlib.sha256(",".join(str(c) for c in ids if len(conversations[c]) == len(node)).encode()).hexdigest()
+        parent = members[node[:-1]][0] if node else None
+        rows.append((ids[0], len(node), parent, len(ids), len(children[node]), leaves[node], saved[node], ends))
+        children[node[:-1]].add(node)
+    return rows
+
+
+def token_groups(texts, byte_level_path: str, sentencepiece_path: str) -> list[list[tuple[list[int], list[int]]]]:
+    """For each text, the two tokenizers' ids between the offsets at which both end a token. Texts are encoded whole."""
+    a, b = Tokenizer.from_file(byte_level_path), SentencePieceProcessor(model_file=sentencepiece_path)
+    a.encode_special_tokens = True
+
+    def piece_bytes(number: int) -> bytes:
+        piece = b.id_to_piece(number)
+        return bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+
+    def groups(text: str | None):
+        b_ids = b.encode(text or "")
+        if not text or b"".join(map(piece_bytes, b_ids)) != f" {text}".encode():
+            return []
+        a_ids = a.encode(f" {text}", add_special_tokens=False).ids
+        a_ends = {end: n for n, end in enumerate(accumulate((len(a.id_to_token(i)) for i in a_ids), initial=0))}
+        b_ends = {end: n for n, end in enumerate(accumulate((len(piece_bytes(i)) for i in b_ids), initial=0))}
+        cuts = sorted(a_ends.keys() & b_ends.keys())
+        return [(a_ids[a_ends[x] : a_ends[y]], b_ids[b_ends[x] : b_ends[y]]) for x, y in zip(cuts, cuts[1:])]
+
+    return list(map(groups, texts))
+
+
+def link_counts(grouped_texts) -> Counter:
+    return Counter((a_ids[-1], b_ids[-1]) for groups in grouped_texts for a_ids, b_ids in groups)
+
+
+def alignment_figures(grouped_texts) -> list[tuple]:
+    """``(n_a, n_b, n_groups, n_links, n_best, count_sum, digest of the groups)`` for each text."""
+    counts, highest, rows = link_counts(grouped_texts), Counter(), []
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    for groups in grouped_texts:
+        links = [(a_ids[-1], b_ids[-1]) for a_ids, b_ids in groups]
+        written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+        sizes = [sum(len(group[side]) for group in groups) for side in (0, 1)]
+        n_best, count_sum = sum(counts[link] == highest[link[1]] for link in links), sum(map(counts.get, links))
+        rows.append((*sizes, len(groups), len(links), n_best, count_sum, written and digest([written])))
+    return rows
+
+
+def shingle_set(text: str | None, shingle_words: int = 5) -> set[tuple]:
+    words = words_of(text)
+    return {tuple(words[start : start + shingle_words]) for start in range(max(len(words) - shingle_words + 1, 1))}
+
+
+def jaccard(first: set, second: set) -> float:
+    return len(first & second) / len(first | second)
+
+
+def jaccard_components(documents, min_jaccard: float) -> list[tuple]:
+    """``(doc_id, component_id)``."""
+    sets = [shingle_set(text) for _, text, *_ in documents]
+    links = [(i, j) for i, j in combinations(range(len(sets)), 2) if jaccard(sets[i], sets[j]) >= min_jaccard]
+    group, ids = lowest_reachable(range(len(sets)), links), defaultdict(set)
+    for row, (doc_id, *_) in enumerate(documents):
+        ids[group[row]] |= {doc_id} - {None}
+    return [(doc_id, min(ids[group[row]], default=None)) for row, (doc_id, *_) in enumerate(documents)]

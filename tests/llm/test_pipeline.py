@@ -19,6 +19,7 @@ JOBS = {
     queries.mix_corpus: 0,
     queries.remove_repeated_passages: 1,
     queries.find_similar_embeddings: 0,
+    queries.align_document_tokens: 1,
     corpus_pipeline.run: 0,
 }
 
