@@ -1,5 +1,6 @@
 """Cutting and hashing columns of text inside tasks. A word is a run of anything but ASCII whitespace."""
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -8,7 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from jetsieve.llm.arrays import run_offsets
+from jetsieve.llm.arrays import list_sizes, offsets_of, run_offsets
+
+_PIECE_BYTES = 1 << 20
+_WHITESPACE = re.compile(rb"[ \t-\r]")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,3 +48,24 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+
+
+def cut_between_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces of about a megabyte at most that split no word, and the offsets between the texts' pieces."""
+    data, offsets = text_bytes(texts)
+    gaps = [0]
+    while gap := _WHITESPACE.search(data.data, gaps[-1] + _PIECE_BYTES):
+        gaps.append(gap.start())
+    cuts = np.union1d(offsets, gaps)
+    return cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words end to end, and each text's number of words. A long text is split piece by piece."""
+    pieces, text_offsets = cut_between_words(texts)
+    hashes, n_words = [np.empty(0, np.uint64)], np.zeros(len(pieces), np.int64)
+    for part in slices_by_size(pieces, _PIECE_BYTES):
+        words = split_words(pieces[part])
+        hashes.append(hash_strings(words.flatten()))
+        n_words[part] = list_sizes(words)
+    return np.concatenate(hashes), np.diff(offsets_of(n_words)[text_offsets])
