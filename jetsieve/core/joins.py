@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from jetsieve.core.bounded import cached, localize, localize_if_small
 from jetsieve.core.scratch import materialize
@@ -30,7 +31,7 @@ def _deal(rows: DataFrame, key: str, own: str, other: str, tasks: int = 0) -> Da
     band = F.pmod(content, F.coalesce(own, F.lit(1)))
     across = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
     tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn(own, band).withColumn(other, across).repartition(tasks, key, *_GRID).hint("merge")
+    return rows.withColumn(own, band).withColumn(other, across).repartition(tasks, key, *_GRID)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -48,7 +49,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
         return rows.join(F.broadcast(grids), F.equal_null(key, "_hot_key"), "left").drop("_hot_key")
 
     left, right = _deal(with_grid(facts), key, "_row", "_column"), _deal(with_grid(lookup), key, "_column", "_row")
-    return left.join(right, [key, *_GRID], how).drop(*_GRID)
+    return left.join(right.hint("merge"), [key, *_GRID], how).drop(*_GRID)
 
 
 class Lookup:
@@ -87,8 +88,8 @@ class Tiling(NamedTuple):
         return cls(Lookup(sizes.where((_matches() > TILE_SIDE**2) | (F.col("right_rows") > TILE_SIDE)), key))
 
     def keys_above(self, matches: int) -> DataFrame:
-        """The heavy keys with more than ``matches`` matches."""
-        return self.heavy.table.where(_matches() > matches).select(self.heavy.key)
+        """The heavy keys with more than ``matches`` matches, and their ``right_rows``."""
+        return self.heavy.table.where(_matches() > matches).select(self.heavy.key, "right_rows")
 
     def up_to(self, matches: int) -> "Tiling":
         """The tiling of the same sides once the rows of the ``keys_above`` are gone."""
@@ -106,7 +107,7 @@ class Tiling(NamedTuple):
 
         def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
             with_grid = self.heavy.join(rows).where(has_matches).withColumns(grid).drop("left_rows", "right_rows")
-            return _deal(with_grid, key, own, other, tasks)
+            return _deal(with_grid, key, own, other, tasks).hint("merge")
 
         return dealt(left, "_row", "_column"), dealt(right, "_column", "_row"), [key, *_GRID]
 
@@ -115,3 +116,18 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner many-to-many join. Both sides are read twice."""
     left, right, tile = Tiling.measure(left, right, key).cut(left, right)
     return left.join(right, tile).drop(*_GRID)
+
+
+def cogroup_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, weight: Column, left_side: int, right_side: int
+) -> PandasCogroupedOps:
+    """Both sides' rows of each key they share, in tiles whose sides have about the given summed ``weight`` at most.
+
+    This is for a function that finds a tile's few useful matches without making them all. Both sides are read twice.
+    """
+    weights = left.select(key, weight, F.lit(0)).union(right.select(key, F.lit(0), weight)).toDF(key, *_GRID)
+    bands = (F.ceil(F.sum(name) / side).alias(name) for name, side in zip(_GRID, (left_side, right_side)))
+    grids = Lookup(weights.groupBy(key).agg(*bands).where(F.least(*_GRID) > 0), key)
+    left = _deal(grids.join(left, "inner"), key, "_row", "_column")
+    right = _deal(grids.join(right, "inner"), key, "_column", "_row")
+    return left.groupBy(key, *_GRID).cogroup(right.groupBy(key, *_GRID))

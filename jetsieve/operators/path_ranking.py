@@ -2,20 +2,21 @@
 
 Ordinary vias are left to ``path_counting``. The *hubs*, vias with millions of paths, are never enumerated:
 
-* Every user and candidate gets a *signature*, the sorted ids of the hubs that they touch. The number of hub paths
+* Every user and candidate gets a *signature*, the hubs that they touch, smallest first. The number of hub paths
   between two people is the number of hubs they share, so pairs found through ordinary vias get exact totals.
 * A candidate found through hubs alone matters only if few others beat it on hub paths and id. That order
-  is the same for all users with one signature, so it is worked out once for them, as a *shortlist*. A user takes
-  enough of it to be left with k candidates after exclusions; each of those outranks everyone further down.
-* The rare user who excludes nearly a whole shortlist is matched with all members of their hubs instead.
+  is the same for all users with one signature, so ``overlap_search`` finds its head once for them, as a *shortlist*.
+  It is just long enough to leave each of them k candidates after exclusions, who outrank everyone further down.
+* The rare user who excludes nearly all of the longest shortlist is matched with all members of their hubs instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.core.grouping import top_k_per_group, union_by_name
+from jetsieve.core.grouping import top_k_per_group
 from jetsieve.core.joins import Lookup, Tiling, tiled_join
 from jetsieve.core.scratch import materialize
+from jetsieve.operators.overlap_search import best_overlaps
 from jetsieve.operators.path_counting import Paths, leading_candidates
 
 HUB_PATHS = 16_000_000
@@ -52,16 +53,17 @@ def _contenders_around_hubs(paths: Paths, hubs: Lookup, other_vias: Tiling, k: i
     )
     counted = leading_candidates(ordinary, other_vias, k, head_start=F.zeroifnull(_n_shared_hubs()))
     shortlisted = (
-        _hub_contenders(users.table, candidates.table, paths.excluded, k, shortlist_length)
+        _hub_contenders(users.table, candidates.table, ordinary.excluded, k, max(shortlist_length, k + 1))
         .where(F.col("user_id") != F.col("candidate_id"))
         .join(paths.excluded, _PAIR, "left_anti")
-        .withColumnRenamed("hub_paths", "paths")
+        .withColumnRenamed("overlap", "paths")
     )
     return counted.unionByName(shortlisted).groupBy(*_PAIR).agg(F.max("paths").alias("paths"))
 
 
 def _signatures(step: DataFrame, person: str, hubs: Lookup, name: str) -> DataFrame:
-    return hubs.join(step, "inner").groupBy(person).agg(F.sort_array(F.collect_list("via")).alias(name))
+    smallest_first = F.sort_array(F.collect_list(F.struct("right_rows", "via")))["via"]
+    return hubs.join(step, "inner").groupBy(person).agg(smallest_first.alias(name))
 
 
 def _n_shared_hubs() -> Column:
@@ -69,7 +71,7 @@ def _n_shared_hubs() -> Column:
 
 
 def _match_on_hubs(users: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Rows of the two tables whose signatures share a hub, with ``hub_paths``. A pair counts at its lowest hub only."""
+    """``(user_id, candidate_id, overlap)`` wherever signatures share a hub. A pair counts at its first hub only."""
 
     def by_hub(people: DataFrame, signature: str) -> DataFrame:
         on_hubs = people.select("*", F.posexplode(signature).alias("place", "hub"))
@@ -78,31 +80,31 @@ def _match_on_hubs(users: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
         tiled_join(by_hub(users, "user_hubs"), by_hub(candidates, "candidate_hubs"), "hub")
         .where(~F.arrays_overlap("lower_user_hubs", "lower_candidate_hubs"))
-        .select(*users.columns, "candidate_id", _n_shared_hubs().alias("hub_paths"))
+        .select(*_PAIR, _n_shared_hubs().alias("overlap"))
     )
 
 
-def _shortlists(users: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
-    """For each user signature, the array of its first ``length`` candidates by hub paths and id."""
-    # Candidates with equal signatures tie on hub paths for everybody, so only their lowest ids can make a list.
-    leaders = top_k_per_group(candidates, ["candidate_hubs"], ["candidate_id"], length).drop("rank_no")
-    matches = _match_on_hubs(users.select("user_hubs").distinct(), leaders)
-    ranked = top_k_per_group(matches, ["user_hubs"], [F.desc("hub_paths"), "candidate_id"], length)
-    entries = F.sort_array(F.collect_list(F.struct("rank_no", "candidate_id", "hub_paths")))
-    return ranked.groupBy("user_hubs").agg(entries.alias("shortlist"))
+def _hub_contenders(users: DataFrame, candidates: DataFrame, excluded: DataFrame, k: int, longest: int) -> DataFrame:
+    """``(user_id, candidate_id, overlap)``, including every pair that can reach the top k on hub paths alone.
 
-
-def _hub_contenders(users: DataFrame, candidates: DataFrame, excluded: DataFrame, k: int, length: int) -> DataFrame:
-    """``(user_id, candidate_id, hub_paths)``, including every pair that can reach the top k on hub paths alone."""
-    shortlists = Lookup(_shortlists(users, candidates, length), "user_hubs", _MAX_BROADCAST_SHORTLISTS)
-    shortlisted = shortlists.table.select(F.explode("shortlist.candidate_id").alias("candidate_id")).distinct()
-    blocked = Lookup(shortlisted, "candidate_id").join(excluded, "inner").groupBy("user_id").count()
+    ``excluded`` has the signatures of both ends.
+    """
+    blocked = excluded.where(F.arrays_overlap("user_hubs", "candidate_hubs")).select(*_PAIR)
     # Besides the excluded entries, a user may meet themself on the shortlist.
-    needed = (F.coalesce("count", F.lit(0)) + k + 1).alias("needed")
-    demand = materialize(users.join(blocked, "user_id", "left").select("user_id", "user_hubs", needed), "demand")
-
-    is_served = F.col("needed") <= length
-    served = shortlists.join(demand.where(is_served), "inner")
-    taken = served.select("user_id", F.inline(F.slice("shortlist", 1, F.col("needed").cast("int"))))
-    in_full = _match_on_hubs(demand.where(~is_served), candidates)
-    return union_by_name([taken, in_full]).select("user_id", "candidate_id", "hub_paths")
+    needed = F.zeroifnull("count") + k + 1
+    demand = users.join(blocked.groupBy("user_id").count(), "user_id", "left")
+    demand = materialize(demand.withColumn("length", F.least(needed, F.lit(longest)).cast("int")), "demand")
+    queries = demand.groupBy(F.col("user_hubs").alias("hubs")).agg(F.max("length").alias("length"))
+    found = best_overlaps(queries, candidates.withColumnRenamed("candidate_hubs", "hubs"))
+    shortlists = Lookup(found.select(F.col("hubs").alias("user_hubs"), "best"), "user_hubs", _MAX_BROADCAST_SHORTLISTS)
+
+    def taken_by(some_users: DataFrame) -> DataFrame:
+        entries = F.inline(F.slice("best", 1, F.col("length")))
+        return shortlists.join(some_users, "inner").select("user_id", entries).drop("rank_no")
+
+    demanding = demand.where(needed > longest)
+    if demanding.isEmpty():
+        return taken_by(demand)
+    starved = taken_by(demanding).join(blocked, _PAIR, "left_semi").groupBy("user_id").count().where(needed > longest)
+    starved = materialize(users.join(starved, "user_id", "left_semi"), "starved-users")
+    return taken_by(demand).unionByName(_match_on_hubs(starved, candidates))

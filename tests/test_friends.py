@@ -4,11 +4,12 @@ import random
 from collections import defaultdict
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import local_table
-from jetsieve.operators import path_counting, path_ranking
+from jetsieve.operators import overlap_search, path_counting, path_ranking
 from jetsieve.operators.friends import estimate_reach, suggest_approximately, suggest_by_mutual_friends
 from jetsieve.operators.path_counting import Paths
 from jetsieve.operators.path_ranking import rank_by_paths
@@ -95,21 +96,43 @@ def test_two_giant_lists_are_not_paired_up(spark):
     assert_rows([row for row in as_tuples(suggestions) if row[0] in (0, 1, 998)], expected)
 
 
-def test_a_hundred_overlapping_hubs_are_not_paired_up(spark, monkeypatch):
-    """Each list shares half of its 400 members with the next one. Pairing them up would take 16 million rows."""
-    matches, match_on_hubs = [], path_ranking._match_on_hubs
+@pytest.fixture
+def hub_pairs(monkeypatch):
+    """Gathers every table of pairs that is made from the members of hubs."""
+    tables = []
+
+    def keeping(find_pairs):
+        return lambda *sides: tables.append(find_pairs(*sides)) or tables[-1]
+
+    monkeypatch.setattr(path_ranking, "_match_on_hubs", keeping(path_ranking._match_on_hubs))
+    monkeypatch.setattr(overlap_search, "_search", keeping(overlap_search._search))
+    return tables
 
-    def match_and_keep(users, candidates):
-        matches.append(match_on_hubs(users, candidates))
-        return matches[-1]
 
-    monkeypatch.setattr(path_ranking, "_match_on_hubs", match_and_keep)
+def test_randomly_overlapping_hubs_are_not_paired_up(spark, hub_pairs):
+    """Each of 16 lists holds a random half of 2,000 users, so nearly all four million pairs have a mutual friend."""
+    rng, n_users = np.random.default_rng(0), 2000
+    is_listed = rng.random((n_users, 16)) < 0.5
+    mutual = is_listed.astype(int) @ is_listed.T
+    np.fill_diagonal(mutual, 0)
+    # Everybody already lists the one whom they would be offered first.
+    known = mutual.argmax(axis=1)
+    mutual[range(n_users), known] = 0
+    edges = [(-1 - hub, user) for user, hub in np.argwhere(is_listed).tolist()] + list(enumerate(known.tolist()))
+    best = np.argsort(-mutual, axis=1, kind="stable")[:, :10].tolist()
+    expected = [(user, rank, c, int(mutual[user, c])) for user in range(n_users) for rank, c in enumerate(best[user], 1)]
+    assert_rows(suggest_approximately(local_table(spark, edges, EDGES), long_list=500), expected)
+    assert sum(pairs.count() for pairs in hub_pairs) < 30 * n_users
+
+
+def test_a_hundred_overlapping_hubs_are_not_paired_up(spark, hub_pairs):
+    """Each list shares half of its 400 members with the next one. Pairing them up would take 16 million rows."""
     members = spark.range(40_000).selectExpr("id div 400 AS via", "id div 400 * 200 + id % 400 AS user_id")
     nobody = local_table(spark, [], "user_id bigint, candidate_id bigint")
     ranked = rank_by_paths(Paths(members, members.toDF("via", "candidate_id"), nobody), 1, 100_000, 5)
     expected = [(n, 1, n // 200 * 200 + (n % 200 == 0), 1 + (200 <= n < 20_000)) for n in range(20_000)]
     assert_rows(ranked, [*expected, *((n, 1, 19_800, 1) for n in range(20_000, 20_200))])
-    assert sum(pairs.count() for pairs in matches) < 2_000
+    assert sum(pairs.count() for pairs in hub_pairs) < 2_000
 
 
 def test_a_pair_on_a_million_lists_is_not_pooled(spark, monkeypatch):
