@@ -1,7 +1,7 @@
 """Jobs that turn raw files into the input tables of a data folder, for all other jobs to run on.
 
-Friend lists arrive in deliveries that add up. Tokenised reviews are no input table, so they go to a versioned
-output folder. Every other job refuses to replace a table that exists.
+Friend lists arrive in deliveries that add up. Exports and tokenised reviews are no input tables, so they go to a
+versioned output folder. Every other job refuses to replace a table that exists.
 """
 
 from datetime import date
@@ -17,7 +17,7 @@ from jetsieve.operators.review_pages import locate_pages
 from jetsieve.operators.vocabulary import make_vocabulary
 from jetsieve.sources.csv_files import cast_columns, read_csv_as_text
 from jetsieve.sources.lexicon_files import read_lexicon
-from jetsieve.sources.review_exports import NULL_MARKERS, REVIEW_COLUMNS
+from jetsieve.sources.review_exports import NULL_MARKERS, REVIEW_COLUMNS, read_export_file
 from jetsieve.sources.saved_pages import read_saved_pages
 from jetsieve.sources.tables import read_table, table_path, write_table
 from jetsieve.sources.text_lines import read_numbered_lines
@@ -75,6 +75,15 @@ def import_pages_from_files(spark: SparkSession, input_path: str, data_dir: str)
     return pages
 
 
+def import_export_from_file(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load one exported review CSV file of any size, and write its typed ``reviews``, numbered in file order.
+
+    All tasks read a part of the file. Malformed records go to a ``quarantine`` and keep their numbers there.
+    """
+    with new_version(spark, output_dir) as folder:
+        return save_table(read_export_file(spark, input_path).quarantine(folder), f"{folder}/reviews")
+
+
 def import_tokenized_from_files(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
     """Load tokenised review CSV files of either layout, and write the typed ``reviews`` and their ``vocabulary``.
 

@@ -1,6 +1,7 @@
 """CSV with a header record, in the usual dialect: doubled quotes, and line breaks inside quoted fields.
 
-A file with quoted line breaks cannot be split, so reading is parallel across files, not within one.
+Files from elsewhere can have any size, so they are split over tasks by ``csv_records``. What ``write_csv`` wrote is
+already in one part per task, and Spark's own reader takes it back.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
-from jetsieve.functions.columns import named
+from jetsieve.functions.columns import computed_once, named
 from jetsieve.functions.conversions import DECIMAL_NUMBER
+from jetsieve.sources.csv_records import read_records, split_fields
 
 # Left to its defaults, Spark would treat backslashes and NULs as escapes, and rewrite quoted line breaks.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -41,12 +43,24 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     return rows.withColumns({name: F.from_json(named(name), types[name], {"mode": "FAILFAST"}) for name in lists})
 
 
-def read_csv_as_text(spark: SparkSession, path: str, null_markers: Sequence[str] = ()) -> DataFrame:
-    """Read files of unknown layout, with LF or CRLF line ends, as text columns named by their header."""
-    rows = spark.read.csv(path, header=True, multiLine=True, **QUOTING)
-    if not null_markers:
-        return rows
-    return rows.select(*(F.when(~named(c).isin(*null_markers), named(c)).alias(c) for c in rows.columns))
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in a file, or in one of a folder's files. Spark names those that are empty or repeated."""
+    return spark.read.csv(path, header=True, multiLine=True, recursiveFileLookup=True, **QUOTING).columns
+
+
+def read_csv_as_text(spark: SparkSession, path: str, null_markers: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    """Read files of any size and unknown layout, with LF or CRLF line ends, as text columns named by their header.
+
+    Empty fields and ``null_markers`` are null. Missing fields are null too and surplus ones are ignored, unless
+    ``strict`` makes either an error.
+    """
+    names = read_header(spark, path)
+    records = read_records(spark, path).withColumn("fields", computed_once(split_fields("record")))
+    if strict:
+        complaint = F.format_string(f"record %d of %s does not have {len(names)} fields", "record_no", "file")
+        records = records.where(F.assert_true(F.size("fields") == len(names), complaint).isNull())
+    values = (F.get("fields", place) for place in range(len(names)))
+    return records.select(*(F.when(~value.isin("", *null_markers), value).alias(n) for value, n in zip(values, names)))
 
 
 def infer_types(text_rows: DataFrame) -> dict[str, str]:

@@ -7,7 +7,7 @@ for the content, or one each for the content and the header.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetsieve.sources.csv_files import EXACT_DIALECT, cast_columns
+from jetsieve.sources.csv_files import cast_columns, read_csv_as_text, read_header
 
 LEADING_COLUMNS = {
     "row_index": "bigint",
@@ -22,7 +22,7 @@ LAYOUTS = {"one_field": {"content": "token"}, "two_field": {"content": "token_re
 
 def detect_layout(spark: SparkSession, path: str) -> str:
     """The layout that the header record of a file, or of a folder's first file, shows."""
-    names = [name.strip() for name in spark.read.csv(path, multiLine=True, **EXACT_DIALECT).columns]
+    names = [name.strip() for name in read_header(spark, path)]
     for layout, id_columns in LAYOUTS.items():
         if names[1:] == [*LEADING_COLUMNS, *id_columns.values()][1:]:
             return layout
@@ -32,13 +32,12 @@ def detect_layout(spark: SparkSession, path: str) -> str:
 def read_tokenized(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """The typed records, with ``content_ids`` and ``header_ids``, which is null if the layout has none.
 
-    Records end in LF or CRLF. Empty text is null and other text stays unchanged. A record with another number of
-    fields, or with a number or list that does not parse, is an error.
+    A file may have any size, and its records end in LF or CRLF. Empty text is null and other text stays unchanged.
+    A record with another number of fields, or with a number or list that does not parse, is an error.
     """
     id_columns = LAYOUTS[layout]
     types = LEADING_COLUMNS | dict.fromkeys(id_columns.values(), "string")
-    as_text = ", ".join(f"{name} string" for name in types)
-    records = cast_columns(spark.read.csv(path, as_text, multiLine=True, mode="FAILFAST", **EXACT_DIALECT), types)
+    records = cast_columns(read_csv_as_text(spark, path, strict=True).toDF(*types), types)
 
     def ids_of(field: str) -> Column:
         listed = F.coalesce(id_columns[field], F.lit("[]")) if field in id_columns else F.lit(None).cast("string")
