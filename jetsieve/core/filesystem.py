@@ -45,20 +45,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file holding ``text``; fails rather than replace an existing one."""
+def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Create a file holding ``content``; fails rather than replace an existing one."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
+def read_small_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, location = _resolve(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    return read_small_bytes(spark, path).decode()

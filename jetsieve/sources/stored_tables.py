@@ -1,25 +1,46 @@
-"""Parquet tables that change batch by batch, built on versioned folders.
+"""Parquet tables that change batch by batch, at a cost that follows the batch and not the table's history.
 
-A batch becomes visible when its version is committed, so a stop at any moment leaves the table as it was
-before the batch or as it is after it.
+A batch writes its own rows, a *segment*, into a new version, together with a manifest of the segments that are live
+from then on. It becomes visible when that version is committed, so a stop at any moment leaves the table as it was
+before the batch or as it is after it. Readers open the newest manifest and nothing else.
+
+The live segments are kept few by merging the newest ones. A merge takes in an older segment only once it has grown to
+half that one's size, so a row is rewritten a logarithmic number of times.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jetsieve.core.bounded import broadcast_if_small, local_table
-from jetsieve.core.filesystem import size_in_bytes
-from jetsieve.core.grouping import latest_per_key
-from jetsieve.sources.versions import committed_versions, has_version, label_of, new_version, version_number
+from jetsieve.core.filesystem import read_small_file, write_small_file
+from jetsieve.core.grouping import latest_per_key, union_by_name
+from jetsieve.sources.versions import VersionLog
+
+_MANIFEST = "_manifest.json"
+_BUCKET = "key_bucket"
+
+
+class Segment(NamedTuple):
+    """The rows in one version's folder. With several buckets, each that is not empty has a subfolder."""
+
+    version: str
+    n_rows: int
+    n_buckets: int = 1
+    empty_buckets: Sequence[int] = ()
+
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_FOLDED = "folded"
+class Manifest(NamedTuple):
+    """The live segments, oldest first, and the last batch of a stream that they hold."""
+
+    segments: list[Segment]
+    batch_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -27,125 +48,161 @@ class _StoredTable:
     spark: SparkSession
     root: str
     schema: str
+    _: KW_ONLY
+    max_segments: int = 16
 
     @cached_property
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @cached_property
+    def _versions(self) -> VersionLog:
+        return VersionLog(self.spark, self.root)
+
     @property
     def columns(self) -> list[str]:
         return self._struct.names
 
     def exists(self) -> bool:
-        return has_version(self.spark, self.root)
-
-    def _scan(self, *versions: str) -> DataFrame:
-        if not versions:
+        return self._versions.newest() is not None
+
+    def manifest(self) -> Manifest:
+        """What is live. Versions that are neither the newest nor named here may be expired."""
+        newest = self._versions.newest()
+        if newest is None:
+            return Manifest([])
+        saved = json.loads(read_small_file(self.spark, f"{newest}/{_MANIFEST}"))
+        return Manifest([Segment(**segment) for segment in saved["segments"]], saved["batch_id"])
+
+    def _scan_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        if not paths:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*versions)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._struct)
-
-    def _commit(self, rows: DataFrame, label: str) -> None:
-        with new_version(self.spark, self.root, label) as folder:
-            self._conform(rows).write.parquet(folder)
+        return self.spark.read.schema(self._struct).parquet(*paths, recursiveFileLookup=True)
+
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._scan_folders(segment.version for segment in segments)
+
+    def _write(self, rows: DataFrame, version: str, n_buckets: int) -> Segment:
+        rows.write.parquet(f"{self.root}/{version}")
+        return Segment(version, self._scan_folders([version]).count())
+
+    def _commit(self, kept: Manifest, rows: DataFrame, n_buckets: int = 1) -> Manifest:
+        """Make ``rows`` a segment that follows the ``kept`` ones."""
+        with self._versions.add() as folder:
+            added = self._write(rows.to(self._struct), folder.rpartition("/")[2], n_buckets)
+            segments = [segment for segment in (*kept.segments, added) if segment.n_rows]
+            saved = {"segments": [segment._asdict() for segment in segments], "batch_id": kept.batch_id}
+            write_small_file(self.spark, f"{folder}/{_MANIFEST}", json.dumps(saved))
+        return Manifest(segments, kept.batch_id)
+
+    def _is_stored(self, rows: DataFrame, batch_id: int | None) -> bool:
+        """A stream offers its last batch again after a stop; the manifest tells that it is stored."""
+        if batch_id is None or batch_id != self.manifest().batch_id:
+            return False
+        # The batch must still be computed, or the stream's stateful operators would not record it.
+        rows.write.format("noop").mode("append").save()
+        return True
+
+    def _plan_merge(self, segments: list[Segment], first: int | None = None) -> tuple[list[Segment], list[Segment]]:
+        """The segments to keep and those to merge: from ``first`` on, or the last two if there are too many."""
+        first = len(segments) if first is None else first
+        if len(segments) > self.max_segments:
+            first = min(first, self.max_segments - 1)
+        while first and segments[first - 1].n_rows <= 2 * sum(segment.n_rows for segment in segments[first:]):
+            first -= 1
+        return segments[:first], segments[first:]
 
-    def _commit_once(self, rows: DataFrame, batch_id: int | None) -> None:
-        """A stream offers its last batch again after a stop; the version's label tells that it is stored."""
-        label = "" if batch_id is None else f"batch{batch_id}"
-        if label and label == label_of(next(committed_versions(self.spark, self.root), "")):
-            # The batch must still be computed, or the stream's stateful operators would not record it.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._commit(rows, label)
+    def read(self) -> DataFrame:
+        return self._scan(self.manifest().segments)
 
 
 class AppendedTable(_StoredTable):
-    """A table that only gains rows: all its versions together."""
-
-    def read(self) -> DataFrame:
-        return self._scan(*committed_versions(self.spark, self.root))
+    """A table that only gains rows."""
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._commit_once(rows, batch_id)
+        if self._is_stored(rows, batch_id):
+            return
+        kept, merged = self._plan_merge(self._commit(Manifest(self.manifest().segments, batch_id), rows).segments)
+        if merged:
+            self._commit(Manifest(kept, batch_id), self._scan(merged).hint("rebalance"))
 
 
 class ReplacedTable(_StoredTable):
-    """A summary table that every batch writes anew: its newest version."""
-
-    def read(self) -> DataFrame:
-        newest = next(committed_versions(self.spark, self.root), None)
-        return self._scan(newest) if newest else self._scan()
+    """A summary table that every batch writes anew."""
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._commit_once(rows, batch_id)
+        if not self._is_stored(rows, batch_id):
+            self._commit(Manifest([], batch_id), rows)
 
 
 @dataclass(frozen=True)
 class KeyedTable(_StoredTable):
-    """A table with one row per non-null ``key``: a full snapshot, overlaid by the rows changed since.
+    """A table with one row per non-null ``key``: the one in the newest segment that has the key.
 
-    An upsert writes only its own rows. More than ``max_change_sets`` of them are folded into one, and the snapshot
-    is rewritten only once they have grown to ``max_changed_share`` of its size.
+    A large segment is partitioned by a hash of the key into buckets of about ``bucket_rows`` at most. Looking up a key
+    thus opens one bounded part of each of ``max_segments`` segments at most, however large the table has become.
     """
 
     key: Sequence[str]
-    max_change_sets: int = 16
-    max_changed_share: float = 0.25
+    bucket_rows: int = 100_000
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Files are sorted by key, so that Parquet's statistics can rule out the parts that a batch does not touch."""
-        return super()._conform(rows).sortWithinPartitions(*self.key)
-
-    def _live_versions(self) -> list[str]:
-        """The newest snapshot and then the change sets that still count, oldest first."""
-        versions, is_folded = [], False
-        for version in committed_versions(self.spark, self.root):
-            if label_of(version) == _SNAPSHOT:
-                return [version, *versions]
-            if not is_folded:
-                versions.insert(0, version)
-                is_folded = label_of(version) == _FOLDED
-        return versions
-
-    def _scan_numbered(self, *versions: str) -> DataFrame:
-        return self._scan(*versions).withColumn("_version", version_number(F.col("_metadata.file_path")))
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(name).cast(self._struct[name].dataType) for name in self.key)), F.lit(n_buckets))
 
-    def _newest(self, numbered: DataFrame) -> DataFrame:
-        return latest_per_key(numbered, self.key, ["_version"]).drop("_version")
+    def _write(self, rows: DataFrame, version: str, n_buckets: int) -> Segment:
+        """Files are sorted by key, so that Parquet's statistics can rule out the parts that a batch does not touch."""
+        if n_buckets == 1:
+            return super()._write(rows.sortWithinPartitions(*self.key), version, n_buckets)
+        folder, dealt = f"{self.root}/{version}", rows.withColumn(_BUCKET, self._bucket(n_buckets))
+        dealt.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET).parquet(folder)
+        sizes = dict(self.spark.read.schema(dealt.schema).parquet(folder).groupBy(_BUCKET).count().collect())
+        return Segment(version, sum(sizes.values()), n_buckets, [n for n in range(n_buckets) if n not in sizes])
+
+    def _scan_buckets(self, segment: Segment, buckets: Sequence[int]) -> DataFrame:
+        """The parts of a segment that hold some ``buckets`` of a partitioning that is as fine as its own, or finer."""
+        wanted = {bucket % segment.n_buckets for bucket in buckets}
+        if len(wanted) == segment.n_buckets:
+            return self._scan([segment])
+        return self._scan_folders(f"{segment.version}/{_BUCKET}={n}" for n in wanted.difference(segment.empty_buckets))
+
+    def _newest(self, scans: Iterable[DataFrame], only: DataFrame | None = None) -> DataFrame:
+        numbered = union_by_name(scan.withColumn("_segment", F.lit(number)) for number, scan in enumerate(scans))
+        if only is not None:
+            numbered = numbered.join(only, list(self.key), "left_semi")
+        return latest_per_key(numbered, self.key, ["_segment"]).drop("_segment")
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
-        if len(versions) <= 1:
-            return self._scan(*versions)
-        changed = self._newest(self._scan_numbered(*versions[1:]))
-        unchanged = self._scan(versions[0]).join(self._scan(*versions[1:]), list(self.key), "left_anti")
+        segments = self.manifest().segments
+        if len(segments) <= 1:
+            return self._scan(segments)
+        unchanged = self._scan(segments[:1]).join(self._scan(segments[1:]), list(self.key), "left_anti")
+        changed = self._newest(self._scan([segment]) for segment in segments[1:])
         return changed.unionByName(unchanged).select(*self.columns)
 
     def with_stored(self, batch: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``stored``: some or all columns of the table's row with the same key as a struct, null for a new key.
 
-        Only the range of keys that the batch spans is read, and the stored rows are not shuffled as long as the
-        batch's keys can be broadcast. ``batch`` is read several times, so it should be cached or written.
+        Only the buckets of the batch's keys are read, and in them only the range that the keys span. The stored rows
+        are not shuffled as long as the batch's keys can be broadcast. ``batch`` is read several times, so it should be
+        cached or written.
         """
-        versions, key = self._live_versions(), list(self.key)
+        segments, key = self.manifest().segments, list(self.key)
         columns = columns or [name for name in self.columns if name not in key]
-        if not versions:
+        if not segments:
             return batch.withColumn("stored", F.lit(None).cast(StructType([self._struct[name] for name in columns])))
-        in_range = F.col(key[0]).between(*batch.agg(F.min(key[0]), F.max(key[0])).first())
-        numbered = self._scan_numbered(*versions).where(in_range).select(*key, *columns, "_version")
-        stored = self._newest(numbered.join(broadcast_if_small(batch.select(*key)), key, "left_semi"))
+        finest = self._bucket(max(segment.n_buckets for segment in segments))
+        low, high, buckets = batch.agg(F.min(key[0]), F.max(key[0]), F.collect_set(finest)).first()
+        scans = (self._scan_buckets(segment, buckets).where(F.col(key[0]).between(low, high)) for segment in segments)
+        stored = self._newest((scan.select(*key, *columns) for scan in scans), broadcast_if_small(batch.select(*key)))
         return batch.join(stored.select(*key, F.struct(*columns).alias("stored")), key, "left")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which have distinct keys, replacing stored rows with the same key."""
-        self._commit(rows, _CHANGES if self.exists() else _SNAPSHOT)
-        snapshot, *changes = self._live_versions()
-        if len(changes) <= self.max_change_sets:
-            return
-        changed_bytes = sum(size_in_bytes(self.spark, version) for version in changes)
-        if changed_bytes < self.max_changed_share * size_in_bytes(self.spark, snapshot):
-            self._commit(self._newest(self._scan_numbered(*changes)), _FOLDED)
-        else:
-            self._commit(self.read().repartitionByRange(*self.key), _SNAPSHOT)
+        segments = self._commit(self.manifest(), rows).segments
+        overfull = (n for n, segment in enumerate(segments) if segment.n_rows > segment.n_buckets * self.bucket_rows)
+        kept, merged = self._plan_merge(segments, next(overfull, None))
+        if merged:
+            # With powers of two, a bucket of a finer segment lies within one bucket of a coarser one.
+            n_buckets = 1 << ((sum(segment.n_rows for segment in merged) - 1) // self.bucket_rows).bit_length()
+            self._commit(Manifest(kept), self._newest(self._scan([segment]) for segment in merged), n_buckets)

@@ -9,10 +9,9 @@ together, and nothing is ever deleted. One location has one writer at a time.
 import logging
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jetsieve.core.filesystem import exists, list_names, write_small_file
 from jetsieve.core.scratch import save_table, scratch_path
@@ -20,17 +19,50 @@ from jetsieve.core.scratch import save_table, scratch_path
 _log = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(\d+)(?:-.+)?")
+_VERSION_NAME = re.compile(r"v(\d+)")
 
 
-def _numbered_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    matches = map(_VERSION_NAME.fullmatch, list_names(spark, root))
-    return sorted(((int(match[1]), f"{root}/{match[0]}") for match in matches if match), reverse=True)
+class VersionLog:
+    """The versions below ``root``. The folder is listed once; from then on only the next numbers are looked for, so a
+    stream or a training run that commits again and again does not slow down as its versions pile up.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        matches = map(_VERSION_NAME.fullmatch, list_names(spark, root))
+        self._numbers = sorted(int(match[1]) for match in matches if match)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/v{number:06d}"
+
+    def _next_number(self) -> int:
+        number = self._numbers[-1] + 1 if self._numbers else 1
+        while exists(self.spark, self._folder(number)):
+            self._numbers.append(number)
+            number += 1
+        return number
+
+    def committed(self) -> Iterator[str]:
+        """Paths of the committed versions, newest first."""
+        self._next_number()
+        folders = map(self._folder, reversed(self._numbers))
+        return (folder for folder in folders if exists(self.spark, f"{folder}/{COMMIT_MARKER}"))
+
+    def newest(self) -> str | None:
+        return next(self.committed(), None)
+
+    @contextmanager
+    def add(self) -> Iterator[str]:
+        """Yield a new folder and commit it if the block succeeds."""
+        folder = self._folder(self._next_number())
+        yield folder
+        write_small_file(self.spark, f"{folder}/{COMMIT_MARKER}", "")
+        _log.info("committed %s", folder)
 
 
 def committed_versions(spark: SparkSession, root: str) -> Iterator[str]:
     """Paths of the committed versions below ``root``, newest first."""
-    return (path for _, path in _numbered_folders(spark, root) if exists(spark, f"{path}/{COMMIT_MARKER}"))
+    return VersionLog(spark, root).committed()
 
 
 def has_version(spark: SparkSession, root: str) -> bool:
@@ -44,26 +76,9 @@ def latest_version(spark: SparkSession, root: str) -> str:
     raise FileNotFoundError(f"no committed version in {root}")
 
 
-def label_of(version: str) -> str:
-    """The label that a version was given by ``new_version``; empty if none."""
-    return version.rpartition("/")[2].partition("-")[2]
-
-
-def version_number(file_path: Column) -> Column:
-    """The number of the version whose folder directly holds a file."""
-    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
-    return F.regexp_extract(folder, _VERSION_NAME.pattern, 1).cast("bigint")
-
-
-@contextmanager
-def new_version(spark: SparkSession, root: str | None, label: str = "") -> Iterator[str]:
+def new_version(spark: SparkSession, root: str | None) -> AbstractContextManager[str]:
     """Yield a new folder below ``root`` (scratch space if None) and commit it if the block succeeds."""
-    root = root or scratch_path(spark, "output")
-    number = 1 + max((number for number, _ in _numbered_folders(spark, root)), default=0)
-    folder = f"{root}/v{number:06d}" + (f"-{label}" if label else "")
-    yield folder
-    write_small_file(spark, f"{folder}/{COMMIT_MARKER}", "")
-    _log.info("committed %s", folder)
+    return VersionLog(spark, root or scratch_path(spark, "output")).add()
 
 
 def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:

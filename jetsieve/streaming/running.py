@@ -1,12 +1,13 @@
 """Reading a table as a stream, and running a stream so that it resumes where it stopped."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,17 +49,17 @@ def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key`` once, however late its copies arrive.
 
     Spark's streaming deduplication has no map-side step and would send all copies of a row to one task. So the
-    copies within each Arrow batch are dropped first, where they are read.
+    copies within each Arrow batch are dropped first, where they are read. Only the keys leave the JVM for that.
     """
-    key = list(key)
 
-    def first_of_each_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_of_its_key(keys: pa.Array) -> pa.Array:
+        rows, names = np.arange(len(keys)), [field.name for field in keys.type]
+        numbered = pa.Table.from_struct_array(keys).append_column("_row", pa.array(rows))
+        firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(rows, firsts["_row_min"].to_numpy()))
 
-    return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates(key)
+    return stream.where(is_first_of_its_key.asNondeterministic()(F.struct(*key))).dropDuplicates(list(key))
 
 
 @contextmanager

@@ -2,15 +2,18 @@
 
 import random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import local_table
 from jetsieve.core.scratch import materialize, shared_folder
+from jetsieve.sources import versions
 from jetsieve.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable
-from jetsieve.sources.versions import committed_versions, label_of, publish, read_published
+from jetsieve.sources.versions import publish, read_published
 from tests.support import assert_rows, physical_plan, session_setting, stopping_at_commit
 
 
@@ -43,9 +46,10 @@ def test_readers_see_only_committed_versions(spark, output_dir):
     assert (read_published(spark, output_dir, "numbers").count(), first.count()) == (3, 1)
 
 
-def test_keyed_table_across_snapshots(spark, output_dir):
+@pytest.mark.parametrize(("bucket_rows", "final_sizes"), [(1, [4]), (1000, [4, 1])])
+def test_keyed_table_across_merges(spark, output_dir, bucket_rows, final_sizes):
     schema = "key int, value string"
-    table, expected = KeyedTable(spark, output_dir, schema, ["key"], max_change_sets=2), {}
+    table, expected = KeyedTable(spark, output_dir, schema, ["key"], bucket_rows, max_segments=3), {}
     assert table.read().isEmpty()
     for changes in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None}, {4: "d"}, {1: "e"}]:
         batch = local_table(spark, list(changes.items()), schema)
@@ -55,20 +59,53 @@ def test_keyed_table_across_snapshots(spark, output_dir):
         table.upsert(batch)
         expected |= changes
         assert_rows(table.read(), expected.items())
-    labels = [label_of(version) for version in committed_versions(spark, output_dir)]
-    assert labels[::-1] == ["snapshot", "changes", "changes", "changes", "snapshot", "changes"]
+    assert [segment.n_rows for segment in table.manifest().segments] == final_sizes
 
 
-def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, output_dir):
-    table = KeyedTable(spark, output_dir, "id bigint, value int", ["id"], max_change_sets=2)
+def test_small_changes_are_merged_without_rewriting_a_large_segment(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "id bigint, value int", ["id"], max_segments=3)
     for value, n_rows in enumerate([100_000, 6, 5, 4, 3, 2, 1]):
         table.upsert(spark.range(n_rows, numPartitions=1).withColumn("value", F.lit(value)))
-    labels = [label_of(version) for version in committed_versions(spark, output_dir)]
-    assert (labels.count("snapshot"), labels.count("folded")) == (1, 2)
+    assert [segment[:2] for segment in table.manifest().segments] == [("v000001", 100_000), ("v000008", 6), ("v000009", 1)]
     assert table.read().count() == 100_000
     assert_rows(table.read().where("value > 0"), [(key, 6 - key) for key in range(6)])
 
 
+def test_scattered_keys_read_no_more_as_the_table_grows(spark, output_dir):
+    table, n_stored = KeyedTable(spark, output_dir, "id bigint, value bigint", ["id"], 500, max_segments=2), 0
+    for n_added in (3_000, 300, 9_000, 300, 50_000, 300):
+        table.upsert(spark.range(n_stored, n_stored + n_added, numPartitions=1).withColumn("value", -F.col("id")))
+        n_stored += n_added
+        keys = [0, n_stored // 2, n_stored - 1]
+        compared = table.with_stored(local_table(spark, [(key,) for key in keys], "id int"))
+        assert_rows(compared.select("id", "stored.value"), [(key, -key) for key in keys])
+        rows_read = [pq.read_metadata(urlparse(file).path).num_rows for file in compared.inputFiles()]
+        assert len(rows_read) <= len(keys) + 1 and max(rows_read) < 600
+    assert table.read().count() == n_stored
+
+
+def test_a_stop_during_a_merge_loses_nothing_and_the_next_batch_completes_it(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "id bigint, value int", ["id"], bucket_rows=10)
+    with stopping_at_commit(2):
+        table.upsert(spark.range(30).withColumn("value", F.lit(1)))
+    assert table.read().count() == 30
+    restarted = KeyedTable(spark, output_dir, table.schema, ["id"], bucket_rows=10)
+    restarted.upsert(spark.range(1).withColumn("value", F.lit(2)))
+    assert [segment.n_buckets for segment in table.manifest().segments] == [4]
+    assert_rows(table.read(), [(key, 1 + (key == 0)) for key in range(30)])
+
+
+def test_appended_batches_are_merged_and_their_versions_listed_once(spark, output_dir, monkeypatch):
+    listings, list_names = [], versions.list_names
+    monkeypatch.setattr(versions, "list_names", lambda *arguments: listings.append(arguments) or list_names(*arguments))
+    table = AppendedTable(spark, output_dir, "id bigint", max_segments=3)
+    for batch_id in sorted([*range(10)] * 2):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(table.read().inputFiles()) <= 3
+    assert_rows(table.read(), [(key,) for key in range(10)])
+    assert len(listings) == 1
+
+
 def test_a_batch_reads_only_its_range_of_keys(spark, output_dir):
     table = KeyedTable(spark, output_dir, "id bigint, value bigint", ["id"])
     table.upsert(spark.range(100).withColumn("value", -F.col("id")))
