@@ -123,7 +123,7 @@ def fit_regression(
     0 or 1, and ``is_train``, false for validation rows. The fit minimises the training rows' summed cross-entropy plus
     ``ridge`` / 2 times the squared weights, each in units of its feature's deviation with ``standardize``. The
     intercept is penalised only if a class is absent, when it would have no finite best value. The fit ends once the
-    next update would gain less than ``tolerance`` per row, or after ``MAX_PASSES``.
+    next update would gain less than ``tolerance`` per row. Not getting there in ``MAX_PASSES`` is an error.
     """
     examples = examples.select("features", "label", "is_train")
     scan = partial(_scan, examples, examples.rdd.getNumPartitions())
@@ -139,7 +139,7 @@ def fit_regression(
         gradient = sums.gradient + penalties * coefficients
         step = np.linalg.solve(sums.hessian + np.diag(penalties), gradient)
         if len(snapshots) > 1 and gradient @ step / 2 <= tolerance * sums.n_train:
-            break
+            return snapshots
         trial = coefficients - share * step
         trial_sums, passes = scan(trial), passes + 1
         before, after = objective(sums, coefficients), objective(trial_sums, trial)
@@ -148,4 +148,4 @@ def fit_regression(
             snapshots.append(sums.snapshot(coefficients, passes))
         else:
             share /= 2
-    return snapshots
+    raise ArithmeticError(f"the regression has not converged in {MAX_PASSES} passes; raise ridge or tolerance")

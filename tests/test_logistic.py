@@ -29,3 +29,10 @@ def test_the_fit_is_a_minimum_and_counts_its_scans(spark, monkeypatch):
     gradient = [error.sum(), *(error @ features[train] + 2.0 * np.array(last.model.weights))]
     assert gradient == pytest.approx([0] * 4, abs=1e-5)
     assert last[2:] == pytest.approx((loss[train].mean(), loss[~train].mean(), ((logit > 0.5) == label)[~train].mean()))
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("jetsieve.models.logistic.MAX_PASSES", 2)
+    examples = local_table(spark, [([1.0], 1, True), ([-1.0], 0, True)], "features array<double>, label int, is_train boolean")
+    with pytest.raises(ArithmeticError, match="has not converged"):
+        fit_regression(examples, 1, ridge=0.001)
