@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jetsieve.core.bounded import local_table
-from jetsieve.core.grouping import union_by_name
 from jetsieve.core.ordering import running_totals
 from jetsieve.functions.conversions import is_finite
 from jetsieve.functions.scores import LOGIT_THRESHOLD, cross_entropy, predicted_class
@@ -85,25 +83,6 @@ def learning_curves(scores: DataFrame, by: Sequence[str], epoch: str) -> DataFra
     return curves.withColumn("is_best", F.row_number().over(by_loss) == 1)
 
 
-def stage_history(examples: DataFrame, logits: Sequence[Column | str]) -> DataFrame:
-    """``(stage_no, train_loss, valid_loss, valid_accuracy)`` for the logits of successive stages of a model.
-
-    ``examples`` have a ``split_name`` and are read once for all stages. A measure of an empty split is null.
-    """
-    scores = examples.select("split_name", "label", F.posexplode(F.array(*logits)).alias("stage", "logit"))
-    measured = scores.groupBy("stage", "split_name").agg(mean_loss().alias("loss"), accuracy().alias("accuracy"))
-    every_stage = local_table(examples.sparkSession, [(stage,) for stage in range(len(logits))], "stage int")
-
-    def measure(split: str, name: str) -> Column:
-        return F.max(F.when(F.col("split_name") == split, F.col(name))).alias(f"{split}_{name}")
-
-    return (
-        union_by_name([measured, every_stage])
-        .groupBy((F.col("stage") + 1).alias("stage_no"))
-        .agg(measure("train", "loss"), measure("valid", "loss"), measure("valid", "accuracy"))
-    )
-
-
 def best_thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the logit that gives the greatest F1 as a threshold (the least on a tie), with its counts.
 

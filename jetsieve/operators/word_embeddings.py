@@ -21,8 +21,8 @@ class WordVectors(TokenLookup):
 
     def __init__(self, vectors: DataFrame, size: int = VECTOR_SIZE, max_broadcast: int | None = None):
         fitting = MAX_BROADCAST_BYTES // (4 * size)
-        super().__init__(vectors.select("word", "vector"), fitting if max_broadcast is None else max_broadcast)
-        self.size = size
+        self.table, self.size = vectors.select("word", "vector"), size
+        super().__init__(self.table, fitting if max_broadcast is None else max_broadcast)
 
     def mean_pool(self, texts: DataFrame, key: Sequence[str], tokens: str, name: str) -> DataFrame:
         """Add the struct ``name``: ``n_found``, the tokens that have a vector, and the mean ``vector`` of all."""

@@ -1,16 +1,20 @@
 """Steps that the jobs on review texts have in common."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jetsieve.core.scratch import materialize
-from jetsieve.models.networks import Network
+from jetsieve.models.networks import Network, Weights
+from jetsieve.models.recipes import load_recipe
 from jetsieve.models.recurrent import SequenceInputs
+from jetsieve.models.weights import load_weights
 from jetsieve.operators.normalization import BODY, Normalizer, TextRecipe
 from jetsieve.operators.vocabulary import encode, make_vocabulary
 from jetsieve.operators.word_embeddings import embed_vocabulary
 from jetsieve.sources.tables import read_table
+from jetsieve.sources.versions import latest_version
 from jetsieve.sources.word_vectors import parse_word_vectors
 
 REVIEW_KEY = ("review_id",)
@@ -43,6 +47,15 @@ def load_sequence_inputs(spark: SparkSession, data_dir: str, *networks: Network)
     return SequenceInputs.from_tables(lexicon, load_vector_lines(spark, data_dir), *networks)
 
 
+def load_network(spark: SparkSession, data_dir: str, network: Network, weights_dir: str | None) -> tuple[Network, Weights]:
+    """The network with the weights of ``model_weights``, or with those and the recipe that training saved."""
+    if not weights_dir:
+        return network, load_weights(read_table(spark, data_dir, "model_weights"), network)
+    folder = latest_version(spark, weights_dir)
+    network = replace(network, recipe=load_recipe(spark, folder))
+    return network, load_weights(spark.read.parquet(f"{folder}/weights"), network)
+
+
 def load_normalized(spark: SparkSession, data_dir: str, recipe: TextRecipe = BODY) -> DataFrame:
     """The normalised reviews for a single pass; ``Corpus`` writes them down for several."""
     return load_normalizer(spark, data_dir).normalize(load_reviews(spark, data_dir), REVIEW_KEY, recipe)

@@ -1,7 +1,6 @@
 """Jobs that score reviews with the recurrent networks."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,28 +8,19 @@ from pyspark.sql import functions as F
 from jetsieve.core.grouping import union_by_name
 from jetsieve.functions.scores import probability, recommendation_label
 from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
-from jetsieve.models.recipes import load_recipe
 from jetsieve.models.weights import load_weights
 from jetsieve.operators.cleaning import clean_extracted
 from jetsieve.operators.evaluation import classification_report
 from jetsieve.operators.review_pages import SHOWING_KEY, extract_reviews
-from jetsieve.plans.corpus import REVIEW_KEY, load_reviews, load_sequence_inputs
+from jetsieve.plans.corpus import REVIEW_KEY, load_network, load_reviews, load_sequence_inputs
 from jetsieve.sources.tables import read_table
-from jetsieve.sources.versions import latest_version
 
 
 def _score(
     reviews: DataFrame, key: Sequence[str], data_dir: str, network: Network, weights_dir: str | None
 ) -> DataFrame:
-    """Score with the weights of ``model_weights``, or with those and the recipe that training saved."""
-    spark = reviews.sparkSession
-    if weights_dir:
-        folder = latest_version(spark, weights_dir)
-        network, tensors = replace(network, recipe=load_recipe(spark, folder)), spark.read.parquet(f"{folder}/weights")
-    else:
-        tensors = read_table(spark, data_dir, "model_weights")
-    weights = load_weights(tensors, network)
-    return load_sequence_inputs(spark, data_dir, network).score(reviews, key, network, weights)
+    network, weights = load_network(reviews.sparkSession, data_dir, network, weights_dir)
+    return load_sequence_inputs(reviews.sparkSession, data_dir, network).score(reviews, key, network, weights)
 
 
 def score_reviews_recurrent(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Each writes its ``model`` or ``weights``, the ``scores`` of all reviews, and per split the ``metrics`` (loss,
 accuracy, precision, recall, F1) and ``confusion_matrix``, as well as the ``history`` of its loss. The regressions
-also write the tokenised ``reviews`` and the ``missing_words`` that have no vector. Only the training split is
-learnt from.
+also write the tokenised ``reviews`` and the ``missing_words`` that have no vector, and the networks their ``curve``,
+with a point per update where ``history`` has one per epoch. Only the training split is learnt from.
 """
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from itertools import pairwise
 
@@ -20,14 +21,16 @@ from jetsieve.core.grouping import latest_per_key, union_by_name
 from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.scores import predicted_class, recommendation_label
 from jetsieve.models.logistic import Snapshot
-from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network
+from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network, Weights
 from jetsieve.models.pooled import PooledClassifier, fit_pooled, pooled_features
 from jetsieve.models.recipes import save_recipe
+from jetsieve.models.recurrent import SequenceInputs
 from jetsieve.models.recurrent_training import TrainingSettings, train_network
+from jetsieve.models.training_progress import CURVE_SCHEMA, summarize_epochs
 from jetsieve.models.weights import load_weights, weights_table
 from jetsieve.operators.cleaning import clean, clean_extracted
-from jetsieve.operators.evaluation import classification_report, confusion_cells, stage_history
-from jetsieve.operators.normalization import BODY, BODY_AND_HEADER, BODY_WITHOUT_DIGITS
+from jetsieve.operators.evaluation import classification_report, confusion_cells
+from jetsieve.operators.normalization import BODY, BODY_AND_HEADER, BODY_WITHOUT_DIGITS, TextRecipe
 from jetsieve.operators.review_pages import extract_reviews, latest_showings
 from jetsieve.operators.splits import DEFAULT_SEEDS, TWO_FIELD_SEEDS, SplitSeeds, split_name
 from jetsieve.operators.word_embeddings import tokens_without_vector
@@ -35,6 +38,7 @@ from jetsieve.plans.corpus import (
     REVIEW_KEY,
     Corpus,
     load_embeddings,
+    load_network,
     load_normalizer,
     load_reviews,
     load_sequence_inputs,
@@ -43,6 +47,8 @@ from jetsieve.sources.csv_files import write_csv
 from jetsieve.sources.tables import read_table
 from jetsieve.sources.versions import latest_version, new_version, publish, read_published
 
+_log = logging.getLogger(__name__)
+
 _MEASURES = "train_loss double, valid_loss double, valid_accuracy double"
 _EXAMPLE = (*REVIEW_KEY, "split_name", "label")
 
@@ -146,15 +152,18 @@ def saved_fit_validation_curves(spark: SparkSession, data_dir: str, output_dir:
     return union_by_name(curves)
 
 
+def _latest_scrapes(spark: SparkSession, data_dir: str, recipe: TextRecipe) -> DataFrame:
+    scrapes = clean(read_table(spark, data_dir, "raw_reviews")).rows
+    return latest_per_key(scrapes.select(*REVIEW_KEY, "scraped_at", "recommended", *recipe.fields), REVIEW_KEY, ["scraped_at"])
+
+
 def score_scraped_reviews(
     spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score each review's latest clean scrape with the classifier that a training job saved in ``model_dir``."""
     classifier = PooledClassifier.load(spark, f"{latest_version(spark, model_dir)}/model")
-    scrapes = clean(read_table(spark, data_dir, "raw_reviews")).rows.select(
-        *REVIEW_KEY, "scraped_at", recommendation_label().alias("label"), *classifier.recipe.fields
-    )
-    current = latest_per_key(scrapes, REVIEW_KEY, ["scraped_at"]).drop("scraped_at")
+    scrapes = _latest_scrapes(spark, data_dir, classifier.recipe)
+    current = scrapes.select(*REVIEW_KEY, recommendation_label().alias("label"), *classifier.recipe.fields)
     scores = classifier.score(current, REVIEW_KEY, load_normalizer(spark, data_dir))
     return publish(scores.withColumn("prediction", predicted_class(F.col("logit"))), output_dir, "scores")
 
@@ -166,6 +175,31 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
     return score_scraped_reviews(spark, data_dir, f"{root}/training", f"{root}/scoring")
 
 
+def _fit_network(
+    examples: DataFrame,
+    inputs: SequenceInputs,
+    network: Network,
+    settings: TrainingSettings,
+    root: str,
+    folder: str,
+    start: Weights | None = None,
+) -> DataFrame:
+    """Train with the progress saved below ``root``, write the results to ``folder`` and return the scores."""
+    spark, train, valid = examples.sparkSession, _in_split(examples, "train"), _in_split(examples, "valid")
+    trained = train_network(train, valid, REVIEW_KEY, network, inputs, settings, f"{root}/progress", start)
+    local_table(spark, trained.curve, CURVE_SCHEMA).coalesce(1).write.parquet(f"{folder}/curve")
+    epochs = summarize_epochs(trained.curve, settings.epochs)
+    local_table(spark, epochs, f"epoch_no int, {_MEASURES}").coalesce(1).write.parquet(f"{folder}/history")
+    save_recipe(spark, folder, network.recipe)
+    write_small_file(spark, f"{folder}/training_settings.json", json.dumps(asdict(settings)))
+    saved = save_table(weights_table(spark, network, trained.weights), f"{folder}/weights")
+    return _write_evaluation(examples.withColumn("logit", inputs.logit(network, load_weights(saved, network))), folder)
+
+
+def _sequence_examples(reviews: DataFrame, inputs: SequenceInputs, network: Network, seeds: SplitSeeds) -> DataFrame:
+    return materialize(_examples(inputs.attach(reviews, REVIEW_KEY, network), seeds, network.recipe.token_columns), "examples")
+
+
 def _train_recurrent(
     spark: SparkSession,
     data_dir: str,
@@ -174,46 +208,95 @@ def _train_recurrent(
     seeds: SplitSeeds,
     settings: TrainingSettings,
 ) -> DataFrame:
-    inputs = load_sequence_inputs(spark, data_dir, network)
-    attached = inputs.attach(load_reviews(spark, data_dir), REVIEW_KEY, network)
-    examples = materialize(_examples(attached, seeds, network.recipe.token_columns), "examples")
-    epochs = train_network(_in_split(examples, "train"), REVIEW_KEY, network, inputs.vectors.read, settings)
-
-    validation = stage_history(_in_split(examples, "valid"), [inputs.logit(network, epoch.weights) for epoch in epochs])
-    losses = local_table(spark, list(enumerate((e.train_loss for e in epochs), 1)), "stage_no int, train_loss double")
-    history = losses.join(validation.drop("train_loss"), "stage_no").withColumnRenamed("stage_no", "epoch_no")
-    with new_version(spark, output_dir) as folder:
-        history.write.parquet(f"{folder}/history")
-        save_recipe(spark, folder, network.recipe)
-        write_small_file(spark, f"{folder}/training_settings.json", json.dumps(asdict(settings)))
-        saved = save_table(weights_table(spark, network, epochs[-1].weights), f"{folder}/weights")
-        logit = inputs.logit(network, load_weights(saved, network))
-        return _write_evaluation(examples.withColumn("logit", logit), folder)
+    root, inputs = output_dir or scratch_path(spark, "network"), load_sequence_inputs(spark, data_dir, network)
+    examples = _sequence_examples(load_reviews(spark, data_dir), inputs, network, seeds)
+    with new_version(spark, root) as folder:
+        return _fit_network(examples, inputs, network, settings, root, folder)
+
+
+def _settings(epochs: int, others: Mapping[str, float] | None) -> TrainingSettings:
+    return TrainingSettings(**{"epochs": epochs, **(others or {})})
 
 
 def train_recurrent_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 6,
+    settings: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Train the two-layer LSTM on review bodies, and return every review's score under the saved weights.
 
-    Give ``output_dir`` to ``score_reviews_recurrent`` as ``weights_dir`` to use them.
+    Give ``output_dir`` to ``score_reviews_recurrent`` as ``weights_dir`` to use them, or to this job again to resume a
+    stopped run. ``settings`` may set ``n_shards``, ``updates_per_epoch``, ``batch_size``, ``learning_rate``,
+    ``dropout`` and ``seed``.
     """
-    return _train_recurrent(spark, data_dir, output_dir, ONE_FIELD, DEFAULT_SEEDS, TrainingSettings(epochs))
+    return _train_recurrent(spark, data_dir, output_dir, ONE_FIELD, DEFAULT_SEEDS, _settings(epochs, settings))
 
 
 def train_recurrent_no_digits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 20,
+    settings: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Train the two-layer LSTM for longer, on bodies whose digits are deleted before tokenising."""
     network = replace(ONE_FIELD, recipe=BODY_WITHOUT_DIGITS)
-    return _train_recurrent(spark, data_dir, output_dir, network, DEFAULT_SEEDS, TrainingSettings(epochs))
+    return _train_recurrent(spark, data_dir, output_dir, network, DEFAULT_SEEDS, _settings(epochs, settings))
 
 
 def train_two_field_recurrent(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 15,
+    settings: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Train the LSTMs over body and header, and return every review's score under the saved weights.
 
-    Give ``output_dir`` to ``score_two_field_recurrent`` as ``weights_dir`` to use them.
+    Give ``output_dir`` to ``score_two_field_recurrent`` as ``weights_dir`` to use them, or to this job again to resume
+    a stopped run. ``settings`` are those of ``train_recurrent_classifier``.
+    """
+    return _train_recurrent(spark, data_dir, output_dir, TWO_FIELD, TWO_FIELD_SEEDS, _settings(epochs, settings))
+
+
+def recurrent_validation_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Train and save both recurrent networks, and read back the curve saved with each: a row per update of its weights.
+
+    After a stop, a run with the same ``output_dir`` goes on from the last complete update.
+    """
+    root, curves = output_dir or scratch_path(spark, "networks"), []
+    for model, train in {"one_field": train_recurrent_classifier, "two_field": train_two_field_recurrent}.items():
+        train(spark, data_dir, f"{root}/{model}", settings=settings)
+        curves.append(read_published(spark, f"{root}/{model}", "curve").select(F.lit(model).alias("model"), "*"))
+    return union_by_name(curves)
+
+
+def fine_tune_saved_network(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    weights_dir: str | None = None,
+    epochs: int = 5,
+    settings: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Train a saved two-field network further on the latest clean scrapes, and compare its scores before and after.
+
+    The network is that of ``model_weights``, or the one trained into ``weights_dir``; neither is changed. Besides what
+    other training jobs write, ``comparison`` holds each split's loss and accuracy at the ``stage`` before and after.
     """
-    return _train_recurrent(spark, data_dir, output_dir, TWO_FIELD, TWO_FIELD_SEEDS, TrainingSettings(epochs))
+    network, start = load_network(spark, data_dir, TWO_FIELD, weights_dir)
+    root, inputs = output_dir or scratch_path(spark, "tuned-network"), load_sequence_inputs(spark, data_dir, network)
+    examples = _sequence_examples(_latest_scrapes(spark, data_dir, network.recipe), inputs, network, TWO_FIELD_SEEDS)
+    before = materialize(examples.select(*_EXAMPLE, inputs.logit(network, start).alias("logit")), "scores-before")
+    with new_version(spark, root) as folder:
+        after = _fit_network(examples, inputs, network, _settings(epochs, settings), root, folder, start)
+        stages = union_by_name([before.withColumn("stage", F.lit("before")), after.withColumn("stage", F.lit("after"))])
+        comparison = save_table(classification_report(stages, ["split_name", "stage"]), f"{folder}/comparison")
+    for row in _in_split(comparison, "test").orderBy(F.desc("stage")).collect():
+        _log.info("test rows %s tuning: loss %.4f, accuracy %.4f", row.stage, row.log_loss, row.accuracy)
+    both = after.join(before.select(*REVIEW_KEY, F.col("logit").alias("logit_before")), list(REVIEW_KEY))
+    return both.select(*_EXAMPLE, "logit_before", "logit", "prediction")

@@ -110,21 +110,19 @@ def test_gradient_equals_finite_differences(header_lengths):
 
 
 def test_shards_get_whole_batches_and_every_row_once(spark):
-    settings = recurrent_training.TrainingSettings(1, batch_size=5, n_shards=2, steps_per_average=2)
-    cycles = recurrent_training._deal_batches(spark.range(33), ["id"], 33, settings)
-    dealt = [spark.read.parquet(folder).collect() for folder, _ in cycles]
-    assert [size for _, size in cycles] == [20, 13]
+    settings = recurrent_training.TrainingSettings(1, updates_per_epoch=2, n_shards=2, batch_size=5)
+    shares = recurrent_training._deal_batches(spark.range(33), ["id"], 33, settings)
+    dealt = [share.rows.collect() for share in shares]
+    assert [share.n_rows for share in shares] == [20, 13]
     assert [Counter(row.shard for row in rows) for rows in dealt] == [{0: 10, 1: 10}, {0: 10, 1: 3}]
     assert sorted(row.id for rows in dealt for row in rows) == list(range(33))
 
 
 def test_training_does_not_depend_on_the_number_of_cores(spark, built_dir, monkeypatch):
-    small = recurrent_training.TrainingSettings(1, batch_size=3, n_shards=3, steps_per_average=2)
-    monkeypatch.setattr(training, "TrainingSettings", lambda epochs: small)
-    scores = []
+    small, scores = {"updates_per_epoch": 2, "n_shards": 3, "batch_size": 3}, []
     for cores in (1, 5):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        scores.append(training.train_recurrent_classifier(spark, built_dir).collect())
+        scores.append(training.train_recurrent_classifier(spark, built_dir, epochs=1, settings=small).collect())
     assert_rows(*scores)
 
 
