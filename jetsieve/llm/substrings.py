@@ -1,161 +1,141 @@
 """Remove passages that repeat an earlier document, found with prefix-partitioned suffix trees.
 
 The suffix tree of a corpus fits no machine, but the subtree below a prefix can be built without the rest, as in Mansour
-et al., "ERA: efficient serial and parallel suffix tree construction for very long strings". Prefixes are lengthened
-until their subtrees fit in memory, neighbouring ones are put together in groups, and a task builds each group's tree.
-An internal node as deep as the shortest passage of interest is a repeat, and all its leaves but those of the first
-document are marked. Marks that overlap in a document join into its maximal repeated spans.
-
-A task builds the tree of its own texts before it sends any suffix, and sends a repeated one only for the first document.
-A passage in a third of all documents thus weighs in its group once per few megabytes of corpus.
+et al., "ERA: efficient serial and parallel suffix tree construction for very long strings". ``suffix_groups`` lengthens
+prefixes until their subtrees fit in memory and deals them into groups, and a task builds each group's ``suffix_trees``.
+A deep internal node is a repeat, and all its leaves but those of the first document are marked. Marks that overlap in a
+document join into its maximal repeated spans.
+
+A task builds the tree of its own suffixes before it sends any, and sends a repeated one only for the first document. It
+sends at most ``FAN_OUT`` blocks at a time; with more groups than that, suffixes reach theirs in several such steps. So
+blocks stay large, and a passage in a third of all documents is thinned out at every step.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from jetsieve.core.bounded import collect_if_small
 from jetsieve.core.grouping import split_repeated
 from jetsieve.core.scratch import materialize, releasing_shuffles
 from jetsieve.functions.columns import unused_name
-from jetsieve.llm.arrays import extend_hashes, offsets_of, run_offsets
+from jetsieve.llm.arrays import list_sizes, offsets_of, owners, run_offsets
 from jetsieve.llm.rows import shuffle_partitions, with_fields
-from jetsieve.llm.suffix_trees import DIGIT_BITS, PATH_DIGITS, Suffixes, SuffixTree, pack, unpack
-from jetsieve.llm.texts import slices_by_size
-
-_SLICE_BYTES = 4 << 20
-_SAMPLES_PER_GROUP = 512
-_MAX_PREFIXES = 10_000_000
-_BLOCK_SCHEMA = "target int, block binary"
-_SPAN_SCHEMA = "doc_id bigint, variant bigint, spans array<struct<start:bigint,end:bigint>>"
+from jetsieve.llm.suffix_groups import PrefixGroups
+from jetsieve.llm.suffix_trees import SuffixTree, pack, unpack
+from jetsieve.llm.texts import slices_by_size, text_bytes, word_starts
 
+FAN_OUT = 1024
 
-def _spell_in_slices(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Suffixes]:
-    for batch in batches:
-        for part in slices_by_size(batch["text"], _SLICE_BYTES):
-            yield Suffixes.spell(batch[part], depth)
+_SLICE_BYTES = 1 << 20
+# A row is either a block of suffixes or a marked span of words.
+_BLOCK = {"numbers": pa.binary(), "contexts": pa.binary()}
+_MARK = dict.fromkeys(["doc_id", "variant", "start", "end"], pa.int64())
+_SCHEMA = pa.schema({"target": pa.int32()} | _BLOCK | _MARK)
+_CUT_SCHEMA = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start:bigint,end:bigint>>"
 
 
-def _sample_paths(depth: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for suffixes in _spell_in_slices(batches, depth):
-        yield pa.record_batch({"path": suffixes.path[::stride]})
+def _rows(**columns) -> pa.RecordBatch:
+    return pa.record_batch([columns.get(name, pa.nulls(len(columns["target"]))) for name in _SCHEMA.names], _SCHEMA)
 
 
-def partition_prefixes(docs: DataFrame, depth: int, max_suffixes: int) -> DataFrame:
-    """The shortest prefixes with at most ``max_suffixes`` below them: ``n_digits``, ``first_path`` and ``n_suffixes``.
+def _join_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans that overlap or touch, joined and sorted."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    return np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
 
-    The numbers are estimated from evenly spaced suffixes of all documents. They decide where a suffix is sent, and
-    never whether it repeats.
-    """
-    stride = max(max_suffixes // _SAMPLES_PER_GROUP, 1)
-    paths = docs.mapInArrow(partial(_sample_paths, depth, stride), "path bigint")
-    below = (PATH_DIGITS - F.col("n_digits")) * DIGIT_BITS
-    prefixes = paths.withColumn("n_digits", F.explode(F.sequence(F.lit(0), F.lit(PATH_DIGITS))))
-    counts = prefixes.groupBy("n_digits", F.call_function("shiftright", "path", below).alias("prefix"))
-    counts = materialize(counts.agg((F.count("*") * stride).alias("n_suffixes")), "prefix-counts")
-    too_large = (F.col("n_suffixes") > max_suffixes) & (F.col("n_digits") < PATH_DIGITS) | (F.col("n_digits") == 0)
-    lengthened = counts.where(too_large).select((F.col("n_digits") + 1).alias("n_digits"), F.col("prefix").alias("parent"))
-    fitting = counts.where(~too_large).withColumn("parent", F.shiftright("prefix", DIGIT_BITS))
-    return fitting.join(lengthened, ["n_digits", "parent"], "left_semi").select(
-        "n_digits", F.call_function("shiftleft", "prefix", below).alias("first_path"), "n_suffixes"
-    )
-
-
-def _group_starts(docs: DataFrame, depth: int, group_size: int) -> np.ndarray:
-    """The path at which each group but the first begins. Groups take neighbouring prefixes until they are half full."""
-    half = max(group_size // 2, 1)
-    prefixes = collect_if_small(partition_prefixes(docs, depth, half).drop("n_digits"), _MAX_PREFIXES)
-    if prefixes is None:
-        raise ValueError("the corpus needs too many groups of suffixes; raise group_size")
-    prefixes = prefixes.sort_by("first_path")
-    group = offsets_of(prefixes["n_suffixes"].to_numpy())[:-1] // half
-    return prefixes["first_path"].to_numpy()[run_offsets(group)[1:-1]]
-
-
-def _blocks(targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One packed row for each run of equal targets. A row per suffix would be several times as large."""
-    runs = run_offsets(targets)
-    blocks = [pack([column[start:end] for column in columns]) for start, end in pairwise(runs)]
-    return pa.record_batch({"target": pa.array(targets[runs[:-1]], pa.int32()), "block": pa.array(blocks, pa.binary())})
-
-
-class _Search(NamedTuple):
-    """The three steps that tasks take. Suffixes are sent to groups 0, 1, ... and marks to buckets -1, -2, ..."""
-
-    depth: int
-    group_starts: np.ndarray
-
-    def _marks(self, later: Suffixes) -> pa.RecordBatch:
-        document = extend_hashes((later.doc_id ^ later.variant).view(np.uint64), 0) >> 32
-        bucket = -1 - (document % (len(self.group_starts) + 1)).astype(np.int64)
-        order = np.lexsort((later.doc_id, bucket))
-        return _blocks(bucket[order], [later.doc_id[order], later.variant[order], later.start[order]])
-
-    def deal_suffixes(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _spell_in_slices(docs, self.depth):
-            first, later = map(suffixes.take, SuffixTree.build(suffixes, self.depth).first_and_later())
-            yield _blocks(np.searchsorted(self.group_starts, first.path, side="right"), first)
-            yield self._marks(later)
-
-    def mark_repeats(self, group: pa.Table) -> pa.Table:
-        if group["target"][0].as_py() < 0:
-            return group
-        suffixes = Suffixes(*unpack(group["block"], len(Suffixes._fields)))
-        _, later = SuffixTree.build(suffixes, self.depth).first_and_later()
-        return pa.table(self._marks(suffixes.take(later)))
-
-    def join_marks(self, bucket: pa.Table) -> pa.Table:
-        marks = unpack(bucket["block"], 3)
-        doc_id, variant, start = marks[:, np.lexsort(marks[::-1])]
-        texts = run_offsets(doc_id, variant)
-        runs = run_offsets(doc_id, variant, np.cumsum(np.diff(start, prepend=0) > self.depth))
-        spans = pa.StructArray.from_arrays([start[runs[:-1]], start[runs[1:] - 1] + self.depth], ["start", "end"])
-        spans = pa.ListArray.from_arrays(np.searchsorted(runs, texts), spans)
-        return pa.table({"doc_id": doc_id[texts[:-1]], "variant": variant[texts[:-1]], "spans": spans})
-
-
-def _find_spans(texts: DataFrame, depth: int, group_size: int) -> DataFrame:
-    """The ``spans`` of those distinct texts, keyed by ``doc_id`` and ``variant``, that have any."""
-    search = _Search(depth, _group_starts(texts, depth, group_size))
-    n_tasks = min(len(search.group_starts) + 1, shuffle_partitions(texts.sparkSession))
-
-    def by_target(blocks: DataFrame):
-        return blocks.repartitionById(n_tasks, "target").groupBy("target")
-
-    suffixes = texts.mapInArrow(search.deal_suffixes, _BLOCK_SCHEMA)
-    marks = by_target(suffixes).applyInArrow(lambda group: search.mark_repeats(group), _BLOCK_SCHEMA)
-    spans = by_target(marks).applyInArrow(lambda bucket: search.join_marks(bucket), _SPAN_SCHEMA)
-    with releasing_shuffles(texts.sparkSession):
-        return materialize(spans, "repeated-spans")
 
+def _join_by_row(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The joined spans of each row. A text has fewer than 2 ** 32 words."""
+    starts, ends = _join_spans(rows << 32 | starts, rows << 32 | ends)
+    return starts >> 32, starts % 2**32, ends % 2**32
 
-def _cut(text: bytes | None, spans: list[dict] | None) -> tuple[bytes | None, int, int]:
-    data = np.frombuffer(text or b"", np.uint8)
-    in_word = np.zeros(len(data) + 2, bool)
-    in_word[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-    if not spans:
-        return text, len(starts), 0
-    kept_from = [0, *(starts[span["end"]] for span in spans if span["end"] < len(starts))]
-    kept_to = [*(starts[span["start"]] for span in spans), len(text)]
-    kept = b"".join(text[start:end] for start, end in zip(kept_from, kept_to))
-    lost_end = spans[-1]["end"] == len(ends)
-    return kept.rstrip() if lost_end else kept, len(starts), sum(span["end"] - span["start"] for span in spans)
 
+class _Step(NamedTuple):
+    """One step of the suffixes' way. It sends each to some group within a range of ``reach`` groups around its own, so
+    a reach of 1 delivers it. With a reach of 0 it has arrived, and only marks go on.
+    """
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 2_000_000) -> DataFrame:
+    groups: PrefixGroups
+    reach: int
+
+    def _mark_and_send(self, suffixes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        # A suffix whose seed no other has is a leaf above any deep node, so it need not be spelled out.
+        _, seed, n_sharing = np.unique(suffixes["seed"].to_numpy(), return_inverse=True, return_counts=True)
+        goes_on = n_sharing[seed] == 1
+        shared = suffixes.filter(~goes_on)
+        goes_on[~goes_on], rows, n_left = SuffixTree.build(shared, self.groups.depth).first_and_later()
+
+        starts = (shared["start"].to_numpy() + shared["n_before"].to_numpy())[rows] - n_left
+        rows, starts, ends = _join_by_row(rows, starts, starts + self.groups.depth)
+        doc_id, variant = (shared[name].to_numpy()[rows] for name in ("doc_id", "variant"))
+        yield _rows(target=(doc_id ^ starts) % self.groups.n_groups, doc_id=doc_id, variant=variant, start=starts, end=ends)
+
+        if self.reach and goes_on.any():
+            sent = suffixes.filter(goes_on)
+            targets = sent["group"].to_numpy() // self.reach * self.reach + sent["seed"].to_numpy().sum() % self.reach
+            bounds = run_offsets(targets)
+            numbers, contexts = zip(*pack(sent, bounds))
+            yield _rows(target=targets[bounds[:-1]], numbers=numbers, contexts=contexts)
+
+    def from_texts(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for suffixes in self.groups.suffixes(docs):
+            yield from self._mark_and_send(suffixes)
+
+    def from_blocks(self, rows: DataFrame) -> DataFrame:
+        def receive(group: pa.Table) -> pa.Table:
+            suffixes = unpack(*(group[name].drop_null() for name in _BLOCK))
+            found = self._mark_and_send(suffixes.sort_by("group") if self.reach else suffixes)
+            earlier_marks = group.filter(group["doc_id"].is_valid()).cast(_SCHEMA)
+            return pa.Table.from_batches([*earlier_marks.to_batches(), *found], _SCHEMA)
+
+        n_tasks = min(self.groups.n_groups, shuffle_partitions(rows.sparkSession))
+        return rows.repartitionById(n_tasks, "target").groupBy("target").applyInArrow(receive, rows.schema)
+
+
+def _find_marks(texts: DataFrame, depth: int, group_size: int) -> DataFrame:
+    """The ``marks``, which may overlap, of those distinct texts, keyed by ``doc_id`` and ``variant``, that have any."""
+    groups, reach = PrefixGroups.measure(texts, depth, group_size), 1
+    while reach * FAN_OUT < groups.n_groups:
+        reach *= FAN_OUT
+    rows = texts.mapInArrow(_Step(groups, reach).from_texts, from_arrow_schema(_SCHEMA))
+    while reach:
+        reach //= FAN_OUT
+        rows = _Step(groups, reach).from_blocks(rows)
+    marks = rows.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
+    with releasing_shuffles(texts.sparkSession):
+        return materialize(marks, "repeated-spans")
+
+
+def _cut(texts: pa.Array, marks: pa.Array) -> pa.StructArray:
+    """``_CUT_SCHEMA`` for each text, whose own ``text`` is left null if it loses nothing."""
+    data, offsets = text_bytes(texts)
+    places = np.append(word_starts(data, offsets), len(data))
+    first_words = np.searchsorted(places, offsets)
+    row, start, end = _join_by_row(owners(list_sizes(marks)), *(field.to_numpy() for field in marks.flatten().flatten()))
+    cut_from, cut_to = places[first_words[row] + start], np.minimum(places[first_words[row] + end], offsets[row + 1])
+    bounds, kept = np.searchsorted(row, np.arange(len(texts) + 1)), [None] * len(texts)
+    for number in np.unique(row):
+        own = slice(bounds[number], bounds[number + 1])
+        parts = [data[a:b] for a, b in zip([offsets[number], *cut_to[own]], [*cut_from[own], offsets[number + 1]])]
+        kept[number] = b"".join(parts) if len(parts[-1]) else b"".join(parts).rstrip()
+    spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([start, end], ["start", "end"]))
+    columns = [pa.array(kept, pa.binary()).view(pa.string()), np.diff(first_words), np.diff(offsets_of(end - start)[bounds])]
+    return pa.StructArray.from_arrays([*columns, spans], ["text", "n_words", "n_removed", "removed_spans"])
+
+
+def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 150_000) -> DataFrame:
     """Cut from each ``text`` every run of ``min_words`` words that also occurs in a document with a smaller ``doc_id``.
 
     Words are compared unchanged, and always with the input, so a passage stays whole in its first document, however
     often it repeats there. Words go with the whitespace after them, or at the end of a text with that before them;
-    the rest keeps its layout. ``group_size`` is about the most suffixes that a task holds at once, at 100 bytes each,
-    and does not change the result.
+    the rest keeps its layout. ``group_size`` is about the number of suffixes that a task holds at once, each with
+    the words of some five windows, and does not change the result. A very long text is searched whole, stretch by stretch.
 
     The rows gain ``n_words`` (before cutting), ``n_removed`` and ``removed_spans``, the maximal runs of removed words
     from ``start`` (from 0) up to ``end``. These replace columns of the same names; other columns pass through.
@@ -165,20 +145,18 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 2_000
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    variant, key, spans = (unused_name(docs.columns, name) for name in ("_variant", "_key", "_spans"))
+    variant, key, marks, whole = (unused_name(docs.columns, name) for name in ("_variant", "_key", "_marks", "_whole"))
     once, repeated = split_repeated(docs, "doc_id")
     once, repeated = once.withColumn(variant, F.lit(0).cast("bigint")), repeated.withColumn(variant, F.xxhash64("text"))
     identity = [F.col("doc_id").cast("bigint").alias("doc_id"), F.col(variant).alias("variant")]
     texts = once.select(*identity, "text").union(repeated.select(*identity, "text").distinct())
-    found = _find_spans(texts.where(F.col("doc_id").isNotNull()), min_words, group_size)
-    found = found.select(F.struct("doc_id", "variant").alias(key), F.col("spans").alias(spans))
+    found = _find_marks(texts.where(F.col("doc_id").isNotNull()), min_words, group_size)
+    found = found.select(F.struct("doc_id", "variant").alias(key), F.col("marks").alias(marks))
 
-    @F.arrow_udf("text string, n_words bigint, n_removed bigint")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept, n_words, n_removed = zip(*map(_cut, (text.as_py() for text in texts.cast(pa.binary())), spans.to_pylist()))
-        columns = [pa.array(kept, pa.binary()).view(pa.string()), pa.array(n_words), pa.array(n_removed)]
-        return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
+    @F.arrow_udf(_CUT_SCHEMA)
+    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[part], marks[part]) for part in slices_by_size(texts, _SLICE_BYTES)])
 
     joined = once.union(repeated).withColumn(key, F.struct(*identity)).join(found, key, "left")
-    result = with_fields(joined, cut("text", spans)).withColumn("removed_spans", F.coalesce(spans, F.array()))
-    return result.drop(variant, key, spans)
+    result = with_fields(joined.withColumn(whole, F.col("text")), cut("text", marks))
+    return result.withColumn("text", F.coalesce("text", whole)).drop(variant, key, marks, whole)

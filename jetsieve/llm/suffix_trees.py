@@ -1,116 +1,112 @@
-"""Suffix trees over words, cut off at a fixed depth, in the compact form that tasks build and exchange.
+"""Sparse suffix trees over words, cut off at a fixed depth, and the compact form in which tasks exchange suffixes.
 
-A suffix is spelled with one symbol per word, taken from the hash of the suffix up to that word. The first symbols are
-octal digits, and the last one, which stands for the whole window, has 59 bits or more. So suffixes that share k words
-share k symbols, and a suffix fits two integers: ``path`` holds its first 21 digits and ``tail`` the rest. At depth 13,
-unrelated windows are confused with a chance of 2 ** -95, and ones that differ in a single word 2 ** -59 at worst.
+A tree is its leaves in order, with the depth of the node at which each leaf branches off from the one before it: the
+number of whole words that the two suffixes share. An internal node is then a run of leaves, and its depth the least of
+those inside the run.
 
-A tree is its leaves in order, with the depth of the node at which each leaf branches off from the one before it. An
-internal node is then a run of leaves, and its depth the least of those inside the run.
+Not every suffix is a leaf, so a repeat may begin a few words before the node that shows it. As in Khan et al., "A
+practical algorithm for finding maximal exact matches in large sequence datasets using sparse suffix arrays", the repeat
+of a deep node is therefore extended to the left. Each suffix carries the words that this takes, so words are compared
+as they are and no hash decides what repeats.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from jetsieve.llm.arrays import extend_hashes, list_sizes, offsets_of, owners, ranges
-from jetsieve.llm.texts import hash_strings, split_words
+from jetsieve.llm.arrays import list_sizes, offsets_of
+from jetsieve.llm.texts import cut_bytes, split_words, text_bytes
 
-DIGIT_BITS = 3
-PATH_DIGITS = 21
+# A suffix begins ``n_before`` words into its ``context``, which begins at the word ``start`` of its text. ``seed`` is a
+# hash of its first words, and ``group`` the task that builds its subtree.
+NUMBER_COLUMNS = ("group", "seed", "doc_id", "variant", "start", "n_before")
 
-_MAX_WORD_DIGITS = 12
-
-
-def _word_digits(depth: int) -> int:
-    return min(depth - 1, _MAX_WORD_DIGITS)
-
-
-class Suffixes(NamedTuple):
-    """Spelled suffixes, with the document, the variant of its text and the word at which each starts."""
-
-    path: np.ndarray
-    tail: np.ndarray
-    doc_id: np.ndarray
-    variant: np.ndarray
-    start: np.ndarray
-
-    @classmethod
-    def spell(cls, docs: pa.RecordBatch, depth: int) -> "Suffixes":
-        """All suffixes of at least ``depth`` words."""
-        words = split_words(docs["text"])
-        hashes, n_words = hash_strings(words.flatten()), list_sizes(words)
-        n_windows, n_digits = max(len(hashes) - depth + 1, 0), _word_digits(depth)
-        prefix, path = np.zeros(n_windows, np.uint64), np.zeros(n_windows, np.uint64)
-        for level in range(depth):
-            prefix = extend_hashes(prefix, hashes[level : level + n_windows])
-            if level < n_digits:
-                path <<= DIGIT_BITS
-                path |= prefix >> 64 - DIGIT_BITS
-        spare_bits = DIGIT_BITS * (PATH_DIGITS - n_digits)
-        path = (path << spare_bits | prefix >> 64 - spare_bits).view(np.int64)
-
-        n_suffixes = np.maximum(n_words - depth + 1, 0)
-        row, start = owners(n_suffixes), ranges(0, n_suffixes)
-        within_one_text = offsets_of(n_words)[row] + start
-        tail = prefix[within_one_text].astype(np.uint32)
-        return cls(path[within_one_text], tail, docs["doc_id"].to_numpy()[row], docs["variant"].to_numpy()[row], start)
-
-    def take(self, which: np.ndarray) -> "Suffixes":
-        return Suffixes(*(column[which] for column in self))
+_NO_WORD = -1
 
 
 class SuffixTree(NamedTuple):
-    """``leaves`` are the indices of the suffixes in tree order. The first has a branch depth of 0."""
+    """``leaves`` are the rows of the suffixes in tree order; the first has a branch depth of 0.
+
+    In the same order, ``after`` holds each suffix's words as numbers, and ``before`` the words to its left, nearest first.
+    """
 
-    suffixes: Suffixes
-    depth: int
     leaves: np.ndarray
     branch_depths: np.ndarray
+    after: np.ndarray
+    before: np.ndarray
+    doc_id: np.ndarray
 
     @classmethod
-    def build(cls, suffixes: Suffixes, depth: int) -> "SuffixTree":
-        leaves = np.argsort(suffixes.path)
-        path = suffixes.path[leaves]
-        difference = path[1:] ^ path[:-1]
-        same_tail = np.diff(suffixes.tail[leaves]) == 0
-        if not same_tail[difference == 0].all():
-            # Sorting by both halves is several times slower, and it is very rarely needed.
-            leaves = np.lexsort((suffixes.tail, suffixes.path))
-            same_tail = np.diff(suffixes.tail[leaves]) == 0
-        branch_depths = np.zeros(len(leaves), np.int32)
-        for digit in range(1, _word_digits(depth) + 1):
-            branch_depths[1:] += difference < 1 << DIGIT_BITS * (PATH_DIGITS - digit)
-        branch_depths[1:][(difference == 0) & same_tail] = depth
-        return cls(suffixes, depth, leaves, branch_depths)
-
-    def first_and_later(self) -> tuple[np.ndarray, np.ndarray]:
-        """Split the leaves below each node of full depth into those of its smallest ``doc_id`` and the later ones."""
-        nodes = np.flatnonzero(self.branch_depths < self.depth)
-        doc_id = self.suffixes.doc_id[self.leaves]
-        is_later = doc_id > np.minimum.reduceat(doc_id, nodes).repeat(np.diff(nodes, append=len(doc_id)))
-        return self.leaves[~is_later], self.leaves[is_later]
-
-
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Equally long integer columns, the first in order, as compressed bytes. It is stored as differences, and the
-    bytes of each significance are put together, because most of the high ones are alike.
+    def build(cls, suffixes: pa.RecordBatch, depth: int) -> "SuffixTree":
+        words = split_words(suffixes["context"].view(pa.large_string()))
+        symbols, bounds = words.flatten().dictionary_encode().indices.to_numpy(), offsets_of(list_sizes(words))
+        n_before = suffixes["n_before"].to_numpy()
+
+        def words_at(shifts: range) -> np.ndarray:
+            matrix = np.empty((len(shifts), len(suffixes)), symbols.dtype)
+            for level, shift in enumerate(shifts):
+                place = bounds[:-1] + n_before + shift
+                in_context = (place >= bounds[:-1]) & (place < bounds[1:])
+                matrix[level] = np.where(in_context, symbols.take(place, mode="clip"), _NO_WORD)
+            return matrix
+
+        after = words_at(range(depth))
+        leaves = np.lexsort(after[::-1])
+        after, before = after[:, leaves], words_at(range(-1, -1 - n_before.max(initial=0), -1))[:, leaves]
+        branch_depths = np.zeros(len(leaves), np.int64)
+        agrees = (after[:, 1:] == after[:, :-1]) & (after[:, 1:] != _NO_WORD)
+        branch_depths[1:] = np.logical_and.accumulate(agrees).sum(axis=0)
+        return cls(leaves, branch_depths, after, before, suffixes["doc_id"].to_numpy()[leaves])
+
+    def _repeats(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words taken to the left: the leaves that then span a whole window, and which of them follow
+        an earlier document that hangs below the same node and agrees on those words.
+        """
+        left_class = np.zeros(len(self.leaves), np.int64)
+        for n_left in range(len(self.before) + 1):
+            node_depth = len(self.after) - n_left
+            is_whole = self.after[node_depth - 1] != _NO_WORD
+            if n_left:
+                is_whole &= self.before[n_left - 1] != _NO_WORD
+                left_class = np.unique(left_class << 32 | self.before[n_left - 1] + 1, return_inverse=True)[1]
+            node, doc_id = np.cumsum(self.branch_depths < node_depth), self.doc_id[is_whole]
+            distinct, repeat = np.unique((node << 32 | left_class)[is_whole], return_inverse=True)
+            earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+            np.minimum.at(earliest, repeat, doc_id)
+            yield n_left, self.leaves[is_whole], doc_id > earliest[repeat]
+
+    def first_and_later(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which rows have a window that no earlier document here holds; and the rows of all other windows, with the
+        number of words by which each begins before its suffix.
+        """
+        has_first, rows, shifts = np.zeros(len(self.leaves), bool), [], []
+        for n_left, leaves, is_later in self._repeats():
+            has_first[leaves[~is_later]] = True
+            rows.append(leaves[is_later])
+            shifts.append(np.full(is_later.sum(), n_left))
+        return has_first, np.concatenate(rows), np.concatenate(shifts)
+
+
+def pack(suffixes: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """The compressed numbers and contexts of each stretch of rows. The numbers' bytes of each significance are put
+    together, because most of the high ones are alike.
     """
-    matrix = np.array([np.diff(columns[0], prepend=0), *columns[1:]], "<i8")
-    planes = matrix.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: pa.ChunkedArray, n_columns: int) -> np.ndarray:
-    """The columns of one or more results of ``pack``, end to end, as the rows of a matrix."""
-    blocks = packed.to_pylist()
-    offsets = offsets_of([zstandard.frame_content_size(block) // (8 * n_columns) for block in blocks])
-    matrix = np.empty((n_columns, offsets[-1]), "<i8")
-    for block, start, end in zip(blocks, offsets, offsets[1:]):
-        planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(n_columns, 8, -1)
-        matrix.view(np.uint8).reshape(n_columns, -1, 8)[:, start:end] = planes.transpose(0, 2, 1)
-        np.cumsum(matrix[0, start:end], out=matrix[0, start:end])
-    return matrix
+    data, offsets = text_bytes(suffixes["context"])
+    numbers = np.array([*(suffixes[name].to_numpy() for name in NUMBER_COLUMNS), np.diff(offsets)], "<i8")
+    planes, compress = numbers[..., None].view(np.uint8).transpose(0, 2, 1), zstandard.ZstdCompressor(1).compress
+    for first, stop in zip(bounds, bounds[1:]):
+        yield compress(planes[..., first:stop].tobytes()), compress(data[offsets[first] : offsets[stop]])
+
+
+def unpack(packed_numbers: pa.ChunkedArray, packed_contexts: pa.ChunkedArray) -> pa.RecordBatch:
+    """The suffixes of any number of results of ``pack``, end to end."""
+    decompress, data = zstandard.ZstdDecompressor().decompress, bytearray()
+    planes = [np.empty((len(NUMBER_COLUMNS) + 1, 8, 0), np.uint8)]
+    for numbers, contexts in zip(packed_numbers, packed_contexts):
+        planes.append(np.frombuffer(decompress(numbers.as_buffer()), np.uint8).reshape(len(planes[0]), 8, -1))
+        data += decompress(contexts.as_buffer())
+    *numbers, sizes = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view("<i8")[..., 0]
+    return pa.record_batch([*numbers, cut_bytes(np.frombuffer(data, np.uint8), offsets_of(sizes))], [*NUMBER_COLUMNS, "context"])

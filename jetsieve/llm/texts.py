@@ -69,3 +69,11 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(hash_strings(words.flatten()))
         n_words[part] = list_sizes(words)
     return np.concatenate(hashes), np.diff(offsets_of(n_words)[text_offsets])
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each word begins in the result of ``text_bytes``."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    follows_gap = np.append(True, ~in_word)
+    follows_gap[offsets] = True
+    return np.flatnonzero(in_word & follows_gap[:-1])

@@ -25,7 +25,7 @@ SCHEMAS = {
 CLASHING_NAMES = (
     "score n_tokens n_words lang_pred fingerprint component_id copy_no copies shuffle_key rate weight count draw "
     "group shard batch weights variant spans position digest content bucket root first repeated_key "
-    "_fields _variant _key _spans _source _rate _draw _count a.b `"
+    "_fields _variant _key _spans _marks _whole _source _rate _draw _count a.b `"
 ).split()
 
 WORDS = ["".join(syllables) for syllables in product("ka lo mi ne su ra te vo di bé".split(), repeat=3)]
