@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jetsieve.core.arrays import to_lists
 from jetsieve.core.scratch import materialize
-from jetsieve.llm.arrays import offsets_of
+from jetsieve.llm.arrays import add_counts, offsets_of
 from jetsieve.llm.byte_bpe import ByteBpe
 from jetsieve.llm.piece_bpe import PieceBpe
 from jetsieve.llm.texts import cut_bytes, slices_by_size, text_bytes
@@ -102,9 +102,7 @@ class _Aligner:
             a_id = a.ids[a.group_ends]
             irregular, keys = self.pair_keys(a_id, b.ids[b.group_ends])
             vector += np.bincount(a_id[~irregular], minlength=len(vector))
-            new_pairs, new_counts = np.unique(keys, return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, new_pairs]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, new_counts])).astype(np.int64)
+            pairs, counts = add_counts(pairs, counts, *np.unique(keys, return_counts=True))
         yield pa.record_batch([*np.divmod(pairs, len(self.b.sizes)), counts, pa.nulls(len(pairs))], _COUNT_SCHEMA)
         stripes = vector.reshape(-1, _STRIPE)
         used = np.flatnonzero(stripes.any(axis=1))

@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,16 @@ import pyarrow as pa
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand what the block has freed back to the system. Workers are reused, and would keep their peak for good."""
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of some consecutive segments starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -31,6 +42,18 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def add_counts(
+    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two tallies of sorted, distinct keys as one."""
+    if not len(keys):
+        return more_keys, more_counts
+    keys, counts = np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts])
+    order = np.argsort(keys, kind="stable")
+    firsts = run_offsets(keys[order])[:-1]
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def extend_hashes(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences once each has been extended by an item. The order of items matters."""
     extended = hashes >> np.uint64(29)

@@ -11,10 +11,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from jetsieve.llm.arrays import offsets_of
-from jetsieve.llm.texts import cut_bytes, text_bytes
+from jetsieve.llm.texts import cut_bytes, slices_by_size, text_bytes
 
 TOKEN_TYPE = np.dtype("<u4")
 
+_SLICE_BYTES = 1 << 20
 _WORDS_PER_CALL = 128
 
 
@@ -42,13 +43,23 @@ def encode_by_words(
     texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], pa.Array]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end and the offsets between the texts, from one encoding of each distinct word."""
-    data, text_offsets = text_bytes(texts)
-    is_cut = word_starts(data)
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = cut_bytes(data, cuts).dictionary_encode()
-    id_bytes, word_offsets = text_bytes(encode_words(words.dictionary).take(words.indices))
-    return id_bytes.view(TOKEN_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_TYPE.itemsize
+    chunks, first_words = [], []
+    for part in slices_by_size(texts, _SLICE_BYTES):
+        data, text_offsets = text_bytes(texts[part])
+        is_cut = word_starts(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks.append(cut_bytes(data, cuts).cast(pa.binary()))
+        first_words.append(np.searchsorted(cuts, text_offsets))
+    words = pa.chunked_array(chunks, pa.binary()).dictionary_encode().combine_chunks()
+    encoded, remaining = encode_words(words.dictionary), words.indices
+    ids, sizes = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
+    for firsts in first_words:
+        id_bytes, word_offsets = text_bytes(encoded.take(remaining[: firsts[-1]]))
+        remaining = remaining[firsts[-1] :]
+        ids.append(id_bytes)
+        sizes.append(np.diff(word_offsets[firsts]))
+    return np.concatenate(ids).view(TOKEN_TYPE), offsets_of(np.concatenate(sizes)) // TOKEN_TYPE.itemsize
 
 
 class ByteBpe:

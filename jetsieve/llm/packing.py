@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jetsieve.core.grouping import split_repeated
 from jetsieve.functions.columns import sum_or_zero
-from jetsieve.llm.arrays import offsets_of, owners, ranges
+from jetsieve.llm.arrays import offsets_of, owners, ranges, releasing_memory
 from jetsieve.llm.byte_bpe import TOKEN_TYPE, ByteBpe
 from jetsieve.llm.rows import count_copies, readable_text, replicate, shuffle_partitions
 from jetsieve.llm.texts import cut_bytes
@@ -50,7 +50,9 @@ def first_fit(sizes: Sequence[int], capacity: int) -> tuple[list[int], list[int]
 
 def _pack_group(docs: pa.Table, tokenizer: ByteBpe, capacity: int, end_id: int) -> pa.Table:
     docs = docs.sort_by([(name, "ascending") for name in ("draw", "doc_id", "copy_no", "text")])
-    ids, doc_offsets = tokenizer.encode(docs["text"].combine_chunks())
+    with releasing_memory():
+        ids, doc_offsets = tokenizer.encode(docs.combine_chunks()["text"].chunk(0))
+        docs = docs.drop_columns("text")
     ids, doc_tokens = np.insert(ids, doc_offsets[1:], end_id), np.diff(doc_offsets) + 1
     n_pieces = -(-doc_tokens // capacity)
     doc, start = owners(n_pieces), ranges(0, n_pieces) * capacity

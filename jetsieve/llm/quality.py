@@ -18,11 +18,12 @@ from jetsieve.core.bounded import broadcast_if_small
 from jetsieve.core.grouping import split_repeated
 from jetsieve.core.scratch import materialize
 from jetsieve.functions.columns import unused_name
-from jetsieve.llm.arrays import extend_hashes, list_sizes, offsets_of, owners
+from jetsieve.llm.arrays import add_counts, extend_hashes, offsets_of, owners, releasing_memory
 from jetsieve.llm.rows import readable_text
-from jetsieve.llm.texts import hash_strings, slices_by_size, split_words
+from jetsieve.llm.texts import hash_strings, map_words, slices_by_size
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+_WORDS_AT_ONCE = 1 << 18
 _MAX_HASH_BITS = 24
 # A word's shape has one letter for each run of capitals, other letters or digits: "McCoy's," becomes "AaAa'a,".
 _SHAPE_RULES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0"))
@@ -36,6 +37,14 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
 
+def _word_and_shape_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encoded = words.dictionary_encode()
+    word, shapes = encoded.indices.to_numpy(), encoded.dictionary
+    for pattern, letter in _SHAPE_RULES:
+        shapes = pc.replace_substring_regex(shapes, pattern, letter)
+    return hash_strings(encoded.dictionary)[word], ~hash_strings(shapes)[word]
+
+
 class NgramHasher(NamedTuple):
     """Features of whole texts: the n-grams of their words and of their words' shapes, in ``2 ** bits`` buckets.
 
@@ -46,26 +55,28 @@ class NgramHasher(NamedTuple):
     max_n: int = 2
     bits: int = 20
 
+    def _entries(self, items: np.ndarray, row: np.ndarray) -> Iterator[np.ndarray]:
+        """Row and bucket, in one number, of the n-grams that begin within the first ``_WORDS_AT_ONCE`` items."""
+        grams, mask = items, (1 << self.bits) - 1
+        for n in range(1, self.max_n + 1):
+            own = grams[:_WORDS_AT_ONCE].view(np.int64)
+            first_row, last_row = row[: len(own)], row[n - 1 : n - 1 + len(own)]
+            yield (first_row << self.bits | own & mask)[first_row == last_row]
+            grams = extend_hashes(grams[:-1], items[n:])
+
     def features(self, texts: pa.Array) -> SparseRows:
         """A bucket's value is the root of its share of the text's n-grams, which gives each text unit length."""
-        words = split_words(texts)
-        row = owners(list_sizes(words))
-        encoded = words.flatten().dictionary_encode()
-        word, shapes = encoded.indices.to_numpy(), encoded.dictionary
-        for pattern, letter in _SHAPE_RULES:
-            shapes = pc.replace_substring_regex(shapes, pattern, letter)
-        is_repeat = (np.diff(word, prepend=-1) == 0) & (np.diff(row, prepend=-1) == 0)
-
-        mask, entries = (1 << self.bits) - 1, []
-        for items in (hash_strings(encoded.dictionary)[word], ~hash_strings(shapes)[word] + is_repeat):
-            grams = items
-            for n in range(1, self.max_n + 1):
-                first_row, last_row = row[: len(grams)], row[n - 1 :]
-                entries.append((first_row << self.bits | grams.view(np.int64) & mask)[first_row == last_row])
-                grams = extend_hashes(grams[:-1], items[n:])
-        entries, counts = np.unique(np.concatenate(entries), return_counts=True)
-        rows = entries >> self.bits
-        return SparseRows(rows, entries & mask, np.sqrt(counts / np.bincount(rows, counts)[rows]))
+        words, shapes, n_words = map_words(texts, _word_and_shape_hashes)
+        row = owners(n_words)
+        shapes[1:] += (words[1:] == words[:-1]) & (row[1:] == row[:-1])
+        entries = counts = np.empty(0, np.int64)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE + self.max_n - 1)
+            found = [entry for items in (words, shapes) for entry in self._entries(items[some], row[some])]
+            new_entries, new_counts = np.unique(np.concatenate(found), return_counts=True)
+            entries, counts = add_counts(entries, counts, new_entries, new_counts)
+        rows, buckets = entries >> self.bits, entries & (1 << self.bits) - 1
+        return SparseRows(rows, buckets, np.sqrt(counts / np.bincount(rows, counts)[rows]))
 
 
 def _sigmoid(logits):
@@ -164,13 +175,16 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the column ``name``: the probability, from the whole ``text`` alone, that a document's label is 1.
 
-    Null and empty texts get the probability of the intercept. Every row is scored, repeated or not. Other columns
-    pass through, nulls and all, but for one of the same name; no rows give no rows.
+    Null and empty texts get the probability of the intercept. A very long text counts whole, in about six times its
+    size. Every row is scored, repeated or not. Other columns pass through, nulls and all, but for one of the same name;
+    no rows give no rows.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.predict(texts[part]) for part in slices_by_size(texts, _SLICE_BYTES)]))
+        parts = slices_by_size(texts, _SLICE_BYTES)
+        with releasing_memory():
+            return pa.array(np.concatenate([model.predict(texts[part]) for part in parts]))
 
     # The mark keeps Catalyst from scoring a second time for a filter on the score.
     return docs.withColumn(name, score.asNondeterministic()(readable_text()))

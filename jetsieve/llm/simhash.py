@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 from jetsieve.core.bounded import broadcast_if_small
 from jetsieve.core.grouping import split_repeated
 from jetsieve.core.scratch import materialize
-from jetsieve.llm.arrays import list_sizes, offsets_of, ranges, whole_groups
+from jetsieve.llm.arrays import offsets_of, releasing_memory, run_offsets, whole_groups
 from jetsieve.llm.bk_trees import Forest
 from jetsieve.llm.components import connected_components, merge_roots
 from jetsieve.llm.rows import shuffle_partitions
-from jetsieve.llm.texts import slices_by_size, split_words, text_bytes
+from jetsieve.llm.texts import map_words, slices_by_size, text_bytes
 
 BITS = 64
 HASH_SEED = 42
 
 _SLICE_BYTES = 1 << 20
+_SHINGLES_AT_ONCE = 1 << 15
 _MEAN_SHARD_SIZE = 64
 _MAX_SHARED_BLOCKS = 4
 _QUERIES_AT_ONCE = 2048
@@ -40,24 +41,28 @@ _LINK_SCHEMA = "a bigint, b bigint"
 _TREE_SCHEMA = "shard bigint, part bigint, fingerprints array<bigint>, edges array<bigint>, children array<bigint>"
 
 
+def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(pc.binary_replace_slice(pc.ascii_lower(words), 0, 0, " "))
+    return data, np.diff(offsets).astype(np.int32)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    words = split_words(pc.ascii_lower(texts))
-    n_words = list_sizes(words)
+    spaced, word_sizes, n_words = map_words(texts, _spaced)
+    spaced, starts, digest = spaced.tobytes(), offsets_of(word_sizes), xxhash.xxh64_intdigest
     width = np.minimum(n_words, shingle_words)
     n_shingles = n_words - width + (n_words > 0)
-    first = ranges(offsets_of(n_words)[:-1], n_shingles)
-
-    spaced, starts = text_bytes(pc.binary_replace_slice(words.flatten(), 0, 0, " "))
-    spaced, digest = spaced.tobytes(), xxhash.xxh64_intdigest
-    shingles = zip(memoryview(starts[first] + 1), memoryview(starts[first + width.repeat(n_shingles)]))
-    hashes = np.fromiter((digest(spaced[start:end], HASH_SEED) for start, end in shingles), np.uint64, len(first))
+    first_words, first_shingles = offsets_of(n_words), offsets_of(n_shingles)
 
-    fingerprints, voters = np.zeros(len(texts), np.uint64), np.flatnonzero(n_shingles)
-    first_shingles = offsets_of(n_shingles)[voters]
-    for bit in np.arange(BITS, dtype=np.uint64):
-        votes = np.add.reduceat(hashes >> bit & 1, first_shingles)
-        fingerprints[voters[2 * votes > n_shingles[voters]]] |= 1 << bit
-    return fingerprints.view(np.int64)
+    votes = np.zeros((len(texts), BITS), np.int64)
+    for done in range(0, first_shingles[-1], _SHINGLES_AT_ONCE):
+        shingle = np.arange(done, min(done + _SHINGLES_AT_ONCE, first_shingles[-1]))
+        text = np.searchsorted(first_shingles, shingle, side="right") - 1
+        first = shingle + (first_words - first_shingles)[text]
+        bounds = zip(memoryview(starts[first] + 1), memoryview(starts[first + width[text]]))
+        hashes = np.fromiter((digest(spaced[start:end], HASH_SEED) for start, end in bounds), "<u8", len(first))
+        bits, runs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS), run_offsets(text)[:-1]
+        votes[text[runs]] += np.add.reduceat(bits, runs, dtype=np.uint16)
+    return np.packbits(2 * votes > n_shingles[:, None]).view("<i8")
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -65,13 +70,14 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     A to Z are lower-cased, and a shingle is ``shingle_words`` consecutive words joined by spaces, or all words of a
     shorter text. A bit is set if it is set in the XXH64 of more than half the shingles, repeats included. A text
-    without words, null included, has the fingerprint 0.
+    without words, null included, has the fingerprint 0. A very long text counts whole, in about five times its size.
     """
 
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
         parts = slices_by_size(texts, _SLICE_BYTES)
-        return pa.array(np.concatenate([_fingerprints(texts[part], shingle_words) for part in parts]))
+        with releasing_memory():
+            return pa.array(np.concatenate([_fingerprints(texts[part], shingle_words) for part in parts]))
 
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from jetsieve.core.grouping import split_repeated
 from jetsieve.core.scratch import materialize, releasing_shuffles
 from jetsieve.functions.columns import unused_name
-from jetsieve.llm.arrays import list_sizes, offsets_of, owners, run_offsets
+from jetsieve.llm.arrays import list_sizes, offsets_of, owners, releasing_memory, run_offsets
 from jetsieve.llm.rows import shuffle_partitions, with_fields
 from jetsieve.llm.suffix_groups import PrefixGroups
 from jetsieve.llm.suffix_trees import SuffixTree, pack, unpack
@@ -85,14 +85,18 @@ class _Step(NamedTuple):
 
     def from_texts(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in self.groups.suffixes(docs):
-            yield from self._mark_and_send(suffixes)
+            with releasing_memory():
+                yield from self._mark_and_send(suffixes)
+
+    def _receive(self, group: pa.Table) -> Iterator[pa.RecordBatch]:
+        yield from group.filter(group["doc_id"].is_valid()).cast(_SCHEMA).to_batches()
+        suffixes = unpack(*(group[name].drop_null() for name in _BLOCK))
+        yield from self._mark_and_send(suffixes.sort_by("group") if self.reach else suffixes)
 
     def from_blocks(self, rows: DataFrame) -> DataFrame:
         def receive(group: pa.Table) -> pa.Table:
-            suffixes = unpack(*(group[name].drop_null() for name in _BLOCK))
-            found = self._mark_and_send(suffixes.sort_by("group") if self.reach else suffixes)
-            earlier_marks = group.filter(group["doc_id"].is_valid()).cast(_SCHEMA)
-            return pa.Table.from_batches([*earlier_marks.to_batches(), *found], _SCHEMA)
+            with releasing_memory():
+                return pa.Table.from_batches(self._receive(group), _SCHEMA)
 
         n_tasks = min(self.groups.n_groups, shuffle_partitions(rows.sparkSession))
         return rows.repartitionById(n_tasks, "target").groupBy("target").applyInArrow(receive, rows.schema)

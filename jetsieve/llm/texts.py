@@ -1,7 +1,7 @@
 """Cutting and hashing columns of text inside tasks. A word is a run of anything but ASCII whitespace."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -60,15 +60,23 @@ def cut_between_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words end to end, and each text's number of words. A long text is split piece by piece."""
+def map_words(texts: pa.Array, function: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """The arrays that ``function`` makes of all words end to end, followed by each text's number of words.
+
+    Words are split off a piece at a time, so a very long text needs little more memory than the results.
+    """
     pieces, text_offsets = cut_between_words(texts)
-    hashes, n_words = [np.empty(0, np.uint64)], np.zeros(len(pieces), np.int64)
-    for part in slices_by_size(pieces, _PIECE_BYTES):
+    results, n_words = [], np.zeros(len(pieces), np.int64)
+    for part in list(slices_by_size(pieces, _PIECE_BYTES)) or [slice(0)]:
         words = split_words(pieces[part])
-        hashes.append(hash_strings(words.flatten()))
+        results.append(function(words.flatten()))
         n_words[part] = list_sizes(words)
-    return np.concatenate(hashes), np.diff(offsets_of(n_words)[text_offsets])
+    return *map(np.concatenate, zip(*results)), np.diff(offsets_of(n_words)[text_offsets])
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words end to end, and each text's number of words."""
+    return map_words(texts, lambda words: (hash_strings(words),))
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
