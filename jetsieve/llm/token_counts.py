@@ -7,6 +7,9 @@ the node where it ends. Nothing is shuffled.
 
 import math
 from collections.abc import Mapping
+from functools import cached_property
+from itertools import groupby
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +28,13 @@ UNKNOWN_PENALTY = 10.0
 
 _SLICE_BYTES = 12 << 20
 _CHARACTER_BITS = 21
+_MIN_LEVELS, _FEW_NODES = 4, 64
 # The first code points that take one, two, three and four bytes.
 _UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
+# A state of the matcher, and the cost and the number of tokens up to where the piece began.
+_OpenPiece = tuple[int, float, float]
+
 
 class UnigramModel(NamedTuple):
     """The log-probability of each piece. A character that is no piece scores ``UNKNOWN_PENALTY`` below the rarest
@@ -70,6 +77,10 @@ class PieceMatcher:
         self._unknown_cost = UNKNOWN_PENALTY - min(model.scores.values(), default=0.0)
         self._byte_fallback = model.byte_fallback
 
+    @cached_property
+    def _moves(self) -> dict[int, tuple[int, float]]:
+        return dict(zip(self._edges.tolist(), enumerate(self._costs.real.tolist())))
+
     def step(self, states: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state after each character, 0 if no piece goes on so, and the cost of ending a piece there."""
         edges = states << _CHARACTER_BITS | characters
@@ -81,20 +92,51 @@ class PieceMatcher:
         costs[unknown] = self._unknown_cost + 1j * (n_bytes if self._byte_fallback else 1)
         return after, costs
 
+    def walk(self, open_pieces: list[_OpenPiece], characters: str) -> list[_OpenPiece]:
+        """The open pieces after a chain of trie nodes, without NumPy. The first is the empty one, with the forward cost."""
+        moves = self._moves
+        for character in characters:
+            code, (_, cost, n_tokens) = ord(character), open_pieces[0]
+            best, going_on = (math.inf, 0), []
+            if moves.get(code, (0, math.inf))[1] == math.inf:
+                best = cost + self._unknown_cost, n_tokens + (len(character.encode()) if self._byte_fallback else 1)
+            for state, cost, n_tokens in open_pieces:
+                if move := moves.get(state << _CHARACTER_BITS | code):
+                    going_on.append((move[0], cost, n_tokens))
+                    best = min(best, (cost + move[1], n_tokens + 1))
+            open_pieces = [(0, *best), *going_on]
+        return open_pieces
+
+
+def _finish_branch(
+    rests: list[tuple[int, str]], open_pieces: list[_OpenPiece], matcher: PieceMatcher, counts: np.ndarray
+) -> int:
+    """Fill in the counts of the numbered pre-tokens below one node, given their sorted rests; return the nodes made."""
+    n_nodes, branches = 0, [(rests, open_pieces)]
+    while branches:
+        rests, open_pieces = branches.pop()
+        chain = commonprefix([rests[0][1], rests[-1][1]])
+        open_pieces, n_nodes = matcher.walk(open_pieces, chain), n_nodes + len(chain)
+        counts[[number for number, _ in rests]] = open_pieces[0][2]
+        longer = [(number, rest[len(chain) :]) for number, rest in rests if rest != chain]
+        branches += [(list(alike), open_pieces) for _, alike in groupby(longer, lambda entry: entry[1][0])]
+    return n_nodes
+
 
 def terminal_counts(pretokens: pa.Array, matcher: PieceMatcher) -> tuple[np.ndarray, int]:
     """The number of tokens of each of some sorted pre-tokens, and the number of nodes of their trie.
 
     The trie grows one level at a time. A node holds the pieces that are still open at its prefix, each as a state of
-    the matcher and the forward cost where it began; its children extend these by one character.
+    the matcher and the forward cost where it began; its children extend these by one character. The few branches
+    that go very deep, as in text without spaces, are finished one by one, since a level of arrays would cost more.
     """
     characters = np.frombuffer(text_bytes(pretokens)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     bounds = offsets_of(pc.utf8_length(pretokens).to_numpy())
-    counts, n_nodes = np.zeros(len(pretokens), np.int32), 0
+    counts, n_nodes, depth = np.zeros(len(pretokens), np.int32), 0, 0
     unfinished = np.flatnonzero(np.diff(bounds))
     position, node = bounds[unfinished], np.zeros_like(unfinished)
     open_offsets, open_states, open_costs = np.array([0, 1]), np.array([0]), np.array([0j])
-    while len(unfinished):
+    while len(unfinished) and (depth < _MIN_LEVELS or len(open_offsets) > _FEW_NODES):
         siblings = run_offsets(node, characters[position])
         parent, character = node[siblings[:-1]], characters[position[siblings[:-1]]]
         n_open = open_offsets[parent + 1] - open_offsets[parent]
@@ -112,6 +154,12 @@ def terminal_counts(pretokens: pa.Array, matcher: PieceMatcher) -> tuple[np.ndar
         ends = position == bounds[unfinished + 1]
         counts[unfinished[ends]] = forward[node[ends]].imag
         unfinished, position, node = unfinished[~ends], position[~ends], node[~ends]
+        depth += 1
+
+    open_pieces = list(zip(open_states.tolist(), open_costs.real.tolist(), open_costs.imag.tolist()))
+    for branch in np.unique(node):
+        rests = [(number, pretokens[number].as_py()[depth:]) for number in unfinished[node == branch]]
+        n_nodes += _finish_branch(rests, open_pieces[open_offsets[branch] : open_offsets[branch + 1]], matcher, counts)
     return counts, n_nodes
 
 

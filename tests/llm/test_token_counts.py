@@ -46,3 +46,11 @@ def test_a_batch_counts_the_same_in_several_slices(spark, monkeypatch):
     docs = table(spark, "documents", [document(n, texts[n % 4]) for n in range(60)]).coalesce(1)
     counted = count_tokens(docs, UnigramModel(SCORES)).select("doc_id", "n_pretokens", "n_tokens")
     assert_rows(counted, [(n, *counts[n % 4]) for n in range(60)])
+
+
+def test_a_million_characters_without_spaces_take_few_array_steps(monkeypatch):
+    steps, step = [], PieceMatcher.step
+    monkeypatch.setattr(PieceMatcher, "step", lambda *arguments: steps.append(None) or step(*arguments))
+    pretokens = pa.array(["ba" * 500_000, "ba" * 500_000 + "🙂"])
+    counts, n_nodes = terminal_counts(pretokens, PieceMatcher(UnigramModel(SCORES)))
+    assert (counts.tolist(), n_nodes) == ([500_000, 500_004], 1_000_001) and len(steps) < 10
