@@ -82,9 +82,9 @@ def mix_sources(docs: DataFrame, weight: Column, total_chars: int | None = None,
     0, and ``shuffle_key``, which replace columns of those names. They come in one global random order, that of
     ``shuffle_key``: each partition holds a sorted range of it.
 
-    A null source is a source of its own. Null and empty texts have size 0 and follow their source's rate. Null and
-    repeated ids are fine: n equal rows make one draw at n times the rate, which is distributed like n draws. No rows
-    give no rows.
+    A null source is a source of its own. Null and empty texts have size 0 and follow their source's rate, but a
+    source that has only such texts can fill no share and is dropped. Null and repeated ids are fine: n equal rows make
+    one draw at n times the rate, which is distributed like n draws. No rows give no rows.
     """
     docs = docs.drop("copy_no", "shuffle_key")
     source, rate, draw, count = (unused_name(docs.columns, name) for name in ("_source", "_rate", "_draw", "_count"))

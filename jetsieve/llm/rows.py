@@ -38,8 +38,14 @@ def keeping_columns(rows: DataFrame, used: Sequence[str], operator: Callable[[Da
 
 
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
-    """The distinct rows, with the number of times that each occurs in ``name``."""
-    return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(name))
+    """The distinct rows, with the number of times that each occurs in ``name``.
+
+    Rows are compared by digests of their values as text, because Spark cannot compare maps or variants.
+    """
+    digests = F.array(*(F.sha2(named(column).cast("string"), 256) for column in rows.columns))
+    copies = rows.select(digests.alias("digests"), F.struct(*map(named, rows.columns)).alias("row")).groupBy("digests")
+    counted = copies.agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    return counted.select("row.*", F.col("count").alias(name))
 
 
 def replicate(rows: DataFrame, count: str, number: str, spread_by: Column | None = None) -> DataFrame:

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import broadcast_if_small
 from jetsieve.core.grouping import split_repeated
+from jetsieve.core.joins import salted_join
 from jetsieve.core.scratch import materialize
+from jetsieve.functions.columns import named, unused_name
 from jetsieve.llm.arrays import offsets_of, releasing_memory, run_offsets, whole_groups
 from jetsieve.llm.bk_trees import Forest
 from jetsieve.llm.components import connected_components, merge_roots
-from jetsieve.llm.rows import shuffle_partitions
+from jetsieve.llm.rows import count_copies, shuffle_partitions
 from jetsieve.llm.texts import map_words, slices_by_size, text_bytes
 
 BITS = 64
@@ -162,11 +164,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """
     fingerprints = materialize(fingerprint_documents(docs, shingle_words), "fingerprints")
     roots = connected_components(link_fingerprints(fingerprints, radius, tree_size)).toDF("fingerprint", "root")
-    rooted = fingerprints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    # Joining written tables lets adaptive execution split the partition of a huge component.
+    rooted = salted_join(fingerprints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted, "components")
-    firsts = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-ids")
-    return rooted.join(firsts, "root").select("doc_id", "fingerprint", "component_id")
+    firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return salted_join(rooted, firsts, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -178,5 +179,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     ids = group_near_duplicates(docs, shingle_words, radius).groupBy("doc_id")
     dropped = ids.agg(F.max("component_id").alias("first")).where(F.col("first") < F.col("doc_id")).select("doc_id")
     once, repeated = split_repeated(docs, "doc_id")
-    kept = once.union(repeated.distinct()).join(broadcast_if_small(materialize(dropped, "dropped")), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+    n_copies = unused_name(docs.columns, "n_copies")
+    distinct = once.union(count_copies(repeated, n_copies).drop(n_copies))
+    kept = distinct.join(broadcast_if_small(materialize(dropped, "dropped")), "doc_id", "left_anti")
+    return kept.select(*map(named, docs.columns))

@@ -61,3 +61,11 @@ def test_each_stage_takes_effect_and_keeps_clashing_columns(spark, tmp_path):
 def test_odd_documents_pass_through_all_stages(spark, odd_corpus):
     pieces = corpus_pipeline.run(spark, odd_corpus).collect()
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0) > 0
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_columns_that_spark_cannot_compare_pass_through(spark, empty_corpus, name, stage):
+    docs = table(spark, "documents", [document(n % 8, prose(n % 8, 30)) for n in range(10)])
+    docs = docs.selectExpr("*", "map('id', doc_id) AS tags", "parse_json(string(doc_id)) AS meta")
+    rows = stage(spark, docs, empty_corpus).collect()
+    assert rows and (name == "packing" or all(row.tags["id"] == row.meta.toPython() == row.doc_id for row in rows))
