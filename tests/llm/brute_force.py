@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
+from unicodedata import category
 
 import xxhash
 from sentencepiece import SentencePieceProcessor
@@ -41,10 +42,11 @@ def maximal_conversations(turns) -> list[tuple]:
     logs = defaultdict(set)
     for conv_id, turn, role, text in turns:
         if conv_id is not None:
-            logs[conv_id].add((math.inf if turn is None else turn, role or "unknown", text or ""))
+            role, text = role or "unknown", text or ""
+            logs[conv_id].add((math.inf if turn is None else turn, role, digest([f"{len(role)}:{role}:{text}"]), text))
     ids = defaultdict(list)
     for conv_id, log in logs.items():
-        ids[tuple(turn[1:] for turn in sorted(log))].append(conv_id)
+        ids[tuple(turn[1::2] for turn in sorted(log))].append(conv_id)
     return [
         (min(copies), len(copies), "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log))
         for log, copies in ids.items()
@@ -224,3 +226,67 @@ def jaccard_components(documents, min_jaccard: float) -> list[tuple]:
     for row, (doc_id, *_) in enumerate(documents):
         ids[group[row]] |= {doc_id} - {None}
     return [(doc_id, min(ids[group[row]], default=None)) for row, (doc_id, *_) in enumerate(documents)]
+
+
+def top_inner_products(embeddings, k: int) -> list[tuple]:
+    """``(query_id, rank, vec_id, score)`` for the ids that are divisible by 100."""
+    vectors = {
+        vec_id: [math.floor(1024 * x) for x in vector]
+        for vec_id, vector, _ in embeddings
+        if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    rows = []
+    for query_id in (vec_id for vec_id in vectors if vec_id % 100 == 0):
+        others = vectors.keys() - {query_id}
+        ranked = sorted((-sum(x * y for x, y in zip(vectors[query_id], vectors[other])), other) for other in others)
+        rows += [(query_id, rank, other, -minus_score) for rank, (minus_score, other) in enumerate(ranked[:k], 1)]
+    return rows
+
+
+def ngram_features(text: str | None, bits: int) -> dict[int, float]:
+    """The buckets of a text's words and word shapes, alone and in pairs, with the roots of their shares."""
+
+    def shape(word: str) -> str:
+        marks = {"Lu": "A", "Ll": "a", "Lo": "a", "M": "a", "N": "0"}
+        classes = (marks.get(category(c)) or marks.get(category(c)[0]) or c for c in word)
+        return re.sub(r"([Aa0])\1+", r"\1", "".join(classes))
+
+    words = words_of(text)
+    word_hashes = [xxhash.xxh64_intdigest(word.encode()) for word in words]
+    shape_hashes = [
+        (~xxhash.xxh64_intdigest(shape(word).encode()) + (word == before)) % 2**64
+        for before, word in zip([None, *words], words)
+    ]
+    grams = word_hashes + shape_hashes
+    for items in (word_hashes, shape_hashes):
+        grams += [(first >> 29 ^ first) * 0x9E3779B97F4A7C15 + second for first, second in zip(items, items[1:])]
+    return {bucket: math.sqrt(n / len(grams)) for bucket, n in Counter(gram % 2**bits for gram in grams).items()}
+
+
+def ftrl_scorer(examples, alpha: float, beta: float, l1: float, l2: float, epochs: int):
+    """The function from features to a probability that FTRL-Proximal learns from ``(features, label)`` in order."""
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(bucket) -> float:
+        return -math.copysign(max(abs(z[bucket]) - l1, 0), z[bucket]) / ((beta + math.sqrt(n[bucket])) / alpha + l2)
+
+    def probability(features) -> float:
+        return 1 / (1 + math.exp(-weight("intercept") - sum(weight(b) * value for b, value in features.items())))
+
+    for features, label in examples * epochs:
+        error = probability(features) - label
+        for bucket, value in (features | {"intercept": 1.0}).items():
+            gradient = error * value
+            z[bucket] += gradient - (math.sqrt(n[bucket] + gradient**2) - math.sqrt(n[bucket])) / alpha * weight(bucket)
+            n[bucket] += gradient**2
+    return probability
+
+
+def spark_hash(*values: bytes | int | str | None) -> int:
+    """Spark's ``xxhash64``, with integers as longs."""
+    state = 42
+    for value in values:
+        if value is not None:
+            data = value.to_bytes(8, "little", signed=True) if isinstance(value, int) else value
+            state = xxhash.xxh64_intdigest(data.encode() if isinstance(data, str) else data, state)
+    return state - (state >> 63 << 64)

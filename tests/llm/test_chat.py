@@ -26,6 +26,12 @@ def test_random_snapshots_across_blocks_with_clashing_columns(spark, monkeypatch
     assert_rows(formatted.select("conv_id", "n_copies", "text"), brute_force.maximal_conversations(turns))
 
 
+def test_turns_with_the_same_number_and_role(spark):
+    turns = [(conv_id, 0, "user", text) for conv_id in range(6) for text in random.Random(conv_id).sample("abcde", 4)]
+    formatted = chat.format_chats(table(spark, "conversations", turns))
+    assert_rows(formatted.select("conv_id", "n_copies", "text"), brute_force.maximal_conversations(turns))
+
+
 def test_a_long_conversation_goes_on_in_parts_that_mark_the_answers(spark):
     turns = [(1, turn, ["user", "assistant"][turn % 2], f"é🙂{turn}") for turn in range(10)]
     parts = sorted(chat.format_chats(table(spark, "conversations", turns), turns_per_row=4).collect())

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import local_table
 from jetsieve.llm import mixing, queries
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, document, table, with_clashing_columns
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, read_rows
 
 
 def plain_quantile(rate: float, probability: float) -> int:
@@ -39,6 +40,24 @@ def test_target_shares_in_one_random_order_with_clashing_columns(spark):
     assert len({row[:2] for row in first}) == len(first) and {row.rate for row in first} == {"extra"}
 
 
+def test_the_mix_equals_a_plain_version(spark, sample_dir):
+    documents, sizes = read_rows(sample_dir, "documents"), Counter()
+    for row in documents:
+        sizes[row["source"]] += len(row["text"] or "")
+    chars_per_weight, copies = sizes.total() / sum(map(math.sqrt, sizes.values())), []
+    for row in documents:
+        draw = brute_force.spark_hash(bytes(4), row["doc_id"], row["source"], row["text"])
+        n_copies = plain_quantile(chars_per_weight / math.sqrt(sizes[row["source"]]), draw % 2**64 / 2**64)
+        copies += [(row["doc_id"], copy_no, brute_force.spark_hash(draw, copy_no) % 2**64) for copy_no in range(n_copies)]
+    mixed = queries.mix_corpus(spark, sample_dir).select("doc_id", "copy_no").collect()
+    assert list(map(tuple, mixed)) == [copy[:2] for copy in sorted(copies, key=lambda copy: copy[2])]
+
+
+def test_a_source_without_any_text_is_dropped(spark):
+    docs = table(spark, "documents", [document(1, "", source="blank"), document(2, "text")])
+    assert {row.doc_id for row in mixing.mix_sources(docs, mixing.tempered_weights(0), 100).collect()} == {2}
+
+
 def test_odd_documents_are_copied_unchanged_by_built_in_expressions(spark, odd_corpus):
     mixed = queries.mix_corpus(spark, odd_corpus)
     copies = {tuple(row[:5]) for row in mixed.collect()}

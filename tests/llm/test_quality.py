@@ -7,6 +7,7 @@ import pytest
 
 from jetsieve.llm import quality, queries
 from tests.brute_force import area_under_roc
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, document, junk, prose, table, with_clashing_columns, write_corpus
 from tests.support import assert_rows, read_rows
 
@@ -24,6 +25,17 @@ def test_one_update_by_hand():
     assert weights.tolist() == pytest.approx([0.2, 0.0, 0.0, 0.2])
 
 
+def test_features_fit_and_scores_equal_a_plain_version(spark):
+    rows = [*DOCUMENTS, *(document(1000 + n, row[1]) for n, row in enumerate(ODD_DOCUMENTS))]
+    docs = table(spark, "documents", rows)
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, table(spark, "labels", LABELS)))
+    features = {doc_id: brute_force.ngram_features(text, 20) for doc_id, text, *_ in rows}
+    in_drawn_order = sorted(LABELS, key=lambda row: brute_force.spark_hash(bytes(4), row[0]))
+    probability = brute_force.ftrl_scorer([(features[n], label) for n, label, _ in in_drawn_order], *quality.Ftrl())
+    expected = {doc_id: probability(own) for doc_id, own in features.items()}
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_accuracy_on_the_samples(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     scored = queries.classify_quality(spark, sample_dir).collect()

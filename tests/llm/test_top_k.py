@@ -3,12 +3,15 @@
 import numpy as np
 
 from jetsieve.llm import queries, queries_sql, top_k
-from tests.llm.corpora import table, with_clashing_columns, write_corpus
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_EMBEDDINGS, clustered_embeddings, table, with_clashing_columns, write_corpus
 from tests.support import assert_matches_sql, assert_rows
 
 
 def test_odd_vectors(spark, odd_corpus):
-    assert_matches_sql(queries.search_embeddings(spark, odd_corpus), odd_corpus, queries_sql.NEAREST_BY_INNER_PRODUCT)
+    found = queries.search_embeddings(spark, odd_corpus)
+    assert_matches_sql(found, odd_corpus, queries_sql.NEAREST_BY_INNER_PRODUCT)
+    assert_rows(found, brute_force.top_inner_products([*clustered_embeddings(400), *ODD_EMBEDDINGS], 10))
 
 
 def test_sample_vectors(spark, sample_dir):
