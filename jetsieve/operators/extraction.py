@@ -22,39 +22,116 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 # Decoding fails on a character reference of thousands of digits. Eight are already beyond Unicode.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _EMPTY_COMMENT = re.compile(r"<!---?>")
+# A start tag that means the same whatever follows it.
+_PLAIN_START_TAG = re.compile(r'<[a-z][a-z0-9]*(?: [a-z-]+(?:="[^"]{0,200}")?)*>')
+_MAX_KNOWN_TAGS = 10_000
 
 # Elements that HTML defines as having no content.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-class _PageParser(HTMLParser):
-    """Hands the standard parser's events to a tree builder, which needs every element closed."""
+@dataclass(frozen=True)
+class Selector:
+    """Elements named ``tag``; with an ``attribute``, only those in whose value ``pattern`` is found."""
+
+    tag: str
+    attribute: str | None = None
+    pattern: re.Pattern | None = None
+
+    def with_class(self, name: str) -> "Selector":
+        return Selector(self.tag, "class", re.compile(rf"(?<!\S){re.escape(name)}(?!\S)"))
+
+    def class_containing(self, text: str) -> "Selector":
+        return Selector(self.tag, "class", re.compile(re.escape(text)))
+
+    def where(self, attribute: str, equals: str) -> "Selector":
+        return Selector(self.tag, attribute, re.compile(rf"\A{re.escape(equals)}\Z"))
+
+    def matches(self, tag: str, attributes: Mapping[str, str]) -> bool:
+        return tag == self.tag and (not self.pattern or bool(self.pattern.search(attributes.get(self.attribute, ""))))
 
-    def __init__(self):
+    def find(self, scope: Element) -> Iterator[Element]:
+        """The matching descendants of ``scope``, in page order."""
+        for element in scope.iter(self.tag):
+            if element is not scope and (not self.pattern or self.pattern.search(element.get(self.attribute, ""))):
+                yield element
+
+
+class PageParser(HTMLParser):
+    """The standard parser, for any number of pages. It builds only the subtrees of ``record`` elements, or else all.
+
+    Unclosed elements end with their parent, and stray end tags are ignored. The pages of a site repeat their tags, so a
+    plainly written tag is taken apart only the first time.
+    """
+
+    def __init__(self, record: Selector | None = None):
         super().__init__()
-        self._builder = TreeBuilder()
-        self._open_names: list[str] = []
-        self._n_open: dict[str, int] = defaultdict(int)
-        self.handle_starttag("#page", [])
+        self._record = record
+        self._start_tags: dict[str, tuple[str, dict[str, str]]] = {}
+
+    def parse(self, html: str) -> Element:
+        """An element that holds the page's outermost records."""
+        self.reset()
+        self._builder, self._open_names, self._n_open = TreeBuilder(), ["#page"], defaultdict(int, {"#page": 1})
+        root = self._builder.start("#page", {})
+        # The number of open elements that are being built.
+        self._n_building = int(self._record is None)
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
+        # What is still unread and begins like markup was cut off by the end of the page.
+        if self.rawdata == "<" or not self.rawdata.startswith("<"):
+            self.close()
+        self.handle_endtag("#page")
+        return root
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._builder.start(tag, {name: value or "" for name, value in reversed(attrs)})
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
+        if self._n_building or self._record.matches(tag, attributes):
+            self._builder.start(tag, attributes)
+            self._n_building += 1
         self._open_names.append(tag)
         self._n_open[tag] += 1
         if tag in _VOID_ELEMENTS:
             self.handle_endtag(tag)
 
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._last_start = tag, {name: value or "" for name, value in reversed(attrs)}
+        self._open(*self._last_start)
+
     def handle_endtag(self, tag: str) -> None:
         innermost = None
-        while self._n_open[tag] and innermost != tag:
+        while innermost != tag and self._n_open[tag]:
             innermost = self._open_names.pop()
-            self._builder.end(innermost)
             self._n_open[innermost] -= 1
+            if self._n_building:
+                self._builder.end(innermost)
+                self._n_building -= 1
 
     def handle_data(self, data: str) -> None:
-        if self._open_names[-1] not in ("script", "style"):
+        if self._n_building and self._open_names[-1] not in ("script", "style"):
             self._builder.data(data)
 
+    def parse_starttag(self, i: int) -> int:
+        written = self.rawdata[i : self.rawdata.find(">", i) + 1]
+        if known := self._start_tags.get(written):
+            self._open(*known)
+            return i + len(written)
+        end = super().parse_starttag(i)
+        if not self.cdata_elem and _PLAIN_START_TAG.fullmatch(written):
+            if len(self._start_tags) >= _MAX_KNOWN_TAGS:
+                self._start_tags.clear()
+            self._start_tags[written] = self._last_start
+        return end
+
+    def parse_endtag(self, i: int) -> int:
+        innermost = self._open_names[-1]
+        if self.cdata_elem or innermost == "#page" or not self.rawdata.startswith(f"</{innermost}>", i):
+            return super().parse_endtag(i)
+        self.handle_endtag(innermost)
+        return i + len(innermost) + len("</>")
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Nothing here needs the line numbers that the inherited method counts."""
+        return j
+
     def parse_comment(self, i: int, report: int = 1) -> int:
         """HTML ends ``<!-->`` at once; the inherited method would look for a later end."""
         empty = _EMPTY_COMMENT.match(self.rawdata, i)
@@ -64,44 +141,6 @@ class _PageParser(HTMLParser):
         """HTML reads ``<![`` as a comment up to the next ``>``; the inherited method raises on unknown sections."""
         return self.parse_bogus_comment(i, report)
 
-    def finish(self) -> Element:
-        # What is still unread and begins like markup was cut off by the end of the page.
-        if self.rawdata == "<" or not self.rawdata.startswith("<"):
-            self.close()
-        self.handle_endtag("#page")
-        return self._builder.close()
-
-
-def parse_page(html: str) -> Element:
-    """A page's element tree. Unclosed elements end with their parent, and stray end tags are ignored."""
-    parser = _PageParser()
-    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    return parser.finish()
-
-
-@dataclass(frozen=True)
-class Selector:
-    """Elements named ``tag``; with an ``attribute``, only those in whose value ``pattern`` is found."""
-
-    tag: str
-    attribute: str | None = None
-    pattern: re.Pattern | None = None
-
-    def with_class(self, name: str) -> "Selector":
-        return Selector(self.tag, "class", re.compile(rf"(?<!\S){re.escape(name)}(?!\S)"))
-
-    def class_containing(self, text: str) -> "Selector":
-        return Selector(self.tag, "class", re.compile(re.escape(text)))
-
-    def where(self, attribute: str, equals: str) -> "Selector":
-        return Selector(self.tag, attribute, re.compile(rf"\A{re.escape(equals)}\Z"))
-
-    def find(self, scope: Element) -> Iterator[Element]:
-        """The matching descendants of ``scope``, in page order."""
-        for element in scope.iter(self.tag):
-            if element is not scope and (not self.pattern or self.pattern.search(element.get(self.attribute, ""))):
-                yield element
-
 
 class Value(Protocol):
     """Something to read from an element, and its Spark type."""
@@ -179,8 +218,8 @@ def extract_records(pages: DataFrame, record: Selector, fields: Mapping[str, Val
 
     @F.arrow_udf(records.data_type)
     def read_pages(batch: pa.Array) -> pa.Array:
-        distinct = batch.dictionary_encode()
-        found = [records.read(parse_page(html.as_py())) for html in distinct.dictionary]
+        distinct, parser = batch.dictionary_encode(), PageParser(record)
+        found = [records.read(parser.parse(html.as_py())) for html in distinct.dictionary]
         return pa.array(found, arrow_type).take(distinct.indices)
 
     page_columns = [name for name in pages.columns if name != "html"]
