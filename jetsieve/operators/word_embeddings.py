@@ -1,7 +1,6 @@
 """Pretrained word vectors, applied to vocabularies and to texts."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from jetsieve.core.bounded import MAX_BROADCAST_BYTES
 from jetsieve.operators.token_lookup import NO_MATCH, Matches, TokenLookup
 from jetsieve.sources.word_vectors import VECTOR_SIZE
 
-_TOKENS_PER_SUM = 4096
+_TOKENS_PER_SUM = 256
 
 
 class WordVectors(TokenLookup):
@@ -38,10 +37,12 @@ class WordVectors(TokenLookup):
 def _mean_vectors(matches: Matches, size: int) -> pa.StructArray:
     matrix = to_matrix(matches.values, size)
     rows, offsets = matches.rows[matches.rows != NO_MATCH], matches.matched_offsets
-    sums = np.zeros((len(offsets) - 1, size))
-    for text_sum, (start, stop) in zip(sums, pairwise(offsets.tolist())):
-        for first in range(start, stop, _TOKENS_PER_SUM):
-            text_sum += matrix[rows[first : min(first + _TOKENS_PER_SUM, stop)]].sum(axis=0, dtype=np.float64)
+    sums, owners = np.zeros((len(offsets) - 1, size)), np.arange(len(offsets) - 1).repeat(np.diff(offsets))
+    for first in range(0, len(rows), _TOKENS_PER_SUM):
+        # A segmented sum, as the product of a block's vectors with the matrix that says which text has which token.
+        block = slice(first, first + _TOKENS_PER_SUM)
+        texts = np.unique(owners[block])
+        sums[texts] += (texts[:, None] == owners[block]) @ matrix[rows[block]].astype(np.float64)
     means = sums / np.maximum(np.diff(matches.offsets), 1)[:, None]
     return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), to_lists(means)], ["n_found", "vector"])
 
