@@ -45,8 +45,3 @@ def word_class(tag: Column) -> Column:
     """The word class of a grammatical tag, as named in a lexicon's lemma lists."""
     by_initial = [F.when(tag.startswith(initial), name) for initial, name in WORD_CLASSES.items()]
     return F.coalesce(*by_initial, F.lit(NOUN))
-
-
-def join_words(words: Column, fallback: str = "") -> Column:
-    """The words joined by single spaces, or ``fallback`` if there are none."""
-    return F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(fallback)

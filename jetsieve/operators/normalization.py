@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import MAX_BROADCAST_ROWS, local_table
-from jetsieve.functions.text import basic_tokens, find_words, join_words, word_class
-from jetsieve.operators.token_lookup import TokenLookup
+from jetsieve.functions.text import basic_tokens, find_words, word_class
+from jetsieve.operators.token_lookup import NO_MATCH, Matches, TokenLookup
 
 
 @dataclass(frozen=True)
@@ -45,21 +48,42 @@ def lemma_table(lexicon: DataFrame) -> DataFrame:
     )
 
 
+def _normalized(matches: Matches) -> pa.StructArray:
+    entries, offsets = matches.values.take(matches.rows[matches.rows != NO_MATCH]), matches.matched_offsets
+    text = pc.binary_join(pa.ListArray.from_arrays(offsets, entries.field("lemma")), " ")
+    tokens = pa.ListArray.from_arrays(entries.field("tokens").offsets.take(offsets), entries.field("tokens").values)
+    return pa.StructArray.from_arrays([text, np.diff(offsets), tokens], ["text", "n_words", "tokens"])
+
+
 class Normalizer:
-    """A lexicon, prepared once for any number of tables or stream batches."""
+    """A lexicon, prepared once for any number of tables or stream batches.
+
+    Each lemma is split into its tokens here, so a text is searched for words once and never again for tokens.
+    """
 
     def __init__(self, lexicon: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS):
         self._lemmas = lemma_table(lexicon)
-        self._lookup = TokenLookup(self._lemmas, max_broadcast)
+        entry = F.struct("lemma", basic_tokens(F.col("lemma")).alias("tokens"))
+        self._lookup = TokenLookup(self._lemmas.select("word", entry), max_broadcast)
 
     def normalize(self, texts: DataFrame, key: Sequence[str], recipe: TextRecipe = BODY) -> DataFrame:
-        """Replace each field by its normalised text, and add that text's ``<field>_words`` and ``<field>_tokens``."""
+        """Replace each field by its normalised text, and add that text's ``<field>_n_words`` and ``<field>_tokens``."""
+        read, fallback = self._lookup.read, F.lit(recipe.fallback)
+
+        @F.arrow_udf("text string, n_words int, tokens array<string>")
+        def look_up_words(words: pa.Array) -> pa.Array:
+            return _normalized(read(words))
+
         for field, tokens in zip(recipe.fields, recipe.token_columns):
-            words = f"{field}_words"
-            texts = (
-                self._lookup.translate(texts, key, find_words(F.col(field), recipe.without_digits), words)
-                .withColumn(field, join_words(F.col(words), recipe.fallback))
-                .withColumn(tokens, basic_tokens(F.col(field)))
+            texts = self._lookup.attach(texts, key, find_words(F.col(field), recipe.without_digits), field)
+            found = F.col(field)
+            has_words = found["n_words"] > 0
+            texts = texts.withColumn(field, look_up_words(field)).withColumns(
+                {
+                    field: F.when(has_words, found["text"]).otherwise(fallback),
+                    f"{field}_n_words": found["n_words"],
+                    tokens: F.when(has_words, found["tokens"]).otherwise(basic_tokens(fallback)),
+                }
             )
         return texts
 

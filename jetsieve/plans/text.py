@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetsieve.core.grouping import by_group_and_overall
-from jetsieve.core.scratch import scratch_path
+from jetsieve.core.scratch import materialize, scratch_path
 from jetsieve.functions import text
 from jetsieve.functions.scores import recommendation_label
 from jetsieve.operators.cleaning import clean
@@ -27,7 +27,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def _normalized_bodies(spark: SparkSession, data_dir: str, recipe: TextRecipe) -> DataFrame:
     return load_normalized(spark, data_dir, recipe).select(
-        "review_id", F.col("content").alias("text"), F.size("content_words").alias("n_words")
+        "review_id", F.col("content").alias("text"), F.col("content_n_words").alias("n_words")
     )
 
 
@@ -64,7 +64,7 @@ def build_raw_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _write_tokenized(corpus: Corpus, output_dir: str | None) -> DataFrame:
-    encoded = corpus.encoded()
+    encoded = materialize(corpus.encoded(), "encoded")
     with new_version(encoded.sparkSession, output_dir) as folder:
         corpus.vocabulary.write.parquet(f"{folder}/vocabulary")
         write_csv(encoded, f"{folder}/reviews")

@@ -7,6 +7,7 @@ import pytest
 from jetsieve.core.joins import salted_join, tiled_join
 from jetsieve.operators.cleaning import clean
 from jetsieve.plans import crawl, friends, reviews, score_log, scoring, text
+from jetsieve.plans.corpus import load_normalized
 from jetsieve.sources.tables import read_table, table_path
 from tests.odd_rows import TABLES
 from tests.support import physical_plan, write_rows, write_tables
@@ -38,6 +39,11 @@ def test_text_is_processed_where_it_is_scanned(spark, many_files_dir, job):
     assert "BatchEvalPython" not in physical_plan(result) and "airline" not in physical_plan(result)
 
 
+def test_a_text_is_searched_once_and_encoded_once(spark, many_files_dir):
+    assert physical_plan(load_normalized(spark, many_files_dir)).count("regexp_extract_all") == 1
+    assert "Python" not in physical_plan(text.tokenize_reviews(spark, many_files_dir))
+
+
 @pytest.mark.parametrize(
     "job", [crawl.extract_review_fields, crawl.extract_review_attributes, scoring.score_pages_by_airline]
 )
