@@ -9,15 +9,35 @@ choice of one word per block is a direction. So there are millions of directions
 be listed from its inner products with the few words alone.
 """
 
+import math
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
 from jetsieve.llm.arrays import ranges
 
-_WORDS_PER_BLOCK = (256, 192, 128, 96, 64, 48, 32, 24, 16, 12, 8, 6, 4, 3, 2, 1)
-_MAX_CODE_BYTES = 64 << 20
+# Filters work on at most this many coordinates; longer vectors are folded first.
+MAX_DIMENSIONS = 512
+
+# The blocks of a code and its words per block, from the smallest code to the largest.
+_CODE_SHAPES = [(2, n) for n in (1, 2, 4, 8, 16, 32, 64, 128, 256, 512)] + [(3, n) for n in (128, 192, 288, 432, 640)]
+# Sending a vector to one more bucket costs about as much as comparing it with this many others there.
+_COMPARISONS_PER_BUCKET = 128
 _TRIAL_PAIRS = 2_000
+_SKETCH_BITS = 128
+
+
+def fold(matrix: np.ndarray, n_dimensions: int) -> np.ndarray:
+    """The rows filled up with zeros, or summed in slices under random signs, to ``n_dimensions`` coordinates.
+
+    The sum is a count sketch. It takes linear time, and changes a high cosine by well under a hundredth.
+    """
+    signs = np.random.default_rng(0).choice([-1.0, 1.0], matrix.shape[1])
+    padded = np.pad(matrix * signs, ((0, 0), (0, -matrix.shape[1] % n_dimensions)))
+    folded = padded.reshape(len(matrix), -1, n_dimensions).sum(axis=1)
+    folded[~folded.any(axis=1), 0] = 1
+    return folded
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -42,36 +62,39 @@ class CapFilters(NamedTuple):
         cls,
         n_dimensions: int,
         min_cosine: float,
+        n_vectors: int,
         recall: float = 0.98,
-        filters_per_vector: int = 64,
         n_codes: int = 16,
-        n_blocks: int = 3,
         seed: int = 0,
     ) -> "CapFilters":
-        """The largest codes with which a pair at ``min_cosine`` shares a filter with a chance of ``recall`` or more,
-        while a vector passes ``filters_per_vector`` on average at most. Closer pairs are missed far more rarely.
+        """The codes that take the least work for ``n_vectors``, among those with which a pair at ``min_cosine`` shares a
+        filter with a chance of ``recall`` or more. Closer pairs are missed far more rarely. More vectors get larger
+        codes: each then passes more filters, but meets about as few others in each.
 
         The height is found by trying random pairs. No data is involved: under random rotations all pairs at one
         angle fare alike.
         """
-        random = np.random.default_rng(seed)
-        width = n_blocks * max(-(-n_dimensions // n_blocks), 2)
-        rotations = np.linalg.qr(random.standard_normal((n_codes, width, width), np.float32))[0]
-        first, aside = unit_rows(random.standard_normal((2, _TRIAL_PAIRS, width), np.float32))
+        random, best, least_work = np.random.default_rng(seed), None, math.inf
+        first, aside = unit_rows(random.standard_normal((2, _TRIAL_PAIRS, n_dimensions), np.float32))
         aside = unit_rows(aside - np.vecdot(aside, first)[:, None] * first)
         second = min_cosine * first + (1 - min_cosine**2) ** 0.5 * aside
-
-        for n_words in (n for n in _WORDS_PER_BLOCK if n_codes * n_blocks * n * width * 4 <= _MAX_CODE_BYTES):
-            words = unit_rows(random.standard_normal((n_codes, n_blocks, n_words, width // n_blocks), np.float32))
-            words = words @ rotations.reshape(n_codes, n_blocks, -1, width) / n_blocks**0.5
+        for n_blocks, n_words in _CODE_SHAPES:
+            width = n_blocks * max(-(-n_dimensions // n_blocks), 2)
+            codes = [_random_code(random, n_blocks, n_words, width)[..., :n_dimensions] for _ in range(n_codes)]
+            words = np.array(codes, np.float32)
             shared = np.max([_height_shared(first, second, code) for code in words], axis=0)
             height = float(np.quantile(shared, 1 - recall))
-            if n_codes * n_words**n_blocks * _cap_share(height, width) <= filters_per_vector:
+            share = _cap_share(height, width)
+            work = n_codes * n_words**n_blocks * share * (1 + n_vectors * share / _COMPARISONS_PER_BUCKET)
+            if work > 1.25 * least_work and n_vectors * share < _COMPARISONS_PER_BUCKET:
                 break
-        return cls(np.ascontiguousarray(words[..., :n_dimensions]), height)
+            if work < least_work:
+                best, least_work = cls(words, height), work
+        return best
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a unit vector's row and a filter that it passes, sorted.
+        """Every pair of a unit vector's row and a filter that it passes, sorted. A vector that reaches the height nowhere
+        passes its best filter, so that no group of near copies can fall between all caps.
 
         The words of each block are tried from the best down, and a partial choice goes on only while the best words
         of the remaining blocks could still lift it to the height. So no choice is a dead end.
@@ -79,7 +102,8 @@ class CapFilters(NamedTuple):
         n_codes, n_blocks, n_words, n_dimensions = self.words.shape
         scores = (vectors.astype(np.float32) @ self.words.reshape(-1, n_dimensions).T).reshape(-1, n_blocks, n_words)
         best = scores.max(axis=2)
-        slack = best.sum(axis=1, dtype=float) - self.height
+        peaks = best.sum(axis=1, dtype=float).reshape(-1, n_codes)
+        slack = (peaks - np.minimum(peaks.max(axis=1, keepdims=True), self.height)).ravel()
         searches = np.flatnonzero(slack >= 0)
         losses, slack = best[searches, :, None] - scores[searches], slack[searches]
         search, left, filters = np.arange(len(searches)), slack, searches % n_codes
@@ -98,6 +122,38 @@ class CapFilters(NamedTuple):
         return rows[order], filters[order]
 
 
+class SignSketch(NamedTuple):
+    """The sides of random hyperplanes on which a vector lies. Counting the differing bits rules out most members of a
+    bucket without their vectors (Ducas, "Shortest vector from lattice sieving: a few dimensions for free").
+    """
+
+    normals: np.ndarray
+
+    @classmethod
+    def design(cls, n_dimensions: int) -> "SignSketch":
+        return cls(np.random.default_rng(1).standard_normal((n_dimensions, _SKETCH_BITS)))
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        return np.packbits(vectors @ self.normals > 0, axis=1).view(np.int64)
+
+    @staticmethod
+    def max_distance(min_cosine: float, risk: float = 1e-4) -> int:
+        """The number of differing bits that a pair at ``min_cosine`` exceeds with a chance below ``risk``."""
+        p, n = math.acos(min_cosine) / math.pi, _SKETCH_BITS
+        chances = accumulate(math.comb(n, bits) * p**bits * (1 - p) ** (n - bits) for bits in range(n + 1))
+        return sum(chance < 1 - risk for chance in chances)
+
+
+def _random_code(random: np.random.Generator, n_blocks: int, n_words: int, width: int) -> np.ndarray:
+    """Words on separate blocks of coordinates, rotated by random signs and Hartley transforms instead of a matrix."""
+    words = unit_rows(random.standard_normal((n_blocks, n_words, 1, width // n_blocks)))
+    words = (words * np.eye(n_blocks)[:, None, :, None]).reshape(n_blocks, n_words, width) / n_blocks**0.5
+    for signs in random.choice([-1, 1], (3, width)):
+        spectrum = np.fft.fft(words * signs, norm="ortho")
+        words = spectrum.real - spectrum.imag
+    return words
+
+
 def _height_shared(first: np.ndarray, second: np.ndarray, code: np.ndarray) -> np.ndarray:
     """For each pair, a height at which both pass a filter of the code: that of the direction nearest to their middle."""
     nearest = sum(words[((first + second) @ words.T).argmax(axis=1)] for words in code)

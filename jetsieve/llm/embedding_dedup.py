@@ -1,8 +1,11 @@
 """Near-duplicate embeddings: list the spherical-cap filters that each vector passes, join on them, and verify.
 
-Equal vectors are searched once. The vectors of one label that pass a filter form a bucket; only buckets with several
-members get their vectors, and a crowded one is cut into tiles. A tile computes its cosines exactly and reports, per
-member, a count of links and one link that keeps the component together. Pairs are never written out.
+Equal vectors are searched once. The vectors of one label that pass a filter form a *bucket*, and the filters are chosen
+by the label's number of vectors, so that buckets stay about equally small. Only ids and sign sketches go to the buckets.
+
+Each vector also has one *block*, a bounded part of its lowest bucket, which near copies mostly share. A bucket reports
+which blocks hold members with close sketches. Each such pair of blocks is then verified once with exact cosines, and
+gives per member a count of links and one link that keeps the component together. Pairs are never written out.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,85 +14,140 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.core.arrays import to_lists, to_matrix
 from jetsieve.core.grouping import split_repeated
-from jetsieve.core.scratch import materialize
-from jetsieve.llm.arrays import list_sizes, offsets_of, owners, padded_matrix, whole_groups
-from jetsieve.llm.cap_filters import CapFilters, unit_rows
+from jetsieve.core.joins import Lookup, salted_join, tiled_join
+from jetsieve.core.scratch import materialize, releasing_shuffles
+from jetsieve.llm.arrays import list_sizes, padded_matrix, run_offsets, whole_groups
+from jetsieve.llm.cap_filters import MAX_DIMENSIONS, CapFilters, SignSketch, fold, unit_rows
 from jetsieve.llm.components import connected_components, merge_roots
 from jetsieve.llm.rows import is_finite_vector, shuffle_partitions
 
+DesignFilters = Callable[[int, float, int], CapFilters]
+
 _VECTORS_AT_ONCE = 256
-_TILE = ["bucket", "low_part", "high_part"]
+_SMALLEST_DESIGN = 4096
+_DESIGN = ["n_dimensions", "n_vectors"]
+_BUCKET_TILE, _BLOCK_PAIR = ["bucket", "low_part", "high_part"], ["low_block", "high_block"]
 
 
-def _doubles(vectors: pa.Array, width: int) -> np.ndarray:
+def _doubles(vectors: pa.Array) -> np.ndarray:
     """Vectors scaled by powers of two, which changes no cosine but keeps squares from overflowing or vanishing."""
-    matrix = padded_matrix(vectors, width).astype(float)
+    matrix = padded_matrix(vectors, list_sizes(vectors).max()).astype(float)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _with_buckets(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def passed(embeddings: pa.Array) -> pa.Array:
-        lists = []
-        for start in range(0, len(embeddings), _VECTORS_AT_ONCE):
-            some = unit_rows(_doubles(embeddings[start : start + _VECTORS_AT_ONCE], filters.words.shape[-1]))
-            rows, numbers = filters.decode(some)
-            lists.append(pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(some) + 1)), numbers))
-        return pa.concat_arrays(lists)
-
-    buckets = F.transform("buckets", lambda number: F.xxhash64("space", number))
-    return vectors.withColumn("buckets", passed("embedding")).withColumn("buckets", buckets)
-
-
-def _deal_into_tiles(vectors: DataFrame, tile_side: int) -> DataFrame:
-    """Each member of a bucket of several, once for each tile of its ``part``. Any two members meet in one tile."""
-    members = vectors.select("vec_id", F.explode("buckets").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1), "bucket-sizes")
-    n_parts = F.ceil(F.col("count") / tile_side)
-    tiled = (
-        members.join(sizes, "bucket")
-        .join(vectors, "vec_id")
-        .withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-        .withColumn("earlier", F.filter("buckets", lambda bucket: bucket < F.col("bucket")))
-        .select(*_TILE, "part", "vec_id", "space", "copies", "embedding", "earlier")
-    )
-    return tiled.repartition(shuffle_partitions(vectors.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "vec_id")
+def _rounded_up(number: Column, base: int) -> Column:
+    return F.pow(base, F.ceil(F.log(float(base), number - 0.5))).cast("bigint")
+
+
+def _decode(designs: dict[tuple, CapFilters], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.append_column("length", batch["embedding"].value_lengths())
+        batch = batch.sort_by([("length", "ascending"), ("n_vectors", "ascending")])
+        for first, stop in pairwise(run_offsets(batch["length"].to_numpy(), batch["n_vectors"].to_numpy())):
+            design = n_dimensions, _ = tuple(batch[name][first].as_py() for name in _DESIGN)
+            sketch = SignSketch.design(n_dimensions)
+            for start in range(first, stop, _VECTORS_AT_ONCE):
+                rows = batch[start : min(start + _VECTORS_AT_ONCE, stop)]
+                vectors = unit_rows(fold(_doubles(rows["embedding"]), n_dimensions))
+                passing, numbers = designs[design].decode(vectors)
+                filters = pa.ListArray.from_arrays(np.searchsorted(passing, np.arange(len(rows) + 1)), numbers)
+                columns = [rows["vec_id"], rows["space"], filters, to_lists(sketch.of(vectors))]
+                yield pa.record_batch(columns, ["vec_id", "space", "filters", "sketch"])
+
+
+def _list_buckets(vectors: DataFrame, min_cosine: float, design_filters: DesignFilters) -> DataFrame:
+    """``vec_id``, ``buckets`` and ``sketch``. Lengths and counts are rounded up to powers, so the designs are few."""
+    n_dimensions = _rounded_up(F.least(F.greatest(F.max(F.size("embedding")), F.lit(2)), F.lit(MAX_DIMENSIONS)), 2)
+    n_vectors = _rounded_up(F.greatest(F.count("*"), F.lit(_SMALLEST_DESIGN)), 4)
+    spaces = Lookup(vectors.groupBy("space").agg(n_dimensions, n_vectors).toDF("space", *_DESIGN), "space")
+    needed = map(tuple, spaces.table.select(*_DESIGN).distinct().collect())
+    decode = partial(_decode, {(width, size): design_filters(width, min_cosine, size) for width, size in needed})
+    decoded = spaces.join(vectors).mapInArrow(decode, "vec_id bigint, space bigint, filters array<bigint>, sketch array<bigint>")
+    buckets = F.transform("filters", lambda number: F.xxhash64("space", number)).alias("buckets")
+    return materialize(decoded.select("vec_id", buckets, "sketch"), "decoded-vectors")
+
+
+def _compare_sketches(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the ``vec_id`` of each member that has a close sketch nearby, and one for each pair of their blocks."""
+    for members, tiles in whole_groups(batches, _BUCKET_TILE):
+        sketches = to_matrix(members["sketch"], len(members["sketch"][0])).view(np.uint64)
+        blocks, block = np.unique(members["block"].to_numpy(), return_inverse=True)
+        has_partner, pairs = np.zeros(len(members), bool), [np.empty(0, np.int64)]
+        for start, end in pairwise(tiles):
+            close = sum(np.bitwise_count(word[:, None] ^ word) for word in sketches[start:end].T) <= max_distance
+            np.fill_diagonal(close, False)
+            has_partner[start:end] = close.any(axis=1)
+            firsts = run_offsets(block[start:end])[:-1]
+            low, high = np.nonzero(np.triu(np.logical_or.reduceat(np.logical_or.reduceat(close, firsts, 1), firsts)))
+            pairs.append(block[start + firsts[low]] * len(blocks) + block[start + firsts[high]])
+        low, high = np.divmod(np.unique(np.concatenate(pairs)), len(blocks))
+        ids, names = members["vec_id"].filter(has_partner).unique(), ["vec_id", *_BLOCK_PAIR]
+        yield pa.record_batch([pa.nulls(len(low), pa.int64()), blocks[low], blocks[high]], names)
+        yield pa.record_batch([ids, *[pa.nulls(len(ids), pa.int64())] * 2], names)
+
 
+def _in_tiles(rows: DataFrame, tile: list[str], order: str) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *tile).sortWithinPartitions(*tile, order)
 
-def _share_an_item(owner: np.ndarray, items: np.ndarray, n_owners: int) -> np.ndarray:
-    distinct, column = np.unique(items, return_inverse=True)
-    holds = np.zeros((n_owners, len(distinct)), np.float32)
-    holds[owner, column] = 1
-    return holds @ holds.T > 0
 
+def _join_on_filters(decoded: DataFrame, min_cosine: float, tile_side: int) -> tuple[DataFrame, DataFrame]:
+    """The ``vec_id`` and ``block`` of the vectors that may have links, and the pairs of blocks that may hold them.
 
-def _verify_tiles(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A pair counts in the first bucket that it shares, so the counts of all tiles add up to a vector's links."""
-    for members, tiles in whole_groups(batches, _TILE):
-        vec_id, space, copies, part = (members[name].to_numpy() for name in ("vec_id", "space", "copies", "part"))
-        is_diagonal = members["low_part"].to_numpy() == members["high_part"].to_numpy()
-        vectors = _doubles(members["embedding"], list_sizes(members["embedding"]).max())
-        norms, n_earlier = np.linalg.norm(vectors, axis=1), list_sizes(members["earlier"])
-        earlier, owner, earlier_from = members["earlier"].flatten().to_numpy(), owners(n_earlier), offsets_of(n_earlier)
+    A crowded bucket is cut into parts, any two of which meet in one tile.
+    """
+    sizes = decoded.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    crowded = Lookup(sizes.where(F.col("count") > tile_side), "bucket")
+    n_parts = F.coalesce(F.ceil(F.col("count") / tile_side), F.lit(1))
+    part = F.pmod(F.xxhash64("vec_id"), n_parts)
+    homes = crowded.join(decoded.withColumn("bucket", F.array_min("buckets")))
+    blocked = homes.select("vec_id", "buckets", "sketch", F.xxhash64("bucket", part).alias("block"))
+    members = (
+        crowded.join(blocked.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .where((F.col("other") != part) | (n_parts == 1))
+        .withColumns({"low_part": F.least(part, "other"), "high_part": F.greatest(part, "other")})
+        .select(*_BUCKET_TILE, "vec_id", "block", "sketch")
+    )
+    compare = partial(_compare_sketches, SignSketch.max_distance(min_cosine))
+    found = _in_tiles(members, _BUCKET_TILE, "block").mapInArrow(compare, "vec_id bigint, low_block bigint, high_block bigint")
+    with releasing_shuffles(decoded.sparkSession):
+        found = materialize(found.distinct(), "close-sketches")
+    is_pair = F.col("vec_id").isNull()
+    return blocked.select("vec_id", "block").join(found.where(~is_pair), "vec_id", "left_semi"), found.where(is_pair)
+
+
+def _verify_blocks(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two vectors belong to just one pair of blocks, so the counts of all pairs add up to a vector's links."""
+    for members, tiles in whole_groups(batches, _BLOCK_PAIR):
+        vec_id, space, copies, block = (members[name].to_numpy() for name in ("vec_id", "space", "copies", "block"))
         n_links, linked_to = np.zeros_like(vec_id), vec_id.copy()
         for start, end in pairwise(tiles):
-            tile, lists = slice(start, end), slice(earlier_from[start], earlier_from[end])
-            links = vectors[tile] @ vectors[tile].T / np.outer(norms[tile], norms[tile]) >= min_cosine
-            side = vec_id[tile] if is_diagonal[start] else part[tile]
+            tile = slice(start, end)
+            vectors, side = _doubles(members["embedding"][tile]), block[tile] if np.ptp(block[tile]) else vec_id[tile]
+            norms = np.linalg.norm(vectors, axis=1)
+            links = vectors @ vectors.T / np.outer(norms, norms) >= min_cosine
             links &= (side[:, None] != side) & (space[tile, None] == space[tile])
             if links.any():
-                links &= ~_share_an_item(owner[lists] - start, earlier[lists], end - start)
                 n_links[tile] = links @ copies[tile]
                 linked_to[tile] = vec_id[tile][merge_roots(np.arange(end - start), *np.nonzero(links))]
         yield pa.record_batch({"a": vec_id, "b": linked_to, "n_links": n_links}).filter(n_links > 0)
 
 
+def _find_links(vectors: DataFrame, min_cosine: float, design_filters: DesignFilters, tile_side: int) -> DataFrame:
+    """For distinct vectors: links (``a``, ``b``) that span their components, with shares ``n_links`` of the links of a."""
+    candidates, pairs = _join_on_filters(_list_buckets(vectors, min_cosine, design_filters), min_cosine, tile_side)
+    sides = pairs.select(*_BLOCK_PAIR, F.explode(F.array_distinct(F.array(*_BLOCK_PAIR))).alias("block"))
+    with releasing_shuffles(vectors.sparkSession):
+        candidates = materialize(candidates.join(vectors, "vec_id"), "candidate-vectors")
+    tiles = _in_tiles(tiled_join(sides, candidates, "block"), _BLOCK_PAIR, "vec_id")
+    return materialize(tiles.mapInArrow(partial(_verify_blocks, min_cosine), "a bigint, b bigint, n_links bigint"), "links")
+
+
 def _one_row_per_id(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("bigint"), "label", "embedding")
     once, repeated = split_repeated(rows, "vec_id")
@@ -100,15 +158,16 @@ def _one_row_per_id(embeddings: DataFrame) -> DataFrame:
 def group_similar_embeddings(
     embeddings: DataFrame,
     min_cosine: float = 0.93,
-    design_filters: Callable[[int, float], CapFilters] = CapFilters.design,
+    design_filters: DesignFilters = CapFilters.design,
     tile_side: int = 512,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each vector.
 
-    Two rows link if they have the same ``label`` and length of ``embedding``, share a filter, and their cosine in
-    double precision is ``min_cosine`` or more. Equal vectors always link. ``design_filters`` gets the number of
-    dimensions and the cosine, and sets the recall. ``n_links`` counts a vector's direct links, ``component_id`` is the
-    smallest id that it reaches, its own included, and it is ``kept`` if that is its own.
+    Two rows link if they have the same ``label`` and length of ``embedding``, the filters bring them together, and their
+    cosine in double precision is ``min_cosine`` or more. Equal vectors always link. ``design_filters`` gets the number of
+    dimensions, the cosine and the number of vectors, and sets the recall. Rows of other labels or lengths have no bearing
+    on a row's links. ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id that it reaches, its
+    own included, and it is ``kept`` if that is its own.
 
     A null label, and a vector that is null, empty, zero or holds null or non-finite components, link with nothing.
     Rows without an id are left out, and of rows with the same id the one with the greatest label and vector counts.
@@ -116,16 +175,15 @@ def group_similar_embeddings(
     """
     usable = F.col("label").isNotNull() & is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0)
     content = F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
-    rows = materialize(_one_row_per_id(embeddings).withColumn("content", content), "vectors")
+    vectors = _one_row_per_id(embeddings)
+    rows = materialize(vectors.select("vec_id", content.alias("content")), "vector-digests")
     classes = rows.where(F.col("content").isNotNull()).groupBy("content")
     classes = materialize(classes.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "equal-vectors")
-    n_dimensions = rows.where(F.col("content").isNotNull()).agg(F.max(F.size("embedding"))).first()[0] or 1
-
     space = F.xxhash64("label", F.size("embedding")).alias("space")
-    distinct = classes.drop("content").join(rows.select("vec_id", "embedding", space), "vec_id")
-    decoded = materialize(_with_buckets(distinct, design_filters(n_dimensions, min_cosine)), "decoded-vectors")
-    tiles = _deal_into_tiles(decoded, tile_side)
-    found = materialize(tiles.mapInArrow(partial(_verify_tiles, min_cosine), "a bigint, b bigint, n_links bigint"), "links")
+    with releasing_shuffles(embeddings.sparkSession):
+        distinct = classes.drop("content").join(vectors.select("vec_id", "embedding", space), "vec_id")
+        distinct = materialize(distinct, "distinct-vectors")
+    found = _find_links(distinct, min_cosine, design_filters, tile_side)
 
     verdicts = (
         classes.join(found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n_links").alias("n_links")), "vec_id", "left")
@@ -137,7 +195,7 @@ def group_similar_embeddings(
         )
     )
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(materialize(verdicts, "verdicts"), "content", "left").select(
+    return salted_join(rows, verdicts, "content").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
