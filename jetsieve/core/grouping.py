@@ -30,7 +30,7 @@ def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     if not is_small(repeated):
         return rows.limit(0), rows
     repeats = named(key).eqNullSafe(F.col(other))
-    return rows.join(F.broadcast(repeated), repeats, "left_anti"), rows.join(F.broadcast(repeated), repeats, "left_semi")
+    return tuple(rows.join(F.broadcast(repeated), repeats, how) for how in ("left_anti", "left_semi"))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files when it ends rather than at some later garbage collection."""
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:

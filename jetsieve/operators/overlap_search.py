@@ -1,7 +1,7 @@
 """For each query set of hubs, the exact few candidates that share the most hubs with it, without pairing them all up.
 
-This is a top-k set join with prefix filtering, after Xiao et al., "Top-k set similarity joins". All sets list their hubs
-in one order, rare ones first. A pair belongs to the first hub that it shares, and can share only later ones besides.
+This is a top-k set join with prefix filtering, after Xiao et al., "Top-k set similarity joins". All sets list their
+hubs in one order, rare ones first. A pair belongs to the first hub that it shares, and can share only later ones too.
 
 1. A query searches the members of its first hub. The last result is its *bar*, which any other must beat.
 2. It then searches only those further hubs from which on it still has enough hubs to reach the bar.
@@ -55,14 +55,17 @@ def _search(probes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def best_overlaps(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``queries`` (``hubs``, ``length``) that share a hub with any of the ``candidates`` (``candidate_id``, ``hubs``),
-    with ``best``: their first ``length`` of ``(rank_no, candidate_id, overlap)``, by overlap descending and then by id.
+    """Add ``best`` to the ``queries`` (``hubs``, ``length``): their first ``length`` of the ``candidates``
+    (``candidate_id``, ``hubs``) as ``(rank_no, candidate_id, overlap)``, by overlap descending and then by id.
+
+    A query that shares no hub with any candidate is left out.
     """
     columns = queries.columns
     queries = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()), "overlap-queries")
     longest = queries.agg(F.max("length")).first()[0] or 1
     # Candidates with equal sets tie for every query, so only their lowest ids can be among the best.
-    candidates = materialize(top_k_per_group(candidates, ["hubs"], ["candidate_id"], longest).drop("rank_no"), "leaders")
+    leaders = top_k_per_group(candidates, ["hubs"], ["candidate_id"], longest)
+    candidates = materialize(leaders.drop("rank_no"), "leaders")
 
     def with_best(found: DataFrame) -> DataFrame:
         ranked = top_k_per_group(found, ["query_id"], [F.desc("overlap"), "candidate_id"], longest)
@@ -74,7 +77,10 @@ def best_overlaps(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     on_first_hub = _search(queries.withColumns(no_bar | {"hub": F.get("hubs", 0)}), candidates)
 
     last = F.get("best", F.col("length") - 1)
-    bar = {"bar": F.coalesce(last["overlap"], no_bar["bar"]), "bar_id": F.coalesce(last["candidate_id"], no_bar["bar_id"])}
+    bar = {
+        "bar": F.coalesce(last["overlap"], no_bar["bar"]),
+        "bar_id": F.coalesce(last["candidate_id"], no_bar["bar_id"]),
+    }
     barred = materialize(with_best(on_first_hub).withColumns(bar).drop("best"), "overlap-bars")
     on_later_hubs = _search(_by_hub(barred).where((F.col("place") > 0) & (F.size("hubs") >= F.col("bar"))), candidates)
 

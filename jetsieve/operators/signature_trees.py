@@ -70,7 +70,7 @@ class SignatureTree:
         is_held = self._held[np.searchsorted(self._held, asked, side="right") - 1] == asked
         return np.bincount(pair[is_held], minlength=len(sets))
 
-    def search(self, sets: pa.Array, lengths: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, sets: pa.Array, lengths: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, ...]:
         """Query number, candidate and overlap for each query's best ``lengths`` candidates of a merit above its bar."""
         owner, item = _entries(sets, self._items)
         masks = self._masks(owner, item, len(sets))

@@ -47,7 +47,9 @@ def load_sequence_inputs(spark: SparkSession, data_dir: str, *networks: Network)
     return SequenceInputs.from_tables(lexicon, load_vector_lines(spark, data_dir), *networks)
 
 
-def load_network(spark: SparkSession, data_dir: str, network: Network, weights_dir: str | None) -> tuple[Network, Weights]:
+def load_network(
+    spark: SparkSession, data_dir: str, network: Network, weights_dir: str | None
+) -> tuple[Network, Weights]:
     """The network with the weights of ``model_weights``, or with those and the recipe that training saved."""
     if not weights_dir:
         return network, load_weights(read_table(spark, data_dir, "model_weights"), network)

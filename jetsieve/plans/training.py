@@ -154,7 +154,8 @@ def saved_fit_validation_curves(spark: SparkSession, data_dir: str, output_dir:
 
 def _latest_scrapes(spark: SparkSession, data_dir: str, recipe: TextRecipe) -> DataFrame:
     scrapes = clean(read_table(spark, data_dir, "raw_reviews")).rows
-    return latest_per_key(scrapes.select(*REVIEW_KEY, "scraped_at", "recommended", *recipe.fields), REVIEW_KEY, ["scraped_at"])
+    needed = scrapes.select(*REVIEW_KEY, "scraped_at", "recommended", *recipe.fields)
+    return latest_per_key(needed, REVIEW_KEY, ["scraped_at"])
 
 
 def score_scraped_reviews(
@@ -197,7 +198,8 @@ def _fit_network(
 
 
 def _sequence_examples(reviews: DataFrame, inputs: SequenceInputs, network: Network, seeds: SplitSeeds) -> DataFrame:
-    return materialize(_examples(inputs.attach(reviews, REVIEW_KEY, network), seeds, network.recipe.token_columns), "examples")
+    attached = inputs.attach(reviews, REVIEW_KEY, network)
+    return materialize(_examples(attached, seeds, network.recipe.token_columns), "examples")
 
 
 def _train_recurrent(

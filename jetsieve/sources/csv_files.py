@@ -48,7 +48,9 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, multiLine=True, recursiveFileLookup=True, **QUOTING).columns
 
 
-def read_csv_as_text(spark: SparkSession, path: str, null_markers: Sequence[str] = (), strict: bool = False) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, path: str, null_markers: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """Read files of any size and unknown layout, with LF or CRLF line ends, as text columns named by their header.
 
     Empty fields and ``null_markers`` are null. Missing fields are null too and surplus ones are ignored, unless

@@ -148,7 +148,8 @@ class KeyedTable(_StoredTable):
     bucket_rows: int = 100_000
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*(F.col(name).cast(self._struct[name].dataType) for name in self.key)), F.lit(n_buckets))
+        as_stored = (F.col(name).cast(self._struct[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*as_stored), F.lit(n_buckets))
 
     def _write(self, rows: DataFrame, version: str, n_buckets: int) -> Segment:
         """Files are sorted by key, so that Parquet's statistics can rule out the parts that a batch does not touch."""

@@ -10,6 +10,7 @@ import logging
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,22 +31,22 @@ class VersionLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         matches = map(_VERSION_NAME.fullmatch, list_names(spark, root))
-        self._numbers = sorted(int(match[1]) for match in matches if match)
+        self._listed = sorted((int(match[1]) for match in matches if match), reverse=True)
+        self._highest_listed = self._highest_seen = max(self._listed, default=0)
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"
 
-    def _next_number(self) -> int:
-        number = self._numbers[-1] + 1 if self._numbers else 1
-        while exists(self.spark, self._folder(number)):
-            self._numbers.append(number)
+    def _highest_number(self) -> int:
+        number = self._highest_seen
+        while exists(self.spark, self._folder(number + 1)):
             number += 1
+        self._highest_seen = number
         return number
 
     def committed(self) -> Iterator[str]:
         """Paths of the committed versions, newest first."""
-        self._next_number()
-        folders = map(self._folder, reversed(self._numbers))
+        folders = map(self._folder, chain(range(self._highest_number(), self._highest_listed, -1), self._listed))
         return (folder for folder in folders if exists(self.spark, f"{folder}/{COMMIT_MARKER}"))
 
     def newest(self) -> str | None:
@@ -54,7 +55,7 @@ class VersionLog:
     @contextmanager
     def add(self) -> Iterator[str]:
         """Yield a new folder and commit it if the block succeeds."""
-        folder = self._folder(self._next_number())
+        folder = self._folder(self._highest_number() + 1)
         yield folder
         write_small_file(self.spark, f"{folder}/{COMMIT_MARKER}", "")
         _log.info("committed %s", folder)

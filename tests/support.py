@@ -96,6 +96,18 @@ def session_setting(spark, name: str, value: str):
         spark.conf.unset(name)
 
 
+def record_results(monkeypatch, owner, name: str) -> list:
+    """A list that gains the result of every later call of the function ``name`` of a module or class."""
+    results, function = [], getattr(owner, name)
+
+    def call_and_record(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, call_and_record)
+    return results
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -17,7 +17,8 @@ from jetsieve.sources.versions import read_published
 from tests.support import assert_rows, session_setting
 
 HEADER = ",rating,header,content,airline,recommended"
-AWKWARD = [*'a ,"\\\n\r#\té👍\0﻿￿', "\r\n", "\n\n", "NA", '\n7,5,"looks, like",a record,alpha,yes\n']
+LOOKALIKE = '\n7,5,"looks, like",a record,alpha,yes\n'
+AWKWARD = [*'a ,"\\\n\r#\té👍\0', chr(0xFEFF), chr(0xFFFF), "\r\n", "\n\n", "NA", LOOKALIKE]
 
 
 @pytest.fixture
@@ -48,10 +49,12 @@ def write_file(path, header: str, records, line_end: str = "\n") -> str:
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_many_tasks_read_one_export(spark, tmp_path, output_dir, small_splits, line_end):
     rng = random.Random(line_end)
-    records = [(2**40 + n, n % 10, *("".join(rng.choices(AWKWARD, k=rng.randint(0, 7))) for _ in range(4))) for n in range(150)]
+    texts = [["".join(rng.choices(AWKWARD, k=rng.randint(0, 7))) for _ in range(4)] for _ in range(150)]
+    records = [(2**40 + n, n % 10, *fields) for n, fields in enumerate(texts)]
     records[40] = (1, 1, "", "0,5,no quotes,in many splits,alpha,yes\n" * 50, "x" * 1500, "\r")
-    imported = imports.import_export_from_file(spark, write_file(tmp_path / "a.csv", HEADER, records, line_end), output_dir)
-    expected = [(n, *(None if value in NULL_MARKERS else value for value in record)) for n, record in enumerate(records)]
+    path = write_file(tmp_path / "a.csv", HEADER, records, line_end)
+    imported = imports.import_export_from_file(spark, path, output_dir)
+    expected = [(n, *(None if field in NULL_MARKERS else field for field in row)) for n, row in enumerate(records)]
     assert_rows(imported, expected)
     assert len(small_splits[0].inputFiles()) > 20
 
@@ -65,7 +68,8 @@ def test_stray_quotes_blank_lines_and_compressed_files(spark, tmp_path, small_sp
         records = list(filter(None, csv.reader(io.StringIO(text))))[1:]
         expected += [(name, *numbered) for numbered in enumerate(records)]
     (tmp_path / "empty.csv").touch()
-    found = read_records(spark, str(tmp_path)).select(F.substring_index("file", "/", -1), "record_no", split_fields("record"))
+    name = F.substring_index("file", "/", -1)
+    found = read_records(spark, str(tmp_path)).select(name, "record_no", split_fields("record"))
     assert_rows(found, expected)
 
 
@@ -84,7 +88,8 @@ def test_a_tokenised_file_in_many_tasks(spark, tmp_path, small_splits):
 
 
 def test_malformed_records_keep_their_numbers_in_the_quarantine(spark, tmp_path, output_dir):
-    records = [(0, "ten", "h", "c", "alpha", "no"), (1, 2, "h", "c", "alpha", "no"), (2, 3), (3, 2**31, "h", "c", "a", "no")]
+    rest = ("h", "c", "alpha", "no")
+    records = [(0, "ten", *rest), (1, 2, *rest), (2, 3), (3, 2**31, *rest)]
     imported = imports.import_export_from_file(spark, write_file(tmp_path / "a.csv", HEADER, records), output_dir)
     assert_rows(imported, [(1, *records[1])])
     assert_rows(read_published(spark, output_dir, "quarantine").select("record_no"), [(0,), (2,), (3,)])

@@ -17,7 +17,15 @@ from jetsieve.operators.suggestion_store import SuggestionStore
 from jetsieve.plans import friends, friends_sql
 from jetsieve.sources.versions import committed_versions, latest_version, read_published
 from tests import brute_force
-from tests.support import as_tuples, assert_matches_sql, assert_rows, run_sql, stopping_at_commit, write_tables
+from tests.support import (
+    as_tuples,
+    assert_matches_sql,
+    assert_rows,
+    record_results,
+    run_sql,
+    stopping_at_commit,
+    write_tables,
+)
 
 EDGES = "user_id bigint, friend_id bigint"
 
@@ -97,19 +105,14 @@ def test_two_giant_lists_are_not_paired_up(spark):
 
 
 @pytest.fixture
-def hub_pairs(monkeypatch):
-    """Gathers every table of pairs that is made from the members of hubs."""
-    tables = []
-
-    def keeping(find_pairs):
-        return lambda *sides: tables.append(find_pairs(*sides)) or tables[-1]
-
-    monkeypatch.setattr(path_ranking, "_match_on_hubs", keeping(path_ranking._match_on_hubs))
-    monkeypatch.setattr(overlap_search, "_search", keeping(overlap_search._search))
-    return tables
+def count_hub_pairs(monkeypatch):
+    """Counts the pairs that have been made from the members of hubs."""
+    matched = record_results(monkeypatch, path_ranking, "_match_on_hubs")
+    searched = record_results(monkeypatch, overlap_search, "_search")
+    return lambda: sum(pairs.count() for pairs in matched + searched)
 
 
-def test_randomly_overlapping_hubs_are_not_paired_up(spark, hub_pairs):
+def test_randomly_overlapping_hubs_are_not_paired_up(spark, count_hub_pairs):
     """Each of 16 lists holds a random half of 2,000 users, so nearly all four million pairs have a mutual friend."""
     rng, n_users = np.random.default_rng(0), 2000
     is_listed = rng.random((n_users, 16)) < 0.5
@@ -120,19 +123,19 @@ def test_randomly_overlapping_hubs_are_not_paired_up(spark, hub_pairs):
     mutual[range(n_users), known] = 0
     edges = [(-1 - hub, user) for user, hub in np.argwhere(is_listed).tolist()] + list(enumerate(known.tolist()))
     best = np.argsort(-mutual, axis=1, kind="stable")[:, :10].tolist()
-    expected = [(user, rank, c, int(mutual[user, c])) for user in range(n_users) for rank, c in enumerate(best[user], 1)]
+    expected = [(u, rank, c, int(mutual[u, c])) for u in range(n_users) for rank, c in enumerate(best[u], 1)]
     assert_rows(suggest_approximately(local_table(spark, edges, EDGES), long_list=500), expected)
-    assert sum(pairs.count() for pairs in hub_pairs) < 30 * n_users
+    assert 0 < count_hub_pairs() < 30 * n_users
 
 
-def test_a_hundred_overlapping_hubs_are_not_paired_up(spark, hub_pairs):
+def test_a_hundred_overlapping_hubs_are_not_paired_up(spark, count_hub_pairs):
     """Each list shares half of its 400 members with the next one. Pairing them up would take 16 million rows."""
     members = spark.range(40_000).selectExpr("id div 400 AS via", "id div 400 * 200 + id % 400 AS user_id")
     nobody = local_table(spark, [], "user_id bigint, candidate_id bigint")
     ranked = rank_by_paths(Paths(members, members.toDF("via", "candidate_id"), nobody), 1, 100_000, 5)
     expected = [(n, 1, n // 200 * 200 + (n % 200 == 0), 1 + (200 <= n < 20_000)) for n in range(20_000)]
     assert_rows(ranked, [*expected, *((n, 1, 19_800, 1) for n in range(20_000, 20_200))])
-    assert sum(pairs.count() for pairs in hub_pairs) < 2_000
+    assert 0 < count_hub_pairs() < 2_000
 
 
 def test_a_pair_on_a_million_lists_is_not_pooled(spark, monkeypatch):

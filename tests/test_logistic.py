@@ -33,6 +33,7 @@ def test_the_fit_is_a_minimum_and_counts_its_scans(spark, monkeypatch):
 
 def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
     monkeypatch.setattr("jetsieve.models.logistic.MAX_PASSES", 2)
-    examples = local_table(spark, [([1.0], 1, True), ([-1.0], 0, True)], "features array<double>, label int, is_train boolean")
+    rows = [([1.0], 1, True), ([-1.0], 0, True)]
+    examples = local_table(spark, rows, "features array<double>, label int, is_train boolean")
     with pytest.raises(ArithmeticError, match="has not converged"):
         fit_regression(examples, 1, ridge=0.001)

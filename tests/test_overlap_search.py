@@ -22,14 +22,17 @@ def most_overlapping(query, candidates, length: int) -> list[tuple[int, int]]:
     return sorted((entry for entry in overlaps if entry[1]), key=lambda entry: -entry[1])[:length]
 
 
-@pytest.mark.parametrize(("n_candidates", "n_items", "largest"), [(1, 3, 2), (300, 4, 4), (700, 100, 30), (500, 900, 60)])
+@pytest.mark.parametrize(
+    ("n_candidates", "n_items", "largest"), [(1, 3, 2), (300, 4, 4), (700, 100, 30), (500, 900, 60)]
+)
 @pytest.mark.parametrize("max_bits", [8, 256])
 def test_a_tree_finds_the_best_also_where_items_share_bits(monkeypatch, n_candidates, n_items, largest, max_bits):
     monkeypatch.setattr(signature_trees, "_MAX_BITS", max_bits)
     queries, candidates = random_sets(1, 60, n_items, largest), random_sets(2, n_candidates, n_items, largest)
     lengths = np.arange(60) % 20 + 1
     found = SignatureTree(pa.array(candidates), np.arange(n_items)).search(pa.array(queries), lengths, 0 * lengths)
-    expected = [(n, *entry) for n, query in enumerate(queries) for entry in most_overlapping(query, candidates, lengths[n])]
+    best = map(most_overlapping, queries, [candidates] * len(queries), lengths)
+    expected = [(number, *entry) for number, entries in enumerate(best) for entry in entries]
     assert list(zip(*found)) == expected
 
 
@@ -54,4 +57,5 @@ def test_tiles_and_bars_lose_no_candidate(spark, monkeypatch):
         local_table(spark, list(enumerate(candidates)), "candidate_id bigint, hubs array<bigint>"),
     )
     best = [(items, most_overlapping(items, candidates, length)) for items, length in queries]
-    assert_rows(found.select("hubs", "best.candidate_id", "best.overlap"), [(q, *map(list, zip(*b))) for q, b in best if b])
+    expected = [(items, *map(list, zip(*entries))) for items, entries in best if entries]
+    assert_rows(found.select("hubs", "best.candidate_id", "best.overlap"), expected)

@@ -14,7 +14,7 @@ from jetsieve.sources import versions
 from jetsieve.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from jetsieve.sources.stored_tables import AppendedTable, KeyedTable
 from jetsieve.sources.versions import publish, read_published
-from tests.support import assert_rows, physical_plan, session_setting, stopping_at_commit
+from tests.support import assert_rows, physical_plan, record_results, session_setting, stopping_at_commit
 
 
 def session_on(master, settings):
@@ -66,7 +66,8 @@ def test_small_changes_are_merged_without_rewriting_a_large_segment(spark, outpu
     table = KeyedTable(spark, output_dir, "id bigint, value int", ["id"], max_segments=3)
     for value, n_rows in enumerate([100_000, 6, 5, 4, 3, 2, 1]):
         table.upsert(spark.range(n_rows, numPartitions=1).withColumn("value", F.lit(value)))
-    assert [segment[:2] for segment in table.manifest().segments] == [("v000001", 100_000), ("v000008", 6), ("v000009", 1)]
+    sizes = {segment.version: segment.n_rows for segment in table.manifest().segments}
+    assert sizes == {"v000001": 100_000, "v000008": 6, "v000009": 1}
     assert table.read().count() == 100_000
     assert_rows(table.read().where("value > 0"), [(key, 6 - key) for key in range(6)])
 
@@ -96,8 +97,7 @@ def test_a_stop_during_a_merge_loses_nothing_and_the_next_batch_completes_it(spa
 
 
 def test_appended_batches_are_merged_and_their_versions_listed_once(spark, output_dir, monkeypatch):
-    listings, list_names = [], versions.list_names
-    monkeypatch.setattr(versions, "list_names", lambda *arguments: listings.append(arguments) or list_names(*arguments))
+    listings = record_results(monkeypatch, versions, "list_names")
     table = AppendedTable(spark, output_dir, "id bigint", max_segments=3)
     for batch_id in sorted([*range(10)] * 2):
         table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
