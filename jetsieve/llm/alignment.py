@@ -31,10 +31,10 @@ _TEXT_SLICE_BYTES = 8 << 20
 _ID_SLICE_BYTES = 1 << 19
 # Vectors of counts are summed in stripes of this many ids, which spreads the sum over tasks.
 _STRIPE = 64
-_COUNT_SCHEMA = pa.schema(
-    {"a_id": pa.int32(), "b_id": pa.int32(), "count": pa.int64(), "stripe": pa.list_(pa.int64())}
+_COUNT_SCHEMA = pa.schema({"a_id": pa.int32(), "b_id": pa.int32(), "count": pa.int64(), "stripe": pa.list_(pa.int64())})
+_DOCUMENT_SCHEMA = (
+    "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_best bigint, count_sum bigint, groups string"
 )
-_DOCUMENT_SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_best bigint, count_sum bigint, groups string"
 
 
 class _Vocabulary(NamedTuple):
@@ -188,7 +188,8 @@ def _count_links(encoded: DataFrame, aligner: _Aligner) -> DataFrame:
         .select((F.col("a_id") + F.col("place")).alias("a_id"), "count")
         .join(F.broadcast(encoded.sparkSession.createDataFrame(identity)), "a_id")
     )
-    return irregular.unionByName(one_to_one).withColumn("is_best", F.expr("count = max(count) OVER (PARTITION BY b_id)"))
+    is_best = F.expr("count = max(count) OVER (PARTITION BY b_id)")
+    return irregular.unionByName(one_to_one).withColumn("is_best", is_best)
 
 
 class Alignment(NamedTuple):

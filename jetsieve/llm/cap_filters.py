@@ -67,7 +67,7 @@ class CapFilters(NamedTuple):
         n_codes: int = 16,
         seed: int = 0,
     ) -> "CapFilters":
-        """The codes that take the least work for ``n_vectors``, among those with which a pair at ``min_cosine`` shares a
+        """The codes that take least work for ``n_vectors``, among those with which a pair at ``min_cosine`` shares a
         filter with a chance of ``recall`` or more. Closer pairs are missed far more rarely. More vectors get larger
         codes: each then passes more filters, but meets about as few others in each.
 
@@ -93,8 +93,8 @@ class CapFilters(NamedTuple):
         return best
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a unit vector's row and a filter that it passes, sorted. A vector that reaches the height nowhere
-        passes its best filter, so that no group of near copies can fall between all caps.
+        """Every pair of a unit vector's row and a filter that it passes, sorted. A vector that nowhere reaches the
+        height passes its best filter, so that no group of near copies can fall between all caps.
 
         The words of each block are tried from the best down, and a partial choice goes on only while the best words
         of the remaining blocks could still lift it to the height. So no choice is a dead end.
@@ -155,6 +155,6 @@ def _random_code(random: np.random.Generator, n_blocks: int, n_words: int, width
 
 
 def _height_shared(first: np.ndarray, second: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """For each pair, a height at which both pass a filter of the code: that of the direction nearest to their middle."""
+    """For each pair, a height at which both pass a filter of the code: that of the direction nearest their middle."""
     nearest = sum(words[((first + second) @ words.T).argmax(axis=1)] for words in code)
     return np.minimum(np.vecdot(first, nearest), np.vecdot(second, nearest))

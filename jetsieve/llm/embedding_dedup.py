@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: list the spherical-cap filters that each vector passes, join on them, and verify.
 
 Equal vectors are searched once. The vectors of one label that pass a filter form a *bucket*, and the filters are chosen
-by the label's number of vectors, so that buckets stay about equally small. Only ids and sign sketches go to the buckets.
+by the label's number of vectors, so that buckets stay about equally small. Only ids and sign sketches go to them.
 
 Each vector also has one *block*, a bounded part of its lowest bucket, which near copies mostly share. A bucket reports
 which blocks hold members with close sketches. Each such pair of blocks is then verified once with exact cosines, and
@@ -67,13 +67,14 @@ def _list_buckets(vectors: DataFrame, min_cosine: float, design_filters: DesignF
     spaces = Lookup(vectors.groupBy("space").agg(n_dimensions, n_vectors).toDF("space", *_DESIGN), "space")
     needed = map(tuple, spaces.table.select(*_DESIGN).distinct().collect())
     decode = partial(_decode, {(width, size): design_filters(width, min_cosine, size) for width, size in needed})
-    decoded = spaces.join(vectors).mapInArrow(decode, "vec_id bigint, space bigint, filters array<bigint>, sketch array<bigint>")
+    schema = "vec_id bigint, space bigint, filters array<bigint>, sketch array<bigint>"
+    decoded = spaces.join(vectors).mapInArrow(decode, schema)
     buckets = F.transform("filters", lambda number: F.xxhash64("space", number)).alias("buckets")
     return materialize(decoded.select("vec_id", buckets, "sketch"), "decoded-vectors")
 
 
 def _compare_sketches(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row with the ``vec_id`` of each member that has a close sketch nearby, and one for each pair of their blocks."""
+    """A row with the ``vec_id`` of each member whose sketch is close to another's, and one per pair of their blocks."""
     for members, tiles in whole_groups(batches, _BUCKET_TILE):
         sketches = to_matrix(members["sketch"], len(members["sketch"][0])).view(np.uint64)
         blocks, block = np.unique(members["block"].to_numpy(), return_inverse=True)
@@ -114,7 +115,8 @@ def _join_on_filters(decoded: DataFrame, min_cosine: float, tile_side: int) -> t
         .select(*_BUCKET_TILE, "vec_id", "block", "sketch")
     )
     compare = partial(_compare_sketches, SignSketch.max_distance(min_cosine))
-    found = _in_tiles(members, _BUCKET_TILE, "block").mapInArrow(compare, "vec_id bigint, low_block bigint, high_block bigint")
+    tiles = _in_tiles(members, _BUCKET_TILE, "block")
+    found = tiles.mapInArrow(compare, "vec_id bigint, low_block bigint, high_block bigint")
     with releasing_shuffles(decoded.sparkSession):
         found = materialize(found.distinct(), "close-sketches")
     is_pair = F.col("vec_id").isNull()
@@ -139,13 +141,14 @@ def _verify_blocks(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _find_links(vectors: DataFrame, min_cosine: float, design_filters: DesignFilters, tile_side: int) -> DataFrame:
-    """For distinct vectors: links (``a``, ``b``) that span their components, with shares ``n_links`` of the links of a."""
+    """Links (``a``, ``b``) that span the components of distinct vectors. The ``n_links`` of an ``a`` add up."""
     candidates, pairs = _join_on_filters(_list_buckets(vectors, min_cosine, design_filters), min_cosine, tile_side)
     sides = pairs.select(*_BLOCK_PAIR, F.explode(F.array_distinct(F.array(*_BLOCK_PAIR))).alias("block"))
     with releasing_shuffles(vectors.sparkSession):
         candidates = materialize(candidates.join(vectors, "vec_id"), "candidate-vectors")
     tiles = _in_tiles(tiled_join(sides, candidates, "block"), _BLOCK_PAIR, "vec_id")
-    return materialize(tiles.mapInArrow(partial(_verify_blocks, min_cosine), "a bigint, b bigint, n_links bigint"), "links")
+    links = tiles.mapInArrow(partial(_verify_blocks, min_cosine), "a bigint, b bigint, n_links bigint")
+    return materialize(links, "links")
 
 
 def _one_row_per_id(embeddings: DataFrame) -> DataFrame:
@@ -163,11 +166,11 @@ def group_similar_embeddings(
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each vector.
 
-    Two rows link if they have the same ``label`` and length of ``embedding``, the filters bring them together, and their
-    cosine in double precision is ``min_cosine`` or more. Equal vectors always link. ``design_filters`` gets the number of
-    dimensions, the cosine and the number of vectors, and sets the recall. Rows of other labels or lengths have no bearing
-    on a row's links. ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id that it reaches, its
-    own included, and it is ``kept`` if that is its own.
+    Two rows link if they have the same ``label`` and length of ``embedding``, the filters bring them together, and
+    their cosine in double precision is ``min_cosine`` or more. Equal vectors always link. ``design_filters`` gets the
+    number of dimensions, the cosine and the number of vectors, and sets the recall. Rows of other labels or lengths
+    have no bearing on a row's links. ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id
+    that it reaches, its own included, and it is ``kept`` if that is its own.
 
     A null label, and a vector that is null, empty, zero or holds null or non-finite components, link with nothing.
     Rows without an id are left out, and of rows with the same id the one with the greatest label and vector counts.

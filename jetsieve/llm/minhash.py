@@ -181,7 +181,7 @@ class _Search(NamedTuple):
         return self._verify(followers.select(tile.alias("tile"), F.explode(F.array("pivot", "node")).alias("node")))
 
     def remaining_links(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """The *loose* members of a bucket fill its first parts, the others the rest. Each loose part meets all others."""
+        """A bucket's *loose* members fill its first parts, the others the rest. Each loose part meets all others."""
         larger = members.where(F.col("n_members") > 2)
         rooted = _with_root(_with_root(larger, roots, "node", "root"), roots, "pivot", "pivot_root")
         is_loose = F.col("root") != F.col("pivot_root")

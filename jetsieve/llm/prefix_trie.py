@@ -1,8 +1,8 @@
 """The trie of conversations by their turns: which openings they share, and what training on each only once would save.
 
 A conversation becomes a *path* of turn ids, and the paths are range-partitioned into shards, so that the members of any
-node are consecutive. A task lays its paths out as a padded matrix and sorts the rows. A row starts a node at every depth
-from the first column in which it differs from the row before it, and ``reduceat`` aggregates all depths at once.
+node are consecutive. A task lays its paths out as a padded matrix and sorts the rows. A row starts a node at every
+depth from the first column in which it differs from the row before, and ``reduceat`` aggregates all depths at once.
 
 Only nodes on the path that two neighbouring shards share can span shards. Knowing how deep that path is, each shard
 reports figures for its *fragment* of such a node that simply add up. A first turn or a whole conversation that most of
@@ -153,7 +153,8 @@ def _shared_depths(shards: DataFrame) -> np.ndarray:
     There is a -1 at both ends. Every range holds the row that bounds it, so the shards are numbered without gaps.
     """
     edges = shards.groupBy("shard").agg(F.min("path").alias("first"), F.max("path").alias("last"))
-    edges = edges.join(edges.select((F.col("shard") + 1).alias("shard"), F.col("last").alias("before")), "shard", "left")
+    predecessors = edges.select((F.col("shard") + 1).alias("shard"), F.col("last").alias("before"))
+    edges = edges.join(predecessors, "shard", "left")
     depths = F.array(F.coalesce(_n_common_turns("before", "first"), F.lit(-1)), _n_common_turns("first", "last"))
     by_shard = edges.select("shard", depths.alias("depths")).toArrow().sort_by("shard")
     return np.append(by_shard["depths"].combine_chunks().flatten().to_numpy(), -1)
@@ -174,7 +175,9 @@ class PrefixTrie(NamedTuple):
     endings: DataFrame
 
 
-def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 250_000) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 250_000
+) -> PrefixTrie:
     """The trie of the rows (``conv_id``, ``turn``, ``role``, ``text``). Turns are equal if role and text are.
 
     ``conversations`` may name further ``conv_id`` values; those without turns are members of the root alone. A shard

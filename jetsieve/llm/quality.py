@@ -84,7 +84,7 @@ def _sigmoid(logits):
 
 
 class Ftrl(NamedTuple):
-    """The learning rate ``alpha / (beta + root of a bucket's summed squared gradients)``, the penalties and the passes."""
+    """The learning rate ``alpha / (beta + root of a bucket's summed squared gradients)``, penalties and passes."""
 
     alpha: float = 2.0
     beta: float = 0.5
@@ -124,7 +124,8 @@ def _examples(shard: pa.Table, hasher: NgramHasher) -> Iterator[tuple[np.ndarray
     for part in slices_by_size(texts, _SLICE_BYTES):
         rows, buckets, values = hasher.features(texts[part])
         cuts = offsets_of(np.bincount(rows, minlength=len(labels[part])))[1:-1]
-        yield from zip(np.split(buckets.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts), labels[part])
+        buckets, values = buckets.astype(np.int32), values.astype(np.float32)
+        yield from zip(np.split(buckets, cuts), np.split(values, cuts), labels[part])
 
 
 def _fit_shard(hasher: NgramHasher, optimizer: Ftrl, shard: pa.Table) -> pa.Table:
@@ -163,7 +164,8 @@ def train_quality_model(
     once, repeated = split_repeated(labelled, "doc_id")
     examples = once.unionByName(repeated.groupBy(*sample.columns).agg(F.max("text").alias("text")))
     n_shards = -(-n_examples // examples_per_shard)
-    shards = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int")).repartitionById(n_shards, "shard")
+    shard = F.pmod("draw", F.lit(n_shards)).cast("int")
+    shards = examples.withColumn("shard", shard).repartitionById(n_shards, "shard")
     fits = shards.groupBy("shard").applyInArrow(
         lambda shard: _fit_shard(hasher, optimizer, shard), "bucket bigint, weight double"
     )

@@ -74,7 +74,8 @@ class _Step(NamedTuple):
         starts = (shared["start"].to_numpy() + shared["n_before"].to_numpy())[rows] - n_left
         rows, starts, ends = _join_by_row(rows, starts, starts + self.groups.depth)
         doc_id, variant = (shared[name].to_numpy()[rows] for name in ("doc_id", "variant"))
-        yield _rows(target=(doc_id ^ starts) % self.groups.n_groups, doc_id=doc_id, variant=variant, start=starts, end=ends)
+        anywhere = (doc_id ^ starts) % self.groups.n_groups
+        yield _rows(target=anywhere, doc_id=doc_id, variant=variant, start=starts, end=ends)
 
         if self.reach and goes_on.any():
             sent = suffixes.filter(goes_on)
@@ -121,7 +122,8 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.StructArray:
     data, offsets = text_bytes(texts)
     places = np.append(word_starts(data, offsets), len(data))
     first_words = np.searchsorted(places, offsets)
-    row, start, end = _join_by_row(owners(list_sizes(marks)), *(field.to_numpy() for field in marks.flatten().flatten()))
+    starts, ends = (field.to_numpy() for field in marks.flatten().flatten())
+    row, start, end = _join_by_row(owners(list_sizes(marks)), starts, ends)
     cut_from, cut_to = places[first_words[row] + start], np.minimum(places[first_words[row] + end], offsets[row + 1])
     bounds, kept = np.searchsorted(row, np.arange(len(texts) + 1)), [None] * len(texts)
     for number in np.unique(row):
@@ -129,8 +131,9 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.StructArray:
         parts = [data[a:b] for a, b in zip([offsets[number], *cut_to[own]], [*cut_from[own], offsets[number + 1]])]
         kept[number] = b"".join(parts) if len(parts[-1]) else b"".join(parts).rstrip()
     spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([start, end], ["start", "end"]))
-    columns = [pa.array(kept, pa.binary()).view(pa.string()), np.diff(first_words), np.diff(offsets_of(end - start)[bounds])]
-    return pa.StructArray.from_arrays([*columns, spans], ["text", "n_words", "n_removed", "removed_spans"])
+    n_removed = np.diff(offsets_of(end - start)[bounds])
+    columns = [pa.array(kept, pa.binary()).view(pa.string()), np.diff(first_words), n_removed, spans]
+    return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "removed_spans"])
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 150_000) -> DataFrame:
@@ -139,7 +142,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 150_0
     Words are compared unchanged, and always with the input, so a passage stays whole in its first document, however
     often it repeats there. Words go with the whitespace after them, or at the end of a text with that before them;
     the rest keeps its layout. ``group_size`` is about the number of suffixes that a task holds at once, each with
-    the words of some five windows, and does not change the result. A very long text is searched whole, stretch by stretch.
+    the words of some five windows, and does not change the result. A very long text is searched stretch by stretch.
 
     The rows gain ``n_words`` (before cutting), ``n_removed`` and ``removed_spans``, the maximal runs of removed words
     from ``start`` (from 0) up to ``end``. These replace columns of the same names; other columns pass through.

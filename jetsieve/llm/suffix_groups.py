@@ -93,8 +93,8 @@ class PrefixGroups(NamedTuple):
 
     @classmethod
     def measure(cls, docs: DataFrame, depth: int, group_size: int) -> "PrefixGroups":
-        """A prefix is frequent if it would fill a good part of a group of ``group_size`` suffixes. Of more such prefixes
-        than can be sent to the tasks, the most frequent are listed.
+        """A prefix is frequent if it would fill a good part of a group of ``group_size`` suffixes. Of more such
+        prefixes than can be sent to the tasks, the most frequent are listed.
 
         The counts come from evenly spaced suffixes of all documents. They decide where a suffix is sent, and never
         whether it repeats.
@@ -114,7 +114,8 @@ class PrefixGroups(NamedTuple):
         for level in range(1, self.depth + 1) if len(self.frequent) else ():
             nearest = self.frequent.take(np.searchsorted(self.frequent, prefixes[growing]), mode="clip")
             growing = growing[nearest == prefixes[growing]]
-            prefixes[growing], lengths[growing] = stretch.extended(prefixes[growing], anchors[growing] + level), level + 1
+            prefixes[growing] = stretch.extended(prefixes[growing], anchors[growing] + level)
+            lengths[growing] = level + 1
         return prefixes, lengths
 
     def _suffixes(self, stretch: _Stretch) -> pa.RecordBatch:
@@ -132,10 +133,11 @@ class PrefixGroups(NamedTuple):
         start, docs = windows[first], stretch.docs.drop_columns("text")
         row = np.searchsorted(stretch.text_starts, start, side="right") - 1
         data, offsets = text_bytes(stretch.words.take(ranges(start, n_words)))
-        numbers = [groups[order], seeds[first].view(np.int64), *docs.take(row).columns, start - stretch.text_starts[row]]
+        identities = docs.take(row).columns
+        numbers = [groups[order], seeds[first].view(np.int64), *identities, start - stretch.text_starts[row]]
         context = cut_bytes(data, offsets[offsets_of(n_words)])
         return pa.record_batch([*numbers, anchors[first] - start, context], [*NUMBER_COLUMNS, "context"])
 
     def suffixes(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The suffixes of rows of ``doc_id``, ``variant`` and ``text``, in batches of bounded size, each sorted by group."""
+        """The suffixes of rows of ``doc_id``, ``variant`` and ``text``, in bounded batches, each sorted by group."""
         return map(self._suffixes, _stretches(docs, self.depth))

@@ -30,7 +30,7 @@ _NO_WORD = -1
 class SuffixTree(NamedTuple):
     """``leaves`` are the rows of the suffixes in tree order; the first has a branch depth of 0.
 
-    In the same order, ``after`` holds each suffix's words as numbers, and ``before`` the words to its left, nearest first.
+    In that order, ``after`` holds each suffix's words as numbers, and ``before`` those to its left, nearest first.
     """
 
     leaves: np.ndarray
@@ -62,8 +62,8 @@ class SuffixTree(NamedTuple):
         return cls(leaves, branch_depths, after, before, suffixes["doc_id"].to_numpy()[leaves])
 
     def _repeats(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each number of words taken to the left: the leaves that then span a whole window, and which of them follow
-        an earlier document that hangs below the same node and agrees on those words.
+        """For each number of words taken to the left: the leaves that then span a whole window, and which of them
+        follow an earlier document that hangs below the same node and agrees on those words.
         """
         left_class = np.zeros(len(self.leaves), np.int64)
         for n_left in range(len(self.before) + 1):
@@ -109,4 +109,5 @@ def unpack(packed_numbers: pa.ChunkedArray, packed_contexts: pa.ChunkedArray) ->
         planes.append(np.frombuffer(decompress(numbers.as_buffer()), np.uint8).reshape(len(planes[0]), 8, -1))
         data += decompress(contexts.as_buffer())
     *numbers, sizes = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view("<i8")[..., 0]
-    return pa.record_batch([*numbers, cut_bytes(np.frombuffer(data, np.uint8), offsets_of(sizes))], [*NUMBER_COLUMNS, "context"])
+    contexts = cut_bytes(np.frombuffer(data, np.uint8), offsets_of(sizes))
+    return pa.record_batch([*numbers, contexts], [*NUMBER_COLUMNS, "context"])

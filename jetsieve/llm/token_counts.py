@@ -93,7 +93,7 @@ class PieceMatcher:
         return after, costs
 
     def walk(self, open_pieces: list[_OpenPiece], characters: str) -> list[_OpenPiece]:
-        """The open pieces after a chain of trie nodes, without NumPy. The first is the empty one, with the forward cost."""
+        """The open pieces after a chain of trie nodes. The first is the empty one, which has the forward cost."""
         moves = self._moves
         for character in characters:
             code, (_, cost, n_tokens) = ord(character), open_pieces[0]

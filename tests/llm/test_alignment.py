@@ -10,7 +10,7 @@ from jetsieve.llm.byte_bpe import ByteBpe
 from jetsieve.llm.piece_bpe import PieceBpe
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, document, table, with_clashing_columns, write_corpus
-from tests.support import assert_rows, read_rows, session_setting
+from tests.support import assert_rows, read_rows, record_results, session_setting
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +58,8 @@ def test_pairs_groups_and_clashing_columns(spark, files, tokenizers):
 
 
 def test_one_to_one_groups_are_counted_in_the_vector_and_not_as_pairs(spark, tokenizers, monkeypatch):
-    written, materialize = {}, alignment.materialize
-    monkeypatch.setattr(alignment, "materialize", lambda rows, label: written.setdefault(label, materialize(rows, label)))
+    written = record_results(monkeypatch, alignment, "materialize")
     pairs, _ = alignment.align_tokenizers(table(spark, "documents", [document(1, "the year of the 2024")]), *tokenizers)
     assert sorted(row["count"] for row in pairs.collect()) == [1, 1, 1, 2]
-    assert written["link-counts"].where("b_id IS NOT NULL").count() == 1
+    _, counts_by_task, _ = written
+    assert counts_by_task.where("b_id IS NOT NULL").count() == 1

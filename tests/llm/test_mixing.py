@@ -48,7 +48,7 @@ def test_the_mix_equals_a_plain_version(spark, sample_dir):
     for row in documents:
         draw = brute_force.spark_hash(bytes(4), row["doc_id"], row["source"], row["text"])
         n_copies = plain_quantile(chars_per_weight / math.sqrt(sizes[row["source"]]), draw % 2**64 / 2**64)
-        copies += [(row["doc_id"], copy_no, brute_force.spark_hash(draw, copy_no) % 2**64) for copy_no in range(n_copies)]
+        copies += [(row["doc_id"], n, brute_force.spark_hash(draw, n) % 2**64) for n in range(n_copies)]
     mixed = queries.mix_corpus(spark, sample_dir).select("doc_id", "copy_no").collect()
     assert list(map(tuple, mixed)) == [copy[:2] for copy in sorted(copies, key=lambda copy: copy[2])]
 

@@ -17,7 +17,8 @@ def turn_rows(conversations):
 
 def test_small_trie_by_hand(spark):
     hi, hello, bye = ("user", "hi"), ("assistant", "héllo"), ("assistant", "bye")
-    trie = build_prefix_trie(table(spark, "conversations", turn_rows({5: [hi], 3: [hi, hello], 9: [hi, hello], 4: [hi, bye]})))
+    rows = turn_rows({5: [hi], 3: [hi, hello], 9: [hi, hello], 4: [hi, bye]})
+    trie = build_prefix_trie(table(spark, "conversations", rows))
     nodes = [(3, 0, None, 4, 1, 2, 12), (3, 1, 3, 4, 2, 2, 12), (3, 2, 3, 2, 0, 1, 6), (4, 2, 3, 1, 0, 1, 0)]
     assert_rows(trie.nodes, nodes)
     assert_rows(trie.endings, [(3, 1, [5]), (3, 2, [3, 9]), (4, 2, [4])])
