@@ -32,10 +32,10 @@ from jetsieve.llm.texts import slices_by_size, text_bytes, word_starts
 FAN_OUT = 1024
 
 _SLICE_BYTES = 1 << 20
-# A row is either a block of suffixes or a marked span of words.
+# A row holds either a block of suffixes or the spans of words that one tree has marked.
 _BLOCK = {"numbers": pa.binary(), "contexts": pa.binary()}
-_MARK = dict.fromkeys(["doc_id", "variant", "start", "end"], pa.int64())
-_SCHEMA = pa.schema({"target": pa.int32()} | _BLOCK | _MARK)
+_MARK = pa.struct(dict.fromkeys(["doc_id", "variant", "start", "end"], pa.int64()))
+_SCHEMA = pa.schema({"target": pa.int32(), **_BLOCK, "marks": pa.list_(_MARK)})
 _CUT_SCHEMA = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start:bigint,end:bigint>>"
 
 
@@ -43,16 +43,11 @@ def _rows(**columns) -> pa.RecordBatch:
     return pa.record_batch([columns.get(name, pa.nulls(len(columns["target"]))) for name in _SCHEMA.names], _SCHEMA)
 
 
-def _join_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spans that overlap or touch, joined and sorted."""
-    starts, ends = np.sort(starts), np.sort(ends)
+def _join_spans(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of numbered texts, sorted and joined where they overlap or touch. A text has under 2 ** 32 words."""
+    starts, ends = np.sort(texts << 32 | starts), np.sort(texts << 32 | ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
-
-
-def _join_by_row(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The joined spans of each row. A text has fewer than 2 ** 32 words."""
-    starts, ends = _join_spans(rows << 32 | starts, rows << 32 | ends)
+    starts, ends = np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
     return starts >> 32, starts % 2**32, ends % 2**32
 
 
@@ -64,6 +59,14 @@ class _Step(NamedTuple):
     groups: PrefixGroups
     reach: int
 
+    def _marks(self, suffixes: pa.RecordBatch, rows: np.ndarray, n_left: np.ndarray) -> pa.ListArray:
+        """One list of the spans that some windows cover, each beginning ``n_left`` words before a row's suffix."""
+        texts, text = np.unique([suffixes["doc_id"], suffixes["variant"]], axis=1, return_inverse=True)
+        starts = (suffixes["start"].to_numpy() + suffixes["n_before"].to_numpy())[rows] - n_left
+        text, starts, ends = _join_spans(text[rows], starts, starts + self.groups.depth)
+        marks = pa.StructArray.from_arrays([*texts[:, text], starts, ends], fields=list(_MARK))
+        return pa.ListArray.from_arrays([0, len(marks)], marks)
+
     def _mark_and_send(self, suffixes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         # A suffix whose seed no other has is a leaf above any deep node, so it need not be spelled out.
         _, seed, n_sharing = np.unique(suffixes["seed"].to_numpy(), return_inverse=True, return_counts=True)
@@ -71,15 +74,12 @@ class _Step(NamedTuple):
         shared = suffixes.filter(~goes_on)
         goes_on[~goes_on], rows, n_left = SuffixTree.build(shared, self.groups.depth).first_and_later()
 
-        starts = (shared["start"].to_numpy() + shared["n_before"].to_numpy())[rows] - n_left
-        rows, starts, ends = _join_by_row(rows, starts, starts + self.groups.depth)
-        doc_id, variant = (shared[name].to_numpy()[rows] for name in ("doc_id", "variant"))
-        anywhere = (doc_id ^ starts) % self.groups.n_groups
-        yield _rows(target=anywhere, doc_id=doc_id, variant=variant, start=starts, end=ends)
+        draw = suffixes["seed"].to_numpy().sum()
+        yield _rows(target=[draw % self.groups.n_groups], marks=self._marks(shared, rows, n_left))
 
         if self.reach and goes_on.any():
             sent = suffixes.filter(goes_on)
-            targets = sent["group"].to_numpy() // self.reach * self.reach + sent["seed"].to_numpy().sum() % self.reach
+            targets = sent["group"].to_numpy() // self.reach * self.reach + draw % self.reach
             bounds = run_offsets(targets)
             numbers, contexts = zip(*pack(sent, bounds))
             yield _rows(target=targets[bounds[:-1]], numbers=numbers, contexts=contexts)
@@ -90,7 +90,7 @@ class _Step(NamedTuple):
                 yield from self._mark_and_send(suffixes)
 
     def _receive(self, group: pa.Table) -> Iterator[pa.RecordBatch]:
-        yield from group.filter(group["doc_id"].is_valid()).cast(_SCHEMA).to_batches()
+        yield from group.filter(group["marks"].is_valid()).cast(_SCHEMA).to_batches()
         suffixes = unpack(*(group[name].drop_null() for name in _BLOCK))
         yield from self._mark_and_send(suffixes.sort_by("group") if self.reach else suffixes)
 
@@ -112,7 +112,8 @@ def _find_marks(texts: DataFrame, depth: int, group_size: int) -> DataFrame:
     while reach:
         reach //= FAN_OUT
         rows = _Step(groups, reach).from_blocks(rows)
-    marks = rows.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
+    by_text = rows.select(F.inline("marks")).groupBy("doc_id", "variant")
+    marks = by_text.agg(F.collect_list(F.struct("start", "end")).alias("marks"))
     with releasing_shuffles(texts.sparkSession):
         return materialize(marks, "repeated-spans")
 
@@ -123,7 +124,7 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.StructArray:
     places = np.append(word_starts(data, offsets), len(data))
     first_words = np.searchsorted(places, offsets)
     starts, ends = (field.to_numpy() for field in marks.flatten().flatten())
-    row, start, end = _join_by_row(owners(list_sizes(marks)), starts, ends)
+    row, start, end = _join_spans(owners(list_sizes(marks)), starts, ends)
     cut_from, cut_to = places[first_words[row] + start], np.minimum(places[first_words[row] + end], offsets[row + 1])
     bounds, kept = np.searchsorted(row, np.arange(len(texts) + 1)), [None] * len(texts)
     for number in np.unique(row):
@@ -165,5 +166,6 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 150_0
         return pa.concat_arrays([_cut(texts[part], marks[part]) for part in slices_by_size(texts, _SLICE_BYTES)])
 
     joined = once.union(repeated).withColumn(key, F.struct(*identity)).join(found, key, "left")
-    result = with_fields(joined.withColumn(whole, F.col("text")), cut("text", marks))
+    # Unless it is declared so, Catalyst would cut a second time for a filter on the counts.
+    result = with_fields(joined.withColumn(whole, F.col("text")), cut.asNondeterministic()("text", marks))
     return result.withColumn("text", F.coalesce("text", whole)).drop(variant, key, marks, whole)
