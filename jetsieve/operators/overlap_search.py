@@ -3,29 +3,40 @@
 This is a top-k set join with prefix filtering, after Xiao et al., "Top-k set similarity joins". All sets list their
 hubs in one order, rare ones first. A pair belongs to the first hub that it shares, and can share only later ones too.
 
-1. A query searches the members of its first hub. The last result is its *bar*, which any other must beat.
-2. It then searches only those further hubs from which on it still has enough hubs to reach the bar.
+The members of each hub are sorted by their later hubs and cut into *blocks* of bounded size. The hubs that occur in a
+block and its lowest id bound how well any of its members can rank for a query. A query takes the blocks of all its hubs
+from the highest bound down: one in the first round, and many times more in each next. Its last result so far is its
+*bar*, and it stops at the first block whose bound falls below that.
 
-The queries and members of a hub are cut into tiles of bounded size. A tile searches a ``SignatureTree`` and reports
-no more rows per query than were asked for.
+Within a block the search goes on by bounds, in a ``SignatureTree``, and gives no more rows than the query asked for.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import is_small
 from jetsieve.core.grouping import top_k_per_group
-from jetsieve.core.joins import cogroup_in_tiles
+from jetsieve.core.joins import cogroup_in_tiles, tiled_join
+from jetsieve.core.ordering import write_sorted
 from jetsieve.core.scratch import materialize
 from jetsieve.operators.signature_trees import SignatureTree
 
-# The sides of a tile, in listed hubs. A tree prunes the better the larger it is, while queries are what takes time.
+# The sides of a task's tile, in listed hubs. A tree prunes the better the larger it is, while queries take the time.
 QUERY_SIDE = 50_000
-CANDIDATE_SIDE = 2_000_000
+BLOCK_SIDE = 1 << 22
+# Sets up to this size are sorted together. Larger ones get blocks of their own, with fewer members.
+_USUAL_SET_SIZE = 32
+# A block with more hubs than this lacks too few for a useful bound.
+_MAX_BOUNDING_HUBS = 256
 # Queries search together in numbers that keep even the frontiers of searches that prune nothing within this size.
 _MAX_FRONTIER = 4_000_000
+_GROWTH_PER_ROUND = 16
 _HIGHEST_ID = 2**63 - 1
+_BEST = "array<struct<rank_no:int, candidate_id:bigint, overlap:bigint>>"
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -42,16 +53,59 @@ def _search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
 
 
 def _by_hub(sets: DataFrame) -> DataFrame:
-    """A row for each ``hub`` of a set, at ``place`` from 0, with only the ``hubs`` from there on."""
+    """A row for each ``hub`` of a set, with only the ``hubs`` from that one on."""
     rows = sets.select("*", F.posexplode("hubs").alias("place", "hub"))
-    return rows.withColumn("hubs", F.slice("hubs", F.col("place") + 1, F.size("hubs")))
-
-
-def _search(probes: DataFrame, candidates: DataFrame) -> DataFrame:
-    members = _by_hub(candidates).drop("place")
-    tiles = cogroup_in_tiles(probes.drop("place"), members, "hub", F.size("hubs"), QUERY_SIDE, CANDIDATE_SIDE)
-    found = tiles.applyInArrow(_search_tile, "query_id bigint, candidate_id bigint, overlap bigint")
-    return materialize(found, "overlaps")
+    return rows.withColumn("hubs", F.slice("hubs", F.col("place") + 1, F.size("hubs"))).drop("place")
+
+
+class _HubIndex(NamedTuple):
+    """The ``members`` of all blocks, and per block its ``hub``, its ``lowest_id`` and the hubs that ``occur`` in it."""
+
+    members: DataFrame
+    blocks: DataFrame
+    has_few_blocks: bool
+
+    @classmethod
+    def build(cls, candidates: DataFrame) -> "_HubIndex":
+        width = F.pow(2, F.ceil(F.log2(F.greatest(F.size("hubs"), F.lit(_USUAL_SET_SIZE)) - 0.5))).cast("bigint")
+        members = write_sorted(_by_hub(candidates).withColumn("width", width), ["hub", "width", "hubs", "candidate_id"])
+        part = F.floor(F.col("slice_row") * F.col("width") / BLOCK_SIDE).alias("part")
+        members = members.select(F.struct("hub", "width", "slice_no", part).alias("block"), "candidate_id", "hubs")
+        listings = members.withColumn("listed", F.explode("hubs")).groupBy("block")
+        blocks = listings.agg(F.collect_set("listed").alias("occur"), F.min("candidate_id").alias("lowest_id"))
+        useful = F.when(F.size("occur") <= _MAX_BOUNDING_HUBS, F.col("occur"))
+        blocks = materialize(blocks.withColumns({"hub": F.col("block.hub"), "occur": useful}), "hub-blocks")
+        return cls(members, blocks, is_small(blocks))
+
+    def with_bounds(self, probes: DataFrame) -> DataFrame:
+        """Each probe with every ``block`` of its hub, the highest ``overlap`` possible there and the ``lowest_id``."""
+        if self.has_few_blocks:
+            paired = probes.join(F.broadcast(self.blocks), "hub")
+        else:
+            paired = tiled_join(probes, self.blocks, "hub")
+        may_match = F.coalesce(F.array_intersect("hubs", "occur"), "hubs")
+        return paired.withColumn("overlap", F.size(may_match)).drop("occur")
+
+    def search(self, probes: DataFrame) -> DataFrame:
+        """``(query_id, candidate_id, overlap)`` for the best members of each probe's block that reach its bar."""
+        probes = probes.select("block", "query_id", "hubs", "length", "bar", "bar_id")
+        tiles = cogroup_in_tiles(probes, self.members, "block", F.size("hubs"), QUERY_SIDE, BLOCK_SIDE)
+        return tiles.applyInArrow(_search_tile, "query_id bigint, candidate_id bigint, overlap bigint")
+
+
+def _worth_searching(bounded: DataFrame) -> DataFrame:
+    may_win_tie = (F.col("overlap") == F.col("bar")) & (F.col("lowest_id") <= F.col("bar_id"))
+    return bounded.where((F.col("overlap") > F.col("bar")) | may_win_tie)
+
+
+def _with_results(standings: DataFrame, found: DataFrame, longest: int) -> DataFrame:
+    """Merge results into ``best``. A later hub sees only a part of the overlap with a member of an earlier one."""
+    known = standings.select("query_id", F.inline("best")).drop("rank_no")
+    merged = known.union(found).groupBy("query_id", "candidate_id").agg(F.max("overlap").alias("overlap"))
+    ranked = top_k_per_group(merged, ["query_id"], [F.desc("overlap"), "candidate_id"], longest)
+    best = F.sort_array(F.collect_list(F.struct("rank_no", "candidate_id", "overlap"))).alias("best")
+    listed = standings.drop("best").join(ranked.groupBy("query_id").agg(best), "query_id")
+    return listed.withColumn("best", F.slice("best", 1, F.col("length")))
 
 
 def best_overlaps(queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -60,30 +114,22 @@ def best_overlaps(queries: DataFrame, candidates: DataFrame) -> DataFrame:
 
     A query that shares no hub with any candidate is left out.
     """
-    columns = queries.columns
-    queries = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()), "overlap-queries")
-    longest = queries.agg(F.max("length")).first()[0] or 1
+    numbered = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()), "overlap-queries")
+    longest = numbered.agg(F.max("length")).first()[0] or 1
     # Candidates with equal sets tie for every query, so only their lowest ids can be among the best.
-    leaders = top_k_per_group(candidates, ["hubs"], ["candidate_id"], longest)
-    candidates = materialize(leaders.drop("rank_no"), "leaders")
-
-    def with_best(found: DataFrame) -> DataFrame:
-        ranked = top_k_per_group(found, ["query_id"], [F.desc("overlap"), "candidate_id"], longest)
-        best = F.sort_array(F.collect_list(F.struct("rank_no", "candidate_id", "overlap"))).alias("best")
-        listed = queries.join(ranked.groupBy("query_id").agg(best), "query_id", "left")
-        return listed.withColumn("best", F.slice("best", 1, F.col("length")))
-
-    no_bar = {"bar": F.lit(1).cast("bigint"), "bar_id": F.lit(_HIGHEST_ID)}
-    on_first_hub = _search(queries.withColumns(no_bar | {"hub": F.get("hubs", 0)}), candidates)
+    index = _HubIndex.build(top_k_per_group(candidates, ["hubs"], ["candidate_id"], longest).drop("rank_no"))
 
     last = F.get("best", F.col("length") - 1)
-    bar = {
-        "bar": F.coalesce(last["overlap"], no_bar["bar"]),
-        "bar_id": F.coalesce(last["candidate_id"], no_bar["bar_id"]),
-    }
-    barred = materialize(with_best(on_first_hub).withColumns(bar).drop("best"), "overlap-bars")
-    on_later_hubs = _search(_by_hub(barred).where((F.col("place") > 0) & (F.size("hubs") >= F.col("bar"))), candidates)
-
-    # A later hub sees only a part of the overlap with a candidate who is also on an earlier one.
-    found = on_first_hub.union(on_later_hubs).groupBy("query_id", "candidate_id").agg(F.max("overlap").alias("overlap"))
-    return with_best(found).where(F.col("best").isNotNull()).select(*columns, "best")
+    bar = {"bar": F.coalesce(last["overlap"], F.lit(1)), "bar_id": F.coalesce(last["candidate_id"], F.lit(_HIGHEST_ID))}
+    standings, n_blocks = numbered.withColumns({"best": F.array().cast(_BEST), "n_searched": F.lit(0)}), 0
+    while True:
+        unfinished = standings.where(F.col("n_searched") == n_blocks).withColumns(bar).drop("best")
+        promising = _worth_searching(index.with_bounds(_by_hub(unfinished)))
+        n_blocks = max(n_blocks * _GROWTH_PER_ROUND, 1)
+        ranked = top_k_per_group(promising, ["query_id"], [F.desc("overlap"), "lowest_id", "block"], n_blocks)
+        probes = materialize(ranked.where(F.col("rank_no") > F.col("n_searched")), "probes")
+        if probes.isEmpty():
+            return standings.where(F.size("best") > 0).select(*queries.columns, "best")
+        progress = probes.groupBy("query_id").agg(F.max("rank_no").alias("n_searched"))
+        standings = _with_results(standings, index.search(probes), longest).drop("n_searched")
+        standings = materialize(standings.join(progress, "query_id", "left"), "overlap-standings")

@@ -108,7 +108,7 @@ def test_two_giant_lists_are_not_paired_up(spark):
 def count_hub_pairs(monkeypatch):
     """Counts the pairs that have been made from the members of hubs."""
     matched = record_results(monkeypatch, path_ranking, "_match_on_hubs")
-    searched = record_results(monkeypatch, overlap_search, "_search")
+    searched = record_results(monkeypatch, overlap_search._HubIndex, "search")
     return lambda: sum(pairs.count() for pairs in matched + searched)
 
 

@@ -9,7 +9,7 @@ import pytest
 from jetsieve.core.bounded import local_table
 from jetsieve.operators import overlap_search, signature_trees
 from jetsieve.operators.signature_trees import SignatureTree
-from tests.support import assert_rows
+from tests.support import assert_rows, record_results
 
 
 def random_sets(seed: int, n_sets: int, n_items: int, largest: int) -> list[list[int]]:
@@ -47,11 +47,7 @@ def test_the_share_of_a_tree_that_is_visited_falls_with_its_size():
     assert few < 2_000 / 4 and many < 4 * few
 
 
-def test_tiles_and_bars_lose_no_candidate(spark, monkeypatch):
-    monkeypatch.setattr(overlap_search, "QUERY_SIDE", 100)
-    monkeypatch.setattr(overlap_search, "CANDIDATE_SIDE", 150)
-    queries = [(items, 1 + n % 9) for n, items in enumerate([*random_sets(3, 150, 14, 8), [-1], [-1, 5]])]
-    candidates = random_sets(4, 300, 12, 7)
+def assert_finds_the_best(spark, queries, candidates):
     found = overlap_search.best_overlaps(
         local_table(spark, queries, "hubs array<bigint>, length int"),
         local_table(spark, list(enumerate(candidates)), "candidate_id bigint, hubs array<bigint>"),
@@ -59,3 +55,20 @@ def test_tiles_and_bars_lose_no_candidate(spark, monkeypatch):
     best = [(items, most_overlapping(items, candidates, length)) for items, length in queries]
     expected = [(items, *map(list, zip(*entries))) for items, entries in best if entries]
     assert_rows(found.select("hubs", "best.candidate_id", "best.overlap"), expected)
+
+
+def test_tiny_blocks_that_are_too_many_to_broadcast_lose_no_candidate(spark, monkeypatch):
+    for name, value in {"QUERY_SIDE": 100, "BLOCK_SIDE": 256, "_MAX_BOUNDING_HUBS": 11}.items():
+        monkeypatch.setattr(overlap_search, name, value)
+    monkeypatch.setattr(overlap_search, "is_small", lambda blocks: False)
+    queries = [(items, 1 + n % 9) for n, items in enumerate([*random_sets(3, 150, 14, 8), [-1], [-1, 5]])]
+    assert_finds_the_best(spark, queries, [*random_sets(4, 300, 12, 7), list(range(3, 70))])
+
+
+def test_queries_stop_long_before_their_last_block(spark, monkeypatch):
+    monkeypatch.setattr(overlap_search, "BLOCK_SIDE", 32 * 100)
+    possible = record_results(monkeypatch, overlap_search._HubIndex, "with_bounds")
+    written = record_results(monkeypatch, overlap_search, "materialize")
+    sets = [np.flatnonzero(row).tolist() for row in np.random.default_rng(0).random((4100, 14)) < 0.5]
+    assert_finds_the_best(spark, [(items, 5) for items in sets[:100]], sets[100:])
+    assert sum(rows.count() for rows in written if "bar" in rows.columns) < possible[0].count() / 10
