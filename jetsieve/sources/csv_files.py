@@ -1,7 +1,7 @@
 """CSV with a header record, in the usual dialect: doubled quotes, and line breaks inside quoted fields.
 
-Files from elsewhere can have any size, so they are split over tasks by ``csv_records``. What ``write_csv`` wrote is
-already in one part per task, and Spark's own reader takes it back.
+Files from elsewhere can have any size, so they are split over tasks: by Spark's own reader if no field holds a line
+break, and else by ``csv_records``. What ``write_csv`` wrote is already in one part per task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructField
 
 from jetsieve.functions.columns import computed_once, named
 from jetsieve.functions.conversions import DECIMAL_NUMBER
-from jetsieve.sources.csv_records import read_records, split_fields
+from jetsieve.sources.csv_records import has_one_line_per_record, read_records, split_fields
 
 # Left to its defaults, Spark would treat backslashes and NULs as escapes, and rewrite quoted line breaks.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -48,6 +48,14 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, multiLine=True, recursiveFileLookup=True, **QUOTING).columns
 
 
+def _split_records(records: DataFrame, names: Sequence[str], strict: bool) -> DataFrame:
+    records = records.withColumn("fields", computed_once(split_fields("record")))
+    if strict:
+        complaint = F.format_string(f"record %d of %s does not have {len(names)} fields", "record_no", "file")
+        records = records.where(F.assert_true(F.size("fields") == len(names), complaint).isNull())
+    return records.select(*(F.get("fields", place).alias(name) for place, name in enumerate(names)))
+
+
 def read_csv_as_text(
     spark: SparkSession, path: str, null_markers: Sequence[str] = (), strict: bool = False
 ) -> DataFrame:
@@ -56,13 +64,11 @@ def read_csv_as_text(
     Empty fields and ``null_markers`` are null. Missing fields are null too and surplus ones are ignored, unless
     ``strict`` makes either an error.
     """
-    names = read_header(spark, path)
-    records = read_records(spark, path).withColumn("fields", computed_once(split_fields("record")))
-    if strict:
-        complaint = F.format_string(f"record %d of %s does not have {len(names)} fields", "record_no", "file")
-        records = records.where(F.assert_true(F.size("fields") == len(names), complaint).isNull())
-    values = (F.get("fields", place) for place in range(len(names)))
-    return records.select(*(F.when(~value.isin("", *null_markers), value).alias(n) for value, n in zip(values, names)))
+    if not strict and has_one_line_per_record(spark, path):
+        rows = spark.read.csv(path, header=True, recursiveFileLookup=True, **QUOTING)
+    else:
+        rows = _split_records(read_records(spark, path), read_header(spark, path), strict)
+    return rows.select(*(F.when(~named(c).isin("", *null_markers), named(c)).alias(c) for c in rows.columns))
 
 
 def infer_types(text_rows: DataFrame) -> dict[str, str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jetsieve.plans import imports
 from jetsieve.sources import csv_records
-from jetsieve.sources.csv_files import read_csv_as_text
+from jetsieve.sources.csv_files import read_csv_as_text, read_csv_inferred
 from jetsieve.sources.csv_records import read_records, split_fields
 from jetsieve.sources.review_exports import NULL_MARKERS
 from jetsieve.sources.versions import read_published
@@ -87,6 +87,16 @@ def test_a_tokenised_file_in_many_tasks(spark, tmp_path, small_splits):
     assert_rows(imported, [(*record[:3], list(range(record[0] % 4))) for record in records])
 
 
+@pytest.mark.parametrize("name", ['Doe, "Jo"', "two\nlines", "a\rb"])
+def test_types_are_inferred_from_one_file_in_many_tasks(spark, tmp_path, name):
+    records = [(n, n / 2, name) for n in range(300)]
+    path = write_file(tmp_path / "a.csv", "id,age,name", records, "\r\n")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        table = read_csv_inferred(spark, path)
+        assert_rows(table, records)
+        assert table.rdd.getNumPartitions() > 2
+
+
 def test_malformed_records_keep_their_numbers_in_the_quarantine(spark, tmp_path, output_dir):
     rest = ("h", "c", "alpha", "no")
     records = [(0, "ten", *rest), (1, 2, *rest), (2, 3), (3, 2**31, *rest)]
