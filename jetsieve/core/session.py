@@ -7,6 +7,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise a small cached table keeps as many partitions as the largest shuffle needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream's batch or a training update uses more generated classes than the 100 that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has the session to itself, and a class loader of its own makes compiling those classes slower.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

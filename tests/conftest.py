@@ -9,6 +9,7 @@ from tests.odd_rows import TABLES
 from tests.support import session_setting, write_tables
 
 BUILT, EMPTY = "built", "empty"
+JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
 
 
 def pytest_addoption(parser):
@@ -34,7 +35,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         # Thousands of tiny jobs gain nothing from the optimising compiler or from large memory pages.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.buffer.pageSize", "1m")
         # Far from UTC, to show that no result depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
