@@ -4,8 +4,13 @@ import csv
 import gzip
 import io
 import random
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jetsieve.plans import imports
@@ -73,6 +78,22 @@ def test_stray_quotes_blank_lines_and_compressed_files(spark, tmp_path, small_sp
     assert_rows(found, expected)
 
 
+@given(st.lists(st.text('a,"', max_size=6), min_size=2, max_size=8))
+@settings(max_examples=500, deadline=None, database=None)
+def test_quotes_are_followed_from_both_states_like_the_standard_reader(lines):
+    def ends_inside(text: str) -> bool:
+        return list(csv.reader(io.StringIO(f"{text}end")))[-1] != ["end"]
+
+    texts = list(accumulate((f"{line}\n" for line in lines[1:]), initial="\n"))
+    found = csv_records._follow_quotes(np.array([False, True]), pa.array(lines)[1:])
+    assert found.tolist() == [[ends_inside(start + text) for text in texts] for start in ("", '"')]
+
+
+def test_a_field_of_very_many_quotes(spark):
+    record = spark.range(1).select(F.concat(F.lit('a,"'), F.repeat(F.lit('x""'), 200_000), F.lit('"')).alias("record"))
+    assert_rows(record.select(split_fields("record")), [(["a", 'x"' * 200_000],)])
+
+
 def test_only_records_at_the_edges_of_splits_are_shuffled(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", "id,text", [(n, f"line {n}\nand, more\nlines") for n in range(3000)])
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
