@@ -212,7 +212,7 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> Alignment:
 
     A text that is null or empty, or that either tokenizer does not give back byte for byte, has no tokens: its figures
     are 0 and its ``groups`` empty. Every row counts and gets its result, also one whose ``doc_id`` is null or repeated.
-    A very long text is aligned whole, in about 40 bytes of memory per byte. Other columns are ignored, and no rows give
+    A very long text is aligned whole, in about 50 bytes of memory per byte. Other columns are ignored, and no rows give
     no rows.
     """
     aligner = _Aligner(_Vocabulary.of(a), _Vocabulary.of(b))

@@ -177,7 +177,7 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the column ``name``: the probability, from the whole ``text`` alone, that a document's label is 1.
 
-    Null and empty texts get the probability of the intercept. A very long text counts whole, in about six times its
+    Null and empty texts get the probability of the intercept. A very long text counts whole, in about ten times its
     size. Every row is scored, repeated or not. Other columns pass through, nulls and all, but for one of the same name;
     no rows give no rows.
     """

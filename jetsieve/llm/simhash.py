@@ -72,7 +72,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     A to Z are lower-cased, and a shingle is ``shingle_words`` consecutive words joined by spaces, or all words of a
     shorter text. A bit is set if it is set in the XXH64 of more than half the shingles, repeats included. A text
-    without words, null included, has the fingerprint 0. A very long text counts whole, in about five times its size.
+    without words, null included, has the fingerprint 0. A very long text counts whole, in about seven times its size.
     """
 
     @F.arrow_udf("bigint")
