@@ -8,8 +8,9 @@ other, irregular groups are shuffled as pairs, each pair once per task.
 Of two linked tokens one is a suffix of the other. So the vocabularies bound the table of counts, whatever the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jetsieve.core.arrays import to_lists
 from jetsieve.core.scratch import materialize
-from jetsieve.llm.arrays import add_counts, offsets_of
+from jetsieve.llm.arrays import add_counts, offsets_of, releasing_memory
 from jetsieve.llm.byte_bpe import ByteBpe
 from jetsieve.llm.piece_bpe import PieceBpe
 from jetsieve.llm.texts import cut_bytes, slices_by_size, text_bytes
@@ -29,12 +30,13 @@ Tokenizer = ByteBpe | PieceBpe
 
 _TEXT_SLICE_BYTES = 8 << 20
 _ID_SLICE_BYTES = 1 << 19
+# Ids are worked through in windows of this many, which may end inside a text.
+_WINDOW_IDS = 1 << 18
 # Vectors of counts are summed in stripes of this many ids, which spreads the sum over tasks.
 _STRIPE = 64
 _COUNT_SCHEMA = pa.schema({"a_id": pa.int32(), "b_id": pa.int32(), "count": pa.int64(), "stripe": pa.list_(pa.int64())})
-_DOCUMENT_SCHEMA = (
-    "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_best bigint, count_sum bigint, groups string"
-)
+_FIGURES = ("n_a", "n_b", "n_groups", "n_best", "count_sum")
+_DOCUMENT_SCHEMA = ", ".join(["doc_id bigint", *(f"{name} bigint" for name in _FIGURES), "groups string"])
 
 
 class _Vocabulary(NamedTuple):
@@ -52,21 +54,58 @@ class _Vocabulary(NamedTuple):
     def spell(self, stored: pa.Array) -> pa.Array:
         """The joined bytes of each row of stored ids."""
         ids, offsets = self.read(stored)
-        data, token_offsets = text_bytes(self.tokens.take(ids))
-        return cut_bytes(data, token_offsets[offsets])
+        spelled = _RowWriter(len(stored))
+        for done in range(0, len(ids), _WINDOW_IDS):
+            window = ids[done : done + _WINDOW_IDS]
+            spelled.add(self.tokens.take(window), (offsets - done).clip(0, len(window)))
+        return spelled.rows()
 
     def read(self, stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(stored)
-        return data.view(self.id_type).astype(np.int64), offsets // self.id_type.itemsize
+        return data.view(self.id_type), offsets // self.id_type.itemsize
+
+
+class _RowWriter:
+    """Joins short values into rows of bytes, from one window after another."""
+
+    def __init__(self, n_rows: int):
+        self._data, self._sizes = bytearray(), np.zeros(n_rows, np.int64)
+
+    def add(self, values: pa.Array, row_offsets: np.ndarray) -> None:
+        data, offsets = text_bytes(values)
+        self._data += data.data
+        self._sizes += np.diff(offsets[row_offsets])
+
+    def rows(self) -> pa.Array:
+        return cut_bytes(np.frombuffer(self._data, np.uint8), offsets_of(self._sizes))
 
 
 class _Side(NamedTuple):
-    """One tokenizer's ids of some texts end to end, the offsets between the texts, and each group's last token."""
+    """One tokenizer's ids in a window of whole groups, and each group's last token.
+
+    ``text_edges`` are the offsets between the texts, counted from the window's start; they may lie outside it.
+    """
 
     ids: np.ndarray
-    offsets: np.ndarray
+    text_edges: np.ndarray
     group_ends: np.ndarray
 
+    @property
+    def offsets(self) -> np.ndarray:
+        """The offsets between the parts that the texts have in the window."""
+        return self.text_edges.clip(0, len(self.ids))
+
+    @property
+    def text_ends(self) -> np.ndarray:
+        """The last token of each text that ends in the window."""
+        return np.unique(self.text_edges[(self.text_edges > 0) & (self.text_edges <= len(self.ids))]) - 1
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        with releasing_memory():
+            yield from (batch[part] for part in slices_by_size(batch["a_ids"], _ID_SLICE_BYTES))
+
 
 class _Aligner:
     """The work on stored ids. ``same_bytes`` gives each A id the B id with the same bytes, or -1."""
@@ -77,17 +116,23 @@ class _Aligner:
         b_id_of = {token: b_id for b_id, token in enumerate(b.tokens.to_pylist())}
         self.same_bytes = np.array([b_id_of.get(token, -1) for token in a.tokens.to_pylist()], np.int32)
 
-    def grouped_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Side, _Side]]:
-        for batch in batches:
-            for part in slices_by_size(batch["a_ids"], _ID_SLICE_BYTES):
-                rows = batch[part]
-                (a_ids, a_offsets), (b_ids, b_offsets) = self.a.read(rows["a_ids"]), self.b.read(rows["b_ids"])
-                a_ends, b_ends = np.cumsum(self.a.sizes[a_ids]), np.cumsum(self.b.sizes[b_ids])
-                n_ending = np.zeros(a_ends.max(initial=0) + 1, np.uint8)
-                n_ending[a_ends] = 1
-                n_ending[b_ends] += 1
-                a = _Side(a_ids, a_offsets, np.flatnonzero(n_ending[a_ends] == 2))
-                yield rows, a, _Side(b_ids, b_offsets, np.flatnonzero(n_ending[b_ends] == 2))
+    def windows(self, rows: pa.RecordBatch) -> Iterator[tuple[_Side, _Side]]:
+        """Both sides' ids, end to end. A window stops at its last group's end, and widens if it has none."""
+        (all_a, a_edges), (all_b, b_edges) = self.a.read(rows["a_ids"]), self.b.read(rows["b_ids"])
+        width = _WINDOW_IDS
+        while len(all_a):
+            a_ids, b_ids = all_a[:width].astype(np.int64), all_b[:width].astype(np.int64)
+            a_ends, b_ends = np.cumsum(self.a.sizes[a_ids]), np.cumsum(self.b.sizes[b_ids])
+            n_ending = np.zeros(max(a_ends[-1], b_ends[-1]) + 1, np.uint8)
+            n_ending[a_ends] = 1
+            n_ending[b_ends] += 1
+            a_groups, b_groups = np.flatnonzero(n_ending[a_ends] == 2), np.flatnonzero(n_ending[b_ends] == 2)
+            if not len(a_groups):
+                width *= 2
+                continue
+            n_a, n_b, width = a_groups[-1] + 1, b_groups[-1] + 1, _WINDOW_IDS
+            yield _Side(a_ids[:n_a], a_edges, a_groups), _Side(b_ids[:n_b], b_edges, b_groups)
+            all_a, a_edges, all_b, b_edges = all_a[n_a:], a_edges - n_a, all_b[n_b:], b_edges - n_b
 
     def pair_keys(self, a_id: np.ndarray, b_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which links are irregular, and one number for the id pair of each of those."""
@@ -98,7 +143,7 @@ class _Aligner:
         """A task's irregular pairs with their ``count``, and its vector in rows of a ``stripe`` from ``a_id`` on."""
         vector = np.zeros(-(-len(self.same_bytes) // _STRIPE) * _STRIPE, np.int64)
         pairs = counts = np.empty(0, np.int64)
-        for _, a, b in self.grouped_slices(batches):
+        for a, b in chain.from_iterable(map(self.windows, _slices(batches))):
             a_id = a.ids[a.group_ends]
             irregular, keys = self.pair_keys(a_id, b.ids[b.group_ends])
             vector += np.bincount(a_id[~irregular], minlength=len(vector))
@@ -115,22 +160,17 @@ class _Aligner:
         row_of_key, row_of_id = np.flatnonzero(irregular), np.zeros(len(self.same_bytes), np.int64)
         row_of_id[a_id[~irregular]] = np.flatnonzero(~irregular)
         labels = _labels(max(len(self.a.sizes), len(self.b.sizes)))
-        for rows, a, b in self.grouped_slices(batches):
-            irregular, keys = self.pair_keys(a.ids[a.group_ends], b.ids[b.group_ends])
-            row = row_of_id[a.ids[a.group_ends]]
-            row[irregular] = row_of_key[np.searchsorted(known_keys, keys)]
-            groups = np.searchsorted(a.group_ends, a.offsets)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "n_a": np.diff(a.offsets),
-                    "n_b": np.diff(b.offsets),
-                    "n_groups": np.diff(groups),
-                    "n_best": np.diff(offsets_of(is_best[row])[groups]),
-                    "count_sum": np.diff(offsets_of(count[row])[groups]),
-                    "groups": _write_groups(a, b, labels),
-                }
-            )
+        for rows in _slices(batches):
+            running, written = np.zeros((len(_FIGURES), len(rows) + 1), np.int64), _RowWriter(len(rows))
+            for a, b in self.windows(rows):
+                irregular, keys = self.pair_keys(a.ids[a.group_ends], b.ids[b.group_ends])
+                row = row_of_id[a.ids[a.group_ends]]
+                row[irregular] = row_of_key[np.searchsorted(known_keys, keys)]
+                groups = np.searchsorted(a.group_ends, a.offsets)
+                running += [a.offsets, b.offsets, groups, *(offsets_of(of[row])[groups] for of in (is_best, count))]
+                written.add(labels.take(_label_numbers(a, b)), a.offsets + b.offsets)
+            text = written.rows().view(pa.large_string()).cast(pa.string())
+            yield pa.record_batch([rows["doc_id"], *np.diff(running), text], ["doc_id", *_FIGURES, "groups"])
 
 
 # What may follow an id when groups are written out.
@@ -143,17 +183,17 @@ def _labels(n_ids: int) -> pa.Array:
     return pc.binary_join_element_wise(ids, pa.array(_SEPARATORS * n_ids), "").cast(pa.large_binary())
 
 
-def _write_groups(a: _Side, b: _Side, labels: pa.Array) -> pa.Array:
+def _label_numbers(a: _Side, b: _Side) -> np.ndarray:
+    """The places in ``_labels`` of a window's ids, in the order in which its groups are written."""
     a_labels, b_labels = a.ids * len(_SEPARATORS), b.ids * len(_SEPARATORS)
     a_labels[a.group_ends] += _SEPARATORS.index("|")
     b_labels[b.group_ends] += _SEPARATORS.index(";")
-    b_labels[np.unique(b.offsets)[1:] - 1] += _SEPARATORS.index("") - _SEPARATORS.index(";")
+    b_labels[b.text_ends] += _SEPARATORS.index("") - _SEPARATORS.index(";")
     run_lengths = np.column_stack([np.diff(a.group_ends, prepend=-1), np.diff(b.group_ends, prepend=-1)])
     is_a = np.tile([True, False], len(run_lengths)).repeat(run_lengths.ravel())
     merged = np.empty(len(is_a), np.int64)
     merged[np.flatnonzero(is_a)], merged[np.flatnonzero(~is_a)] = a_labels, b_labels
-    data, offsets = text_bytes(labels.take(merged))
-    return cut_bytes(data, offsets[a.offsets + b.offsets]).view(pa.large_string()).cast(pa.string())
+    return merged
 
 
 def _encode(
@@ -166,8 +206,8 @@ def _encode(
             for name, (tokenizer, vocabulary) in sides.items():
                 ids, offsets = tokenizer.encode(rows["text"])
                 rows = rows.append_column(name, cut_bytes(ids.astype(vocabulary.id_type), offsets).cast(pa.binary()))
-            for part in slices_by_size(rows["a_ids"], _ID_SLICE_BYTES):
-                some, texts = rows[part], rows["text"][part].cast(pa.large_binary())
+            for some in _slices([rows]):
+                texts = some["text"].cast(pa.large_binary())
                 exact = pc.and_(*(pc.equal(vocabulary.spell(some[n]), texts) for n, (_, vocabulary) in sides.items()))
                 kept = pc.if_else(exact, np.arange(len(some)), None)
                 yield pa.record_batch({"doc_id": some["doc_id"]} | {name: some[name].take(kept) for name in sides})
@@ -212,7 +252,7 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> Alignment:
 
     A text that is null or empty, or that either tokenizer does not give back byte for byte, has no tokens: its figures
     are 0 and its ``groups`` empty. Every row counts and gets its result, also one whose ``doc_id`` is null or repeated.
-    A very long text is aligned whole, in about 50 bytes of memory per byte. Other columns are ignored, and no rows give
+    A very long text is aligned whole, in about 12 bytes of memory per byte. Other columns are ignored, and no rows give
     no rows.
     """
     aligner = _Aligner(_Vocabulary.of(a), _Vocabulary.of(b))

@@ -34,7 +34,8 @@ def test_sample_documents(spark, sample_dir, files):
     assert_equals_brute_force(spark, sample_dir, files)
 
 
-def test_odd_documents_in_small_batches_and_slices(spark, tmp_path, files, monkeypatch):
+@pytest.mark.parametrize("window_ids", [101, alignment._WINDOW_IDS])
+def test_odd_documents_in_small_batches_and_slices(spark, tmp_path, files, monkeypatch, window_ids):
     # Random strings of what tokenizers trip over, made up for the test.
     pieces = [*"aeT1'.\n\r\t\0\x85\xa0 　é日🙂", " ", " ", "  ", "the", "'s", "<s>", "<0x41>", "<|endoftext|>"]
     rng = random.Random(0)
@@ -42,10 +43,18 @@ def test_odd_documents_in_small_batches_and_slices(spark, tmp_path, files, monke
     folder = write_corpus(tmp_path, documents=[*ODD_DOCUMENTS, document(99, "a space mark ▁ is lost"), *noise])
     monkeypatch.setattr(alignment, "_TEXT_SLICE_BYTES", 2000)
     monkeypatch.setattr(alignment, "_ID_SLICE_BYTES", 500)
+    monkeypatch.setattr(alignment, "_WINDOW_IDS", window_ids)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "150"):
         assert_equals_brute_force(spark, folder, files)
 
 
+def test_groups_that_are_longer_than_a_window(spark, tmp_path, files, monkeypatch):
+    texts = ["in 1984 and 20242024 日本語🙂 the end", None, "", "x", "=" * 300, "a" + " " * 70 + "b"]
+    folder = write_corpus(tmp_path, documents=[document(n, text) for n, text in enumerate(texts)])
+    monkeypatch.setattr(alignment, "_WINDOW_IDS", 2)
+    assert_equals_brute_force(spark, folder, files)
+
+
 def test_pairs_groups_and_clashing_columns(spark, files, tokenizers):
     texts = ["the year 2024", "the year 2024", "in 1984", "lost ▁"]
     docs = with_clashing_columns(table(spark, "documents", [document(7, text) for text in texts]))
