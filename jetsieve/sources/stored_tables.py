@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from jetsieve.core.bounded import broadcast_if_small, local_table
 from jetsieve.core.filesystem import read_small_file, write_small_file
@@ -28,12 +28,25 @@ _BUCKET = "key_bucket"
 
 
 class Segment(NamedTuple):
-    """The rows in one version's folder. With several buckets, each that is not empty has a subfolder."""
+    """The rows in one version's folder. With several buckets, each that is not empty has a subfolder.
+
+    ``key_range`` holds the least and the greatest value of the first key column, if that is an integer or a string.
+    """
 
     version: str
     n_rows: int
     n_buckets: int = 1
     empty_buckets: Sequence[int] = ()
+    key_range: Sequence[int | str] | None = None
+
+
+class _Reach(NamedTuple):
+    """The part of a segment where some keys can be: their buckets, from ``low`` to ``high`` in the first key column."""
+
+    segment: Segment
+    low: object
+    high: object
+    buckets: list[int]
 
 
 class Manifest(NamedTuple):
@@ -142,6 +155,7 @@ class KeyedTable(_StoredTable):
 
     A large segment is partitioned by a hash of the key into buckets of about ``bucket_rows`` at most. Looking up a key
     thus opens one bounded part of each of ``max_segments`` segments at most, however large the table has become.
+    A key outside a segment's range opens none of it, so new ids that rise over time cost nothing in old segments.
     """
 
     key: Sequence[str]
@@ -153,19 +167,33 @@ class KeyedTable(_StoredTable):
 
     def _write(self, rows: DataFrame, version: str, n_buckets: int) -> Segment:
         """Files are sorted by key, so that Parquet's statistics can rule out the parts that a batch does not touch."""
-        if n_buckets == 1:
-            return super()._write(rows.sortWithinPartitions(*self.key), version, n_buckets)
         folder, dealt = f"{self.root}/{version}", rows.withColumn(_BUCKET, self._bucket(n_buckets))
-        dealt.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET).parquet(folder)
-        sizes = dict(self.spark.read.schema(dealt.schema).parquet(folder).groupBy(_BUCKET).count().collect())
-        return Segment(version, sum(sizes.values()), n_buckets, [n for n in range(n_buckets) if n not in sizes])
-
-    def _scan_buckets(self, segment: Segment, buckets: Sequence[int]) -> DataFrame:
-        """The parts of a segment that hold some ``buckets`` of a partitioning that is as fine as its own, or finer."""
-        wanted = {bucket % segment.n_buckets for bucket in buckets}
-        if len(wanted) == segment.n_buckets:
-            return self._scan([segment])
-        return self._scan_folders(f"{segment.version}/{_BUCKET}={n}" for n in wanted.difference(segment.empty_buckets))
+        if n_buckets == 1:
+            rows.sortWithinPartitions(*self.key).write.parquet(folder)
+        else:
+            in_order = dealt.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key)
+            in_order.write.partitionBy(_BUCKET).parquet(folder)
+        n_rows, (low, high, filled) = self._scan_folders([version]).agg(F.count("*"), self._extent(n_buckets)).first()
+        has_range = isinstance(self._struct[self.key[0]].dataType, IntegralType | StringType)
+        empty = sorted(set(range(n_buckets)).difference(filled))
+        return Segment(version, n_rows, n_buckets, empty, (low, high) if has_range else None)
+
+    def _extent(self, n_buckets: int, key_range: Sequence[int | str] | None = None) -> Column:
+        """Aggregates the keys, or those in a range, to their least and greatest first value and their buckets."""
+        first = F.col(self.key[0])
+        is_inside = first.between(*key_range) if key_range else F.lit(True)
+        value, bucket = F.when(is_inside, first), F.when(is_inside, self._bucket(n_buckets))
+        return F.struct(F.min(value), F.max(value), F.collect_set(bucket))
+
+    def _reaches(self, keys: DataFrame, segments: Sequence[Segment]) -> list[_Reach]:
+        extents = keys.agg(*(self._extent(segment.n_buckets, segment.key_range) for segment in segments)).first()
+        return [_Reach(segment, *extent) for segment, extent in zip(segments, extents)]
+
+    def _scan_reach(self, reach: _Reach) -> DataFrame:
+        segment, low, high, buckets = reach
+        folders = [f"{segment.version}/{_BUCKET}={n}" for n in set(buckets).difference(segment.empty_buckets)]
+        rows = self._scan_folders([segment.version] if len(buckets) == segment.n_buckets else folders)
+        return rows.where(F.col(self.key[0]).between(low, high))
 
     def _newest(self, scans: Iterable[DataFrame], only: DataFrame | None = None) -> DataFrame:
         numbered = union_by_name(scan.withColumn("_segment", F.lit(number)) for number, scan in enumerate(scans))
@@ -184,7 +212,8 @@ class KeyedTable(_StoredTable):
     def with_stored(self, batch: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``stored``: some or all columns of the table's row with the same key as a struct, null for a new key.
 
-        Only the buckets of the batch's keys are read, and in them only the range that the keys span. The stored rows
+        Only the buckets of the batch's keys are read, and in them only the range that the keys span. Where these are
+        many, their key columns are read first, and the other columns only for the keys that are found. The stored rows
         are not shuffled as long as the batch's keys can be broadcast. ``batch`` is read several times, so it should be
         cached or written.
         """
@@ -192,10 +221,11 @@ class KeyedTable(_StoredTable):
         columns = columns or [name for name in self.columns if name not in key]
         if not segments:
             return batch.withColumn("stored", F.lit(None).cast(StructType([self._struct[name] for name in columns])))
-        finest = self._bucket(max(segment.n_buckets for segment in segments))
-        low, high, buckets = batch.agg(F.min(key[0]), F.max(key[0]), F.collect_set(finest)).first()
-        scans = (self._scan_buckets(segment, buckets).where(F.col(key[0]).between(low, high)) for segment in segments)
-        stored = self._newest((scan.select(*key, *columns) for scan in scans), broadcast_if_small(batch.select(*key)))
+        keys, reaches = broadcast_if_small(batch.select(*key)), self._reaches(batch, segments)
+        if sum(len(reach.buckets) for reach in reaches) > self.max_segments:
+            nearby = union_by_name(self._scan_reach(reach).select(*key) for reach in reaches)
+            reaches = self._reaches(nearby.join(keys, key, "left_semi"), segments)
+        stored = self._newest((self._scan_reach(reach).select(*key, *columns) for reach in reaches), keys)
         return batch.join(stored.select(*key, F.struct(*columns).alias("stored")), key, "left")
 
     def upsert(self, rows: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Scratch space, versioned outputs, stored tables and CSV."""
 
 import random
+from datetime import date
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -85,6 +86,36 @@ def test_scattered_keys_read_no_more_as_the_table_grows(spark, output_dir):
     assert table.read().count() == n_stored
 
 
+def test_rising_new_keys_beside_an_old_one_open_one_file_however_long_the_history(spark, output_dir, monkeypatch):
+    scans = record_results(monkeypatch, KeyedTable, "_scan_reach")
+    table, n_stored = KeyedTable(spark, output_dir, "id bigint, value bigint", ["id"], 500), 0
+    for n_added in (3_000, 30_000):
+        table.upsert(spark.range(n_stored, n_stored + n_added).withColumn("value", -F.col("id")))
+        n_stored += n_added
+        scans.clear()
+        compared = table.with_stored(spark.range(n_stored, n_stored + 1000).union(spark.range(7, 8)))
+        assert_rows(compared.groupBy("stored.value").count(), [(None, 1000), (-7, 1)])
+        assert sum(len(scan.inputFiles()) for scan in scans) == 1
+
+
+def test_values_are_not_read_for_new_keys_that_lie_between_stored_ones(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "name string, value bigint", ["name"], 100)
+    rows = spark.range(4000).select(F.md5(F.col("id").cast("string")).alias("name"), F.col("id").alias("value"))
+    table.upsert(rows.where("value < 3000"))
+    compared = table.with_stored(rows.where("value >= 2998"))
+    assert_rows(compared.groupBy("stored.value").count(), [(None, 1000), (2998, 1), (2999, 1)])
+    assert len(compared.inputFiles()) <= 2 < len(table.read().inputFiles())
+    assert not table.with_stored(rows.where("value >= 3000")).inputFiles()
+
+
+def test_segments_without_a_key_range_are_searched(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "day date, value int", ["day"])
+    days = local_table(spark, [(date(2024, 1, n), n) for n in (1, 2)], table.schema)
+    table.upsert(days.where("value = 1"))
+    assert table.manifest().segments[0].key_range is None
+    assert_rows(table.with_stored(days).select(F.day("day"), "stored.value"), [(1, 1), (2, None)])
+
+
 def test_a_stop_during_a_merge_loses_nothing_and_the_next_batch_completes_it(spark, output_dir):
     table = KeyedTable(spark, output_dir, "id bigint, value int", ["id"], bucket_rows=10)
     with stopping_at_commit(2):
@@ -111,7 +142,7 @@ def test_a_batch_reads_only_its_range_of_keys(spark, output_dir):
     table.upsert(spark.range(100).withColumn("value", -F.col("id")))
     compared = table.with_stored(spark.range(99, 101)).select("id", "stored.value")
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        assert "GreaterThanOrEqual(id,99), LessThanOrEqual(id,100)" in physical_plan(compared)
+        assert "GreaterThanOrEqual(id,99), LessThanOrEqual(id,99)" in physical_plan(compared)
     assert_rows(compared, [(99, -99), (100, None)])
     assert table.with_stored(spark.range(0)).isEmpty()
 
