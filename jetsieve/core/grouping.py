@@ -10,6 +10,9 @@ from jetsieve.core.bounded import is_small
 from jetsieve.core.scratch import materialize
 from jetsieve.functions.columns import named, unused_name
 
+# The default of ``spark.sql.optimizer.windowGroupLimitThreshold``.
+MAX_EARLY_LIMIT = 1000
+
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables, matching columns by name. Repeats stay, and a column that a table lacks is null."""
@@ -45,7 +48,7 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
-    For k up to 1,000 Spark applies the limit on both sides of the shuffle, so no task gets a whole group.
+    For k up to ``MAX_EARLY_LIMIT`` Spark applies the limit on both sides of the shuffle, so no task gets a whole group.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import is_small
-from jetsieve.core.grouping import top_k_per_group
+from jetsieve.core.grouping import MAX_EARLY_LIMIT, top_k_per_group
 from jetsieve.core.joins import cogroup_in_tiles, tiled_join
 from jetsieve.core.ordering import write_sorted
 from jetsieve.core.scratch import materialize
@@ -28,6 +28,8 @@ from jetsieve.operators.signature_trees import SignatureTree
 # The sides of a task's tile, in listed hubs. A tree prunes the better the larger it is, while queries take the time.
 QUERY_SIDE = 50_000
 BLOCK_SIDE = 1 << 22
+# So many results asked for weigh as much as one listed hub, which bounds what a tile returns.
+_RESULTS_PER_HUB = 32
 # Sets up to this size are sorted together. Larger ones get blocks of their own, with fewer members.
 _USUAL_SET_SIZE = 32
 # A block with more hubs than this lacks too few for a useful bound.
@@ -88,8 +90,10 @@ class _HubIndex(NamedTuple):
 
     def search(self, probes: DataFrame) -> DataFrame:
         """``(query_id, candidate_id, overlap)`` for the best members of each probe's block that reach its bar."""
-        probes = probes.select("block", "query_id", "hubs", "length", "bar", "bar_id")
-        tiles = cogroup_in_tiles(probes, self.members, "block", F.size("hubs"), QUERY_SIDE, BLOCK_SIDE)
+        weight = F.size("hubs") + F.floor(F.col("length") / _RESULTS_PER_HUB)
+        probes = probes.select("block", "query_id", "hubs", "length", "bar", "bar_id", weight.alias("weight"))
+        members = self.members.withColumn("weight", F.size("hubs"))
+        tiles = cogroup_in_tiles(probes, members, "block", F.col("weight"), QUERY_SIDE, BLOCK_SIDE)
         return tiles.applyInArrow(_search_tile, "query_id bigint, candidate_id bigint, overlap bigint")
 
 
@@ -116,8 +120,10 @@ def best_overlaps(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     numbered = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()), "overlap-queries")
     longest = numbered.agg(F.max("length")).first()[0] or 1
-    # Candidates with equal sets tie for every query, so only their lowest ids can be among the best.
-    index = _HubIndex.build(top_k_per_group(candidates, ["hubs"], ["candidate_id"], longest).drop("rank_no"))
+    if longest <= MAX_EARLY_LIMIT:
+        # Candidates with equal sets tie for every query, so only their lowest ids can be among the best.
+        candidates = top_k_per_group(candidates, ["hubs"], ["candidate_id"], longest).drop("rank_no")
+    index = _HubIndex.build(candidates)
 
     last = F.get("best", F.col("length") - 1)
     bar = {"bar": F.coalesce(last["overlap"], F.lit(1)), "bar_id": F.coalesce(last["candidate_id"], F.lit(_HIGHEST_ID))}

@@ -7,13 +7,15 @@ Ordinary vias are left to ``path_counting``. The *hubs*, vias with millions of p
 * A candidate found through hubs alone matters only if few others beat it on hub paths and id. That order
   is the same for all users with one signature, so ``overlap_search`` finds its head once for them, as a *shortlist*.
   It is just long enough to leave each of them k candidates after exclusions, who outrank everyone further down.
-* The rare user who excludes nearly all of the longest shortlist is matched with all members of their hubs instead.
+* In a close-knit group, users exclude nearly all of an ordinary shortlist. They search again for one that outlasts all
+  their exclusions, at a cost that follows the number of those and not the size of their hubs.
+* Only someone who exhausts even ``LONG_SHORTLIST_LENGTH`` entries is matched with all members of their hubs, in tiles.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetsieve.core.grouping import top_k_per_group
+from jetsieve.core.grouping import top_k_per_group, union_by_name
 from jetsieve.core.joins import Lookup, Tiling, tiled_join
 from jetsieve.core.scratch import materialize
 from jetsieve.operators.overlap_search import best_overlaps
@@ -21,6 +23,8 @@ from jetsieve.operators.path_counting import Paths, leading_candidates
 
 HUB_PATHS = 16_000_000
 SHORTLIST_LENGTH = 1000
+# A shortlist is one row, of about 10 MB at this length.
+LONG_SHORTLIST_LENGTH = 250_000
 _MAX_BROADCAST_SHORTLISTS = 1000
 _PAIR = ["user_id", "candidate_id"]
 
@@ -84,27 +88,35 @@ def _match_on_hubs(users: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _hub_contenders(users: DataFrame, candidates: DataFrame, excluded: DataFrame, k: int, longest: int) -> DataFrame:
+def _shortlisted(demand: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
+    """Each user with the first ``needed`` entries of their signature's shortlist, but ``longest`` at most."""
+    length = F.least("needed", F.lit(longest)).cast("int")
+    queries = demand.groupBy(F.col("user_hubs").alias("hubs")).agg(F.max(length).alias("length"))
+    found = best_overlaps(queries, candidates.withColumnRenamed("candidate_hubs", "hubs"))
+    shortlists = Lookup(found.select(F.col("hubs").alias("user_hubs"), "best"), "user_hubs", _MAX_BROADCAST_SHORTLISTS)
+    return shortlists.join(demand, "inner").select("user_id", "needed", F.inline(F.slice("best", 1, length)))
+
+
+def _hub_contenders(users: DataFrame, candidates: DataFrame, excluded: DataFrame, k: int, usual: int) -> DataFrame:
     """``(user_id, candidate_id, overlap)``, including every pair that can reach the top k on hub paths alone.
 
-    ``excluded`` has the signatures of both ends.
+    ``excluded`` has the signatures of both ends. A pair may come more than once.
     """
     blocked = excluded.where(F.arrays_overlap("user_hubs", "candidate_hubs")).select(*_PAIR)
     # Besides the excluded entries, a user may meet themself on the shortlist.
     needed = F.zeroifnull("count") + k + 1
     demand = users.join(blocked.groupBy("user_id").count(), "user_id", "left")
-    demand = materialize(demand.withColumn("length", F.least(needed, F.lit(longest)).cast("int")), "demand")
-    queries = demand.groupBy(F.col("user_hubs").alias("hubs")).agg(F.max("length").alias("length"))
-    found = best_overlaps(queries, candidates.withColumnRenamed("candidate_hubs", "hubs"))
-    shortlists = Lookup(found.select(F.col("hubs").alias("user_hubs"), "best"), "user_hubs", _MAX_BROADCAST_SHORTLISTS)
-
-    def taken_by(some_users: DataFrame) -> DataFrame:
-        entries = F.inline(F.slice("best", 1, F.col("length")))
-        return shortlists.join(some_users, "inner").select("user_id", entries).drop("rank_no")
-
-    demanding = demand.where(needed > longest)
-    if demanding.isEmpty():
-        return taken_by(demand)
-    starved = taken_by(demanding).join(blocked, _PAIR, "left_semi").groupBy("user_id").count().where(needed > longest)
-    starved = materialize(users.join(starved, "user_id", "left_semi"), "starved-users")
-    return taken_by(demand).unionByName(_match_on_hubs(starved, candidates))
+    demand, found = materialize(demand.select(*users.columns, needed.alias("needed")), "demand"), []
+    for longest in (usual, max(usual, LONG_SHORTLIST_LENGTH)):
+        listed = _shortlisted(demand, candidates, longest)
+        found.append(listed.select(*_PAIR, "overlap"))
+        was_cut = F.col("needed") > longest
+        if demand.where(was_cut).isEmpty():
+            break
+        starved = listed.where(was_cut).join(blocked, _PAIR, "left_semi").groupBy("user_id").count()
+        demand = materialize(demand.join(starved.where(needed > longest), "user_id", "left_semi"), "starved-users")
+        if demand.isEmpty():
+            break
+    else:
+        found.append(_match_on_hubs(demand.drop("needed"), candidates))
+    return union_by_name(found)

@@ -65,10 +65,12 @@ def test_invalid_lines_are_quarantined_with_their_numbers(spark, built_dir, outp
 
 
 @pytest.mark.parametrize(
-    ("seed", "hub_paths", "shortlist_length"), [(1, 150, 1000), (2, 150, 6), (3, 0, 5), (4, 10**9, 1000)]
+    ("seed", "hub_paths", "shortlist_length", "long_length"),
+    [(1, 150, 1000, 1000), (2, 150, 6, 1000), (3, 0, 5, 20), (4, 10**9, 1000, 1000)],
 )
-def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, shortlist_length):
+def test_hubs_do_not_change_the_ranking(spark, monkeypatch, seed, hub_paths, shortlist_length, long_length):
     """Tiny bounds send a small graph down every path: crowded users, dozens of hubs, exhausted shortlists."""
+    monkeypatch.setattr(path_ranking, "LONG_SHORTLIST_LENGTH", long_length)
     monkeypatch.setattr("jetsieve.operators.path_counting.POOL_SIZE", 100)
     monkeypatch.setattr("jetsieve.core.joins.TILE_SIDE", 3)
     rng, people = random.Random(seed), range(-10, 140)
@@ -128,6 +130,15 @@ def test_randomly_overlapping_hubs_are_not_paired_up(spark, count_hub_pairs):
     assert 0 < count_hub_pairs() < 30 * n_users
 
 
+def test_a_close_knit_group_is_not_paired_with_all_of_its_hub(spark, count_hub_pairs):
+    """Of a list of 20,000, the first 100 already know the first 1,100, and with them all of an ordinary shortlist."""
+    members = spark.range(20_000).selectExpr("0L AS via", "id AS user_id")
+    known = spark.range(100 * 1100).selectExpr("id % 100 AS user_id", "id div 100 AS candidate_id")
+    ranked = rank_by_paths(Paths(members, members.toDF("via", "candidate_id"), known), 1)
+    assert_rows(ranked, [(n, 1, 1100 if n < 100 else 0, 1) for n in range(20_000)])
+    assert 0 < count_hub_pairs() < 5_000
+
+
 def test_a_hundred_overlapping_hubs_are_not_paired_up(spark, count_hub_pairs):
     """Each list shares half of its 400 members with the next one. Pairing them up would take 16 million rows."""
     members = spark.range(40_000).selectExpr("id div 400 AS via", "id div 400 * 200 + id % 400 AS user_id")
