@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
+from jetsieve.core.filesystem import count_files
 from jetsieve.functions.columns import computed_once, named
 from jetsieve.functions.conversions import DECIMAL_NUMBER
 from jetsieve.sources.csv_records import has_one_line_per_record, read_records, split_fields
@@ -48,6 +49,24 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, multiLine=True, recursiveFileLookup=True, **QUOTING).columns
 
 
+def _records_below_equal_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a folder's files. Reading fails at a header that differs from the others in more than case."""
+    records, is_header = read_records(spark, path, with_headers=True), F.col("record_no") < 0
+    names = split_fields(F.lower("record"))
+    first = records.where(is_header).select("file", names.alias("names")).first()
+    if first is None:
+        return records
+    complaint = F.concat(F.lit("the header of "), "file", F.lit(f" differs from that of {first.file}"))
+    is_kept = F.when(~is_header, True).when(names == F.lit(first.names), False).otherwise(F.raise_error(complaint))
+    return records.where(is_kept)
+
+
+def _keeps_header_names(spark: SparkSession, path: str) -> bool:
+    """Whether Spark takes the column names as they stand, without which it cannot compare the files' headers."""
+    written = spark.read.csv(path, multiLine=True, recursiveFileLookup=True, **QUOTING).first()
+    return list(written or ()) == read_header(spark, path)
+
+
 def _split_records(records: DataFrame, names: Sequence[str], strict: bool) -> DataFrame:
     records = records.withColumn("fields", computed_once(split_fields("record")))
     if strict:
@@ -62,12 +81,14 @@ def read_csv_as_text(
     """Read files of any size and unknown layout, with LF or CRLF line ends, as text columns named by their header.
 
     Empty fields and ``null_markers`` are null. Missing fields are null too and surplus ones are ignored, unless
-    ``strict`` makes either an error.
+    ``strict`` makes either an error. All files of a folder must name the same columns in the same order, in any case.
     """
-    if not strict and has_one_line_per_record(spark, path):
-        rows = spark.read.csv(path, header=True, recursiveFileLookup=True, **QUOTING)
+    is_one_file = count_files(spark, path) == 1
+    if not strict and has_one_line_per_record(spark, path) and (is_one_file or _keeps_header_names(spark, path)):
+        rows = spark.read.csv(path, header=True, enforceSchema=is_one_file, recursiveFileLookup=True, **QUOTING)
     else:
-        rows = _split_records(read_records(spark, path), read_header(spark, path), strict)
+        records = read_records(spark, path) if is_one_file else _records_below_equal_headers(spark, path)
+        rows = _split_records(records, read_header(spark, path), strict)
     return rows.select(*(F.when(~named(c).isin("", *null_markers), named(c)).alias(c) for c in rows.columns))
 
 

@@ -13,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jetsieve.core.bounded import local_table
 from jetsieve.plans import imports
 from jetsieve.sources import csv_records
 from jetsieve.sources.csv_files import read_csv_as_text, read_csv_inferred
-from jetsieve.sources.csv_records import read_records, split_fields
+from jetsieve.sources.csv_records import has_fields, read_records, split_fields
 from jetsieve.sources.review_exports import NULL_MARKERS
 from jetsieve.sources.versions import read_published
 from tests.support import assert_rows, session_setting
@@ -118,6 +119,23 @@ def test_types_are_inferred_from_one_file_in_many_tasks(spark, tmp_path, name):
         assert table.rdd.getNumPartitions() > 2
 
 
+@pytest.mark.parametrize(("first", "text", "strict"), [("id", "x", False), ("", "x", False), ("id", "x\ny", True)])
+def test_files_of_a_folder_must_have_the_same_header(spark, tmp_path, first, text, strict):
+    write_file(tmp_path / "a.csv", f"{first},name,place", [(1, text, "here")])
+    write_file(tmp_path / "b.csv", f'{chr(0xFEFF)}{first},"name",PLACE', [(2, text, "there")], "\r\n")
+    assert_rows(read_csv_as_text(spark, str(tmp_path), strict=strict), [("1", text, "here"), ("2", text, "there")])
+    write_file(tmp_path / "c.csv", f"{first},place,name", [(3, "far", text)])
+    with pytest.raises(Exception, match=r"header (of .* differs|does not conform)"):
+        read_csv_as_text(spark, str(tmp_path), strict=strict).collect()
+
+
+def test_the_quick_check_of_fields_agrees_with_splitting(spark):
+    rng = random.Random(2)
+    records = local_table(spark, [("".join(rng.choices('1a,,"\n', k=7)),) for _ in range(5000)], "record string")
+    plain = records.where(has_fields(F.col("record"), ["[0-9]*", None, None])).select(split_fields("record")).collect()
+    assert len(plain) > 100 and all(len(fields) == 3 and not fields[0].strip("1") for (fields,) in plain)
+
+
 def test_malformed_records_keep_their_numbers_in_the_quarantine(spark, tmp_path, output_dir):
     rest = ("h", "c", "alpha", "no")
     records = [(0, "ten", *rest), (1, 2, *rest), (2, 3), (3, 2**31, *rest)]
