@@ -12,8 +12,9 @@ similarity is then measured in two steps, neither of which makes a row per pair:
    no pair of a bucket is skipped unless it is connected anyway.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,10 @@ from jetsieve.core.bounded import is_small
 from jetsieve.core.joins import Lookup, salted_join
 from jetsieve.core.scratch import materialize, releasing_shuffles
 from jetsieve.functions.columns import named, unused_name
-from jetsieve.llm.arrays import extend_hashes, offsets_of, owners, ranges, run_offsets, whole_groups
+from jetsieve.llm.arrays import extend_hashes, offsets_of, owners, ranges, releasing_memory, run_offsets, whole_groups
 from jetsieve.llm.components import connected_components, merge_roots
 from jetsieve.llm.rows import readable_text, shuffle_partitions
-from jetsieve.llm.texts import cut_bytes, hash_words, slices_by_size
+from jetsieve.llm.texts import cut_bytes, hash_words, text_bytes
 
 _MINIMUM_TYPE = np.dtype(">u4")
 _SLICE_BYTES = 1 << 20
@@ -84,6 +85,16 @@ class MinHasher(NamedTuple):
         return F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
 
 
+def _fingerprint_rows(hasher: MinHasher, texts: Sequence[pa.Array]) -> pa.Array:
+    """For each row, the list of its texts' fingerprints. Rows are taken in slices by the size of all their texts."""
+    found, bytes_before = [], sum(text_bytes(column)[1][:-1] for column in texts)
+    for first, stop in pairwise(run_offsets(bytes_before // (_SLICE_BYTES * len(texts))).tolist()):
+        distinct = pa.concat_arrays([column[first:stop] for column in texts]).fill_null("").dictionary_encode()
+        row_by_row = distinct.indices.to_numpy().reshape(len(texts), -1).T.ravel()
+        found.append(hasher.fingerprints(distinct.dictionary).take(row_by_row))
+    return pa.ListArray.from_arrays(np.arange(len(texts[0]) + 1) * len(texts), pa.concat_arrays(found))
+
+
 def add_fingerprints(
     rows: DataFrame, columns: Mapping[str, str] | None = None, hasher: MinHasher = MinHasher()
 ) -> DataFrame:
@@ -98,12 +109,8 @@ def add_fingerprints(
 
     @F.arrow_udf("array<binary>")
     def fingerprints_by_row(*texts: pa.Array) -> pa.Array:
-        found = []
-        for part in slices_by_size(texts[0], _SLICE_BYTES):
-            distinct = pa.concat_arrays([column[part] for column in texts]).fill_null("").dictionary_encode()
-            row_by_row = distinct.indices.to_numpy().reshape(len(texts), -1).T.ravel()
-            found.append(hasher.fingerprints(distinct.dictionary).take(row_by_row))
-        return pa.ListArray.from_arrays(np.arange(len(texts[0]) + 1) * len(texts), pa.concat_arrays(found))
+        with releasing_memory():
+            return _fingerprint_rows(hasher, texts)
 
     name = unused_name([*rows.columns, *columns.values()], "_fingerprints")
     rows = rows.withColumn(name, fingerprints_by_row(*map(named, columns)))
@@ -139,9 +146,10 @@ def _link_tiles(hasher: MinHasher, min_jaccard: float, batches: Iterator[pa.Reco
     """For each tile, one link per text that connects the same texts as all of its similar pairs do."""
     for rows, offsets in whole_groups(batches, ["tile"]):
         lowest = []
-        for first, size in zip(offsets, np.diff(offsets)):
-            similar = jaccard_matrix(rows["text"].slice(first, size), hasher) >= min_jaccard
-            lowest.append(first + merge_roots(np.arange(size), *np.nonzero(similar)))
+        with releasing_memory():
+            for first, size in zip(offsets, np.diff(offsets)):
+                similar = jaccard_matrix(rows["text"].slice(first, size), hasher) >= min_jaccard
+                lowest.append(first + merge_roots(np.arange(size), *np.nonzero(similar)))
         yield pa.record_batch({"a": rows["node"], "b": rows["node"].take(np.concatenate(lowest))})
 
 

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from jetsieve.llm import quality, simhash, substrings, suffix_groups, texts
+from jetsieve.llm import minhash, quality, simhash, substrings, suffix_groups, texts
 from jetsieve.llm.minhash import MinHasher
 from tests.llm.corpora import junk, prose
+from tests.support import record_results
 
 
 def repeated_windows(column: pa.Array) -> list[np.ndarray]:
@@ -47,3 +48,12 @@ def test_memory_for_one_very_long_text(monkeypatch, work):
         assert tracemalloc.get_traced_memory()[1] + usual_pool.max_memory() - arrow_before < 8 * column.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_long_texts_beside_short_ones_are_fingerprinted_in_slices(monkeypatch):
+    titles, bodies = pa.array([None, "a title"] * 10), pa.array([prose(seed, 400) for seed in range(20)])
+    expected = zip(*(MinHasher().fingerprints(column).to_pylist() for column in (titles, bodies)))
+    monkeypatch.setattr(minhash, "_SLICE_BYTES", 1000)
+    slices = record_results(monkeypatch, MinHasher, "fingerprints")
+    assert minhash._fingerprint_rows(MinHasher(), [titles, bodies]).to_pylist() == list(map(list, expected))
+    assert max(map(len, slices)) <= 4
