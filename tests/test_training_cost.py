@@ -1,12 +1,16 @@
 """What training a recurrent network costs. Reviews and weights are made up for the tests."""
 
+import threading
 import tracemalloc
 
 import numpy as np
 import pytest
 
+from jetsieve.models import recurrent_training
 from jetsieve.models.lstm import pack
 from jetsieve.models.networks import ONE_FIELD
+from jetsieve.models.training_progress import TrainingProgress
+from jetsieve.plans import training
 
 
 def random_batch(lengths: np.ndarray):
@@ -55,3 +59,22 @@ def test_validation_keeps_no_states_of_earlier_steps():
         assert tracemalloc.get_traced_memory()[1] < 3_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_the_next_update_runs_while_one_is_validated_and_saved(spark, built_dir, monkeypatch):
+    average, save = recurrent_training._average_in_tree, TrainingProgress.save
+    begun, saved = [threading.Event() for _ in range(3)], []
+
+    def note_update(*arguments):
+        next(event for event in begun if not event.is_set()).set()
+        return average(*arguments)
+
+    def save_once_the_next_has_begun(progress, state, curve):
+        assert all(event.wait(30) for event in begun[: len(curve) + 1])
+        saved.append(len(curve))
+        save(progress, state, curve)
+
+    monkeypatch.setattr(recurrent_training, "_average_in_tree", note_update)
+    monkeypatch.setattr(TrainingProgress, "save", save_once_the_next_has_begun)
+    training.train_recurrent_no_digits(spark, built_dir, epochs=3)
+    assert saved == [1, 2, 3]
