@@ -11,6 +11,7 @@ from jetsieve.models.lstm import pack
 from jetsieve.models.networks import ONE_FIELD
 from jetsieve.models.training_progress import TrainingProgress
 from jetsieve.plans import training
+from tests.support import physical_plan
 
 
 def random_batch(lengths: np.ndarray):
@@ -78,3 +79,17 @@ def test_the_next_update_runs_while_one_is_validated_and_saved(spark, built_dir,
     monkeypatch.setattr(TrainingProgress, "save", save_once_the_next_has_begun)
     training.train_recurrent_no_digits(spark, built_dir, epochs=3)
     assert saved == [1, 2, 3]
+
+
+def test_later_epochs_read_the_shards_that_the_first_one_dealt(spark, built_dir, monkeypatch):
+    average, plans = recurrent_training._average_in_tree, []
+
+    def note_plan(states, n_shards):
+        plans.append(physical_plan(states))
+        return average(states, n_shards)
+
+    monkeypatch.setattr(recurrent_training, "_average_in_tree", note_plan)
+    settings = {"updates_per_epoch": 1, "n_shards": 2, "batch_size": 3}
+    training.train_two_field_recurrent(spark, built_dir, epochs=2, settings=settings)
+    above_the_cache, cache, _ = plans[-1].partition("InMemoryTableScan")
+    assert len(plans) == 2 and cache and "Exchange" not in above_the_cache and "Sort" not in above_the_cache
