@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetsieve.core.arrays import to_matrix
+from jetsieve.core.bounded import limit_arrow_batches
 from jetsieve.core.filesystem import read_small_file, write_small_file
 from jetsieve.functions.columns import doubles
 from jetsieve.functions.scores import LOGIT_THRESHOLD
@@ -125,6 +126,7 @@ def fit_regression(
     intercept is penalised only if a class is absent, when it would have no finite best value. The fit ends once the
     next update would gain less than ``tolerance`` per row. Not getting there in ``MAX_PASSES`` is an error.
     """
+    limit_arrow_batches(examples.sparkSession)
     examples = examples.select("features", "label", "is_train")
     scan = partial(_scan, examples, examples.rdd.getNumPartitions())
     coefficients, passes = np.zeros(n_features + 1), 1

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetsieve.core.scratch import materialize
 from jetsieve.models.logistic import Regression, Snapshot, fit_regression
 from jetsieve.models.recipes import load_recipe, save_recipe
 from jetsieve.operators.normalization import Normalizer, TextRecipe
@@ -43,13 +44,17 @@ class PooledClassifier:
     regression: Regression
 
     def score(self, reviews: DataFrame, key: Sequence[str], normalizer: Normalizer) -> DataFrame:
-        """Replace the text fields by ``logit``. Tokens outside the vocabulary count as the unknown token."""
-        texts = normalizer.normalize(reviews, key, self.recipe)
+        """Replace the text fields by ``logit``. Tokens outside the vocabulary count as the unknown token.
+
+        The tokens are written between the lookups, since a task would otherwise hold a Python worker for each.
+        """
+        kept = [name for name in reviews.columns if name not in self.recipe.fields]
+        normalized = normalizer.normalize(reviews, key, self.recipe)
+        texts = materialize(normalized.select(*kept, *self.recipe.token_columns), "tokens")
         known = TokenLookup(self.embeddings.select("token", F.col("token").alias("itself")))
         for tokens in self.recipe.token_columns:
             texts = known.translate(texts, key, F.col(tokens), tokens, default=UNKNOWN_TOKEN)
-        features = pooled_features(texts, key, self.recipe, self.embeddings)
-        kept = [name for name in reviews.columns if name not in self.recipe.fields]
+        features = pooled_features(materialize(texts, "known-tokens"), key, self.recipe, self.embeddings)
         return features.select(*kept, self.regression.logit().alias("logit"))
 
     def save(self, path: str) -> None:

@@ -1,6 +1,6 @@
 """Pretrained word vectors, applied to vocabularies and to texts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from jetsieve.operators.token_lookup import NO_MATCH, Matches, TokenLookup
 from jetsieve.sources.word_vectors import VECTOR_SIZE
 
 _TOKENS_PER_SUM = 256
+# A mean vector is far larger than the tokens it comes from, so a batch of texts is answered in slices.
+_TEXTS_PER_SLICE = 1024
 
 
 class WordVectors(TokenLookup):
@@ -28,8 +30,10 @@ class WordVectors(TokenLookup):
         read, size = self.read, self.size
 
         @F.arrow_udf("n_found int, vector array<double>")
-        def mean_vector(batch: pa.Array) -> pa.Array:
-            return _mean_vectors(read(batch), size)
+        def mean_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for first in range(0, len(batch), _TEXTS_PER_SLICE):
+                    yield _mean_vectors(read(batch.slice(first, _TEXTS_PER_SLICE)), size)
 
         return self.attach(texts, key, F.col(tokens), name).withColumn(name, mean_vector(name))
 
