@@ -1,5 +1,6 @@
 """A review classifier: logistic regression on the mean word vector of each text field."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,20 @@ from jetsieve.operators.vocabulary import UNKNOWN_TOKEN
 from jetsieve.operators.word_embeddings import WordVectors
 from jetsieve.sources.word_vectors import VECTOR_SIZE
 
+_FEATURE_BYTES_PER_TASK = 64 * 1024 * 1024
+
+
+def spread_for_features(texts: DataFrame, key: Sequence[str], recipe: TextRecipe) -> DataFrame:
+    """Written texts in so many partitions that the features of each are of bounded size.
+
+    Spark sizes a scan's tasks by the files, and features are far larger than compressed tokens.
+    """
+    n_tasks = math.ceil(texts.count() * 8 * VECTOR_SIZE * len(recipe.fields) / _FEATURE_BYTES_PER_TASK)
+    if n_tasks <= 1:
+        return texts
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(max(n_tasks, cores), *key).sortWithinPartitions(*key)
+
 
 def pooled_features(texts: DataFrame, key: Sequence[str], recipe: TextRecipe, embeddings: DataFrame) -> DataFrame:
     """Add ``features`` to normalised texts: the fields' mean vectors side by side."""

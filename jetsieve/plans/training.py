@@ -22,7 +22,7 @@ from jetsieve.core.scratch import materialize, save_table, scratch_path
 from jetsieve.functions.scores import predicted_class, recommendation_label
 from jetsieve.models.logistic import Snapshot
 from jetsieve.models.networks import ONE_FIELD, TWO_FIELD, Network, Weights
-from jetsieve.models.pooled import PooledClassifier, fit_pooled, pooled_features
+from jetsieve.models.pooled import PooledClassifier, fit_pooled, pooled_features, spread_for_features
 from jetsieve.models.recipes import save_recipe
 from jetsieve.models.recurrent import SequenceInputs
 from jetsieve.models.recurrent_training import TrainingSettings, train_network
@@ -63,7 +63,8 @@ def _in_split(examples: DataFrame, *names: str) -> DataFrame:
 
 
 def _pooled_examples(corpus: Corpus, embeddings: DataFrame, seeds: SplitSeeds) -> DataFrame:
-    return _examples(pooled_features(corpus.texts, REVIEW_KEY, corpus.recipe, embeddings), seeds, ["features"])
+    texts = spread_for_features(corpus.texts, REVIEW_KEY, corpus.recipe)
+    return _examples(pooled_features(texts, REVIEW_KEY, corpus.recipe, embeddings), seeds, ["features"])
 
 
 def _write_evaluation(scored: DataFrame, folder: str) -> DataFrame:

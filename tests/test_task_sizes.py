@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from jetsieve.core.bounded import ARROW_BATCH_SETTING, limit_arrow_batches, local_table
 from jetsieve.models import logistic
 from jetsieve.models.pooled import PooledClassifier
+from jetsieve.operators.normalization import BODY, BODY_AND_HEADER, BODY_WITHOUT_DIGITS
+from jetsieve.operators.splits import DEFAULT_SEEDS
 from jetsieve.operators.word_embeddings import WordVectors
 from jetsieve.plans import training
+from jetsieve.plans.corpus import Corpus
 from tests.support import assert_rows, physical_plan, record_results, session_setting
 
 FEW_MEGABYTES = 6_000_000
@@ -53,3 +56,14 @@ def test_scoring_with_a_saved_model_takes_one_worker_per_task(spark, built_dir,
     scored = record_results(monkeypatch, PooledClassifier, "score")
     training.score_with_saved_model(spark, built_dir)
     assert physical_plan(scored[0]).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("recipe", [BODY, BODY_WITHOUT_DIGITS, BODY_AND_HEADER])
+def test_features_are_spread_by_their_own_size(spark, recipe, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    columns = {"recommended": F.lit("yes")} | dict.fromkeys(recipe.token_columns, F.array(F.lit("a")))
+    texts = spark.range(100_000, numPartitions=1).toDF("review_id").withColumns(columns)
+    embeddings = local_table(spark, [("a", True, [1.0] * 300)], "token string, has_vector boolean, vector array<float>")
+    examples = training._pooled_examples(Corpus(recipe, texts, embeddings), embeddings, DEFAULT_SEEDS)
+    sizes = [n for _, n in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) * 8 * 300 * len(recipe.fields) < 70_000_000
