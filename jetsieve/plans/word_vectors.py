@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import cached
-from jetsieve.core.scratch import save_table
+from jetsieve.core.scratch import materialize, save_table
 from jetsieve.operators.normalization import BODY
 from jetsieve.operators.themes import cluster_centres, cluster_vectors, distances_to_centres, in_repeatable_layout
 from jetsieve.operators.vocabulary import make_vocabulary
@@ -46,7 +46,9 @@ def embed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Represent each review body by the mean of its word vectors."""
     normalizer = load_normalizer(spark, data_dir)
     vectors = WordVectors(parse_word_vectors(load_vector_lines(spark, data_dir), only=normalizer.possible_tokens(BODY)))
-    texts = normalizer.normalize(load_reviews(spark, data_dir), REVIEW_KEY)
+    normalized = normalizer.normalize(load_reviews(spark, data_dir), REVIEW_KEY)
+    # With the tokens written, a task holds one Python worker instead of one for each lookup.
+    texts = materialize(normalized.select(*REVIEW_KEY, "content_tokens"), "tokens")
     pooled = vectors.mean_pool(texts, REVIEW_KEY, "content_tokens", "mean")
     return pooled.select("review_id", F.size("content_tokens").alias("n_tokens"), "mean.n_found", "mean.vector")
 

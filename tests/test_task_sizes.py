@@ -12,7 +12,7 @@ from jetsieve.models.pooled import PooledClassifier
 from jetsieve.operators.normalization import BODY, BODY_AND_HEADER, BODY_WITHOUT_DIGITS
 from jetsieve.operators.splits import DEFAULT_SEEDS
 from jetsieve.operators.word_embeddings import WordVectors
-from jetsieve.plans import crawl, streams, training
+from jetsieve.plans import crawl, streams, training, word_vectors
 from jetsieve.plans.corpus import Corpus
 from jetsieve.sources.tables import table_path
 from tests.odd_rows import TABLES
@@ -94,3 +94,7 @@ def test_pages_reach_the_parser_in_small_batches(spark, tmp_path, monkeypatch, j
     write_rows(f"{table_path(tmp_path, 'review_pages')}/0.parquet", "review_pages", pages)
     job(spark, write_tables(tmp_path, **{name: TABLES[name] for name in ("lexicon", "vector_lines")})).collect()
     assert n_parsed.value == len(pages)
+
+
+def test_embedding_reviews_takes_one_worker_per_task(spark, built_dir):
+    assert physical_plan(word_vectors.embed_reviews(spark, built_dir)).count("ArrowEvalPython") == 1
