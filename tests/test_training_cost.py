@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from jetsieve.models import recurrent_training
-from jetsieve.models.lstm import pack
+from jetsieve.models.lstm import Stack, pack
 from jetsieve.models.networks import ONE_FIELD
 from jetsieve.models.training_progress import TrainingProgress
 from jetsieve.plans import training
@@ -62,6 +62,19 @@ def test_validation_keeps_no_states_of_earlier_steps():
         tracemalloc.stop()
 
 
+def test_scoring_works_in_place_and_gives_the_outputs_of_training():
+    weights, packed, _ = random_batch(np.arange(128) % 3 * 4)
+    stack = Stack(weights, ONE_FIELD.stacks[0], packed._replace(lengths=np.full(128, 4), starts=np.arange(128)))
+    tracemalloc.start()
+    try:
+        stack.last_outputs()
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()
+    uneven = Stack(weights, ONE_FIELD.stacks[0], packed)
+    np.testing.assert_allclose(uneven.last_outputs(), uneven.forward(np.arange(128))[0], rtol=0, atol=1e-14)
+
+
 def test_the_next_update_runs_while_one_is_validated_and_saved(spark, built_dir, monkeypatch):
     average, save = recurrent_training._average_in_tree, TrainingProgress.save
     begun, saved = [threading.Event() for _ in range(3)], []
