@@ -4,12 +4,15 @@ import threading
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from jetsieve.core.bounded import local_table
 from jetsieve.models import recurrent_training
 from jetsieve.models.lstm import Stack, pack
 from jetsieve.models.networks import ONE_FIELD
 from jetsieve.models.training_progress import TrainingProgress
+from jetsieve.operators.token_lookup import TokenLookup
 from jetsieve.plans import training
 from tests.support import physical_plan
 
@@ -62,6 +65,21 @@ def test_validation_keeps_no_states_of_earlier_steps():
         tracemalloc.stop()
 
 
+def test_training_keeps_under_four_kilobytes_for_a_token():
+    weights, packed, labels = random_batch(np.full(80, 100))
+    tracemalloc.start()
+    try:
+        ONE_FIELD.loss_and_gradient(weights, [packed], labels, 0.2, np.random.default_rng(1))
+        assert tracemalloc.get_traced_memory()[1] < 4096 * 80 * 100 + 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_without_any_vectors_are_packed_as_zeros():
+    packed = pack(np.empty((0, 3), np.float32), np.full(4, -1), np.array([0, 1]), np.array([1, 3]), np.float64)
+    assert packed.table[packed.rows].tolist() == [[0.0] * 3] * 4
+
+
 def test_scoring_works_in_place_and_gives_the_outputs_of_training():
     weights, packed, _ = random_batch(np.arange(128) % 3 * 4)
     stack = Stack(weights, ONE_FIELD.stacks[0], packed._replace(lengths=np.full(128, 4), starts=np.arange(128)))
@@ -106,3 +124,55 @@ def test_later_epochs_read_the_shards_that_the_first_one_dealt(spark, built_dir,
     training.train_two_field_recurrent(spark, built_dir, epochs=2, settings=settings)
     above_the_cache, cache, _ = plans[-1].partition("InMemoryTableScan")
     assert len(plans) == 2 and cache and "Exchange" not in above_the_cache and "Sort" not in above_the_cache
+
+
+def test_training_goes_on_behind_a_slow_validation(spark, built_dir, monkeypatch):
+    average, save = recurrent_training._average_in_tree, TrainingProgress.save
+    begun, saved = [threading.Event() for _ in range(4)], []
+
+    def note_update(*arguments):
+        next(event for event in begun if not event.is_set()).set()
+        return average(*arguments)
+
+    def save_once_two_more_have_begun(progress, state, curve):
+        assert all(event.wait(30) for event in begun[: len(curve) + 2])
+        assert not any(event.is_set() for event in begun[len(curve) + 2 :])
+        saved.append(len(curve))
+        save(progress, state, curve)
+
+    monkeypatch.setattr(recurrent_training, "_average_in_tree", note_update)
+    monkeypatch.setattr(TrainingProgress, "save", save_once_two_more_have_begun)
+    training.train_recurrent_classifier(spark, built_dir, epochs=4)
+    assert saved == [1, 2, 3, 4]
+
+
+def test_more_epochs_look_up_no_more_words(spark, built_dir, monkeypatch):
+    load, looked_up, totals = training.load_sequence_inputs, spark.sparkContext.accumulator(0), []
+
+    def load_counting(*arguments):
+        inputs = load(*arguments)
+        read = inputs.vectors.read
+
+        def count_and_read(tokens):
+            looked_up.add(len(tokens.flatten()))
+            return read(tokens)
+
+        inputs.vectors.read = count_and_read
+        return inputs
+
+    monkeypatch.setattr(training, "load_sequence_inputs", load_counting)
+    for epochs in (1, 3):
+        looked_up.value = 0
+        training.train_recurrent_classifier(spark, built_dir, epochs=epochs)
+        totals.append(looked_up.value)
+    assert totals[0] == totals[1] > 0
+
+
+@pytest.mark.parametrize("max_broadcast", [1, 10])
+def test_resolved_tokens_give_their_values_in_order(spark, max_broadcast):
+    lookup = TokenLookup(local_table(spark, [("a", 5), ("b", 7)], "token string, value int"), max_broadcast)
+    texts = local_table(spark, [(1, ["b", "x", "a", "b"]), (2, []), (3, ["x"])], "id int, words array<string>")
+    resolved = lookup.resolve(lookup.attach(texts, ["id"], texts["words"], "words"), ["words"])
+    values, rows, offsets = lookup.read_resolved(resolved.orderBy("id").toArrow()["words"].combine_chunks())
+    assert values.take(pa.array(rows, mask=rows < 0)).to_pylist() == [7, None, 5, 7, None]
+    assert offsets.tolist() == [0, 4, 4, 5]
