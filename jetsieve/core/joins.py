@@ -24,26 +24,45 @@ MAX_LOOKUP_ROWS = 100_000
 _GRID = ["_row", "_column"]
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _deal(rows: DataFrame, key: str, own: str, other: str, tasks: int = 0) -> DataFrame:
     """Replace the size of each row's grid, null for a key that stays whole, by the tiles that the row goes to."""
     content = F.xxhash64(*(name for name in rows.columns if name not in _GRID))
     # Hashing even where there is one band keeps the column from becoming a constant, which would cost a reshuffle.
     band = F.pmod(content, F.coalesce(own, F.lit(1)))
     across = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
-    tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(tasks, _shuffle_partitions(rows))
     return rows.withColumn(own, band).withColumn(other, across).repartition(tasks, key, *_GRID)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    counts: DataFrame | None = None,
+    is_grouped: bool = False,
+) -> DataFrame:
     """Shuffle join to a ``lookup`` with one row per key. Only the hot keys of ``facts``, null included, are cut.
 
     A hot key has more than a set share of the rows, which bounds how many there can be.
+
+    ``counts`` saves a pass over facts that have been counted already. It holds the key and its number of facts, and may
+    leave out keys that are too rare to be hot. ``is_grouped`` says that the last step of ``lookup`` groups it by the
+    key. It is then joined in the tasks that group it, without a second shuffle, unless a key has to be cut.
     """
-    large = facts.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > TILE_SIDE**2)
+    counts = facts.groupBy(key).count() if counts is None else counts
+    large = counts.toDF("_hot_key", "count").where(F.col("count") > TILE_SIDE**2)
     with cached(large):
         hot = large.where(F.col("count") > large.agg(sum_or_zero("count")).first()[0] / MAX_HOT_KEYS)
         salts = F.least(F.ceil(F.col("count") / TILE_SIDE**2), F.lit(MAX_TASKS))
         grids = localize(hot.select("_hot_key", salts.alias("_row"), F.lit(1).cast("bigint").alias("_column")))
+    if is_grouped and grids.isEmpty():
+        return facts.repartition(_shuffle_partitions(facts), key).join(lookup.hint("merge"), key, how)
 
     def with_grid(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(grids), F.equal_null(key, "_hot_key"), "left").drop("_hot_key")

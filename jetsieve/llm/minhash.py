@@ -168,15 +168,19 @@ class _Search(NamedTuple):
         return F.ceil(F.sum(F.when(condition, F.col("weight"))) / self.part_bytes)
 
     def _verify(self, tiles: DataFrame) -> DataFrame:
-        """The links found in the tiles of (``tile``, ``node``) rows."""
-        tiles = materialize(tiles.distinct(), "tiles")
+        """The links found in the tiles of (``bundle``, ``tile``, ``node``) rows.
+
+        The tiles of a bundle go to one task, and a text that is in several of them is sent there once.
+        """
+        tiles = materialize(tiles.groupBy("bundle", "node").agg(F.collect_set("tile").alias("tiles")), "tiles")
         if tiles.isEmpty():
             return tiles.select(F.col("node").alias("a"), F.col("node").alias("b"))
         texts, wanted = self.docs.select(_node(), "text"), tiles.select("node").distinct()
         if is_small(wanted):
             texts = texts.join(F.broadcast(wanted), "node", "left_semi")
-        filled = salted_join(tiles, texts.dropDuplicates(["node"]), "node", "inner")
-        filled = filled.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+        filled = salted_join(tiles, texts.dropDuplicates(["node"]), "node", "inner", is_grouped=True)
+        filled = filled.repartition(shuffle_partitions(tiles.sparkSession), "bundle")
+        filled = filled.select(F.explode("tiles").alias("tile"), "node", "text").sortWithinPartitions("tile")
         links = filled.mapInArrow(partial(_link_tiles, self.hasher, self.min_jaccard), "a binary, b binary")
         with releasing_shuffles(tiles.sparkSession):
             return materialize(links.where(F.col("a") != F.col("b")), "verified-links")
@@ -186,23 +190,32 @@ class _Search(NamedTuple):
         sizes = followers.groupBy("pivot").agg(self._n_parts(F.lit(True)).alias("n_parts"))
         followers = Lookup(sizes.where(F.col("n_parts") > 1), "pivot").join(followers)
         tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "n_parts"))
-        return self._verify(followers.select(tile.alias("tile"), F.explode(F.array("pivot", "node")).alias("node")))
+        tiles = followers.select(tile.alias("tile"), F.explode(F.array("pivot", "node")).alias("node"))
+        return self._verify(tiles.withColumn("bundle", F.col("tile")))
 
     def remaining_links(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """A bucket's *loose* members fill its first parts, the others the rest. Each loose part meets all others."""
+        """A bucket's *loose* members fill its first parts, the others the rest. Each loose part meets all others.
+
+        The buckets of one pivot hold much the same texts, so its *light* ones form a bundle. They are so light that one
+        for every band, the most that a pivot can have, would together weigh no more than a full tile.
+        """
         larger = members.where(F.col("n_members") > 2)
         rooted = _with_root(_with_root(larger, roots, "node", "root"), roots, "pivot", "pivot_root")
         is_loose = F.col("root") != F.col("pivot_root")
         n_loose, n_settled = self._n_parts(is_loose).alias("n_loose"), self._n_parts(~is_loose).alias("n_settled")
-        unsettled = rooted.groupBy("bucket").agg(n_loose, n_settled).where(F.col("n_loose") > 0)
+        is_light = (F.sum("weight") * self.hasher.n_bands <= 2 * self.part_bytes).alias("is_light")
+        unsettled = rooted.groupBy("bucket").agg(n_loose, n_settled, is_light).where(F.col("n_loose") > 0)
         draw = F.xxhash64("node")
         part = F.when(is_loose, F.pmod(draw, "n_loose")).otherwise(F.col("n_loose") + F.pmod(draw, "n_settled"))
         n_met = F.col("n_loose") + F.when(is_loose, F.col("n_settled")).otherwise(0)
+        tile = F.xxhash64("bucket", F.least("part", "met"), F.greatest("part", "met"))
+        bundle = F.when(F.col("is_light"), F.xxhash64("pivot")).otherwise(tile)
         return self._verify(
             salted_join(rooted, unsettled, "bucket", "inner")
-            .select("bucket", "node", part.alias("part"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met"))
+            .withColumn("part", part)
+            .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
             .where(F.col("part") != F.col("met"))
-            .select(F.xxhash64("bucket", F.least("part", "met"), F.greatest("part", "met")).alias("tile"), "node")
+            .select(bundle.alias("bundle"), tile.alias("tile"), "node")
         )
 
 
@@ -211,16 +224,22 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
 
 
 def _shared_buckets(banded: DataFrame) -> DataFrame:
-    """The distinct members of the buckets that have several, each with ``pivot`` and ``n_members``."""
-    members = banded.dropDuplicates(["node"]).select(F.explode("buckets").alias("bucket"), "node", "weight")
+    """The distinct members of the buckets that have several, each with ``pivot`` and ``n_members``.
+
+    Most buckets have one member, so a text goes to its buckets as its short ``row_no``. Only the members that are left
+    get their ``node`` and ``weight`` back, in a join where no key has more rows than there are bands.
+    """
+    texts = banded.groupBy("node").agg(F.min("row_no").alias("row_no"), F.first("buckets").alias("buckets"))
+    members = texts.select(F.explode("buckets").alias("bucket"), "row_no")
     with releasing_shuffles(banded.sparkSession):
         sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
         shared = materialize(sizes.where(F.col("n_members") > 1), "shared-buckets")
-    members = salted_join(members, shared, "bucket", "inner")
+    members = salted_join(members, shared, "bucket", "inner", counts=shared)
+    members = members.join(banded.select("row_no", "node", "weight").hint("merge"), "row_no").drop("row_no")
     with releasing_shuffles(banded.sparkSession):
         members = materialize(members, "bucket-members")
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    return materialize(salted_join(members, pivots, "bucket"), "bucket-pivots")
+    return materialize(salted_join(members, pivots, "bucket", counts=shared, is_grouped=True), "bucket-pivots")
 
 
 def group_similar_documents(
@@ -238,7 +257,8 @@ def group_similar_documents(
     docs = docs.select("doc_id", "text")
     weight = (F.zeroifnull(F.octet_length("text")) + _ROW_BYTES).alias("weight")
     buckets = hasher.buckets("fingerprint").alias("buckets")
-    banded = materialize(add_fingerprints(docs, hasher=hasher).select("doc_id", _node(), weight, buckets), "bands")
+    banded = add_fingerprints(docs, hasher=hasher).select("doc_id", _node(), weight, buckets)
+    banded = materialize(banded.withColumn("row_no", F.monotonically_increasing_id()), "bands")
     members, search = _shared_buckets(banded), _Search(docs, hasher, min_jaccard, part_bytes)
     roots = connected_components(search.links_to_pivots(members))
     roots = connected_components(roots.toDF("a", "b").union(search.remaining_links(members, roots)))

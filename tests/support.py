@@ -86,6 +86,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle of a plan that has not run yet."""
+
+    def below(node) -> list[set[str]]:
+        children = node.children()
+        found = [names for number in range(children.size()) for names in below(children.apply(number))]
+        return [set(node.schema().fieldNames()), *found] if node.nodeName() == "Exchange" else found
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def session_setting(spark, name: str, value: str):
     """Override a setting that is at its default for the length of a block."""

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jetsieve.core.bounded import broadcast_if_small, collect_if_small, is_small, local_table
-from jetsieve.core.joins import Lookup, tiled_join
+from jetsieve.core.joins import Lookup, salted_join, tiled_join
 from jetsieve.core.ordering import number_rows, running_totals
 from jetsieve.operators.imputation import exact_medians
 from tests.support import assert_rows, physical_plan
@@ -42,6 +42,14 @@ def test_lookup_beyond_the_broadcast_bound_is_exact_and_balanced(spark, hot_key)
     assert largest_task_share(joined) < 0.25
 
 
+def test_known_counts_spread_a_hot_key_without_a_pass_over_the_facts(spark):
+    facts = spark.range(3_000_000).selectExpr("id", "if(id % 3 = 0, 0, id % 2000) AS key")
+    lookup, counts = spark.range(1000).toDF("key"), local_table(spark, [(0, 1_001_000)], "key bigint, n bigint")
+    salted_join(facts.where("assert_true(id < 0) IS NULL"), lookup, "key", counts=counts)
+    joined = salted_join(facts, lookup.distinct(), "key", counts=counts, is_grouped=True)
+    assert checksum(joined) == checksum(facts) and largest_task_share(joined) < 0.25
+
+
 def test_size_checks(spark):
     rows = spark.range(5)
     assert collect_if_small(rows, 5).num_rows == 5 and collect_if_small(rows, 4) is None

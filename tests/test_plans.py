@@ -10,7 +10,7 @@ from jetsieve.plans import crawl, friends, reviews, score_log, scoring, text
 from jetsieve.plans.corpus import load_normalized
 from jetsieve.sources.tables import read_table, table_path
 from tests.odd_rows import TABLES
-from tests.support import physical_plan, write_rows, write_tables
+from tests.support import assert_rows, physical_plan, write_rows, write_tables
 
 
 def shuffles(rows):
@@ -67,6 +67,14 @@ def test_balanced_joins_shuffle_each_side_once(spark, join, key):
     assert shuffles(join(left, right, "key")) == 2
 
 
+def test_a_grouped_lookup_is_joined_where_it_was_grouped(spark):
+    facts = spark.range(1000).selectExpr("id", "nullif(id % 10, 0) AS key")
+    lookup = facts.where("id % 10 < 5").groupBy("key").count()
+    joined = salted_join(facts, lookup, "key", is_grouped=True)
+    assert shuffles(joined) == 2 and "Broadcast" not in physical_plan(joined)
+    assert_rows(joined, facts.join(lookup, "key", "left"))
+
+
 def test_pooled_suggestions_are_ranked_without_another_shuffle(spark, built_dir):
     ranked = friends.closest_contacts(spark, built_dir)
     above_the_pools, _ = physical_plan(ranked).split("ObjectHashAggregate", 1)
