Shuffle the pairs of mutual_friend_counts as arrays

Symptom: mutual_friend_counts shuffled 183 MB for 4 MB of friend lists.
Evidence: 137 MB were 13.3 million one-pair rows that the map-side count hardly shrank, and 27 MB were both sides of a self-join of all edges.
Fix: Send each user the higher ids of a list as bounded arrays and count them after the shuffle. Only long lists are joined, users on very many lists are still spread by pair, and the number of tasks follows the pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 564 s, shuffle 1.90 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.67 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 117 MB; at 6 GB of input CPU 2301 -> 2143 s, shuffle 11.35 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 4.01 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 572 -> 725 s, shuffle 1.90 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.67 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 117 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jetsieve.core.grouping import union_by_name
-from jetsieve.core.joins import Lookup, salted_join, tiled_join
+from jetsieve.core.joins import MATCHES_PER_TASK, MAX_HOT_KEYS, MAX_TASKS, TILE_SIDE, Lookup, salted_join, tiled_join
+from jetsieve.core.scratch import materialize
 from jetsieve.functions.columns import sum_or_zero
 from jetsieve.operators.path_counting import Paths
 from jetsieve.operators.path_ranking import rank_by_paths
@@ -20,6 +21,11 @@ SUGGESTIONS_PER_USER = 10
 # 2^11 buckets give a standard error near 2%; sets of up to a few hundred ids are counted almost exactly.
 _REACH_PRECISION = 11
 
+# A task that counts pairs holds them in a hash table, so it gets far fewer than one that only makes them.
+_COUNTED_PAIRS_PER_TASK = 500_000
+# A user on more lists than this could fill such a task alone.
+_CROWDED_FROM = _COUNTED_PAIRS_PER_TASK // TILE_SIDE
+
 
 def edges_from_lists(lists: DataFrame) -> DataFrame:
     """The edges of ``(user_id, friends)`` rows. Several lists of one user add up."""
@@ -75,26 +81,67 @@ def _listed_pairs(edges: DataFrame) -> DataFrame:
     return edges.select("user_id", F.col("friend_id").alias("candidate_id"))
 
 
+def _n_tasks(rows: DataFrame, n_pairs: float, pairs_per_task: int) -> int:
+    """Adaptive execution would size tasks by their input, which says little about the pairs that it unfolds to."""
+    at_least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(at_least, min(int(n_pairs // pairs_per_task), MAX_TASKS))
+
+
+def _sorted_ids() -> Column:
+    return F.sort_array(F.collect_list("user_id")).alias("ids")
+
+
+def _with_list_pieces(on_long: DataFrame) -> DataFrame:
+    """Each member of a long list with each piece of that list, of about ``TILE_SIDE`` members, as ``ids``."""
+    piece = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("length") / TILE_SIDE))
+    return tiled_join(on_long, on_long.groupBy("via", piece).agg(_sorted_ids()).select("via", "ids"), "via")
+
+
+def _count_pairs(arrays: DataFrame) -> DataFrame:
+    return (
+        arrays.withColumn("other_id", F.explode("ids"))
+        .groupBy("user_id", "other_id")
+        .agg(F.sum("mutual").alias("mutual"), *_merged_flags())
+        .where(F.col("mutual") > 0)
+    )
+
+
 def mutual_counts(edges: DataFrame) -> DataFrame:
     """For every pair ``user_id < other_id`` on a common list: ``mutual``, the number of such lists, and
     the flags ``lists_other`` and ``listed_by_other``.
 
+    Pairs travel to their lower user as arrays of ids, and become rows only where they are counted. A *crowded* user,
+    who is on too many lists for one task, has them counted where they are found, and shuffled by pair. Such a user
+    has more than a set share of the edges, which bounds how many there can be.
+
     The result itself grows with the square of a list's length; long lists are tiled over many tasks. To
     find only each user's best candidates, ``suggest_by_mutual_friends`` avoids that growth.
     """
-    unlisted = F.lit(False)
-    on_one_list = (
-        tiled_join(_list_members(edges, "user_id"), _list_members(edges, "other_id"), "via")
-        .where(F.col("user_id") < F.col("other_id"))
-        .withColumns({"lists_other": unlisted, "listed_by_other": unlisted, "mutual": F.lit(1)})
-        .drop("via")
-    )
-    return (
-        on_one_list.unionByName(_listings_by_pair(edges).withColumn("mutual", F.lit(0)))
-        .groupBy("user_id", "other_id")
-        .agg(F.sum("mutual").alias("mutual"), *_merged_flags())
-        .where(F.col("mutual") > 0)
-    )
+    members, user_id, length = _list_members(edges, "user_id").dropna(), F.col("user_id"), F.col("length")
+    lengths = materialize(members.groupBy("via").agg(F.count("*").alias("length")), "list-lengths")
+    n_edges, n_pairs = lengths.agg(sum_or_zero(length), sum_or_zero(length / 2 * (length - 1))).first()
+    n_lists = members.groupBy("user_id").agg(F.count("*").alias("n_lists"))
+    crowded = Lookup(n_lists.where(F.col("n_lists") > max(_CROWDED_FROM, n_edges / MAX_HOT_KEYS)), "user_id")
+
+    members = crowded.join(Lookup(lengths.where(length > TILE_SIDE), "via").join(members))
+    on_short = members.where(length.isNull()).repartition(_n_tasks(edges, n_pairs, MATCHES_PER_TASK), "via")
+    on_long = _with_list_pieces(materialize(members.where(length.isNotNull()), "long-lists"))
+    listings = crowded.join(_listings_by_pair(edges)).withColumns({"ids": F.array("other_id"), "mutual": F.lit(0)})
+
+    def arrays_of(users: Column) -> DataFrame:
+        short_lists = on_short.groupBy("via").agg(F.collect_list(F.when(users, user_id)).alias("users"), _sorted_ids())
+        on_one_list = (
+            short_lists.select(F.explode("users").alias("user_id"), "ids")
+            .unionByName(on_long.where(users).select("user_id", "ids"))
+            .where(user_id < F.element_at("ids", -1))
+            .withColumn("ids", F.filter("ids", lambda id_: id_ > user_id))
+            .withColumns({"lists_other": F.lit(False), "listed_by_other": F.lit(False), "mutual": F.lit(1)})
+        )
+        return on_one_list.unionByName(listings.where(users).select(*on_one_list.columns))
+
+    is_crowded, n_tasks = F.col("n_lists").isNotNull(), _n_tasks(edges, n_pairs + n_edges, _COUNTED_PAIRS_PER_TASK)
+    counts = _count_pairs(arrays_of(~is_crowded).repartition(n_tasks, "user_id"))
+    return counts if crowded.table.isEmpty() else counts.unionByName(_count_pairs(arrays_of(is_crowded)))
 
 
 def all_candidates(edges: DataFrame) -> DataFrame:
