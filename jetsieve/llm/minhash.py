Shuffle the bands of document fingerprints once

Symptom: The document_fingerprints query shuffled 241 MB for 0.10 GB of documents.
Evidence: Finding shared buckets dropped copies and dealt out all 25 bands of every text twice, once to count the members and once to join the counts back.
Fix: Count and list a bucket's members in one shuffle. Buckets of 256 or more are only detected there and then filled completely by a semi-join, so no task gathers a hot bucket.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1193 -> 1156 s, shuffle 1.99 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 5172 -> 5098 s, shuffle 20.33 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 27.91 -> 27.03 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 713 -> 579 MB; with hot keys, at 0.6 GB of input CPU 1059 -> 1077 s, shuffle 1.39 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 105 -> 106 MB.

@@ -19,11 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jetsieve.core.bounded import is_small
-from jetsieve.core.joins import Lookup, salted_join
+from jetsieve.core.bounded import broadcast_if_small, is_small
+from jetsieve.core.grouping import top_k_per_group
+from jetsieve.core.joins import MAX_LOOKUP_ROWS, Lookup, salted_join
 from jetsieve.core.scratch import materialize, releasing_shuffles
 from jetsieve.functions.columns import named, unused_name
 from jetsieve.llm.arrays import extend_hashes, offsets_of, owners, ranges, releasing_memory, run_offsets, whole_groups
@@ -37,6 +38,8 @@ _SHINGLES_AT_ONCE = 1024
 _CELLS_AT_ONCE = 1 << 22
 # What a text weighs in a tile besides its bytes, which bounds the number of texts there too.
 _ROW_BYTES = 4096
+# A bucket with this many members is not gathered in one task.
+_CROWDED_FROM = 256
 
 
 class MinHasher(NamedTuple):
@@ -228,18 +231,29 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
 
     Most buckets have one member, so a text goes to its buckets as its short ``row_no``. Only the members that are left
     get their ``node`` and ``weight`` back, in a join where no key has more rows than there are bands.
+
+    One shuffle both counts and lists the members. It only detects the *crowded* buckets, as no task sends it more than
+    ``_CROWDED_FROM`` members of one bucket. All of theirs are then picked from the bands.
     """
+    bucket, nodes = F.explode("buckets").alias("bucket"), banded.select("row_no", "node", "weight").hint("merge")
     texts = banded.groupBy("node").agg(F.min("row_no").alias("row_no"), F.first("buckets").alias("buckets"))
-    members = texts.select(F.explode("buckets").alias("bucket"), "row_no")
+    listed = top_k_per_group(texts.select(bucket, "row_no"), ["bucket"], ["row_no"], _CROWDED_FROM)
+    listed = listed.withColumn("n_listed", F.max("rank_no").over(Window.partitionBy("bucket")))
     with releasing_shuffles(banded.sparkSession):
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
-        shared = materialize(sizes.where(F.col("n_members") > 1), "shared-buckets")
-    members = salted_join(members, shared, "bucket", "inner", counts=shared)
-    members = members.join(banded.select("row_no", "node", "weight").hint("merge"), "row_no").drop("row_no")
+        shared = materialize(listed.where(F.col("n_listed") > 1), "shared-buckets")
+    members = shared.where(F.col("n_listed") < _CROWDED_FROM).select("bucket", "row_no").join(nodes, "row_no")
+    members = members.withColumn("is_crowded", F.lit(False))
+    crowded = shared.where(F.col("rank_no") == _CROWDED_FROM).select("bucket")
+    if not crowded.isEmpty():
+        picked = banded.select(bucket, "row_no").join(broadcast_if_small(crowded, MAX_LOOKUP_ROWS), "bucket", "semi")
+        picked = picked.join(nodes, "row_no").dropDuplicates(["bucket", "node"])
+        members = members.unionByName(picked.withColumn("is_crowded", F.lit(True)))
     with releasing_shuffles(banded.sparkSession):
-        members = materialize(members, "bucket-members")
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    return materialize(salted_join(members, pivots, "bucket", counts=shared, is_grouped=True), "bucket-pivots")
+        members = materialize(members.drop("row_no"), "bucket-members")
+    counts = members.where("is_crowded").groupBy("bucket").count()
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
+    members = salted_join(members.drop("is_crowded"), pivots, "bucket", counts=counts, is_grouped=True)
+    return materialize(members, "bucket-pivots")
 
 
 def group_similar_documents(
