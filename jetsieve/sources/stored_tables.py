@@ -14,7 +14,7 @@ from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
@@ -166,14 +166,18 @@ class KeyedTable(_StoredTable):
         return F.pmod(F.xxhash64(*as_stored), F.lit(n_buckets))
 
     def _write(self, rows: DataFrame, version: str, n_buckets: int) -> Segment:
-        """Files are sorted by key, so that Parquet's statistics can rule out the parts that a batch does not touch."""
-        folder, dealt = f"{self.root}/{version}", rows.withColumn(_BUCKET, self._bucket(n_buckets))
+        """Files are sorted by key, so that Parquet's statistics can rule out the parts that a batch does not touch.
+
+        The rows are measured as they are written. That is after the last shuffle, where a retried task counts once.
+        """
+        folder, written = f"{self.root}/{version}", Observation()
+        measures = F.count("*").alias("n_rows"), self._extent(n_buckets).alias("extent")
         if n_buckets == 1:
-            rows.sortWithinPartitions(*self.key).write.parquet(folder)
+            rows.observe(written, *measures).sortWithinPartitions(*self.key).write.parquet(folder)
         else:
-            in_order = dealt.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key)
-            in_order.write.partitionBy(_BUCKET).parquet(folder)
-        n_rows, (low, high, filled) = self._scan_folders([version]).agg(F.count("*"), self._extent(n_buckets)).first()
+            dealt = rows.withColumn(_BUCKET, self._bucket(n_buckets)).repartition(_BUCKET).observe(written, *measures)
+            dealt.sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET).parquet(folder)
+        n_rows, (low, high, filled) = written.get["n_rows"], written.get["extent"]
         has_range = isinstance(self._struct[self.key[0]].dataType, IntegralType | StringType)
         empty = sorted(set(range(n_buckets)).difference(filled))
         return Segment(version, n_rows, n_buckets, empty, (low, high) if has_range else None)
@@ -202,9 +206,14 @@ class KeyedTable(_StoredTable):
         return latest_per_key(numbered, self.key, ["_segment"]).drop("_segment")
 
     def read(self) -> DataFrame:
+        """Keeping the oldest segment out of the aggregation takes a second scan of the others, so it is done only
+        where that segment holds most of the rows.
+        """
         segments = self.manifest().segments
         if len(segments) <= 1:
             return self._scan(segments)
+        if segments[0].n_rows <= sum(segment.n_rows for segment in segments[1:]):
+            return self._newest(self._scan([segment]) for segment in segments).select(*self.columns)
         unchanged = self._scan(segments[:1]).join(self._scan(segments[1:]), list(self.key), "left_anti")
         changed = self._newest(self._scan([segment]) for segment in segments[1:])
         return changed.unionByName(unchanged).select(*self.columns)

@@ -147,6 +147,32 @@ def test_a_batch_reads_only_its_range_of_keys(spark, output_dir):
     assert table.with_stored(spark.range(0)).isEmpty()
 
 
+def test_a_segment_is_measured_without_reading_it_back(spark, output_dir, monkeypatch):
+    scans = record_results(monkeypatch, KeyedTable, "_scan_folders")
+    table = KeyedTable(spark, output_dir, "id bigint, value string", ["id"])
+    table.upsert(local_table(spark, [], table.schema))
+    table.upsert(local_table(spark, [(7, None), (-3, ""), (None, "a"), (7, None)], table.schema))
+    table.upsert(spark.range(5).selectExpr("id % 2 AS id", "'a' AS value").distinct().where("id < 0"))
+    assert [tuple(segment) for segment in table.manifest().segments] == [("v000002", 4, 1, [], [-3, 7])]
+    assert not scans
+
+
+def test_the_manifest_names_the_buckets_that_were_left_empty(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "name string", ["name"], bucket_rows=1)
+    table.upsert(local_table(spark, [(name,) for name in ("", "a", "b", "z", "é")], table.schema))
+    (segment,) = table.manifest().segments
+    filled = {row.key_bucket for row in spark.read.parquet(f"{output_dir}/{segment.version}").collect()}
+    assert (segment.n_rows, segment.key_range, set(segment.empty_buckets)) == (5, ["", "é"], set(range(8)) - filled)
+
+
+def test_segments_of_like_size_are_each_scanned_once(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "value string, id int", ["id"])
+    for rows in [[("a", 1), ("a", 2), ("a", 3)], [(None, 2), ("b", 3), ("b", None)], [("", 3), ("c", 4)]]:
+        table.upsert(local_table(spark, rows, table.schema))
+    assert physical_plan(table.read()).count("FileScan") == 3
+    assert_rows(table.read(), [("a", 1), (None, 2), ("", 3), ("c", 4), ("b", None)])
+
+
 def test_a_batch_offered_again_is_appended_once(spark, output_dir):
     table = AppendedTable(spark, output_dir, "id bigint")
     for batch_id in (0, 0, 1, 1):
