Do not compare heavy fingerprint buckets twice

Symptom: The document_fingerprints query shuffled texts again to compare pairs that it had compared already.
Evidence: When a pivot's followers fit in one tile, the first step compares all of them with each other, yet each heavy bucket of that pivot got its own copy of the texts; the second step shuffled 105 MB of text on 0.51 GB.
Fix: Leave a heavy bucket out of the second step unless its pivot's followers were split over several tiles.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1193 -> 1156 s, shuffle 1.99 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 5172 -> 5098 s, shuffle 20.33 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 27.91 -> 27.03 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 713 -> 579 MB; with hot keys, at 0.6 GB of input CPU 1059 -> 1077 s, shuffle 1.39 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 105 -> 106 MB.

@@ -9,7 +9,7 @@ similarity is then measured in two steps, neither of which makes a row per pair:
 1. Every member of a bucket is compared with one of them, its *pivot*. This connects a group of near copies of any size
    with linear work.
 2. Members that are still not connected to their pivot are compared with all the rest of the bucket, tile by tile. So
-   no pair of a bucket is skipped unless it is connected anyway.
+   no pair of a bucket is skipped unless it is connected anyway or has been compared already.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -161,6 +161,10 @@ def _node() -> Column:
     return F.substring(F.unhex(F.sha2(readable_text(), 256)), 1, 16).alias("node")
 
 
+def _followers(members: DataFrame) -> DataFrame:
+    return members.where(F.col("node") != F.col("pivot")).select("pivot", "node", "weight").distinct()
+
+
 class _Search(NamedTuple):
     docs: DataFrame
     hasher: MinHasher
@@ -188,26 +192,31 @@ class _Search(NamedTuple):
         with releasing_shuffles(tiles.sparkSession):
             return materialize(links.where(F.col("a") != F.col("b")), "verified-links")
 
-    def links_to_pivots(self, members: DataFrame) -> DataFrame:
-        followers = members.where(F.col("node") != F.col("pivot")).select("pivot", "node", "weight").distinct()
-        sizes = followers.groupBy("pivot").agg(self._n_parts(F.lit(True)).alias("n_parts"))
-        followers = Lookup(sizes.where(F.col("n_parts") > 1), "pivot").join(followers)
+    def split_pivots(self, members: DataFrame) -> Lookup:
+        """``n_parts`` of the pivots whose followers do not fit in one tile."""
+        sizes = _followers(members).groupBy("pivot").agg(self._n_parts(F.lit(True)).alias("n_parts"))
+        return Lookup(sizes.where(F.col("n_parts") > 1), "pivot")
+
+    def links_to_pivots(self, members: DataFrame, split: Lookup) -> DataFrame:
+        followers = split.join(_followers(members))
         tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "n_parts"))
         tiles = followers.select(tile.alias("tile"), F.explode(F.array("pivot", "node")).alias("node"))
         return self._verify(tiles.withColumn("bundle", F.col("tile")))
 
-    def remaining_links(self, members: DataFrame, roots: DataFrame) -> DataFrame:
+    def remaining_links(self, members: DataFrame, roots: DataFrame, split: Lookup) -> DataFrame:
         """A bucket's *loose* members fill its first parts, the others the rest. Each loose part meets all others.
 
         The buckets of one pivot hold much the same texts, so its *light* ones form a bundle. They are so light that one
-        for every band, the most that a pivot can have, would together weigh no more than a full tile.
+        for every band, the most that a pivot can have, would together weigh no more than a full tile. A heavier bucket
+        needs its own copy of its texts, so it is left out if they have all met already in the only tile of its pivot.
         """
         larger = members.where(F.col("n_members") > 2)
         rooted = _with_root(_with_root(larger, roots, "node", "root"), roots, "pivot", "pivot_root")
         is_loose = F.col("root") != F.col("pivot_root")
         n_loose, n_settled = self._n_parts(is_loose).alias("n_loose"), self._n_parts(~is_loose).alias("n_settled")
         is_light = (F.sum("weight") * self.hasher.n_bands <= 2 * self.part_bytes).alias("is_light")
-        unsettled = rooted.groupBy("bucket").agg(n_loose, n_settled, is_light).where(F.col("n_loose") > 0)
+        unsettled = rooted.groupBy("bucket", "pivot").agg(n_loose, n_settled, is_light).where(F.col("n_loose") > 0)
+        unsettled = split.join(unsettled).where(F.col("is_light") | F.isnotnull("n_parts")).drop("pivot", "n_parts")
         draw = F.xxhash64("node")
         part = F.when(is_loose, F.pmod(draw, "n_loose")).otherwise(F.col("n_loose") + F.pmod(draw, "n_settled"))
         n_met = F.col("n_loose") + F.when(is_loose, F.col("n_settled")).otherwise(0)
@@ -274,8 +283,9 @@ def group_similar_documents(
     banded = add_fingerprints(docs, hasher=hasher).select("doc_id", _node(), weight, buckets)
     banded = materialize(banded.withColumn("row_no", F.monotonically_increasing_id()), "bands")
     members, search = _shared_buckets(banded), _Search(docs, hasher, min_jaccard, part_bytes)
-    roots = connected_components(search.links_to_pivots(members))
-    roots = connected_components(roots.toDF("a", "b").union(search.remaining_links(members, roots)))
+    split = search.split_pivots(members)
+    roots = connected_components(search.links_to_pivots(members, split))
+    roots = connected_components(roots.toDF("a", "b").union(search.remaining_links(members, roots, split)))
     rooted = _with_root(banded.select("doc_id", "node"), roots, "node", "root")
     firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return salted_join(rooted.drop("node"), firsts, "root").select("doc_id", "component_id")
